@@ -1,0 +1,19 @@
+"""Column names and texts inside SQL expressions.
+
+Wide projections are written as SQL text: one call to the JVM per column instead of one per
+operator keeps plan building fast.
+"""
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe inside an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str | None) -> str:
+    """A text, or null, as a SQL literal."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    # An unescaped dollar sign would let the parser substitute a ${setting}.
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
