@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import quoted
+from gradecast.functions.sql import quoted
 
 
 def nan_to_null(column: str) -> Column:

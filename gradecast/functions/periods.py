@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import quoted
+from gradecast.functions.sql import quoted
 from gradecast.schema import DAYS_PER_MONTH
 
 

@@ -1,9 +1,12 @@
-"""Column names and texts inside SQL expressions.
+"""Helpers for writing expressions.
 
 Wide projections are written as SQL text: one call to the JVM per column instead of one per
 operator keeps plan building fast.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A column name that is safe inside an expression, whatever characters it has."""
@@ -17,3 +20,13 @@ def text_literal(text: str | None) -> str:
     # An unescaped dollar sign would let the parser substitute a ${setting}.
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
+
+
+def fenced(*columns: Column) -> Column:
+    """The same named columns, passed through a generator of one row.
+
+    Spark neither pushes a filter through a generator nor continues a generated method beyond one.
+    A fence thus keeps a long chain of steps from being copied into later filters, and from growing
+    into a method that is too long for the JVM to compile.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -21,25 +21,20 @@ from gradecast.functions.rules import (
     rule_text,
     satisfied_sentence,
 )
-from gradecast.models.tree_scoring import feature_slot, feature_value
-from gradecast.models.tree_structure import (
-    LEAF,
-    MAX_DEPTH,
-    leaves_with_paths,
-    merge_rules,
-    with_foils,
-)
+from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
+from gradecast.models.tree_scoring import feature_value
+from gradecast.models.tree_structure import LEAF, leaves_with_paths, merge_rules, with_foils
 from gradecast.runtime import lookup_table
 
 
-def _ready_to_apply(rules: Column | str, *fields: str) -> Column:
+def _ready_to_apply(rules: Column | str, design: TreeDesign, *fields: str) -> Column:
     """Give each rule of a list its wording and the slot of its feature."""
 
     def complete(rule: Column) -> Column:
         return F.struct(
             *[rule[field].alias(field) for field in (*fields, "feature", "low", "high")],
             rule_text(rule["low"], rule["high"]).alias("wording"),
-            feature_slot(rule["feature"]).alias("slot"),
+            design.slot(rule["feature"]).alias("slot"),
         )
 
     return F.coalesce(F.transform(rules, complete), F.array())
@@ -54,9 +49,9 @@ def _restates(own: Column, foil: Column) -> Column:
     return F.coalesce(matches, F.lit(False))
 
 
-def rule_book(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def rule_book(nodes: DataFrame, design: TreeDesign = STANDARD_TREES) -> DataFrame:
     """Per leaf: its summary, ``path``, merged ``rules``, foil, ``foil_rules`` and ``own_rules``."""
-    merged = with_foils(leaves_with_paths(nodes, max_depth)).withColumns(
+    merged = with_foils(leaves_with_paths(nodes, design.max_depth)).withColumns(
         {
             "foil_rules": merge_rules(F.col("foil_steps")),
             "own_rules": merge_rules(F.col("own_steps")),
@@ -67,10 +62,10 @@ def rule_book(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     )
     book = merged.withColumns(
         {
-            "path": _ready_to_apply("path", "node_no", "threshold"),
-            "rules": _ready_to_apply(merge_rules(F.col("path"))),
-            "foil_rules": _ready_to_apply("foil_rules"),
-            "own_rules": _ready_to_apply(supporting),
+            "path": _ready_to_apply("path", design, "node_no", "threshold"),
+            "rules": _ready_to_apply(merge_rules(F.col("path")), design),
+            "foil_rules": _ready_to_apply("foil_rules", design),
+            "own_rules": _ready_to_apply(supporting, design),
         }
     )
     return lookup_table(book.drop("own_steps", "foil_steps"))

@@ -1,10 +1,12 @@
 """Fitting class-weighted decision trees with Spark ML, and turning them into a node table."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -12,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL, PASS
+from gradecast.functions.sql import fenced
+from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_scoring import route
-from gradecast.models.tree_structure import LEAF, MAX_DEPTH, NO_CHILD, NO_FEATURE, NO_THRESHOLD
-from gradecast.operators.encoding import MISSING_CATEGORY, Vocabulary
-from gradecast.operators.horizons import tree_columns, tree_inputs
+from gradecast.models.tree_structure import LEAF, NO_CHILD, NO_FEATURE, NO_THRESHOLD
+from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.metrics import count_labels
-from gradecast.operators.sampling import balanced_weights, class_sizes
+from gradecast.operators.sampling import balanced_weights
 from gradecast.runtime import local_table, materialize, run_together
 from gradecast.schema import HORIZONS
 
@@ -38,14 +41,6 @@ _TreeKey = tuple[int, int]
 _Weights = Mapping[int, Fraction]
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    max_depth: int = MAX_DEPTH
-    min_rows_to_split: int = 50
-    max_bins: int = 256
-    seed: int = 43
-
-
 @dataclass
 class _Node:
     feature: str = NO_FEATURE
@@ -80,7 +75,7 @@ def _read_tree(described: Iterator[tuple[str, str]], features: Sequence[str]) ->
 
 
 def _grow(
-    vectors: DataFrame, features: Sequence[str], weights: _Weights, settings: TreeSettings
+    vectors: DataFrame, features: Sequence[str], weights: _Weights, design: TreeDesign
 ) -> _Node:
     """Grow one tree by Gini impurity.
 
@@ -90,95 +85,74 @@ def _grow(
     """
     if len(weights) < 2:
         return _Node()
-    on_grid = {label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for label, weight in weights.items()}
-    weight = F.expr(f"if(label = {FAIL}, {on_grid[FAIL]}D, {on_grid[PASS]}D)")
-    model = DecisionTreeRegressor(
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        weightCol="weight",
-    ).fit(vectors.withColumn("weight", weight))
+    steps = {label: round(weight / _WEIGHT_STEP) for label, weight in weights.items()}
+    weight = F.expr(f"if(label = {FAIL}, {steps[FAIL]}, {steps[PASS]}) * {_WEIGHT_STEP}D")
+    learner = DecisionTreeRegressor(
+        maxDepth=design.max_depth, maxBins=design.max_bins, seed=design.seed, weightCol="weight"
+    )
+    model = learner.fit(vectors.withColumn("weight", weight))
     return _read_tree(iter(_DESCRIBED_NODE.findall(model.toDebugString)), features)
 
 
 def _node_table(
-    spark: SparkSession, trees: Mapping[_TreeKey, _Node], weights: Mapping[int, _Weights]
+    spark: SparkSession, trees: Mapping[_TreeKey, _Node], weights: Mapping[_TreeKey, _Weights]
 ) -> DataFrame:
     rows = []
-    for (importance, months), root in trees.items():
+    for key, root in trees.items():
         for number, node in enumerate(root.in_pre_order()):
             children = [NO_CHILD, NO_CHILD]
             if node.children:
                 children = [number + 1, number + 1 + len(node.children[0].in_pre_order())]
-            fail_mass = float(node.n_fail * weights[importance].get(FAIL, 0))
-            pass_mass = float(node.n_pass * weights[importance].get(PASS, 0))
+            fail_mass = float(node.n_fail * weights[key].get(FAIL, 0))
+            pass_mass = float(node.n_pass * weights[key].get(PASS, 0))
             fail_share = fail_mass / (fail_mass + pass_mass) if fail_mass else 0.0
-            split = (importance, months, number, *children, node.feature, node.threshold)
             impurity = 2 * fail_share * (1 - fail_share)
+            split = (*key, number, *children, node.feature, node.threshold)
             rows.append((*split, node.n_fail + node.n_pass, fail_mass, pass_mass, impurity))
     return local_table(spark, rows, _NODE_SCHEMA)
 
 
-def assemble_features(inputs: DataFrame, regions: Vocabulary) -> DataFrame:
-    """Each row's label and vector: its horizon's `tree_columns`, then the region indicators."""
-    cases = [f"WHEN {months} THEN array({', '.join(tree_columns(months))})" for months in HORIZONS]
-    values = F.concat(F.expr(f"CASE months {' '.join(cases)} END"), regions.one_hot())
-    return inputs.select("months", "label", array_to_vector(values).alias("features"))
+def assemble_features(inputs: DataFrame, vocabulary: Vocabulary, design: TreeDesign) -> DataFrame:
+    """Each row's horizon, its label and the vector of that horizon's `TreeDesign.feature_names`."""
+    widths = ", ".join(str(len(design.columns_at(months))) for months in HORIZONS)
+    visible = F.slice(design.values(), 1, F.expr(f"element_at(array({widths}), months)"))
+    vector = array_to_vector(F.concat(visible, design.indicators(vocabulary).one_hot()))
+    return inputs.select("months", "label", fenced(vector.alias("features")))
 
 
 def fit_tree_grid(
     train: DataFrame,
     vocabulary: Vocabulary,
     importances: Sequence[int] = IMPORTANCES,
-    horizons: Sequence[int] = HORIZONS,
-    settings: TreeSettings = TreeSettings(),
+    design: TreeDesign = STANDARD_TREES,
 ) -> DataFrame:
-    """Fit a tree for each Fail importance and horizon, and return their node table.
+    """Fit a tree for each Fail importance and each horizon in ``train``, as one node table.
 
-    ``train`` holds labelled `encode_for_trees` rows; without any there are no trees. The fits share
+    ``train`` has ``months``, a ``label`` and the design's features, without gaps. The fits share
     one stored table of vectors and run side by side. One more pass then counts the rows in the
     leaves of all trees, from which every node's exact masses follow.
     """
-    if not importances or any(importance < 1 or importance % 1 for importance in importances):
+    if not importances or any(not isinstance(value, int) or value < 1 for value in importances):
         raise ValueError(f"Importances must be whole numbers from 1, but got {importances}.")
     spark = train.sparkSession
-    sizes = class_sizes(train, "label")
-    if not sizes:
-        return _node_table(spark, {}, {})
-    weights = {importance: balanced_weights(sizes, importance) for importance in importances}
-
-    inputs = tree_inputs(train, horizons)
-    regions = region_vocabulary(vocabulary)
-    vectors = materialize(assemble_features(inputs, regions), partition_by=["months"])
-    fits = {
-        (importance, months): partial(
-            _grow,
-            vectors.where(f"months = {months}"),
-            feature_names(months, vocabulary),
-            weights[importance],
-            settings,
-        )
-        for importance in sorted(weights)
-        for months in horizons
-    }
+    vectors = materialize(assemble_features(train, vocabulary, design), partition_by=["months"])
+    sizes = defaultdict(dict)
+    for months, label, n in vectors.groupBy("months", "label").count().collect():
+        sizes[months][label] = n
+
+    weights, fits = {}, {}
+    for key in sorted(product(importances, sizes)):
+        importance, months = key
+        weights[key] = balanced_weights(sizes[months], importance)
+        names = design.feature_names(months, vocabulary)
+        fits[key] = partial(_grow, vectors.where(f"months = {months}"), names, weights[key], design)
     trees = dict(zip(fits, run_together(spark, *fits.values())))
 
-    routed = route(inputs, _node_table(spark, trees, weights), ["label"], settings.max_depth)
+    routed = route(train, _node_table(spark, trees, weights), ["label"], design)
     numbered = {key: root.in_pre_order() for key, root in trees.items()}
     for row in count_labels(routed, LEAF).collect():
         leaf = numbered[row.importance, row.months][row.leaf_no]
         leaf.n_fail, leaf.n_pass = row.n_fail, row.n_pass
     for root in trees.values():
-        root.settle(settings.min_rows_to_split)
+        root.settle(design.min_rows_to_split)
     return _node_table(spark, trees, weights)
-
-
-def region_vocabulary(vocabulary: Vocabulary) -> Vocabulary:
-    """The regions that are features. One spelled like the missing category has no name to go by."""
-    regions = vocabulary.categories["region"]
-    return Vocabulary({"region": {key: n for key, n in regions.items() if key != MISSING_CATEGORY}})
-
-
-def feature_names(months: int, vocabulary: Vocabulary) -> list[str]:
-    """Everything that a horizon's tree may split on."""
-    return [*tree_columns(months), *region_vocabulary(vocabulary).indicator_names()]

@@ -1,8 +1,8 @@
 """Sending rows down decision trees.
 
-The trees stay data: each level is a join with the node table, which Spark broadcasts as long as its
-size allows. So the rows are not shuffled, and the generated code is the same few lines for one
-tree or a thousand.
+The trees stay data: each is packed into one row, and Spark broadcasts these rows as long as their
+size allows. So the scored rows are not shuffled, and the generated code is the same few lines for
+one tree or a thousand, where nested conditions would outgrow what the JVM compiles.
 """
 
 from collections.abc import Sequence
@@ -10,81 +10,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import text_literal
-from gradecast.models.tree_structure import IS_LEAF, LEAF, MAX_DEPTH, leaves, too_deep
-from gradecast.operators.encoding import MISSING_CATEGORY, indicator_name, own_indicator
-from gradecast.operators.horizons import tree_columns
+from gradecast.functions.sql import fenced
+from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
+from gradecast.models.tree_structure import IS_LEAF, LEAF, leaves, too_deep
 from gradecast.operators.metrics import count_labels
 from gradecast.schema import TREE
 
 
-def feature_slot(feature: Column) -> Column:
-    """A named feature's 1-based place in `tree_columns`, or 0 for a region indicator."""
-    names = ", ".join(map(text_literal, tree_columns()))
-    slot = F.array_position(F.expr(f"array({names})"), feature).cast("int")
-    is_known = (slot > 0) | feature.startswith(indicator_name("region", ""))
-    unknown = F.raise_error(F.concat(F.lit("A tree splits on the unknown feature "), feature))
-    return F.when(is_known, slot).otherwise(unknown)
-
-
 def feature_value(feature: Column, slot: Column) -> Column:
-    """The value of a feature, given with its `feature_slot`, in a row that `route` returned."""
-    in_region = feature.eqNullSafe(F.col("own_region")).cast("double")
-    return F.when(slot > 0, F.element_at("feature_values", slot)).otherwise(in_region)
+    """The value of a feature, given with its `TreeDesign.slot`, in a row that `route` returned."""
+    is_own = feature.eqNullSafe(F.col("own_indicator")).cast("double")
+    return F.when(slot > 0, F.element_at("feature_values", slot)).otherwise(is_own)
+
+
+def _pack_trees(nodes: DataFrame, design: TreeDesign) -> DataFrame:
+    """One row per tree, with its few dozen ``nodes`` by position. A leaf leads back to itself."""
+    node = F.struct(
+        "node_no",
+        F.expr(f"{IS_LEAF} AS is_leaf"),
+        F.expr(f"int(if({IS_LEAF}, node_no, left_no)) AS left_no"),
+        F.expr(f"int(if({IS_LEAF}, node_no, right_no)) AS right_no"),
+        F.when(F.expr(IS_LEAF), 1).otherwise(design.slot(F.col("feature"))).alias("slot"),
+        "feature",
+        "threshold",
+    )
+    return nodes.groupBy(TREE).agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
 
 def route(
-    inputs: DataFrame, nodes: DataFrame, keep: Sequence[str], max_depth: int = MAX_DEPTH
+    inputs: DataFrame, nodes: DataFrame, keep: Sequence[str], design: TreeDesign = STANDARD_TREES
 ) -> DataFrame:
-    """Find the ``leaf_no`` of each row of tree inputs in every tree of its horizon.
+    """Find the ``leaf_no`` of each input row in every tree of the row's horizon, ``months``.
 
     The result has the tree, the leaf, the ``keep`` columns and what `feature_value` needs.
     """
-    # A region that is spelled like the missing category must not switch on that one's indicator.
-    is_distinct = ~F.col("region").eqNullSafe(MISSING_CATEGORY)
-    rows = inputs.select(
-        "months",
-        *keep,
-        F.expr(f"CAST(array({', '.join(tree_columns())}) AS ARRAY<DOUBLE>) AS feature_values"),
-        F.when(is_distinct, own_indicator("region", F.col("region"))).alias("own_region"),
-        F.expr("0L AS node_no"),
-    )
-    carried = [*TREE, *keep, "feature_values", "own_region"]
-    slot = F.when(~F.expr(IS_LEAF), feature_slot(F.col("feature")))
-    tests = nodes.select(
-        *TREE, "node_no", "left_no", "right_no", "feature", "threshold", slot.alias("slot")
-    )
-    next_node = (
-        F.when(F.expr(IS_LEAF), F.col("node_no"))
-        .when(feature_value(F.col("feature"), F.col("slot")) <= F.col("threshold"), F.col("left_no"))
-        .otherwise(F.col("right_no"))
-    )
-    # The first join leaves out the importance, and so enters every tree of the row's horizon.
-    keys = ["months", "node_no"]
-    for _ in range(max_depth):
-        rows = rows.join(tests, keys).select(*carried, next_node.alias("node_no"))
-        keys = [*TREE, "node_no"]
-    return rows.join(tests, keys).selectExpr(
-        *carried, f"if({IS_LEAF}, node_no, {too_deep(max_depth)}) AS leaf_no"
-    )
+    features = design.values().alias("feature_values"), design.own_indicator().alias("own_indicator")
+    rows = inputs.select("months", *keep, fenced(*features))
+
+    goes_left = feature_value(F.col("node.feature"), F.col("node.slot")) <= F.col("node.threshold")
+    child_no = F.when(goes_left, F.col("node.left_no")).otherwise(F.col("node.right_no"))
+    child = F.col("nodes")[child_no]
+    walk = rows.join(_pack_trees(nodes, design), "months").withColumn("node", F.expr("nodes[0]"))
+    for _ in range(design.max_depth):
+        walk = walk.withColumn("node", child)
+
+    leaf_no = F.expr(f"if(node.is_leaf, node.node_no, {too_deep(design.max_depth)}) AS leaf_no")
+    return walk.select(*TREE, *keep, "feature_values", "own_indicator", fenced(leaf_no))
 
 
 def predict(
-    inputs: DataFrame, nodes: DataFrame, keep: Sequence[str], max_depth: int = MAX_DEPTH
+    inputs: DataFrame, nodes: DataFrame, keep: Sequence[str], design: TreeDesign = STANDARD_TREES
 ) -> DataFrame:
     """Per row and tree: the ``keep`` columns, the leaf, its prediction and its Fail share."""
     return (
-        route(inputs, nodes, keep, max_depth)
+        route(inputs, nodes, keep, design)
         .join(leaves(nodes), LEAF)
         .select(*TREE, *keep, "leaf_no", "prediction", "fail_share")
     )
 
 
-def leaf_counts(inputs: DataFrame, nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def leaf_counts(
+    inputs: DataFrame, nodes: DataFrame, design: TreeDesign = STANDARD_TREES
+) -> DataFrame:
     """Every leaf, reached or not, with the ``n_fail`` and ``n_pass`` labelled rows that end there.
 
     All scores of a tree follow from these few rows.
     """
     labelled = inputs.where("label IS NOT NULL")
-    counts = count_labels(route(labelled, nodes, ["label"], max_depth), LEAF)
+    counts = count_labels(route(labelled, nodes, ["label"], design), LEAF)
     return leaves(nodes).join(counts, LEAF, "left").fillna(0, ["n_fail", "n_pass"])

@@ -1,7 +1,7 @@
 """Reducing the click log, by far the largest table.
 
-Every operator here sums on the map side first. The log itself is never shuffled, so a busy page or
-an overactive student costs no more than any other.
+Every operator here sums on the map side before it shuffles, so a busy page or an overactive student
+costs no more than any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +19,28 @@ def join_click_sites(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     The catalogue of sites is a plain scan, so Spark knows its size and broadcasts it if it fits.
     """
     dated = clicks.where("date IS NOT NULL").fillna(0, ["sum_click"])
-    return dated.join(sites, [*COURSE, "id_site"])
+    own_course = {column: f"site_{column}" for column in COURSE}
+    # Written as an equality, the course would join the hash key and spoil the fast integer lookup.
+    same_course = [f"{name} BETWEEN {own} AND {own}" for name, own in own_course.items()]
+    return (
+        dated.join(sites.withColumnsRenamed(own_course), "id_site")
+        .where(" AND ".join(same_course))
+        .drop(*own_course.values())
+    )
+
 
+def daily_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
+    """The clicks that count, as one row per enrolment, site and day.
 
-def daily_clicks(counted: DataFrame) -> DataFrame:
-    """One row per enrolment, site and day."""
-    keys = [*ENROLMENT, "id_site", "date", "activity_type"]
-    return counted.groupBy(keys).agg(F.expr("sum(sum_click) AS sum_click"))
+    The site implies its course and activity type, so only numbers go through the shuffle.
+    """
+    return (
+        join_click_sites(clicks, sites)
+        .groupBy("id_student", "id_site", "date")
+        .agg(F.expr("sum(sum_click) AS sum_click"))
+        .join(sites, "id_site")
+        .select(*ENROLMENT, "id_site", "date", "activity_type", "sum_click")
+    )
 
 
 def monthly_clicks(counted: DataFrame, *extras: Column) -> DataFrame:
@@ -53,7 +68,9 @@ def nest_clicks(daily: DataFrame) -> DataFrame:
     The list cannot outgrow the course's sites times its days, however many rows the log had.
     """
     entry = F.struct("id_site", "date", "activity_type", "sum_click")
-    return daily.groupBy(ENROLMENT).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
+    # Partial lists would not make the shuffle any smaller, so the plain rows are moved instead.
+    together = daily.repartition(*ENROLMENT)
+    return together.groupBy(ENROLMENT).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
 
 
 def clicks_per_day(counted: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Categories as codes and indicators. Fitting and applying are separate, for later cohorts."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import quoted, text_literal
+from gradecast.functions.sql import quoted, text_literal
 from gradecast.operators.profiling import count_values
 from gradecast.runtime import collect_bounded, local_table
 
@@ -20,11 +23,6 @@ def indicator_name(column: str, value: str | None) -> str:
     return f"{column}__{MISSING_CATEGORY if value is None else value}"
 
 
-def own_indicator(column: str, value: Column) -> Column:
-    """The `indicator_name` of each row's value."""
-    return F.concat(F.lit(indicator_name(column, "")), F.coalesce(value, F.lit(MISSING_CATEGORY)))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Per column, its categories in the order of their codes, each with its frequency.
@@ -39,20 +37,25 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Find the categories of all columns in one scan."""
-        return cls.from_table(count_values(df, columns, "string"), columns)
+        return cls.from_counts(count_values(df, columns, "string"), columns)
 
     @classmethod
-    def from_table(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Load value counts, or what `to_table` made."""
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Give codes to the value counts of these columns."""
+        return cls._collect(counts, columns, lambda row: (row.value is None, row.value or ""))
 
-        def code_order(row: Row) -> tuple[bool, str]:
-            return row.value is None, row.value or ""
+    @classmethod
+    def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Load what `to_table` made of a vocabulary with these columns."""
+        return cls._collect(table, columns, lambda row: row.code)
 
-        wanted = counts.select("column_name", "value", "n")
+    @classmethod
+    def _collect(
+        cls, table: DataFrame, columns: Sequence[str], code_order: Callable[[Row], Any]
+    ) -> "Vocabulary":
         categories = {column: {} for column in columns}
-        for row in sorted(collect_bounded(wanted, MAX_CATEGORIES, "categories"), key=code_order):
-            if row.column_name in categories:
-                categories[row.column_name][row.value] = row.n
+        for row in sorted(collect_bounded(table, MAX_CATEGORIES, "categories"), key=code_order):
+            categories[row.column_name][row.value] = row.n
         return cls(categories)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -85,16 +88,34 @@ class Vocabulary:
 
     def code(self, column: str) -> Column:
         """The 0-based code of a column's value, or null for a value that fitting did not see."""
-        known = self.categories[column]
-        null_code = len(known) - 1 if None in known else "NULL"
+        known = list(self.categories[column])
+        null_code = known.index(None) if None in known else "NULL"
         position = f"nullif(array_position({self._values(column)}, {quoted(column)}), 0)"
         return F.expr(f"int(if({quoted(column)} IS NULL, {null_code}, {position} - 1))")
 
+    def first_indicator(self, column: str) -> int:
+        """Where a column's part of the complete `one_hot` array starts, counted from 0."""
+        names = list(self.categories)
+        return sum(len(self.categories[name]) for name in names[: names.index(column)])
+
     def indicator_names(self, columns: Sequence[str] | None = None) -> list[str]:
         """The names of the elements of `one_hot`."""
         chosen = columns or self.categories
         return [indicator_name(name, value) for name in chosen for value in self.categories[name]]
 
+    def portable_names(self) -> list[str]:
+        """`indicator_names` as column names that any tool takes: plain, and unique in any case."""
+        names, taken = [], set()
+        for indicator in self.indicator_names():
+            name = stem = re.sub(r"\W", "_", indicator)
+            for number in count(2):
+                if name.casefold() not in taken:
+                    break
+                name = f"{stem}_{number}"
+            taken.add(name.casefold())
+            names.append(name)
+        return names
+
     def one_hot(self, columns: Sequence[str] | None = None) -> Column:
         """The 0/1 indicators of some or all columns as one array. An unseen value is all zeros."""
         tests = ", ".join(
@@ -105,11 +126,9 @@ class Vocabulary:
         return F.expr(f"CAST(array({tests}) AS ARRAY<INT>)")
 
     def code_from_one_hot(self, indicators: str, column: str) -> Column:
-        """Collapse one column's part of a complete `one_hot` array to its code."""
-        names = list(self.categories)
-        start = 1 + sum(len(self.categories[name]) for name in names[: names.index(column)])
-        own_part = f"slice({quoted(indicators)}, {start}, {len(self.categories[column])})"
-        return F.expr(f"int(nullif(array_position({own_part}, 1), 0) - 1)")
+        """Collapse one column's part of a complete `one_hot` array to its code, or -1 if unseen."""
+        start, width = self.first_indicator(column) + 1, len(self.categories[column])
+        return F.expr(f"int(array_position(slice({quoted(indicators)}, {start}, {width}), 1) - 1)")
 
     def value_of(self, column: str, code: Column) -> Column:
         """The category that a code of this column stands for."""

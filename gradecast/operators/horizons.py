@@ -6,17 +6,21 @@ averages whole-course grades. Early horizons therefore know a little about the f
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import row_mean
 from gradecast.functions.outcomes import encode_label
+from gradecast.functions.sql import fenced, quoted
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.scaling import impute_row_mean
 from gradecast.schema import (
     CLICK_MONTHS,
     CONTEXT_FEATURES,
+    DAYS_PER_MONTH,
+    ENCODED_CATEGORIES,
     ENROLMENT,
     ENROLMENT_DDL,
     HORIZONS,
@@ -29,6 +33,8 @@ ORDINAL_CATEGORIES = ["gender", "highest_education", "imd_band", "age_band", "di
 
 _ROW_MEANS = ["average_score", "vle_click_average"]
 
+IS_STILL_REGISTERED = f"coalesce(date_unregistration >= {DAYS_PER_MONTH} * months, true)"
+
 HORIZON_SCHEMA = (
     f"months int, {ENROLMENT_DDL}, {', '.join(f'{name} double' for name in CONTEXT_FEATURES)},"
     " scores array<double>, month_clicks array<double>, indicators array<int>"
@@ -49,11 +55,14 @@ TREE_INPUT_COLUMNS = [
 
 def progress_features(months: int = HORIZONS[-1]) -> list[str]:
     """The columns that tell how a student is doing after so many months."""
-    return [*SCORE_SLOTS[:months], *CLICK_MONTHS[:months], *_ROW_MEANS]
+    return [*_ROW_MEANS, *chain(*zip(SCORE_SLOTS[:months], CLICK_MONTHS))]
 
 
 def tree_columns(months: int = HORIZONS[-1]) -> list[str]:
-    """The columns that a horizon's tree may split on, besides the region indicators."""
+    """The columns that a horizon's tree may split on, besides the region indicators.
+
+    A shorter horizon's list is the beginning of a longer one's.
+    """
     return [*ORDINAL_CATEGORIES, *CONTEXT_FEATURES, *progress_features(months)]
 
 
@@ -64,11 +73,11 @@ def at_horizons(df: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     return df.selectExpr(f"explode(array({', '.join(map(str, horizons))})) AS months", "*")
 
 
-def encode_features(graded: DataFrame, vocabulary: Vocabulary, *extras: str) -> DataFrame:
+def encode_features(graded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Keep the key, the numeric features as doubles, and the categories as ``indicators``."""
     numbers = [f"double({column}) AS {column}" for column in NUMERIC_FEATURES]
     encoded = graded.withColumn("indicators", vocabulary.one_hot())
-    return encoded.selectExpr(*ENROLMENT, *numbers, "indicators", *extras)
+    return encoded.selectExpr(*ENROLMENT, *numbers, "indicators")
 
 
 def cut_to_horizons(encoded: DataFrame, *leading: str) -> DataFrame:
@@ -84,6 +93,16 @@ def cut_to_horizons(encoded: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def flatten_horizon(encoded: DataFrame, vocabulary: Vocabulary, months: int) -> DataFrame:
+    """One horizon of an encoded table with a column for each score, month and indicator."""
+    indicators = [
+        f"indicators[{index}] AS {quoted(name)}"
+        for index, name in enumerate(vocabulary.portable_names())
+    ]
+    kept = [*ENROLMENT, *CONTEXT_FEATURES, *SCORE_SLOTS[:months], *CLICK_MONTHS[:months]]
+    return at_horizons(encoded, [months]).selectExpr(*kept, *indicators)
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Leave out the rows with a gap that no mean can stand in for."""
     return df.dropna(subset=["num_of_prev_attempts", "studied_credits"])
@@ -118,13 +137,13 @@ def tree_inputs(encoded: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataF
 
 def tree_inputs_from_horizons(unscaled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The same rows as `tree_inputs`, from the unscaled result of `cut_to_horizons`."""
-    columns = {name: vocabulary.code_from_one_hot("indicators", name) for name in ORDINAL_CATEGORIES}
+    columns = {name: vocabulary.code_from_one_hot("indicators", name) for name in ENCODED_CATEGORIES}
     for name in ("region", "final_result"):
-        columns[name] = vocabulary.value_of(name, vocabulary.code_from_one_hot("indicators", name))
+        columns[name] = vocabulary.value_of(name, columns[name])
     for name in ("num_of_prev_attempts", "studied_credits", "module_presentation_length"):
         columns[name] = F.expr(f"int({name})")
-    for index, (slot, month) in enumerate(zip(SCORE_SLOTS, CLICK_MONTHS)):
-        columns[slot] = F.expr(f"get(scores, {index})")
-        columns[month] = F.expr(f"bigint(get(month_clicks, {index}))")
-    visible = drop_incomplete(unscaled).withColumns(columns)
-    return _with_row_means(visible).withColumn("label", encode_label())
+    decoded = drop_incomplete(unscaled).withColumns(columns).withColumn("label", encode_label())
+
+    scores = [f"get(scores, {index}) AS {name}" for index, name in enumerate(SCORE_SLOTS)]
+    clicks = [f"bigint(get(month_clicks, {i})) AS {name}" for i, name in enumerate(CLICK_MONTHS)]
+    return _with_row_means(decoded.select("*", fenced(*map(F.expr, scores + clicks))))

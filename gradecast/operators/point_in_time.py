@@ -10,6 +10,8 @@ from gradecast.operators.horizons import at_horizons
 from gradecast.runtime import lookup_table, materialize
 from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, HORIZONS
 
+AS_OF_FEATURES = ["sum_clicks", "n_submitted", "n_missed", "grade", "course_grade"]
+
 
 def _total_by_horizon(amount: str, name: str) -> Column:
     """An aggregate: for each horizon, the sum of an amount over the months up to it."""

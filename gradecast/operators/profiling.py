@@ -5,6 +5,7 @@ All of them start from *value counts*: one row per column and distinct ``value``
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gradecast.functions.names import quoted, text_literal
+from gradecast.functions.sql import quoted, text_literal
 from gradecast.operators.ordering import running_totals
 from gradecast.runtime import local_table, materialize
 
@@ -49,7 +50,14 @@ def melt(
 
 def count_values(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     """The value counts of several columns from one scan. Null counts as a value."""
-    return melt(df, columns, kind).groupBy("column_name", "value").agg(F.expr("count(*) AS n"))
+    values = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in columns)
+    names = ", ".join(map(text_literal, columns))
+    return (
+        df.selectExpr(f"posexplode(array({values})) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
+        .selectExpr(f"array({names})[position] AS column_name", "value", "count AS n")
+    )
 
 
 def _quantile(fraction: float) -> Column:
@@ -61,10 +69,8 @@ def _quantile(fraction: float) -> Column:
     return F.expr(f"if({below} = {above}, {below}, {between})")
 
 
-def describe_counts(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group of numeric value counts: n, mean, sample deviation, extremes and exact quantiles.
+def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of numeric value counts: n, mean, sample deviation, extremes and exact quartiles.
 
     Nulls are left out. A group with nothing else has n 0 and null statistics.
     """
@@ -80,7 +86,7 @@ def describe_counts(
             F.expr("try_divide(sum(value * n), sum(n)) AS mean"),
             F.expr(f"sqrt({variance}) AS stddev"),
             F.expr("min(value) AS min_value"),
-            *[_quantile(fraction).alias(name) for name, fraction in quantiles.items()],
+            *[_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()],
             F.expr("max(value) AS max_value"),
         )
     )
@@ -176,26 +182,29 @@ def control_totals(df: DataFrame) -> DataFrame:
 
     Integers, decimals and texts are counted under their own types, so no two values fall together.
     """
-    slots = {"whole": "bigint", "fractional": "double", "text": "string"}
-    cells = []
+    by_kind = defaultdict(list)
     for name, kind in df.dtypes:
-        own = "bigint" if kind == "int" else kind
-        cells.append(text_literal(name))
-        cells += [f"{slot}({quoted(name) if slot == own else 'NULL'})" for slot in slots.values()]
-    stacked = f"stack({len(df.columns)}, {', '.join(cells)}) AS (column_name, {', '.join(slots)})"
-    counts = df.selectExpr(stacked).groupBy("column_name", *slots).agg(F.expr("count(*) AS n"))
-
-    is_null = "whole IS NULL AND fractional IS NULL AND text IS NULL"
-    is_text = F.col("column_name").isin([name for name, kind in df.dtypes if kind == "string"])
+        by_kind["bigint" if kind == "int" else kind].append(name)
+    counts = [
+        count_values(df, names, kind).selectExpr(
+            "column_name",
+            "n",
+            "value IS NULL AS is_null",
+            f"{'length(value)' if kind == 'string' else 'NULL'} AS n_chars",
+            f"double({'NULL' if kind == 'string' else 'value'}) AS number",
+        )
+        for kind, names in by_kind.items()
+    ]
+    is_text = F.col("column_name").isin(by_kind["string"])
     return (
-        _listing_every_column(counts, df.columns)
+        _listing_every_column(reduce(DataFrame.union, counts), df.columns)
         .groupBy("column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),
-            F.expr(f"sum(if({is_null}, n, 0)) AS n_null"),
-            F.expr(f"count_if(NOT ({is_null})) AS n_distinct"),
-            F.when(is_text, F.expr("coalesce(sum(n * length(text)), 0)")).alias("total_chars"),
-            F.expr("min(coalesce(fractional, whole)) AS min_value"),
-            F.expr("max(coalesce(fractional, whole)) AS max_value"),
+            F.expr("sum(if(is_null, n, 0)) AS n_null"),
+            F.expr("count_if(NOT is_null) AS n_distinct"),
+            F.when(is_text, F.expr("coalesce(sum(n * n_chars), 0)")).alias("total_chars"),
+            F.expr("min(number) AS min_value"),
+            F.expr("max(number) AS max_value"),
         )
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import quoted
+from gradecast.functions.sql import quoted
 from gradecast.functions.numbers import row_mean
 from gradecast.runtime import local_table
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.names import quoted, text_literal
+from gradecast.functions.sql import quoted, text_literal
 
 # A KLL sketch of this size misses a rank by less than 0.0004 in 99 of 100 cases.
 _KLL_SIZE = 8192

@@ -1,5 +1,6 @@
 """From the feature table to the numbers that models take."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +120,32 @@ def cut_horizons(spark: SparkSession, source_dir: str, output_dir: str | None =
     return write_horizons(*encode_variants(derived.graded(SourceTables(spark, source_dir))), output)
 
 
+def export_flat_horizon(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    variant: str = UNSCALED,
+    months: int = HORIZONS[-1],
+) -> DataFrame:
+    """One horizon without lists, typed and as CSV, for spreadsheets and single-machine tools.
+
+    Every score, month and category has a column of its own. The vocabulary beside the table lists
+    the categories' exact values in the order of their columns.
+    """
+    if variant not in (UNSCALED, SCALED):
+        raise ValueError(f"The variant must be {UNSCALED} or {SCALED}, not {variant}.")
+    variants, vocabulary = encode_variants(derived.graded(SourceTables(spark, source_dir)))
+    flat = horizons.flatten_horizon(variants[variant], vocabulary, months)
+    output = OutputFolder.for_job(spark, output_dir, "export_flat_horizon")
+    stored, *_ = run_together(
+        spark,
+        partial(output.write, "flat", flat),
+        partial(output.write_csv, "flat_csv", flat),
+        partial(output.write, "vocabulary", vocabulary.to_table(spark)),
+    )
+    return stored
+
+
 def build_tree_inputs(
     spark: SparkSession, source_dir: str, horizons_dir: str | None = None
 ) -> DataFrame:
@@ -159,9 +186,9 @@ def encode_new_cohort(
         return MinMaxBounds.from_table(output.write("bounds", fitted))
 
     vocabulary, bounds = run_together(spark, saved_vocabulary, saved_bounds)
-    n_unseen = sum(vocabulary.code(column).isNull().cast("int") for column in STUDENT_CATEGORIES)
-    counted = newest.withColumn("n_unseen", n_unseen)
-    return bounds.scale(horizons.encode_features(counted, vocabulary, "n_unseen"))
+    n_seen = F.size(F.array_remove("indicators", 0))
+    encoded = bounds.scale(horizons.encode_features(newest, vocabulary))
+    return encoded.withColumn("n_unseen", len(STUDENT_CATEGORIES) - n_seen)
 
 
 def impute_column_mean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,13 +200,22 @@ def impute_column_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return filled.select(*ENROLMENT, *NUMERIC_FEATURES, "grade_imputed")
 
 
-def with_ordinal_codes(features: DataFrame) -> DataFrame:
+def with_ordinal_codes(
+    features: DataFrame, orders: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     vocabulary = Vocabulary.fit(features, [*COURSE, *STUDENT_CATEGORIES])
+    for column, order in (orders or {}).items():
+        vocabulary = vocabulary.reordered(column, order)
     codes = {name: vocabulary.code(column) for name, column in ORDINAL_CODES.items()}
     return features.withColumns({**codes, "outcome": encode_outcome()})
 
 
-def ordinal_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each category as one integer code, in text order, and the result as a four-class outcome."""
+def ordinal_codes(
+    spark: SparkSession, source_dir: str, orders: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Each category as one integer code, and the final result as a four-class outcome.
+
+    Codes follow text order, unless ``orders`` lists a column's values in another.
+    """
     features = derived.own_features(SourceTables(spark, source_dir))
-    return with_ordinal_codes(features).select(*ENROLMENT, *ORDINAL_CODES, "outcome")
+    return with_ordinal_codes(features, orders).select(*ENROLMENT, *ORDINAL_CODES, "outcome")

@@ -17,9 +17,9 @@ def daily_clicks(spark: SparkSession, source_dir: str, output_dir: str | None =
 
     Rows without a date, on an unknown site or on another course's site are left out.
     """
-    counted = derived.counted_clicks(SourceTables(spark, source_dir))
+    tables = SourceTables(spark, source_dir)
     output = OutputFolder.for_job(spark, output_dir, "daily_clicks")
-    return output.write("daily_clicks", clicks.daily_clicks(counted))
+    return output.write("daily_clicks", clicks.daily_clicks(tables["student_vle"], tables["vle"]))
 
 
 def monthly_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def weighted_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_prepared(tables: SourceTables, output: OutputFolder) -> DataFrame:
-    click_history = clicks.nest_clicks(clicks.daily_clicks(derived.counted_clicks(tables)))
+    click_history = clicks.nest_clicks(clicks.daily_clicks(tables["student_vle"], tables["vle"]))
     work_history = grades.nest_assessments(derived.submissions(tables))
     merged = enrolments.join_activity(derived.students(tables), click_history, work_history)
     prepared = output.write("prepared", merged)

@@ -42,11 +42,12 @@ def _bayes_rows(extended: DataFrame) -> DataFrame:
         partial(column_mean, extended, "average_score"),
         partial(with_ordinal_codes, extended),
     )
-    features = [*ORDINAL_CODES, *[f"greatest(floor({name}), 0)" for name in NUMERIC_FEATURES]]
+    values = ", ".join([*ORDINAL_CODES, *NUMERIC_FEATURES])
+    features = f"transform(array({values}), value -> greatest(floor(value), 0)) AS features"
     return (
         fill_numbers(coded, NUMERIC_FEATURES, average_score=mean_grade)
         .where("outcome IS NOT NULL")
-        .selectExpr(*ENROLMENT, "outcome", f"array({', '.join(features)}) AS features")
+        .selectExpr(*ENROLMENT, "outcome", features)
     )
 
 

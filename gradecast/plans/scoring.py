@@ -11,8 +11,7 @@ from gradecast.models.tree_fitting import IMPORTANCES
 from gradecast.models.tree_scoring import leaf_counts, predict
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators import metrics
-from gradecast.operators.encoding import own_indicator
-from gradecast.operators.horizons import ORDINAL_CATEGORIES, tree_inputs
+from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
 from gradecast.plans import derived
 from gradecast.schema import COURSE, DAYS_PER_MONTH, ENROLMENT, TREE
 from gradecast.sources.outputs import OutputFolder
@@ -66,15 +65,14 @@ def scores_by_student_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tree's scores by gender, region and so on, to see whom it flags or misses more often."""
     tables = SourceTables(spark, source_dir)
     rows, vocabulary = derived.tree_rows(tables)
-    values = {name: vocabulary.value_of(name, F.col(name)) for name in ORDINAL_CATEGORIES}
-    values["region"] = F.col("region")
-    groups = F.array([own_indicator(name, value) for name, value in values.items()])
+    codes = {name: F.col(name) for name in ORDINAL_CATEGORIES} | {"region": vocabulary.code("region")}
+    groups = F.array([code + vocabulary.first_indicator(name) for name, code in codes.items()])
     labelled = rows.where("label IS NOT NULL").withColumn("groups", groups)
     predictions = predict(tree_inputs(labelled), tables["stored_trees"], ["groups", "label"])
-    keys = [*TREE, "group_name"]
     counts = metrics.count_labels(
-        predictions.withColumn("group_name", F.explode("groups")), [*keys, "prediction"]
-    )
+        predictions.withColumn("group_no", F.explode("groups")), [*TREE, "group_no", "prediction"]
+    ).withColumn("group_name", F.get(F.lit(vocabulary.indicator_names()), "group_no"))
+    keys = [*TREE, "group_name"]
     return metrics.pass_fail_scores(counts, keys).select(
         *keys,
         "n",
@@ -100,6 +98,26 @@ def fail_threshold_sweep(
     )
 
 
+def tree_ranking_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each stored tree orders students by risk, whatever share a flag is set at.
+
+    ``auc`` is the chance that a failing student gets a higher Fail share than a passing one, with a
+    tie counting half. It is null for a tree that saw only one class.
+    """
+    tree = Window.partitionBy(TREE)
+    outranked = F.sum("n_pass").over(tree.orderBy("fail_share")) - F.col("n_pass") / 2
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_fail", "n_pass")]
+    auc = "try_divide(sum(n_fail * outranked), double(sum(n_fail)) * sum(n_pass)) AS auc"
+    return (
+        _leaf_counts(spark, source_dir)
+        .groupBy(*TREE, "fail_share")
+        .agg(*sums)
+        .withColumn("outranked", outranked)
+        .groupBy(TREE)
+        .agg(*sums, F.expr(auc))
+    )
+
+
 def leaf_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each leaf's stored Fail share beside what current students show, to see when to refit.
 
@@ -154,7 +172,7 @@ def course_watch_list(
     return (
         _predictions(tables, "date_unregistration", "average_score", importance=importance)
         .where(f"prediction = {FAIL}")
-        .where(f"date_unregistration IS NULL OR date_unregistration >= {DAYS_PER_MONTH} * months")
+        .where(IS_STILL_REGISTERED)
         .withColumn("place", F.row_number().over(most_urgent))
         .where(F.col("place") <= length)
         .select(*COURSE, "months", "place", "id_student", "fail_share", "average_score")

@@ -88,12 +88,12 @@ class _Study:
         encoding.write_horizons(*encoding.read_normalized(self.output), self.output)
 
     def fit(self, importances: Sequence[int]) -> None:
-        train = self._split.where(training.IS_TRAINING_ROW)
+        train = tree_inputs(self._split.where(training.IS_TRAINING_ROW))
         nodes = fit_tree_grid(train, self._vocabulary, importances)
         training.save_trees(nodes, self._vocabulary, self.output)
 
     def score(self, importances: Sequence[int]) -> None:
-        scores = training.score_grid(self._split, self._trees())
+        scores = training.score_grid(tree_inputs(self._split), self._trees())
         training.write_scores(scores, importances, self.output)
 
     def explain(self, importance: int, months: int, index: int) -> None:

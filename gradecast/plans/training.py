@@ -6,14 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.models.tree_fitting import IMPORTANCES, feature_names, fit_tree_grid
+from gradecast.functions.outcomes import encode_label
+from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
+from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid
 from gradecast.models.tree_scoring import predict
 from gradecast.operators import metrics, sampling
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import tree_inputs
+from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
+from gradecast.operators.point_in_time import AS_OF_FEATURES, features_as_of_horizons
 from gradecast.plans import derived
 from gradecast.runtime import local_table, run_together
-from gradecast.schema import ENROLMENT, HORIZONS, TREE
+from gradecast.schema import ENROLMENT, HORIZONS, STUDENT_CATEGORIES, TREE
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
@@ -47,7 +50,7 @@ def class_weights(
 def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -> DataFrame:
     """Save a node table with the feature lists and category codes it assumes, and reload it."""
     spark = output.spark
-    lists = [(months, feature_names(months, vocabulary)) for months in HORIZONS]
+    lists = [(months, STANDARD_TREES.feature_names(months, vocabulary)) for months in HORIZONS]
     features = local_table(spark, lists, "months int, features array<string>")
     reloaded, *_ = run_together(
         spark,
@@ -58,9 +61,11 @@ def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -
     return reloaded
 
 
-def score_grid(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def score_grid(
+    inputs: DataFrame, nodes: DataFrame, design: TreeDesign = STANDARD_TREES
+) -> DataFrame:
     """Per tree, its scores on the training and test rows of a split, all from one pass."""
-    predictions = predict(tree_inputs(rows), nodes, ["label", "split"])
+    predictions = predict(inputs, nodes, ["label", "split"], design)
     counts = metrics.count_labels(predictions, [*TREE, "split", "prediction"])
     picks = {
         "n_train": ("train", "n"),
@@ -98,8 +103,8 @@ def _fit_on_split(
     tables: SourceTables, importances: Sequence[int]
 ) -> tuple[DataFrame, DataFrame, Vocabulary]:
     rows, vocabulary = derived.tree_rows(tables)
-    rows = sampling.stratified_split(rows, "label", ENROLMENT)
-    return rows, fit_tree_grid(rows.where(IS_TRAINING_ROW), vocabulary, importances), vocabulary
+    inputs = tree_inputs(sampling.stratified_split(rows, "label", ENROLMENT))
+    return inputs, fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances), vocabulary
 
 
 def train_tree_grid(
@@ -113,9 +118,9 @@ def train_tree_grid(
     The results folder gets the scores as CSV, each metric as a table of months by importance, and
     the test metrics by month for each importance.
     """
-    rows, nodes, _ = _fit_on_split(SourceTables(spark, source_dir), importances)
+    inputs, nodes, _ = _fit_on_split(SourceTables(spark, source_dir), importances)
     output = OutputFolder.for_job(spark, output_dir, "train_tree_grid")
-    return write_scores(score_grid(rows, nodes), importances, output)
+    return write_scores(score_grid(inputs, nodes), importances, output)
 
 
 def export_fitted_trees(
@@ -128,10 +133,9 @@ def export_fitted_trees(
 
     The job fails unless the reloaded trees predict exactly what the fitted ones do.
     """
-    rows, fitted, vocabulary = _fit_on_split(SourceTables(spark, source_dir), importances)
+    inputs, fitted, vocabulary = _fit_on_split(SourceTables(spark, source_dir), importances)
     output = OutputFolder.for_job(spark, output_dir, "export_fitted_trees")
     reloaded = save_trees(fitted, vocabulary, output)
-    inputs = tree_inputs(rows)
 
     def checksum(nodes: DataFrame) -> Row:
         predictions = predict(inputs, nodes, ENROLMENT)
@@ -149,8 +153,36 @@ def score_new_cohort(
     """Fit trees to the earlier presentations, save them, and predict the newest at each horizon."""
     rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
     earlier, newest = sampling.split_off_newest(rows)
-    fitted = fit_tree_grid(earlier.where("label IS NOT NULL"), vocabulary, [importance])
+    train = tree_inputs(earlier.where("label IS NOT NULL"))
+    fitted = fit_tree_grid(train, vocabulary, [importance])
     output = OutputFolder.for_job(spark, output_dir, "score_new_cohort")
     reloaded = save_trees(fitted, vocabulary, output)
     predictions = predict(tree_inputs(newest), reloaded, [*ENROLMENT, "label"])
     return output.write("predictions", predictions.drop("importance", "leaf_no"))
+
+
+def point_in_time_tree_scores(
+    spark: SparkSession, source_dir: str, importances: Sequence[int] = (1,)
+) -> DataFrame:
+    """The scores of `train_tree_grid` as they would be in live use, without any hindsight.
+
+    These trees see only what had happened by the end of their month. They judge everyone who was
+    still registered then, including students who had not clicked or handed in anything.
+    """
+    tables = SourceTables(spark, source_dir)
+    vocabulary = Vocabulary.fit(tables["student_info"], STUDENT_CATEGORIES)
+    codes = {column: vocabulary.code(column) for column in ORDINAL_CATEGORIES}
+    students = tables["student_info"].withColumns({**codes, "label": encode_label()})
+    split = sampling.stratified_split(students, "label", ENROLMENT)
+    features = features_as_of_horizons(
+        split.join(tables["student_registration"], ENROLMENT, "left"),
+        derived.click_totals(tables),
+        derived.submissions(tables),
+        tables["assessments"],
+    )
+    columns = [*ORDINAL_CATEGORIES, "num_of_prev_attempts", "studied_credits", *AS_OF_FEATURES]
+    design = TreeDesign(columns_at=lambda months: columns)
+    # Having no grade yet is telling in itself, so a gap gets a value that a split can single out.
+    inputs = features.where(IS_STILL_REGISTERED).fillna(-1, columns)
+    nodes = fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances, design)
+    return score_grid(inputs, nodes, design)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
-from gradecast.functions.names import quoted
+from gradecast.functions.sql import quoted
 from gradecast.functions.numbers import nan_to_null
 
 _DIALECT = {

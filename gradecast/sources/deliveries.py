@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gradecast.runtime import lookup_table, run_together
 from gradecast.schema import CSV_NAMES, csv_schema
@@ -44,20 +44,20 @@ def _split_fields(text: Column) -> Column:
     )
 
 
-def _is_bad_number(index: int, field: StructField) -> str:
-    text = f"fields[{index}]"
-    if field.dataType == DoubleType():
-        pattern, fits = r"\A-?[0-9]+(\.[0-9]+)?\z", f"abs(double({text})) < double('Infinity')"
-    else:
-        pattern = r"\A-?[0-9]+\z"
-        fits = f"try_cast({text} AS {field.dataType.simpleString()}) IS NOT NULL"
-    return f"if({text} RLIKE r'{pattern}', NOT ({fits}), {text} != '')"
+def _has_bad_number(schema: StructType, kind: str) -> str:
+    """SQL for whether any non-empty field of a numeric type is malformed or too large."""
+    texts = [f"fields[{i}]" for i, field in enumerate(schema) if field.dataType.simpleString() == kind]
+    pattern = r"\A-?[0-9]+(\.[0-9]+)?\z" if kind == "double" else r"\A-?[0-9]+\z"
+    fits = f"coalesce(abs(double(try_cast(text AS {kind}))) < double('Infinity'), false)"
+    is_bad = f"text != '' AND NOT (text RLIKE r'{pattern}' AND {fits})"
+    return f"exists(array({', '.join(texts)}), text -> {is_bad})" if texts else "false"
 
 
 def _status_of_fields(schema: StructType) -> str:
-    fields = list(enumerate(schema))
-    numbers = [_is_bad_number(i, field) for i, field in fields if field.dataType != StringType()]
-    keys = [f"fields[{i}] = ''" for i, field in fields if field.name.startswith(("code_", "id_"))]
+    numbers = [_has_bad_number(schema, kind) for kind in ("int", "bigint", "double")]
+    keys = [
+        f"fields[{i}] = ''" for i, name in enumerate(schema.names) if name.startswith(("code_", "id_"))
+    ]
     return f"""CASE
         WHEN NOT array_size(fields) <=> {len(schema)} THEN 'bad_shape'
         WHEN {" OR ".join(numbers)} THEN 'bad_number'

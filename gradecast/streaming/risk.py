@@ -52,7 +52,7 @@ class _RiskScores:
 
     def _vocabulary(self, before: int) -> Vocabulary:
         counts = self.categories.read(before).groupBy("column_name", "value")
-        return Vocabulary.from_table(counts.agg(F.sum("n").alias("n")), ORDINAL_CATEGORIES)
+        return Vocabulary.from_counts(counts.agg(F.sum("n").alias("n")), ORDINAL_CATEGORIES)
 
     def _touched_courses(self, batch: int) -> KeyFilter:
         changed = self.clicks.changed_keys(batch).union(self.grades.table.changed_keys(batch))
