@@ -1,12 +1,17 @@
-"""Running SQL over a source folder, and comparing tables."""
+"""Building source folders, running SQL over them, and comparing tables."""
 
+import io
 import math
 import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradecast.definitions import sql_definition
 from gradecast.schema import TABLE_SCHEMAS
@@ -15,6 +20,44 @@ from gradecast.schema import TABLE_SCHEMAS
 _LONG_DECIMAL = re.compile(r"(\d+\.\d{10,})")
 
 
+def source_rows(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows of a source table, given as tuples in the order of its columns."""
+    schema = to_arrow_schema(TABLE_SCHEMAS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_sources(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A source folder with these rows. The tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLE_SCHEMAS:
+        pq.write_table(source_rows(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, by default all, as tuples in ascending order."""
+    chosen = df.select(*columns) if columns else df
+    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
 def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
