@@ -43,7 +43,10 @@ def _feature_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _terms(counts: DataFrame, totals: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
     evidence = counts.selectExpr(
-        *by, "feature", "value", *[f"log1p(n_{code} / {alpha}D) AS term_{code}" for code in _CLASSES]
+        *by,
+        "feature",
+        "value",
+        *[f"log1p(n_{code} / {alpha}D) AS term_{code}" for code in _CLASSES],
     )
     # An outcome without training rows can never be predicted.
     baselines = [

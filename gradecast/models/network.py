@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gradecast.functions.numbers import share
 from gradecast.functions.outcomes import OUTCOMES
 from gradecast.models import network_tasks as tasks
-from gradecast.operators.sampling import balanced_weights, class_sizes
+from gradecast.operators.sampling import balanced_weights, class_sizes, deal
 from gradecast.runtime import checkpoint, local_table
 
 # The task code travels with each job, so executors do not need this package installed.
@@ -80,16 +80,12 @@ class _Shards:
     count: int
 
     @classmethod
-    def deal(
+    def pack(
         cls, examples: DataFrame, keys: Sequence[str], width: int, count: int, seed: int
     ) -> "_Shards":
-        packed = (
-            examples.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
-            .selectExpr("draw", "inputs", "outcome", "split = 'train' AS is_train")
-            .repartition(count, "draw")
-            .sortWithinPartitions("draw")
-            .mapInArrow(partial(tasks.pack_shard, width), tasks.SHARD_SCHEMA)
-        )
+        rows = examples.selectExpr(*keys, "inputs", "outcome", "split = 'train' AS is_train")
+        pack = partial(tasks.pack_shard, width)
+        packed = deal(rows, keys, count, seed).mapInArrow(pack, tasks.SHARD_SCHEMA)
         return cls(checkpoint(packed), count)
 
     def total(self, measure: Callable[[tasks.Shard], np.ndarray]) -> np.ndarray:
@@ -159,7 +155,7 @@ def train_network(
     class_weights = np.array([weights.get(code, 1) for code in range(len(OUTCOMES))], np.float32)
 
     n_shards = max(settings.min_shards, math.ceil(n_train / settings.rows_per_shard))
-    shards = _Shards.deal(examples, keys, width, n_shards, settings.seed)
+    shards = _Shards.pack(examples, keys, width, n_shards, settings.seed)
     shape = tasks.Shape(width, settings.hidden_units, len(OUTCOMES))
     history = np.tile(_starting_parameters(shape, settings.seed), (settings.epochs + 1, 1))
     for done in range(0, settings.epochs if n_train else 0, settings.epochs_per_pass):

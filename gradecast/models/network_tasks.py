@@ -21,7 +21,8 @@ class Shape(NamedTuple):
         """Views of the hidden weights, hidden biases, output weights and output biases."""
         ends = np.cumsum([self.inputs * self.hidden, self.hidden, self.hidden * self.outputs])
         first, first_bias, second, second_bias = np.split(parameters, ends)
-        return [first.reshape(-1, self.hidden), first_bias, second.reshape(self.hidden, -1), second_bias]
+        first, second = first.reshape(-1, self.hidden), second.reshape(self.hidden, -1)
+        return [first, first_bias, second, second_bias]
 
 
 class Shard(NamedTuple):

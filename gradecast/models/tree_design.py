@@ -28,13 +28,9 @@ class TreeDesign:
     max_bins: int = 256
     seed: int = 43
 
-    @property
-    def columns(self) -> list[str]:
-        return self.columns_at(HORIZONS[-1])
-
-    def values(self) -> Column:
+    def values(self, months: int = HORIZONS[-1]) -> Column:
         """A row's numeric features as one array."""
-        return F.expr(f"array({', '.join(f'double({name})' for name in self.columns)})")
+        return F.expr(f"array({', '.join(f'double({name})' for name in self.columns_at(months))})")
 
     def indicators(self, vocabulary: Vocabulary) -> Vocabulary:
         """The categories that are features. One spelled like the missing one has no name to use."""
@@ -55,7 +51,7 @@ class TreeDesign:
 
     def slot(self, feature: Column) -> Column:
         """A named feature's 1-based place in `values`, or 0 for an indicator."""
-        names = F.expr(f"array({', '.join(map(text_literal, self.columns))})")
+        names = F.expr(f"array({', '.join(map(text_literal, self.columns_at(HORIZONS[-1])))})")
         slot = F.array_position(names, feature).cast("int")
         is_known = (slot > 0) | feature.startswith(indicator_name(self.category, ""))
         unknown = F.raise_error(F.concat(F.lit("A tree splits on the unknown feature "), feature))

@@ -10,7 +10,7 @@ from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL, PASS
@@ -20,9 +20,9 @@ from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF, NO_CHILD, NO_FEATURE, NO_THRESHOLD
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.metrics import count_labels
-from gradecast.operators.sampling import balanced_weights
-from gradecast.runtime import local_table, materialize, run_together
-from gradecast.schema import HORIZONS
+from gradecast.operators.sampling import balanced_weights, deal
+from gradecast.runtime import checkpoint, local_table, run_together
+from gradecast.schema import ENROLMENT
 
 IMPORTANCES = (1, 2, 3)
 
@@ -37,6 +37,8 @@ _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 # Weights on this grid add up without error, so the order of the rows cannot decide between splits.
 _WEIGHT_STEP = 2.0**-16
 
+_MIN_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
+
 _TreeKey = tuple[int, int]
 _Weights = Mapping[int, Fraction]
 
@@ -112,12 +114,10 @@ def _node_table(
     return local_table(spark, rows, _NODE_SCHEMA)
 
 
-def assemble_features(inputs: DataFrame, vocabulary: Vocabulary, design: TreeDesign) -> DataFrame:
-    """Each row's horizon, its label and the vector of that horizon's `TreeDesign.feature_names`."""
-    widths = ", ".join(str(len(design.columns_at(months))) for months in HORIZONS)
-    visible = F.slice(design.values(), 1, F.expr(f"element_at(array({widths}), months)"))
-    vector = array_to_vector(F.concat(visible, design.indicators(vocabulary).one_hot()))
-    return inputs.select("months", "label", fenced(vector.alias("features")))
+def assemble_features(months: int, vocabulary: Vocabulary, design: TreeDesign) -> Column:
+    """The vector of a horizon's `TreeDesign.feature_names`."""
+    values = F.concat(design.values(months), design.indicators(vocabulary).one_hot())
+    return array_to_vector(values).alias("features")
 
 
 def fit_tree_grid(
@@ -125,28 +125,37 @@ def fit_tree_grid(
     vocabulary: Vocabulary,
     importances: Sequence[int] = IMPORTANCES,
     design: TreeDesign = STANDARD_TREES,
+    keys: Sequence[str] = ENROLMENT,
 ) -> DataFrame:
     """Fit a tree for each Fail importance and each horizon in ``train``, as one node table.
 
-    ``train`` has ``months``, a ``label`` and the design's features, without gaps. The fits share
-    one stored table of vectors and run side by side. One more pass then counts the rows in the
-    leaves of all trees, from which every node's exact masses follow.
+    ``train`` has ``months``, a ``label`` and the design's features, without gaps; ``keys`` are
+    unique within a horizon. A horizon's fits share its stored vectors, and all run side by side.
+    One more pass counts the rows in the leaves, from which every node's exact masses follow.
     """
     if not importances or any(not isinstance(value, int) or value < 1 for value in importances):
         raise ValueError(f"Importances must be whole numbers from 1, but got {importances}.")
     spark = train.sparkSession
-    vectors = materialize(assemble_features(train, vocabulary, design), partition_by=["months"])
     sizes = defaultdict(dict)
-    for months, label, n in vectors.groupBy("months", "label").count().collect():
+    for months, label, n in train.groupBy("months", "label").count().collect():
         sizes[months][label] = n
-
-    weights, fits = {}, {}
-    for key in sorted(product(importances, sizes)):
-        importance, months = key
-        weights[key] = balanced_weights(sizes[months], importance)
+    weights = {
+        (importance, months): balanced_weights(sizes[months], importance)
+        for importance, months in sorted(product(importances, sizes))
+    }
+
+    def store_vectors(months: int) -> DataFrame:
+        features = fenced(assemble_features(months, vocabulary, design))
+        rows = train.where(f"months = {months}").select(*keys, "label", features)
+        partitions = max(_MIN_PARTITIONS, sum(sizes[months].values()) // _ROWS_PER_PARTITION)
+        return checkpoint(deal(rows, keys, partitions, design.seed))
+
+    def fit(importance: int, months: int) -> _Node:
         names = design.feature_names(months, vocabulary)
-        fits[key] = partial(_grow, vectors.where(f"months = {months}"), names, weights[key], design)
-    trees = dict(zip(fits, run_together(spark, *fits.values())))
+        return _grow(vectors[months], names, weights[importance, months], design)
+
+    vectors = dict(zip(sizes, run_together(spark, *[partial(store_vectors, m) for m in sizes])))
+    trees = dict(zip(weights, run_together(spark, *[partial(fit, *key) for key in weights])))
 
     routed = route(train, _node_table(spark, trees, weights), ["label"], design)
     numbered = {key: root.in_pre_order() for key, root in trees.items()}

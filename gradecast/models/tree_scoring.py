@@ -44,8 +44,10 @@ def route(
 
     The result has the tree, the leaf, the ``keep`` columns and what `feature_value` needs.
     """
-    features = design.values().alias("feature_values"), design.own_indicator().alias("own_indicator")
-    rows = inputs.select("months", *keep, fenced(*features))
+    features = fenced(
+        design.values().alias("feature_values"), design.own_indicator().alias("own_indicator")
+    )
+    rows = inputs.select("months", *keep, features)
 
     goes_left = feature_value(F.col("node.feature"), F.col("node.slot")) <= F.col("node.threshold")
     child_no = F.when(goes_left, F.col("node.left_no")).otherwise(F.col("node.right_no"))

@@ -63,8 +63,8 @@ def with_paths(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             "coalesce(step.node_no, top_no) AS top_no",
             "if(step IS NULL, path, concat(array(step), path)) AS path",
         )
-    checked = climb.selectExpr(*nodes.columns, f"if(top_no = 0, path, {too_deep(max_depth)}) AS path")
-    return checked.withColumn("depth", F.size("path"))
+    whole_path = f"if(top_no = 0, path, {too_deep(max_depth)}) AS path"
+    return climb.selectExpr(*nodes.columns, whole_path).withColumn("depth", F.size("path"))
 
 
 def leaves_with_paths(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -123,7 +123,7 @@ def with_foils(leaf_paths: DataFrame) -> DataFrame:
 
 
 def feature_shares(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Per tree and feature: its splits, the impurity that they remove, and its share of all that."""
+    """Per tree and feature: its splits, the impurity they remove, and their share of the gain."""
     cost = gini_cost(F.col("fail_mass"), F.col("pass_mass"))
     children = (
         with_paths(nodes, max_depth)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.periods import month_bucket
-from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT
+from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, STUDENT_FIRST
 
 CLICK_TOTALS = [*CLICK_MONTHS, "sum_clicks"]
 
@@ -70,7 +70,7 @@ def nest_clicks(daily: DataFrame) -> DataFrame:
     entry = F.struct("id_site", "date", "activity_type", "sum_click")
     # Partial lists would not make the shuffle any smaller, so the plain rows are moved instead.
     together = daily.repartition(*ENROLMENT)
-    return together.groupBy(ENROLMENT).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
+    return together.groupBy(STUDENT_FIRST).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
 
 
 def clicks_per_day(counted: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def clicks_per_day(counted: DataFrame) -> DataFrame:
 
 def study_spells(days: DataFrame, max_gap: int) -> DataFrame:
     """Cut the result of `clicks_per_day` into runs of days that are at most ``max_gap`` apart."""
-    in_order = Window.partitionBy(ENROLMENT).orderBy("date")
+    in_order = Window.partitionBy(STUDENT_FIRST).orderBy("date")
     gap = F.col("date").cast("bigint") - F.lag("date").over(in_order)
     return (
         days.withColumn("starts_spell", gap > max_gap)

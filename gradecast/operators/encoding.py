@@ -86,12 +86,15 @@ class Vocabulary:
         values = ", ".join(map(text_literal, self.categories[column]))
         return f"CAST(array({values}) AS ARRAY<STRING>)"
 
+    def _position(self, column: str) -> str:
+        """SQL for the 1-based place of a column's value among its categories, or 0 if unseen."""
+        known, value = list(self.categories[column]), quoted(column)
+        null_position = known.index(None) + 1 if None in known else 0
+        return f"int(coalesce(array_position({self._values(column)}, {value}), {null_position}))"
+
     def code(self, column: str) -> Column:
-        """The 0-based code of a column's value, or null for a value that fitting did not see."""
-        known = list(self.categories[column])
-        null_code = known.index(None) if None in known else "NULL"
-        position = f"nullif(array_position({self._values(column)}, {quoted(column)}), 0)"
-        return F.expr(f"int(if({quoted(column)} IS NULL, {null_code}, {position} - 1))")
+        """The 0-based code of a column's value, or -1 for a value that fitting did not see."""
+        return F.expr(f"{self._position(column)} - 1")
 
     def first_indicator(self, column: str) -> int:
         """Where a column's part of the complete `one_hot` array starts, counted from 0."""
@@ -118,12 +121,13 @@ class Vocabulary:
 
     def one_hot(self, columns: Sequence[str] | None = None) -> Column:
         """The 0/1 indicators of some or all columns as one array. An unseen value is all zeros."""
-        tests = ", ".join(
-            f"int({quoted(column)} <=> {text_literal(value)})"
-            for column in columns or self.categories
-            for value in self.categories[column]
-        )
-        return F.expr(f"CAST(array({tests}) AS ARRAY<INT>)")
+        parts = []
+        for column in columns or self.categories:
+            # Sliding a window over a lone 1 takes the same code however many categories there are.
+            width = len(self.categories[column])
+            lone_one = f"concat(array_repeat(0, {width}), array(1), array_repeat(0, {width}))"
+            parts.append(f"slice({lone_one}, {width + 2} - {self._position(column)}, {width})")
+        return F.expr(f"concat({', '.join(parts)})")
 
     def code_from_one_hot(self, indicators: str, column: str) -> Column:
         """Collapse one column's part of a complete `one_hot` array to its code, or -1 if unseen."""

@@ -35,7 +35,9 @@ def join_activity(students: DataFrame, *activity: DataFrame, how: str = "inner")
     return students
 
 
-def features_from_totals(students: DataFrame, monthly: DataFrame, summaries: DataFrame) -> DataFrame:
+def features_from_totals(
+    students: DataFrame, monthly: DataFrame, summaries: DataFrame
+) -> DataFrame:
     """Each active enrolment's own features, from its monthly clicks and submission summary."""
     active = join_activity(students, monthly, summaries)
     return active.withColumns(score_slots("earliest")).selectExpr(*OWN_FEATURE_COLUMNS)

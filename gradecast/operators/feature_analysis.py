@@ -34,12 +34,15 @@ def best_cutoffs(observations: DataFrame, by: Sequence[str]) -> DataFrame:
     the same cut, which yields its two neighbours without looking across slices of the order.
     """
     counts = count_labels(observations, [*by, "value"])
-    totals = running_totals(counts, by, ["value"], {"fail": F.col("n_fail"), "pass": F.col("n_pass")})
+    amounts = {"fail": F.col("n_fail"), "pass": F.col("n_pass")}
+    totals = running_totals(counts, by, ["value"], amounts)
+    cut_after = _best_cut(F.expr("fail_before + n_fail"), F.expr("pass_before + n_pass"))
+    cut_before = _best_cut(F.col("fail_before"), F.col("pass_before"))
     return (
         totals.groupBy(*by)
         .agg(
-            _best_cut(F.expr("fail_before + n_fail"), F.expr("pass_before + n_pass")).alias("below"),
-            _best_cut(F.col("fail_before"), F.col("pass_before")).alias("above"),
+            cut_after.alias("below"),
+            cut_before.alias("above"),
             F.expr("sum(n_fail + n_pass) AS n"),
         )
         .where("below IS NOT NULL")

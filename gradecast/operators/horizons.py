@@ -137,7 +137,9 @@ def tree_inputs(encoded: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataF
 
 def tree_inputs_from_horizons(unscaled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The same rows as `tree_inputs`, from the unscaled result of `cut_to_horizons`."""
-    columns = {name: vocabulary.code_from_one_hot("indicators", name) for name in ENCODED_CATEGORIES}
+    columns = {
+        name: vocabulary.code_from_one_hot("indicators", name) for name in ENCODED_CATEGORIES
+    }
     for name in ("region", "final_result"):
         columns[name] = vocabulary.value_of(name, columns[name])
     for name in ("num_of_prev_attempts", "studied_credits", "module_presentation_length"):

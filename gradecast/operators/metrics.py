@@ -57,12 +57,10 @@ def outcome_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def score_pivot(scores: DataFrame, metrics: Sequence[str], importances: Sequence[float]) -> DataFrame:
+def score_pivot(scores: DataFrame, metrics: Sequence[str], importances: Sequence[int]) -> DataFrame:
     """Per metric and horizon, a column for each importance, and the importance that scores best."""
     cells = [
-        F.expr(f"max(if(importance = {importance}, value, NULL))").alias(
-            f"importance_{importance:g}".replace(".", "_")
-        )
+        F.expr(f"max(if(importance = {importance}, value, NULL)) AS importance_{importance}")
         for importance in importances
     ]
     rank = F.when(F.col("importance").isin(*importances), F.expr("struct(-value, importance)"))

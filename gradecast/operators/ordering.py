@@ -27,7 +27,6 @@ def running_totals(
     by: Sequence[str],
     order_by: Sequence[Column | str],
     amounts: Mapping[str, Column],
-    slices: int | None = None,
 ) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_total`` for each named amount.
 
@@ -36,12 +35,11 @@ def running_totals(
 
     A plain window would sort each group in a single task. Here the rows are cut into slices of
     similar size along the order, each slice is summed on its own, and only one subtotal per slice
-    is accumulated across the group. Spark picks the number of slices unless it is given.
+    is accumulated across the group.
     """
-    boundaries = [*by, *order_by] if slices is None else [slices, *by, *order_by]
     # Slice boundaries come from a sample, so they are stored before being used twice.
     sliced = materialize(
-        df.repartitionByRange(*boundaries).withColumn("slice", F.spark_partition_id())
+        df.repartitionByRange(*by, *order_by).withColumn("slice", F.spark_partition_id())
     )
 
     group = Window.partitionBy(*by)
@@ -59,10 +57,9 @@ def running_totals(
 
     own_slice = Window.partitionBy(*by, "slice").orderBy(*order_by)
     earlier_rows = own_slice.rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(offsets, [*by, "slice"]).withColumns(
-        {
-            f"{name}_before": F.zeroifnull(f"{name}_before")
-            + F.zeroifnull(F.sum(amount).over(earlier_rows))
-            for name, amount in amounts.items()
-        }
-    ).drop("slice")
+    sums_before = {
+        f"{name}_before": F.zeroifnull(f"{name}_before")
+        + F.zeroifnull(F.sum(amount).over(earlier_rows))
+        for name, amount in amounts.items()
+    }
+    return sliced.join(offsets, [*by, "slice"]).withColumns(sums_before).drop("slice")

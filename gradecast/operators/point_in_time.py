@@ -64,13 +64,13 @@ def features_as_of_horizons(
     clicks_so_far = " + ".join(
         f"if(months >= {month}, {column}, 0)" for month, column in enumerate(CLICK_MONTHS, start=1)
     )
-    grade = weighted_mean(*map(_at_horizon, ["weighted_sum", "scored_weight", "score_sum", "scored"]))
+    sums = map(_at_horizon, ["weighted_sum", "scored_weight", "score_sum", "scored"])
     features = at_horizons(totals).select(
         "months",
         *enrolments.columns,
         F.expr(f"coalesce({clicks_so_far}, 0) AS sum_clicks"),
         _at_horizon("submitted").alias("n_submitted"),
         (_at_horizon("due") - _at_horizon("met")).alias("n_missed"),
-        grade.alias("grade"),
+        weighted_mean(*sums).alias("grade"),
     )
     return with_group_mean(features, ["months", *COURSE], "grade", "course_grade")

@@ -82,11 +82,23 @@ def stratified_split(
         .collect()
     )
     ticket_type = tickets.schema["ticket"].dataType
-    cutoffs = {row[label]: F.struct(*map(F.lit, row.ticket)).cast(ticket_type) for row in last_tickets}
+    cutoffs = {
+        row[label]: F.struct(*map(F.lit, row.ticket)).cast(ticket_type) for row in last_tickets
+    }
     is_test = ticket <= _per_class(label, cutoffs)
     return labelled.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def deal(df: DataFrame, keys: Sequence[str], partitions: int, seed: int) -> DataFrame:
+    """Spread rows evenly over partitions by the seeded hash, ``draw``, of their unique keys.
+
+    Where a row ends up, and in which place, depends on the rows alone. A learner that samples or
+    batches by position thus gives the same model on any cluster.
+    """
+    drawn = df.withColumn("draw", F.xxhash64(F.lit(seed), *keys)).drop(*keys)
+    return drawn.repartition(partitions, "draw").sortWithinPartitions("draw")
+
+
 def split_off_newest(
     df: DataFrame, cohort: str = "code_presentation"
 ) -> tuple[DataFrame, DataFrame]:

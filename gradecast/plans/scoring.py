@@ -13,7 +13,14 @@ from gradecast.models.tree_structure import LEAF
 from gradecast.operators import metrics
 from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
 from gradecast.plans import derived
-from gradecast.schema import COURSE, DAYS_PER_MONTH, ENROLMENT, TREE
+from gradecast.schema import (
+    COURSE,
+    DAYS_PER_MONTH,
+    ENROLMENT,
+    STUDENT_CATEGORIES,
+    STUDENT_FIRST,
+    TREE,
+)
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
@@ -64,14 +71,16 @@ def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
 def scores_by_student_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tree's scores by gender, region and so on, to see whom it flags or misses more often."""
     tables = SourceTables(spark, source_dir)
-    rows, vocabulary = derived.tree_rows(tables)
-    codes = {name: F.col(name) for name in ORDINAL_CATEGORIES} | {"region": vocabulary.code("region")}
+    rows, vocabulary = derived.tree_rows(tables, STUDENT_CATEGORIES)
+    codes = {name: F.col(name) for name in ORDINAL_CATEGORIES}
+    codes["region"] = vocabulary.code("region")
     groups = F.array([code + vocabulary.first_indicator(name) for name, code in codes.items()])
+    names = F.lit(vocabulary.indicator_names()).cast("array<string>")
     labelled = rows.where("label IS NOT NULL").withColumn("groups", groups)
     predictions = predict(tree_inputs(labelled), tables["stored_trees"], ["groups", "label"])
     counts = metrics.count_labels(
         predictions.withColumn("group_no", F.explode("groups")), [*TREE, "group_no", "prediction"]
-    ).withColumn("group_name", F.get(F.lit(vocabulary.indicator_names()), "group_no"))
+    ).withColumn("group_name", F.get(names, "group_no"))
     keys = [*TREE, "group_name"]
     return metrics.pass_fail_scores(counts, keys).select(
         *keys,
@@ -139,13 +148,12 @@ def leaf_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_flagged_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """How early and how steadily each student is flagged, and how many days before they leave."""
     predictions = _predictions(SourceTables(spark, source_dir), "date_unregistration", "label")
-    keys = ["importance", *ENROLMENT]
-    previous = F.lag("prediction").over(Window.partitionBy(keys).orderBy("months"))
+    in_order = Window.partitionBy(*STUDENT_FIRST, "importance").orderBy("months")
     first_month = f"min(if(prediction = {FAIL}, months, NULL))"
     last_turn = "max(if(prediction <=> previous, NULL, months))"
     return (
-        predictions.withColumn("previous", previous)
-        .groupBy(keys)
+        predictions.withColumn("previous", F.lag("prediction").over(in_order))
+        .groupBy("importance", *ENROLMENT)
         .agg(
             F.expr(f"{first_month} AS first_month"),
             F.expr(f"int(count_if(prediction = {FAIL})) AS n_flagged"),

@@ -2,7 +2,8 @@
 WITH delivered AS (
     SELECT fields[1] AS code_module, fields[2] AS code_presentation,
            try_cast(fields[3] AS BIGINT) AS id_student, try_cast(fields[4] AS BIGINT) AS id_site,
-           try_cast(fields[5] AS INT) AS date, coalesce(try_cast(fields[6] AS BIGINT), 0) AS sum_click
+           try_cast(fields[5] AS INT) AS date,
+           coalesce(try_cast(fields[6] AS BIGINT), 0) AS sum_click
     FROM judged_lines WHERE feed = 'studentVle' AND status = 'ok'
 ), all_clicks AS (
     SELECT *, false AS is_new FROM counted_clicks

@@ -22,7 +22,8 @@ WITH training AS (
     FROM scores GROUP BY ALL
 )
 SELECT code_presentation, n_train, count(*) AS n_test,
-       avg((prediction = outcome)::INT) AS accuracy, avg((prediction != outcome)::INT) AS error_rate,
+       avg((prediction = outcome)::INT) AS accuracy,
+       avg((prediction != outcome)::INT) AS error_rate,
        avg((prediction // 2 = outcome // 2)::INT) AS pass_fail_accuracy
 FROM predictions
 GROUP BY ALL

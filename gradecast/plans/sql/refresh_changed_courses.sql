@@ -17,7 +17,8 @@ old_grades AS (
 ), touched_courses AS (
     SELECT code_module, code_presentation, true AS is_touched
     FROM student_vle WHERE loaded_at >= (FROM cutoff)
-    UNION SELECT code_module, code_presentation, true FROM submissions WHERE loaded_at >= (FROM cutoff)
+    UNION
+    SELECT code_module, code_presentation, true FROM submissions WHERE loaded_at >= (FROM cutoff)
 )
 SELECT code_module, code_presentation, id_student, assessments_amount, average_score, sum_clicks,
        course_difficulty, old_average_score, old_sum_clicks, old_course_difficulty,

@@ -9,7 +9,8 @@ WITH merged AS (
     GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN low IS NULL THEN 'at_most' WHEN high IS NULL THEN 'larger' ELSE 'between' END AS sign,
+       CASE WHEN low IS NULL THEN 'at_most' WHEN high IS NULL THEN 'larger'
+            ELSE 'between' END AS sign,
        CASE WHEN low IS NULL THEN printf('smaller or equal to %.1f', high)
             WHEN high IS NULL THEN printf('larger than %.1f', low)
             ELSE printf('between %.1f and %.1f', low, high) END AS wording

@@ -7,8 +7,10 @@ WITH winners AS (
 ), merged AS (
     SELECT id_assessment, id_student, score, 'kept' AS origin
     FROM submissions ANTI JOIN winners USING (id_assessment, id_student)
-    UNION ALL SELECT *, 'replaced' FROM winners SEMI JOIN submissions USING (id_assessment, id_student)
-    UNION ALL SELECT *, 'added' FROM winners ANTI JOIN submissions USING (id_assessment, id_student)
+    UNION ALL
+    SELECT *, 'replaced' FROM winners SEMI JOIN submissions USING (id_assessment, id_student)
+    UNION ALL
+    SELECT *, 'added' FROM winners ANTI JOIN submissions USING (id_assessment, id_student)
 ), regraded AS (
     SELECT code_module, code_presentation, id_student,
            count(*) FILTER (origin = 'replaced') AS n_replaced,

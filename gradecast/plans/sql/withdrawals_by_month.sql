@@ -5,7 +5,8 @@ WITH leavers AS (
     FROM student_registration
 )
 SELECT code_module, code_presentation, months AS month,
-       count(*) FILTER (left_in >= months) AS n_at_start, count(*) FILTER (left_in = months) AS n_left,
+       count(*) FILTER (left_in >= months) AS n_at_start,
+       count(*) FILTER (left_in = months) AS n_left,
        n_left / nullif(n_at_start, 0) AS leave_rate,
        (n_at_start - n_left) / count(*) AS remaining_share
 FROM leavers, horizons

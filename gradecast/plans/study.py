@@ -21,6 +21,7 @@ from gradecast.runtime import materialize, run_together
 from gradecast.schema import (
     ENROLMENT,
     EXTENDED_SCHEMA,
+    HORIZONS,
     SOURCE_TABLES,
     STUDENT_CATEGORIES,
     TABLE_SCHEMAS,
@@ -123,8 +124,8 @@ def run_risk_study(
     """
     importances = sorted(set(importances))
     importance = min(importances) if importance is None else importance
-    if importance not in importances:
-        raise ValueError(f"Importance {importance} is not among those fitted, {importances}.")
+    if importance not in importances or months not in HORIZONS:
+        raise ValueError(f"The tree of {importance=} and {months=} is not among those fitted.")
     check_schemas(spark, source_dir, SOURCE_TABLES)
     output = OutputFolder.for_job(spark, output_dir, "run_risk_study")
     study = _Study(SourceTables(spark, source_dir), output)

@@ -28,7 +28,7 @@ def stratified_split(
     spark: SparkSession, source_dir: str, test_share: float = 0.1, seed: int = sampling.SPLIT_SEED
 ) -> DataFrame:
     """Hold out a share of the labelled enrolments, at random but with exact class shares."""
-    rows, _ = derived.tree_rows(SourceTables(spark, source_dir))
+    rows, _ = derived.tree_rows(SourceTables(spark, source_dir), STUDENT_CATEGORIES)
     labels = rows.select(*ENROLMENT, "label")
     return sampling.stratified_split(labels, "label", ENROLMENT, test_share, seed)
 
@@ -102,7 +102,7 @@ def write_scores(scores: DataFrame, importances: Sequence[int], output: OutputFo
 def _fit_on_split(
     tables: SourceTables, importances: Sequence[int]
 ) -> tuple[DataFrame, DataFrame, Vocabulary]:
-    rows, vocabulary = derived.tree_rows(tables)
+    rows, vocabulary = derived.tree_rows(tables, STUDENT_CATEGORIES)
     inputs = tree_inputs(sampling.stratified_split(rows, "label", ENROLMENT))
     return inputs, fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances), vocabulary
 
@@ -151,7 +151,7 @@ def score_new_cohort(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: int = 1
 ) -> DataFrame:
     """Fit trees to the earlier presentations, save them, and predict the newest at each horizon."""
-    rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
+    rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir), STUDENT_CATEGORIES)
     earlier, newest = sampling.split_off_newest(rows)
     train = tree_inputs(earlier.where("label IS NOT NULL"))
     fitted = fit_tree_grid(train, vocabulary, [importance])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,19 +18,19 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def _store(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+def _store(df: DataFrame) -> tuple[DataFrame, str]:
     path = folders.new_scratch_folder(df.sparkSession)
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it as Parquet on shared storage.
 
     Unlike a cache this survives the loss of executors, and each later pass reads only the columns
     that it needs.
     """
-    return _store(df, partition_by)[0]
+    return _store(df)[0]
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -87,5 +88,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

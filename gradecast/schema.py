@@ -20,6 +20,9 @@ COURSE = ["code_module", "code_presentation"]
 ENROLMENT = [*COURSE, "id_student"]
 TREE = ["importance", "months"]
 
+# The enrolment key in the order that sorts fastest: the number decides almost every comparison.
+STUDENT_FIRST = ["id_student", *COURSE]
+
 COURSE_DDL = "code_module string, code_presentation string"
 ENROLMENT_DDL = f"{COURSE_DDL}, id_student bigint"
 

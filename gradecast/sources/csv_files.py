@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
-from gradecast.functions.sql import quoted
 from gradecast.functions.numbers import nan_to_null
+from gradecast.functions.sql import quoted
+from gradecast.sources import folders
+
+MAX_WHOLE_FILE_BYTES = 256 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
@@ -32,17 +35,25 @@ def export_csv(
     writer.options(**_DIALECT, emptyValue="").csv(path)
 
 
+def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
+    """A file with quoted line breaks cannot be split among tasks. Large files are worth a check."""
+    if folders.mean_file_size(spark, path) <= MAX_WHOLE_FILE_BYTES:
+        return True
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(has_open_quote).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder under a declared schema, with its columns in any order.
 
     A header that does not name exactly the schema's columns is an error, and so is a value that
-    does not fit its type: nothing is turned into null silently. Quoted line breaks make a file
-    unsplittable, so a large table should come as a folder of files.
+    does not fit its type: nothing is turned into null silently.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     if sorted(header) != sorted(schema.names):
         raise ValueError(f"The header of {path} is {header}, but should be {schema.names}.")
     # With enforceSchema off, the task that reads a file checks that file's header as well.
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     in_file_order = StructType([schema[name] for name in header])
-    return reader.schema(in_file_order).csv(path).select(*map(quoted, schema.names))
+    table = reader.csv(path, in_file_order, multiLine=_must_read_whole_files(spark, path))
+    return table.select(*map(quoted, schema.names))

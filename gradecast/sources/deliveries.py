@@ -46,7 +46,8 @@ def _split_fields(text: Column) -> Column:
 
 def _has_bad_number(schema: StructType, kind: str) -> str:
     """SQL for whether any non-empty field of a numeric type is malformed or too large."""
-    texts = [f"fields[{i}]" for i, field in enumerate(schema) if field.dataType.simpleString() == kind]
+    kinds = [field.dataType.simpleString() for field in schema]
+    texts = [f"fields[{index}]" for index, found in enumerate(kinds) if found == kind]
     pattern = r"\A-?[0-9]+(\.[0-9]+)?\z" if kind == "double" else r"\A-?[0-9]+\z"
     fits = f"coalesce(abs(double(try_cast(text AS {kind}))) < double('Infinity'), false)"
     is_bad = f"text != '' AND NOT (text RLIKE r'{pattern}' AND {fits})"
@@ -56,7 +57,9 @@ def _has_bad_number(schema: StructType, kind: str) -> str:
 def _status_of_fields(schema: StructType) -> str:
     numbers = [_has_bad_number(schema, kind) for kind in ("int", "bigint", "double")]
     keys = [
-        f"fields[{i}] = ''" for i, name in enumerate(schema.names) if name.startswith(("code_", "id_"))
+        f"fields[{index}] = ''"
+        for index, name in enumerate(schema.names)
+        if name.startswith(("code_", "id_"))
     ]
     return f"""CASE
         WHEN NOT array_size(fields) <=> {len(schema)} THEN 'bad_shape'

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,6 +32,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is rewritten or grows. No data is read."""
     file_system, location = _locate(spark, path)
@@ -78,4 +89,20 @@ def new_scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scoped_scratch.get([]).append(path)
     return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block creates as soon as it ends, for endless streams."""
+    created: list[str] = []
+    token = _scoped_scratch.set(created)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for path in created:
+            file_system, location = _locate(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)

@@ -9,7 +9,7 @@ from gradecast.functions.periods import utc_day
 from gradecast.operators import clicks
 from gradecast.plans import derived
 from gradecast.runtime import KeyFilter
-from gradecast.schema import COURSE, ENROLMENT
+from gradecast.schema import COURSE, ENROLMENT, STUDENT_FIRST
 from gradecast.sources.incremental import AppendTable, KeyedTable
 from gradecast.sources.outputs import OutputFolder
 from gradecast.streaming.runner import Pace, maintain_aggregate, run_stream, streaming_tables
@@ -129,7 +129,7 @@ def stream_effort_before_submission(
         )
 
     def effort(totals: DataFrame) -> DataFrame:
-        by_day = Window.partitionBy(ENROLMENT).orderBy(F.col("date").cast("bigint"))
+        by_day = Window.partitionBy(STUDENT_FIRST).orderBy(F.col("date").cast("bigint"))
         lead_up = by_day.rangeBetween(1 - days, 0)
         return totals.select(
             "id_assessment",

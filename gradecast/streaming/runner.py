@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast.sources import folders
 from gradecast.sources.incremental import KeyedTable
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables, stream_table
@@ -32,12 +33,17 @@ def run_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: OutputFolder, pace: Pace
 ) -> None:
     """Hand each batch and its number to ``apply``, which may see a batch again after a stop."""
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with folders.scratch_scope(output.spark):
+            apply(rows, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", output.path_of("checkpoint"))
         .trigger(**trigger)
-        .foreachBatch(apply)
+        .foreachBatch(process)
         .start()
     )
     try:

@@ -34,7 +34,8 @@ def greedy_tree(
     if split:
         feature, threshold = split
         for goes_left in (True, False):
-            rows, new_rows = ((table[:, feature] <= threshold) == goes_left for table in (inputs, new))
+            rows = (inputs[:, feature] <= threshold) == goes_left
+            new_rows = (new[:, feature] <= threshold) == goes_left
             predictions[new_rows] = greedy_tree(
                 inputs[rows], labels[rows], weights[rows], new[new_rows], depth - 1
             )
@@ -55,8 +56,9 @@ def logistic_regression(
         chances /= chances.sum(axis=1, keepdims=True)
         errors = (chances - np.eye(len(classes))[labels]) * weights[:, None]
         gradient = errors.T @ inputs + penalty * coefficients
+        weighted = chances * weights[:, None]
         curvature = [
-            [inputs.T * (weights * chances[:, a] * ((a == b) - chances[:, b])) @ inputs for b in classes]
+            [inputs.T * (weighted[:, a] * ((a == b) - chances[:, b])) @ inputs for b in classes]
             for a in classes
         ]
         hessian = np.block(curvature) + penalty * np.eye(gradient.size)

@@ -91,7 +91,7 @@ def _is_close(actual, expected) -> bool:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    """Sort by the exact columns first, so that tiny differences in doubles cannot pair rows badly."""
+    """Sort by the exact columns first, so that tiny differences in doubles cannot mispair rows."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     flat.sort(key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in flat]).to_pylist()
@@ -100,7 +100,7 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order, with doubles equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or _is_close(found, wanted), f"\n{found}\n{wanted}"

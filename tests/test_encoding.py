@@ -25,7 +25,7 @@ def test_categories_are_sorted_with_null_last_and_unseen_ones_are_all_zeros(lett
     table, vocabulary = letters
     assert vocabulary.indicator_names() == ["x__a", "x__b", "x__nan"]
     encoded = table.select("n", vocabulary.code("x"), vocabulary.one_hot())
-    expected = [(1, 1, [0, 1, 0]), (2, 0, [1, 0, 0]), (3, 2, [0, 0, 1]), (4, None, [0, 0, 0])]
+    expected = [(1, 1, [0, 1, 0]), (2, 0, [1, 0, 0]), (3, 2, [0, 0, 1]), (4, -1, [0, 0, 0])]
     assert rows_of(encoded) == expected
 
 
@@ -41,7 +41,7 @@ def test_a_given_order_sets_the_codes_and_survives_saving(spark, letters):
     table, vocabulary = letters
     saved = vocabulary.reordered("x", ["absent", None, "b"]).to_table(spark)
     codes = table.select("n", Vocabulary.from_table(saved, ["x"]).code("x"))
-    assert rows_of(codes) == [(1, 1), (2, 2), (3, 0), (4, None)]
+    assert rows_of(codes) == [(1, 1), (2, 2), (3, 0), (4, -1)]
 
 
 def test_portable_names_are_plain_and_distinct():

@@ -40,8 +40,9 @@ def five_students(tmp_path_factory):
 
 def test_features_worked_by_hand(spark, five_students, tmp_path):
     features = extend_features(spark, five_students, str(tmp_path))
-    totals = ["id_student", "assessments_amount", "average_score", "sum_clicks", "course_difficulty"]
-    assert rows_of(features, *totals) == [(1, 2, 65, 22, 62.5), (2, 2, 60, 5, 62.5), (3, 2, None, 1, 62.5)]
+    totals = ["assessments_amount", "average_score", "sum_clicks", "course_difficulty"]
+    expected = [(1, 2, 65, 22, 62.5), (2, 2, 60, 5, 62.5), (3, 2, None, 1, 62.5)]
+    assert rows_of(features, "id_student", *totals) == expected
     assert rows_of(features.where("id_student = 1"), *CLICK_MONTHS) == [(6, 4, 0, 0, 0, 0, 5)]
 
     weights = spark.read.csv(str(tmp_path / "reports/max_course_weight"), header=True)
@@ -58,7 +59,7 @@ def test_tree_inputs_fill_gaps_with_the_plain_mean_of_the_horizon(spark, five_st
 
 
 def test_attrition_accounts_for_everyone(spark, five_students):
-    fates = [fate for _, fate in rows_of(enrolment_attrition(spark, five_students), "id_student", "fate")]
+    fates = [row.fate for row in sorted(enrolment_attrition(spark, five_students).collect())]
     assert fates == ["kept", "kept", "ungraded", "no_submissions", "no_clicks"]
 
 
@@ -85,7 +86,8 @@ def test_histories_and_logs_give_the_same_features(spark, awkward, tmp_path):
     prepared = prepare_enrolments(spark, awkward, str(tmp_path))
     from_logs = derived.own_features(SourceTables(spark, awkward))
     assert_same_table(features_from_histories(prepared), from_logs)
-    exported = spark.read.csv(str(tmp_path / "prepared_csv"), header=True, multiLine=True, escape='"')
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    exported = reader.csv(str(tmp_path / "prepared_csv"))
     assert (exported.columns, exported.count()) == (prepared.columns, prepared.count())
 
 

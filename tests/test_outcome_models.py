@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gradecast.models import network, network_tasks
 from gradecast.models.naive_bayes import fit_naive_bayes, predict_naive_bayes
@@ -85,7 +86,7 @@ def test_the_network_learns_what_a_linear_model_cannot(corners):
 
 def test_training_ignores_test_labels_partitioning_and_how_copies_are_added(corners, monkeypatch):
     expected = train_network(corners, ["id"], 2, QUICK).network.parameters
-    changed = corners.selectExpr("id", "inputs", "if(split = 'test', 1, outcome) AS outcome", "split")
+    changed = corners.withColumn("outcome", F.expr("if(split = 'test', 1, outcome)"))
     monkeypatch.setattr(network, "_FAN_IN", 2)
     found = train_network(changed.repartition(3), ["id"], 2, QUICK).network.parameters
     assert found == pytest.approx(expected, abs=1e-5)
@@ -93,7 +94,8 @@ def test_training_ignores_test_labels_partitioning_and_how_copies_are_added(corn
 
 @pytest.fixture(scope="module")
 def network_inputs(large):
-    numbers = defined("impute_column_mean", large).to_pandas().set_index(ENROLMENT)[NUMERIC_FEATURES]
+    numbers = defined("impute_column_mean", large).to_pandas().set_index(ENROLMENT)
+    numbers = numbers[NUMERIC_FEATURES]
     codes = defined("ordinal_codes", large).to_pandas().set_index(ENROLMENT)[STUDENT_CATEGORIES]
     scaled = (numbers - numbers.min()) / (numbers.max() - numbers.min())
     return scaled.join(pd.get_dummies(codes.astype(str))).astype(float)
@@ -137,7 +139,8 @@ def test_the_weighted_network_keeps_up_too_and_can_be_reloaded(
 
 
 def test_the_comparison_and_the_loss_curve_describe_the_same_network(spark, awkward):
-    scores = outcomes.compare_outcome_models(spark, awkward).toPandas().set_index(["model", "split"])
+    comparison = outcomes.compare_outcome_models(spark, awkward)
+    scores = comparison.toPandas().set_index(["model", "split"])
     assert len(scores) == 6
     assert (scores.accuracy <= scores.pass_fail_accuracy).all()
     curve = outcomes.network_training_loss(spark, awkward).orderBy("epoch").collect()

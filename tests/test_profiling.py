@@ -110,7 +110,8 @@ def test_best_cutoffs_equal_trying_every_threshold(spark, awkward):
 
 def test_best_cutoffs_across_slices_and_with_one_class_or_value(spark):
     rows = [("mixed", float(n), int(n > 4)) for n in range(9)]
-    rows += [("one class", 1.0, 0), ("one class", 2.0, 0), ("constant", 1.0, 0), ("constant", 1.0, 1)]
+    rows += [("one class", 1.0, 0), ("one class", 2.0, 0)]
+    rows += [("constant", 1.0, 0), ("constant", 1.0, 1)]
     with settings(spark, MANY_SLICES):
         table = local_table(spark, rows, "kind string, value double, label int")
         found = rows_of(best_cutoffs(table, ["kind"]))

@@ -10,25 +10,38 @@ from gradecast.plans.features import extend_features
 from gradecast.plans.loading import load_source_csv
 from gradecast.runtime import KeyFilter, collect_bounded, local_table, lookup_table, materialize
 from gradecast.schema import SOURCE_TABLES, csv_schema
+from gradecast.sources import csv_files, folders
 from gradecast.sources.csv_files import export_csv, read_csv
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import check_schemas, read_table
 from tests.awkward import NAN, TEXTS
-from tests.support import assert_same_table, defined, plan_of, rows_of, write_sources
+from tests.support import assert_same_table, defined, plan_of, rows_of, settings, write_sources
 
 COURSE_HEADER = "code_module,code_presentation,module_presentation_length\n"
 
 
-def test_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_limit", [0, 10**9])
+def test_text_survives_csv(spark, tmp_path, monkeypatch, whole_file_limit):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", whole_file_limit)
     rows = [(number, text, number / 3) for number, text in enumerate([*TEXTS, "x" * 50_000, " "])]
-    table = local_table(spark, [*rows, (98, "", NAN), (99, None, None)], "n int, t string, x double")
+    missing = [(98, "", NAN), (99, None, None)]
+    table = local_table(spark, rows + missing, "n int, t string, x double")
     export_csv(table, str(tmp_path / "table"))
     loaded = read_csv(spark, str(tmp_path / "table"), table.schema)
     assert rows_of(loaded) == [*rows, (98, None, None), (99, None, None)]
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
+    (tmp_path / "courses.csv").write_text(COURSE_HEADER + '"A,""B""",2013J,268\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = read_table(spark, str(tmp_path), "courses")
+        assert rows_of(table) == [('A,"B"', "2013J", 268)] * 500
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
 def test_lists_are_exported_as_json(spark, tmp_path):
-    nested = spark.sql("SELECT array(named_struct('kind', 'a,\"b', 'score', double(NULL))) AS items")
+    nested = spark.sql("""SELECT array(struct('a,"b' AS kind, double(NULL) AS score)) AS items""")
     export_csv(nested, str(tmp_path / "table"))
     with next(tmp_path.glob("table/*.csv")).open(newline="") as file:
         (row,) = csv.DictReader(file)
@@ -93,6 +106,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    kept = materialize(spark.range(3))
+    with folders.scratch_scope(spark):
+        (files,) = runtime.run_together(spark, lambda: materialize(kept).inputFiles())
+    assert kept.count() == 3
+    assert not any(folders.exists(spark, file) for file in files)
+
+
 def test_only_a_small_lookup_table_asks_to_be_broadcast(spark, monkeypatch):
     assert "broadcast" in plan_of(lookup_table(spark.range(10)), "extended")
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 10)

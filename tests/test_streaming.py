@@ -104,7 +104,8 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, campus, tmp_p
     output, results = tmp_path / "output", []
 
     def watch():
-        results.append(stream_monthly_clicks(spark, campus.path, str(output), Pace(interval="1 second")))
+        pace = Pace(interval="1 second")
+        results.append(stream_monthly_clicks(spark, campus.path, str(output), pace))
 
     campus.add("student_vle", [(*ART, 1, 1, 0, 4, EARLY)])
     watcher = threading.Thread(target=watch)

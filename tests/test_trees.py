@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,7 +16,7 @@ from gradecast.schema import ENROLMENT, HORIZONS, TREE
 from tests.brute_force import balanced, greedy_tree
 from tests.support import defined, rows_of, run_sql
 
-TOY = TreeDesign(columns_at=lambda months: ["x", "y"][:months], category="shade", min_rows_to_split=2)
+TOY = TreeDesign(lambda months: ["x", "y"][:months], category="shade", min_rows_to_split=2)
 
 
 def feature_table(inputs: pd.DataFrame, months: int) -> pd.DataFrame:
@@ -56,7 +58,8 @@ def grid(spark, large, inputs):
         rows = labelled[labelled.months == months]
         labels, is_train = rows.label.to_numpy(int), (rows.split == "train").to_numpy()
         per_class = is_train.sum() / (2 * np.bincount(labels[is_train])) * [importance, 1]
-        cases[importance, months] = tree, feature_table(rows, months), labels, is_train, per_class[labels]
+        features = feature_table(rows, months)
+        cases[importance, months] = tree, features, labels, is_train, per_class[labels]
     assert len(cases) == 21
     return cases
 
@@ -82,7 +85,9 @@ def test_trees_test_about_as_well_as_trying_every_threshold(grid):
         values, test = features.to_numpy(), ~train
         exact = greedy_tree(values[train], labels[train], weights[train], values[test])
         fitted = predictions_of(tree, features)[test]
-        accuracy = [np.average(guess == labels[test], weights=weights[test]) for guess in (fitted, exact)]
+        accuracy = [
+            np.average(guess == labels[test], weights=weights[test]) for guess in (fitted, exact)
+        ]
         assert accuracy[0] >= accuracy[1] - 0.03
 
 
@@ -93,8 +98,9 @@ def test_scores_are_those_of_the_exported_trees(spark, large, grid, tmp_path):
         tree, features, labels, train, _ = grid[row.importance, row.months]
         guesses = predictions_of(tree, features)
         flagged, failing = (guesses == 0) & ~train, (labels == 0) & ~train
-        assert (row.n_train, row.n_test, row.test_fail) == (train.sum(), (~train).sum(), failing.sum())
-        assert (row.true_fail, row.false_fail) == ((flagged & failing).sum(), (flagged & ~failing).sum())
+        assert (row.n_train, row.n_test) == (train.sum(), (~train).sum())
+        assert row.test_fail == failing.sum()
+        assert (row.true_fail, row.false_fail) == (flagged[failing].sum(), flagged[~failing].sum())
         assert row.train_accuracy == pytest.approx((guesses == labels)[train].mean())
         assert row.test_accuracy == pytest.approx((guesses == labels)[~train].mean())
         assert row.precision == pytest.approx(failing[flagged].mean())
@@ -116,7 +122,8 @@ def test_the_newest_cohort_is_predicted_about_as_well_as_by_the_exact_tree(spark
 
     labelled = inputs.dropna(subset="label").merge(result, "left", ["months", *ENROLMENT])
     for months in HORIZONS:
-        rows, values = labelled[labelled.months == months], feature_table(labelled, months).to_numpy()
+        rows = labelled[labelled.months == months]
+        values = feature_table(labelled, months).to_numpy()
         labels, new = rows.label.to_numpy(int), rows.prediction.notna().to_numpy()
         exact = greedy_tree(values[~new], labels[~new], balanced(labels[~new]), values[new])
         recalls = [
@@ -155,26 +162,31 @@ def toy(spark):
 
 def test_a_tree_predicts_like_the_gini_classifier_of_spark(toy):
     rows, vocabulary = toy
-    nodes = fit_tree_grid(rows, vocabulary, [1], TOY)
+    nodes = fit_tree_grid(rows, vocabulary, [1], TOY, ["id"])
     assert ("shade__nan",) in rows_of(nodes, "feature")
-    vectors = assemble_features(rows, vocabulary, TOY)
+    vectors = rows.select("label", assemble_features(2, vocabulary, TOY))
     expected = DecisionTreeClassifier(maxDepth=5).fit(vectors).transform(vectors).collect()
     found = rows_of(predict(rows, nodes, ["id"], TOY), "id", "prediction")
     assert [prediction for _, prediction in found] == [row.prediction for row in expected]
 
 
-def test_partitioning_does_not_change_a_tree(toy):
-    rows, vocabulary = toy
-    uneven = rows.where("label = 1 OR id % 3 = 0")
-    trees = [rows_of(fit_tree_grid(uneven.repartition(n), vocabulary, [3], TOY)) for n in (1, 5)]
-    assert trees[0] == trees[1]
+def test_partitioning_does_not_change_a_tree_whose_thresholds_are_sampled(spark):
+    rows = spark.range(30_000).selectExpr(
+        "2 AS months", "id", "sin(id) AS x", "cos(3 * id) AS y", "'dark' AS shade"
+    )
+    rows = rows.selectExpr("*", "int(x + y + sin(7 * id) > 0.5) AS label")
+    design, vocabulary = replace(TOY, max_bins=32), Vocabulary.fit(rows, ["shade"])
+    first, second = (
+        rows_of(fit_tree_grid(rows.repartition(n), vocabulary, [3], design, ["id"])) for n in (1, 5)
+    )
+    assert first == second
 
 
 def test_too_little_to_learn_from(toy):
     rows, vocabulary = toy
-    assert fit_tree_grid(rows.where("id < 0"), vocabulary, [1], TOY).isEmpty()
-    one_class = fit_tree_grid(rows.where("label = 1"), vocabulary, [1], TOY)
+    assert fit_tree_grid(rows.where("id < 0"), vocabulary, [1], TOY, ["id"]).isEmpty()
+    one_class = fit_tree_grid(rows.where("label = 1"), vocabulary, [1], TOY, ["id"])
     assert rows_of(one_class, "left_no", "fail_mass", "pass_mass") == [(-1, 0, 1000)]
-    strict = TreeDesign(TOY.columns_at, TOY.category)
-    too_few = fit_tree_grid(rows.where("id < 49"), vocabulary, [1], strict)
+    strict = replace(TOY, min_rows_to_split=50)
+    too_few = fit_tree_grid(rows.where("id < 49"), vocabulary, [1], strict, ["id"])
     assert rows_of(too_few, "left_no", "fail_mass", "pass_mass") == [(-1, 24.5, 24.5)]

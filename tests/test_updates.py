@@ -41,7 +41,10 @@ LINES = {
     '"",B,1,2,3': "missing_key",
     "A,B,,2,3": "missing_key",
 }
-SCORES = {"1": "ok", "-1.50": "ok", **dict.fromkeys(["1.", ".5", "1e2", "NaN", "9" * 400], "bad_number")}
+SCORES = {
+    **dict.fromkeys(["1", "-1.50"], "ok"),
+    **dict.fromkeys(["1.", ".5", "1e2", "NaN", "9" * 400], "bad_number"),
+}
 
 
 def judged(spark, feed, texts):
