@@ -10,7 +10,7 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from gradecast.jobs import JOBS
-from gradecast.session import build_session
+from gradecast.session import build_session, size_shuffles
 from gradecast.streaming.runner import Pace
 
 
@@ -55,7 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gradecast").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    size_shuffles(spark, options["source_dir"])
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -97,14 +97,17 @@ class Vocabulary:
         return F.expr(f"{self._position(column)} - 1")
 
     def first_indicator(self, column: str) -> int:
-        """Where a column's part of the complete `one_hot` array starts, counted from 0."""
+        """Where a column's part of the `one_hot` array starts, counted from 0."""
         names = list(self.categories)
         return sum(len(self.categories[name]) for name in names[: names.index(column)])
 
-    def indicator_names(self, columns: Sequence[str] | None = None) -> list[str]:
+    def indicator_names(self) -> list[str]:
         """The names of the elements of `one_hot`."""
-        chosen = columns or self.categories
-        return [indicator_name(name, value) for name in chosen for value in self.categories[name]]
+        return [
+            indicator_name(column, value)
+            for column, counts in self.categories.items()
+            for value in counts
+        ]
 
     def portable_names(self) -> list[str]:
         """`indicator_names` as column names that any tool takes: plain, and unique in any case."""
@@ -119,10 +122,10 @@ class Vocabulary:
             names.append(name)
         return names
 
-    def one_hot(self, columns: Sequence[str] | None = None) -> Column:
-        """The 0/1 indicators of some or all columns as one array. An unseen value is all zeros."""
+    def one_hot(self) -> Column:
+        """The 0/1 indicators of all columns as one array. An unseen value is all zeros."""
         parts = []
-        for column in columns or self.categories:
+        for column in self.categories:
             # Sliding a window over a lone 1 takes the same code however many categories there are.
             width = len(self.categories[column])
             lone_one = f"concat(array_repeat(0, {width}), array(1), array_repeat(0, {width}))"
@@ -130,7 +133,7 @@ class Vocabulary:
         return F.expr(f"concat({', '.join(parts)})")
 
     def code_from_one_hot(self, indicators: str, column: str) -> Column:
-        """Collapse one column's part of a complete `one_hot` array to its code, or -1 if unseen."""
+        """Collapse one column's part of a `one_hot` array to its code, or -1 if unseen."""
         start, width = self.first_indicator(column) + 1, len(self.categories[column])
         return F.expr(f"int(array_position(slice({quoted(indicators)}, {start}, {width}), 1) - 1)")
 

@@ -1,4 +1,4 @@
-"""Cutting the feature table to the first months of a course, and shaping it for the trees.
+"""Encoding the feature table, cutting it to a course's first months, and shaping it for the trees.
 
 A horizon keeps the first score slots, whenever that work was handed in, and ``course_difficulty``
 averages whole-course grades. Early horizons therefore know a little about the future; see
@@ -15,7 +15,8 @@ from gradecast.functions.numbers import row_mean
 from gradecast.functions.outcomes import encode_label
 from gradecast.functions.sql import fenced, quoted
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.scaling import impute_row_mean
+from gradecast.operators.scaling import MinMaxBounds, impute_row_mean
+from gradecast.runtime import run_together
 from gradecast.schema import (
     CLICK_MONTHS,
     CONTEXT_FEATURES,
@@ -73,6 +74,16 @@ def at_horizons(df: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     return df.selectExpr(f"explode(array({', '.join(map(str, horizons))})) AS months", "*")
 
 
+def fit_encoders(rows: DataFrame, categories: Sequence[str]) -> tuple[Vocabulary, MinMaxBounds]:
+    """The vocabulary of these categories and the bounds of the numeric features."""
+    vocabulary, bounds = run_together(
+        rows.sparkSession,
+        lambda: Vocabulary.fit(rows, categories),
+        lambda: MinMaxBounds.fit(rows, NUMERIC_FEATURES),
+    )
+    return vocabulary, bounds
+
+
 def encode_features(graded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Keep the key, the numeric features as doubles, and the categories as ``indicators``."""
     numbers = [f"double({column}) AS {column}" for column in NUMERIC_FEATURES]

@@ -1,11 +1,10 @@
 """Splitting labelled rows into training and test sets, and balancing their classes."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL
@@ -13,10 +12,12 @@ from gradecast.runtime import collect_bounded
 
 SPLIT_SEED = 32
 
-# Draws are counted by their leading bits. Only the one bucket with a class's cutoff is sorted.
-_BUCKET_BITS = 12
 _MAX_CLASSES = 100
 
+# Among n uniform draws, none is further than this many times sqrt(n) from its expected rank, except
+# with a chance below 1e-21 (the Dvoretzky-Kiefer-Wolfowitz inequality).
+_RANK_MARGIN = 5
+
 
 def class_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
     """Divide ``ceil(share * n)`` places among classes by largest remainder, ties to the smaller."""
@@ -29,20 +30,34 @@ def class_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
     return quotas
 
 
-def _locate_place(bucket_sizes: Mapping[int, int], place: int) -> tuple[int, int]:
-    """The bucket that holds a 1-based place, and the place within that bucket."""
-    for bucket, size in sorted(bucket_sizes.items()):
-        if place <= size:
-            return bucket, place
-        place -= size
-    raise ValueError("The place lies beyond the last bucket.")
-
-
 def _per_class(label: str, values: Mapping[int, Column | int]) -> Column:
     pairs = [F.lit(part) for pair in values.items() for part in pair]
     return F.try_element_at(F.create_map(pairs), F.col(label))
 
 
+def _last_tickets(
+    tickets: DataFrame, label: str, sizes: Mapping[int, int], quotas: Mapping[int, int]
+) -> dict[int, Row]:
+    """For each class, the ticket whose rank equals its quota.
+
+    A draw's size tells its rank closely. So the tickets that are surely earlier are just counted,
+    and only a band of about ``sqrt(n)`` doubtful ones is sorted.
+    """
+    size, quota = _per_class(label, sizes), _per_class(label, quotas)
+    surplus = ((F.col("ticket.draw") / 2.0**64 + 0.5) * size - quota) / F.sqrt(size)
+    found = (
+        tickets.where(surplus <= _RANK_MARGIN)
+        .groupBy(label, F.when(surplus >= -_RANK_MARGIN, F.col("ticket")).alias("ticket"))
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.partitionBy(label).orderBy("ticket")))
+        .where((F.col("rank") == quota) & F.isnotnull("ticket"))
+        .collect()
+    )
+    if len(found) != len(quotas):
+        raise ValueError("The quotas cannot be met exactly, because the keys are not unique.")
+    return {row[label]: row.ticket for row in found}
+
+
 def stratified_split(
     df: DataFrame,
     label: str,
@@ -61,29 +76,16 @@ def stratified_split(
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must be between 0 and 1, not {test_share}.")
     labelled = df.where(F.col(label).isNotNull())
-    draw = F.xxhash64(F.lit(seed), *keys)
-    ticket = F.struct(draw.alias("draw"), *keys)
-    bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
-    tickets = labelled.select(label, bucket.alias("bucket"), ticket.alias("ticket"))
-
-    sizes = defaultdict(dict)
-    counts = tickets.groupBy(label, "bucket").count()
-    for value, number, n in collect_bounded(counts, _MAX_CLASSES << _BUCKET_BITS, "class buckets"):
-        sizes[value][number] = n
-    quotas = class_quotas({value: sum(sizes[value].values()) for value in sizes}, test_share)
-    last = {value: _locate_place(sizes[value], quota) for value, quota in quotas.items() if quota}
-    if not last:
+    sizes = class_sizes(labelled, label)
+    quotas = {value: quota for value, quota in class_quotas(sizes, test_share).items() if quota}
+    if not quotas:
         return labelled.withColumn("split", F.lit("train"))
 
-    last_tickets = (
-        tickets.where(F.col("bucket") == _per_class(label, {v: last[v][0] for v in last}))
-        .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("ticket")))
-        .where(F.col("place") == _per_class(label, {v: last[v][1] for v in last}))
-        .collect()
-    )
-    ticket_type = tickets.schema["ticket"].dataType
+    ticket = F.struct(F.xxhash64(F.lit(seed), *keys).alias("draw"), *keys)
+    tickets = labelled.select(label, ticket.alias("ticket"))
     cutoffs = {
-        row[label]: F.struct(*map(F.lit, row.ticket)).cast(ticket_type) for row in last_tickets
+        value: F.struct(*map(F.lit, last)).cast(tickets.schema["ticket"].dataType)
+        for value, last in _last_tickets(tickets, label, sizes, quotas).items()
     }
     is_test = ticket <= _per_class(label, cutoffs)
     return labelled.withColumn("split", F.when(is_test, "test").otherwise("train"))
@@ -108,6 +110,7 @@ def split_off_newest(
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
+    """The number of rows with each label."""
     return dict(collect_bounded(df.groupBy(label).count(), _MAX_CLASSES, "classes"))
 
 

@@ -15,34 +15,36 @@ _MERGE_GROUPS = 1024
 _HLL_LOG_SIZE = 14
 
 
-def approx_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per column and ``percent``: the exact count ``n`` and a ``value`` near that rank."""
+def approx_percentiles(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and column, the exact count ``n`` and estimated ``percentiles``.
+
+    These map each percent to a value that occurs in the column near that rank.
+    """
+    names = list(map(quoted, columns))
     sketches = [
-        F.expr(
-            f"struct(count({name}) AS n, kll_sketch_agg_double(double({name}), {_KLL_SIZE})"
-            f" AS sketch) AS {name}"
-        )
-        for name in map(quoted, columns)
+        f"struct(count({name}) AS n, kll_sketch_agg_double(double({name}), {_KLL_SIZE}) AS sketch)"
+        f" AS {name}"
+        for name in names
     ]
     merged = [
-        F.expr(
-            f"struct(coalesce(sum({name}.n), 0) AS n,"
-            f" kll_merge_agg_double({name}.sketch, {_KLL_SIZE}) AS sketch) AS {name}"
-        )
-        for name in map(quoted, columns)
+        f"struct({text_literal(column)} AS column_name, coalesce(sum({name}.n), 0) AS n,"
+        f" kll_merge_agg_double({name}.sketch, {_KLL_SIZE}) AS sketch)"
+        for column, name in zip(columns, names)
     ]
-    cells = [
-        f"{text_literal(column)}, {percent}, {quoted(column)}.n, if({quoted(column)}.n > 0,"
-        f" kll_sketch_get_quantile_double({quoted(column)}.sketch, {percent / 100}D), NULL)"
-        for column in columns
+    readings = [
+        f"{percent}, if(n > 0, kll_sketch_get_quantile_double(sketch, {percent / 100}D), NULL)"
         for percent in percents
     ]
     return (
         df.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(*sketches)
-        .agg(*merged)
-        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, percent, n, value)")
+        .groupBy(*by, "merge_group")
+        .agg(*map(F.expr, sketches))
+        .groupBy(*by)
+        .agg(F.expr(f"array({', '.join(merged)}) AS merged"))
+        .selectExpr(*by, "inline(merged)")
+        .selectExpr(*by, "column_name", "n", f"map({', '.join(readings)}) AS percentiles")
     )
 
 

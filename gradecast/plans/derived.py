@@ -1,13 +1,12 @@
 """The intermediate tables that many jobs start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from gradecast.operators import clicks, enrolments, grades
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import ORDINAL_CATEGORIES, encode_for_trees
+from gradecast.operators.horizons import encode_for_trees
 from gradecast.runtime import materialize, run_together
+from gradecast.schema import STUDENT_CATEGORIES
 from gradecast.sources.tables import SourceTables
 
 
@@ -52,17 +51,12 @@ def graded(tables: SourceTables) -> DataFrame:
     return enrolments.filter_graded(extended(tables))
 
 
-def tree_rows(
-    tables: SourceTables, categories: Sequence[str] = ORDINAL_CATEGORIES
-) -> tuple[DataFrame, Vocabulary]:
-    """One row per enrolment that the trees can judge, and the vocabulary behind its codes.
-
-    ``categories`` may ask for a vocabulary of more columns than the coded ones.
-    """
+def tree_rows(tables: SourceTables) -> tuple[DataFrame, Vocabulary]:
+    """One encoded row per enrolment that trees can be fitted to, and the rows' vocabulary."""
     own = enrolments.filter_graded(own_features(tables))
     features, vocabulary = run_together(
         tables.spark,
         lambda: enrolments.extend(own),
-        lambda: Vocabulary.fit(own, categories),
+        lambda: Vocabulary.fit(own, STUDENT_CATEGORIES),
     )
     return encode_for_trees(features, vocabulary), vocabulary

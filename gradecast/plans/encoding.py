@@ -45,23 +45,15 @@ def category_vocabulary(
     return output.write("vocabulary", Vocabulary.fit(graded, ENCODED_CATEGORIES).to_table(spark))
 
 
-def fit_encoders(rows: DataFrame, categories: list[str]) -> tuple[Vocabulary, MinMaxBounds]:
-    vocabulary, bounds = run_together(
-        rows.sparkSession,
-        lambda: Vocabulary.fit(rows, categories),
-        lambda: MinMaxBounds.fit(rows, NUMERIC_FEATURES),
-    )
-    return vocabulary, bounds
-
-
 def encode_variants(graded: DataFrame) -> tuple[dict[str, DataFrame], Vocabulary]:
     """The unscaled and the scaled feature table, and the vocabulary of their indicators."""
-    vocabulary, bounds = fit_encoders(graded, ENCODED_CATEGORIES)
+    vocabulary, bounds = horizons.fit_encoders(graded, ENCODED_CATEGORIES)
     unscaled = horizons.encode_features(graded, vocabulary)
     return {UNSCALED: unscaled, SCALED: bounds.scale(unscaled)}, vocabulary
 
 
 def write_normalized(graded: DataFrame, output: OutputFolder) -> DataFrame:
+    """Store both variants with their vocabulary, and return the scaled one."""
     variants, vocabulary = encode_variants(graded)
     folder = output.subfolder("normalized")
     scaled, *_ = run_together(
@@ -74,6 +66,7 @@ def write_normalized(graded: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def read_normalized(output: OutputFolder) -> tuple[dict[str, DataFrame], Vocabulary]:
+    """The variants and the vocabulary that `write_normalized` stored."""
     folder = output.subfolder("normalized")
     vocabulary = Vocabulary.from_table(folder.read("vocabulary"), ENCODED_CATEGORIES)
     return {name: folder.read(name) for name in (UNSCALED, SCALED)}, vocabulary
@@ -94,6 +87,7 @@ def normalize_features(
 def write_horizons(
     variants: dict[str, DataFrame], vocabulary: Vocabulary, output: OutputFolder, csv: bool = True
 ) -> DataFrame:
+    """Store every horizon of these variants in one partitioned write, and return them all."""
     stacked = horizons.cut_to_horizons(stack_tables(variants, "variant"), "variant")
     folder, layout = output.subfolder("horizons"), ["variant", "months"]
     writes = [

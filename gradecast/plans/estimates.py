@@ -18,11 +18,14 @@ def approx_source_quartiles(
 ) -> DataFrame:
     """Quartiles of every numeric source column, each within 0.1% of its true rank."""
     tables = SourceTables(spark, source_dir)
-    return stack_tables(
-        {
-            name: approx_percentiles(tables[name], numeric_columns(tables[name]), percents)
-            for name in SOURCE_TABLES
-        }
+    estimates = {
+        name: approx_percentiles(tables[name], numeric_columns(tables[name]), percents)
+        for name in SOURCE_TABLES
+    }
+    return (
+        stack_tables(estimates)
+        .selectExpr("*", "explode(percentiles) AS (percent, value)")
+        .select("table_name", "column_name", "percent", "n", "value")
     )
 
 
@@ -53,13 +56,11 @@ def approx_busiest_materials(spark: SparkSession, source_dir: str, one_in: int =
 
 def approx_click_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Low, typical and high clicks per course and month, each within 0.1% of its true rank."""
-    percentiles = ", ".join(
-        f"percentile_approx({column}, array(0.1, 0.5, 0.9), 1000)" for column in CLICK_MONTHS
-    )
-    return (
-        derived.click_totals(SourceTables(spark, source_dir))
-        .groupBy(COURSE)
-        .agg(F.expr("count(*) AS n"), F.expr(f"array({percentiles}) AS by_month"))
-        .selectExpr(*COURSE, "n", "posexplode(by_month) AS (index, p)")
-        .selectExpr(*COURSE, "index + 1 AS month", "n", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
+    totals = derived.click_totals(SourceTables(spark, source_dir))
+    percents = (10, 50, 90)
+    return approx_percentiles(totals, CLICK_MONTHS, percents, by=COURSE).select(
+        *COURSE,
+        F.array_position(F.lit(CLICK_MONTHS), F.col("column_name")).cast("int").alias("month"),
+        "n",
+        *[F.expr(f"bigint(percentiles[{percent}]) AS p{percent}") for percent in percents],
     )

@@ -1,4 +1,7 @@
-"""Explaining the stored trees' verdict on every student."""
+"""Explaining the stored trees' verdict on every student.
+
+See `gradecast.plans.stored_trees` for which trees those are, and for ``trees_dir``.
+"""
 
 from collections.abc import Sequence
 
@@ -12,53 +15,56 @@ from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators.horizons import tree_inputs
 from gradecast.operators.ordering import row_at
-from gradecast.plans import derived
+from gradecast.plans.stored_trees import StoredTrees
 from gradecast.runtime import run_together
 from gradecast.schema import COURSE, ENROLMENT, HORIZONS
 from gradecast.sources.outputs import OutputFolder
-from gradecast.sources.tables import SourceTables
 
 _RULE_COLUMNS = ["low", "high", "value", "wording", "sentence"]
 
 
 def _route_students(
-    tables: SourceTables,
+    trees: StoredTrees,
     importance: int,
     horizons: Sequence[int] = HORIZONS,
     index: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The leaves that all students, or the one at ``index``, reach, and the trees' rule book."""
-    nodes = tables["stored_trees"].where(
-        (F.col("importance") == importance) & F.col("months").isin(*horizons)
-    )
+    nodes = trees.nodes(importance).where(F.col("months").isin(*horizons))
 
     def routed() -> DataFrame:
-        rows, _ = derived.tree_rows(tables)
+        rows = trees.students()
         chosen = rows if index is None else row_at(rows, ENROLMENT, index)
         return route(tree_inputs(chosen, horizons), nodes, ENROLMENT)
 
-    students, book = run_together(tables.spark, routed, lambda: explanations.rule_book(nodes))
+    students, book = run_together(nodes.sparkSession, routed, lambda: explanations.rule_book(nodes))
     return students, book
 
 
-def decision_paths(spark: SparkSession, source_dir: str, importance: int = 1) -> DataFrame:
+def decision_paths(
+    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+) -> DataFrame:
     """Per student and horizon, the splits from root to leaf as sentences, with their values."""
-    steps = explanations.path_steps(*_route_students(SourceTables(spark, source_dir), importance))
-    return steps.select(
+    routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
+    return explanations.path_steps(routed, book).select(
         "months", *ENROLMENT, "step", "node_no", "feature", "threshold", "value", "sentence"
     )
 
 
-def contrastive_rules(spark: SparkSession, source_dir: str, importance: int = 1) -> DataFrame:
+def contrastive_rules(
+    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+) -> DataFrame:
     """The rules that each student would have to meet for the nearest leaf of the other outcome."""
-    routed, book = _route_students(SourceTables(spark, source_dir), importance)
+    routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
     rules = explanations.broken_foil_rules(routed, book)
     return rules.select("months", *ENROLMENT, "feature", "foil_no", *_RULE_COLUMNS)
 
 
-def supporting_rules(spark: SparkSession, source_dir: str, importance: int = 1) -> DataFrame:
+def supporting_rules(
+    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+) -> DataFrame:
     """The further rules behind each student's verdict, which the contrast does not state."""
-    routed, book = _route_students(SourceTables(spark, source_dir), importance)
+    routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
     rules = explanations.further_own_rules(routed, book)
     return rules.select("months", *ENROLMENT, "feature", *_RULE_COLUMNS)
 
@@ -69,14 +75,17 @@ def explain_predictions(
     output_dir: str | None = None,
     importance: int = 1,
     months: int = 6,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """For every student, one tree's prediction with its path, contrastive and supporting rules."""
-    routed, book = _route_students(SourceTables(spark, source_dir), importance, [months])
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    routed, book = _route_students(trees, importance, [months])
     output = OutputFolder.for_job(spark, output_dir, "explain_predictions")
     return output.write("explanations", explanations.explain(routed, book, ENROLMENT).drop("rules"))
 
 
 def write_report(explained: DataFrame, output: OutputFolder) -> None:
+    """Write explanations as text for a tutor to read."""
     student = F.format_string("Student %d of %s %s", "id_student", *COURSE)
     output.write_text("report", explained.select(explanations.report_text(student)))
 
@@ -88,9 +97,11 @@ def explain_one_sample(
     importance: int = 1,
     months: int = 6,
     index: int = 5,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Explain the student at a 0-based position in enrolment order, also as a text report."""
-    routed, book = _route_students(SourceTables(spark, source_dir), importance, [months], index)
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    routed, book = _route_students(trees, importance, [months], index)
     output = OutputFolder.for_job(spark, output_dir, "explain_one_sample")
     explained = explanations.explain(routed, book, ENROLMENT).drop("rules")
     stored = output.write("explanation", explained)
@@ -98,9 +109,11 @@ def explain_one_sample(
     return stored
 
 
-def common_fail_reasons(spark: SparkSession, source_dir: str, importance: int = 1) -> DataFrame:
+def common_fail_reasons(
+    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+) -> DataFrame:
     """Per course and month, the features that most often keep flagged students from a Pass."""
-    routed, book = _route_students(SourceTables(spark, source_dir), importance)
+    routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
     fail_leaves = book.where(f"prediction = {FAIL}")
     keys = [*COURSE, "months"]
     gap = rule_gap(F.col("value"), F.col("low"), F.col("high"))

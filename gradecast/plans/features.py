@@ -34,6 +34,7 @@ def weighted_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_prepared(tables: SourceTables, output: OutputFolder) -> DataFrame:
+    """Nest both logs, attach them to the students, and store the result."""
     click_history = clicks.nest_clicks(clicks.daily_clicks(tables["student_vle"], tables["vle"]))
     work_history = grades.nest_assessments(derived.submissions(tables))
     merged = enrolments.join_activity(derived.students(tables), click_history, work_history)
@@ -55,6 +56,7 @@ def prepare_enrolments(
 
 
 def write_extended(own_features: DataFrame, output: OutputFolder) -> DataFrame:
+    """Store the finished feature table and its reports, from materialized own features."""
     extended, *_ = run_together(
         output.spark,
         lambda: output.write("extended", enrolments.extend(own_features)),

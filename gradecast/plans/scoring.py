@@ -1,4 +1,7 @@
-"""Applying the stored trees to current students, and measuring how well they do."""
+"""Applying the stored trees to current students, and measuring how well they do.
+
+See `gradecast.plans.stored_trees` for which trees those are, and for ``trees_dir``.
+"""
 
 from collections.abc import Sequence
 
@@ -11,8 +14,10 @@ from gradecast.models.tree_fitting import IMPORTANCES
 from gradecast.models.tree_scoring import leaf_counts, predict
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators import metrics
-from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
+from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.horizons import IS_STILL_REGISTERED, tree_inputs
 from gradecast.plans import derived
+from gradecast.plans.stored_trees import StoredTrees
 from gradecast.schema import (
     COURSE,
     DAYS_PER_MONTH,
@@ -22,62 +27,66 @@ from gradecast.schema import (
     TREE,
 )
 from gradecast.sources.outputs import OutputFolder
-from gradecast.sources.tables import SourceTables
 
 _METRICS = ["accuracy", "precision", "recall"]
 
 
-def _predictions(tables: SourceTables, *keep: str, importance: int | None = None) -> DataFrame:
-    rows, _ = derived.tree_rows(tables)
-    nodes = tables["stored_trees"]
-    if importance is not None:
-        nodes = nodes.where(F.col("importance") == importance)
-    return predict(tree_inputs(rows), nodes, [*ENROLMENT, *keep])
+def _predictions(trees: StoredTrees, *keep: str, importance: int | None = None) -> DataFrame:
+    return predict(tree_inputs(trees.students()), trees.nodes(importance), [*ENROLMENT, *keep])
 
 
-def _leaf_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = SourceTables(spark, source_dir)
-    rows, _ = derived.tree_rows(tables)
-    return leaf_counts(tree_inputs(rows), tables["stored_trees"])
+def _leaf_counts(spark: SparkSession, source_dir: str, trees_dir: str | None) -> DataFrame:
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    return leaf_counts(tree_inputs(trees.students()), trees.nodes())
 
 
 def predict_stored_trees(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Score every student with every stored tree: the leaf, its class and its Fail share."""
-    predictions = _predictions(SourceTables(spark, source_dir), "label")
+    predictions = _predictions(StoredTrees(spark, source_dir, trees_dir), "label")
     output = OutputFolder.for_job(spark, output_dir, "predict_stored_trees")
     columns = [*TREE, *ENROLMENT, "leaf_no", "prediction", "fail_share", "label"]
     return output.write("predictions", predictions.select(columns))
 
 
-def score_stored_trees(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_stored_trees(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """Per stored tree: confusion counts, accuracy, and precision and recall for Fail."""
-    return metrics.pass_fail_scores(_leaf_counts(spark, source_dir), TREE)
+    return metrics.pass_fail_scores(_leaf_counts(spark, source_dir, trees_dir), TREE)
 
 
 def score_pivot(
-    spark: SparkSession, source_dir: str, importances: Sequence[int] = IMPORTANCES
+    spark: SparkSession,
+    source_dir: str,
+    importances: Sequence[int] = IMPORTANCES,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Each metric as months by importance, for choosing how heavily Fail should weigh."""
-    return metrics.score_pivot(score_stored_trees(spark, source_dir), _METRICS, importances)
+    scores = score_stored_trees(spark, source_dir, trees_dir)
+    return metrics.score_pivot(scores, _METRICS, importances)
 
 
-def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_curves(spark: SparkSession, source_dir: str, trees_dir: str | None = None) -> DataFrame:
     """Each metric month by month, showing what waiting another month gains."""
-    return metrics.score_curves(score_stored_trees(spark, source_dir), _METRICS)
+    return metrics.score_curves(score_stored_trees(spark, source_dir, trees_dir), _METRICS)
 
 
-def scores_by_student_group(spark: SparkSession, source_dir: str) -> DataFrame:
+def scores_by_student_group(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """Each tree's scores by gender, region and so on, to see whom it flags or misses more often."""
-    tables = SourceTables(spark, source_dir)
-    rows, vocabulary = derived.tree_rows(tables, STUDENT_CATEGORIES)
-    codes = {name: F.col(name) for name in ORDINAL_CATEGORIES}
-    codes["region"] = vocabulary.code("region")
-    groups = F.array([code + vocabulary.first_indicator(name) for name, code in codes.items()])
-    names = F.lit(vocabulary.indicator_names()).cast("array<string>")
-    labelled = rows.where("label IS NOT NULL").withColumn("groups", groups)
-    predictions = predict(tree_inputs(labelled), tables["stored_trees"], ["groups", "label"])
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    known = Vocabulary.fit(trees.tables["student_info"], STUDENT_CATEGORIES)
+    names = F.lit(known.indicator_names()).cast("array<string>")
+    groups = [known.code(column) + known.first_indicator(column) for column in STUDENT_CATEGORIES]
+    rows = trees.encode(derived.graded(trees.tables).withColumn("groups", F.array(groups)))
+    inputs = tree_inputs(rows.where("label IS NOT NULL"))
+    predictions = predict(inputs, trees.nodes(), ["groups", "label"])
     counts = metrics.count_labels(
         predictions.withColumn("group_no", F.explode("groups")), [*TREE, "group_no", "prediction"]
     ).withColumn("group_name", F.get(names, "group_no"))
@@ -93,12 +102,15 @@ def scores_by_student_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fail_threshold_sweep(
-    spark: SparkSession, source_dir: str, percents: Sequence[int] = tuple(range(10, 100, 10))
+    spark: SparkSession,
+    source_dir: str,
+    percents: Sequence[int] = tuple(range(10, 100, 10)),
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Precision and recall of each tree if students are flagged from a given Fail share upwards."""
     is_flagged = "100 * fail_mass >= percent * (fail_mass + pass_mass)"
     counts = (
-        _leaf_counts(spark, source_dir)
+        _leaf_counts(spark, source_dir, trees_dir)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("prediction", F.expr(f"if({is_flagged}, {FAIL}, {PASS})"))
     )
@@ -107,7 +119,9 @@ def fail_threshold_sweep(
     )
 
 
-def tree_ranking_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def tree_ranking_quality(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """How well each stored tree orders students by risk, whatever share a flag is set at.
 
     ``auc`` is the chance that a failing student gets a higher Fail share than a passing one, with a
@@ -118,7 +132,7 @@ def tree_ranking_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_fail", "n_pass")]
     auc = "try_divide(sum(n_fail * outranked), double(sum(n_fail)) * sum(n_pass)) AS auc"
     return (
-        _leaf_counts(spark, source_dir)
+        _leaf_counts(spark, source_dir, trees_dir)
         .groupBy(*TREE, "fail_share")
         .agg(*sums)
         .withColumn("outranked", outranked)
@@ -127,7 +141,9 @@ def tree_ranking_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def leaf_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+def leaf_calibration(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """Each leaf's stored Fail share beside what current students show, to see when to refit.
 
     ``weighted_share`` applies training's class weights, which makes it comparable with the stored.
@@ -135,7 +151,7 @@ def leaf_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     tree = Window.partitionBy(TREE)
     fail_mass = F.col("importance") * share("n_fail", F.sum("n_fail").over(tree))
     pass_mass = share("n_pass", F.sum("n_pass").over(tree))
-    return _leaf_counts(spark, source_dir).select(
+    return _leaf_counts(spark, source_dir, trees_dir).select(
         *LEAF,
         "n_fail",
         "n_pass",
@@ -145,9 +161,12 @@ def leaf_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def first_flagged_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_flagged_month(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """How early and how steadily each student is flagged, and how many days before they leave."""
-    predictions = _predictions(SourceTables(spark, source_dir), "date_unregistration", "label")
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    predictions = _predictions(trees, "date_unregistration", "label")
     in_order = Window.partitionBy(*STUDENT_FIRST, "importance").orderBy("months")
     first_month = f"min(if(prediction = {FAIL}, months, NULL))"
     last_turn = "max(if(prediction <=> previous, NULL, months))"
@@ -166,19 +185,23 @@ def first_flagged_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def course_watch_list(
-    spark: SparkSession, source_dir: str, importance: int = 1, length: int = 20
+    spark: SparkSession,
+    source_dir: str,
+    importance: int = 1,
+    length: int = 20,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Per course and month, the flagged students whom tutors should contact first.
 
     Only those still registered are listed. Spark cuts each list on the map side already, so a large
     course is not sorted in one task.
     """
-    tables = SourceTables(spark, source_dir)
+    trees = StoredTrees(spark, source_dir, trees_dir)
     most_urgent = Window.partitionBy(*COURSE, "months").orderBy(
         F.desc("fail_share"), "average_score", "id_student"
     )
     return (
-        _predictions(tables, "date_unregistration", "average_score", importance=importance)
+        _predictions(trees, "date_unregistration", "average_score", importance=importance)
         .where(f"prediction = {FAIL}")
         .where(IS_STILL_REGISTERED)
         .withColumn("place", F.row_number().over(most_urgent))

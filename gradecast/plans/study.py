@@ -17,6 +17,7 @@ from gradecast.operators.horizons import encode_for_trees, tree_inputs
 from gradecast.operators.ordering import row_at
 from gradecast.operators.sampling import stratified_split
 from gradecast.plans import encoding, explaining, features, training
+from gradecast.plans.stored_trees import save_trees
 from gradecast.runtime import materialize, run_together
 from gradecast.schema import (
     ENROLMENT,
@@ -91,7 +92,7 @@ class _Study:
     def fit(self, importances: Sequence[int]) -> None:
         train = tree_inputs(self._split.where(training.IS_TRAINING_ROW))
         nodes = fit_tree_grid(train, self._vocabulary, importances)
-        training.save_trees(nodes, self._vocabulary, self.output)
+        save_trees(nodes, self._vocabulary, self.output)
 
     def score(self, importances: Sequence[int]) -> None:
         scores = training.score_grid(tree_inputs(self._split), self._trees())

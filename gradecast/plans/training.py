@@ -15,8 +15,9 @@ from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
 from gradecast.operators.point_in_time import AS_OF_FEATURES, features_as_of_horizons
 from gradecast.plans import derived
+from gradecast.plans.stored_trees import save_trees
 from gradecast.runtime import local_table, run_together
-from gradecast.schema import ENROLMENT, HORIZONS, STUDENT_CATEGORIES, TREE
+from gradecast.schema import ENROLMENT, STUDENT_CATEGORIES, TREE
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
@@ -28,7 +29,7 @@ def stratified_split(
     spark: SparkSession, source_dir: str, test_share: float = 0.1, seed: int = sampling.SPLIT_SEED
 ) -> DataFrame:
     """Hold out a share of the labelled enrolments, at random but with exact class shares."""
-    rows, _ = derived.tree_rows(SourceTables(spark, source_dir), STUDENT_CATEGORIES)
+    rows, _ = derived.tree_rows(SourceTables(spark, source_dir))
     labels = rows.select(*ENROLMENT, "label")
     return sampling.stratified_split(labels, "label", ENROLMENT, test_share, seed)
 
@@ -47,20 +48,6 @@ def class_weights(
     return local_table(spark, rows, "importance int, label int, n_rows bigint, weight double")
 
 
-def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -> DataFrame:
-    """Save a node table with the feature lists and category codes it assumes, and reload it."""
-    spark = output.spark
-    lists = [(months, STANDARD_TREES.feature_names(months, vocabulary)) for months in HORIZONS]
-    features = local_table(spark, lists, "months int, features array<string>")
-    reloaded, *_ = run_together(
-        spark,
-        partial(output.write, "trees/nodes", nodes),
-        partial(output.write, "trees/features", features),
-        partial(output.write, "trees/vocabulary", vocabulary.to_table(spark)),
-    )
-    return reloaded
-
-
 def score_grid(
     inputs: DataFrame, nodes: DataFrame, design: TreeDesign = STANDARD_TREES
 ) -> DataFrame:
@@ -86,6 +73,7 @@ def score_grid(
 
 
 def write_scores(scores: DataFrame, importances: Sequence[int], output: OutputFolder) -> DataFrame:
+    """Store the result of `score_grid`, also as CSV, by metric and by importance."""
     results = output.subfolder("results")
     stored = results.write("scores", scores.orderBy(TREE))
     pivots = metrics.score_pivot(stored, ["train_accuracy", *_TEST_METRICS], importances)
@@ -102,7 +90,7 @@ def write_scores(scores: DataFrame, importances: Sequence[int], output: OutputFo
 def _fit_on_split(
     tables: SourceTables, importances: Sequence[int]
 ) -> tuple[DataFrame, DataFrame, Vocabulary]:
-    rows, vocabulary = derived.tree_rows(tables, STUDENT_CATEGORIES)
+    rows, vocabulary = derived.tree_rows(tables)
     inputs = tree_inputs(sampling.stratified_split(rows, "label", ENROLMENT))
     return inputs, fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances), vocabulary
 
@@ -151,7 +139,7 @@ def score_new_cohort(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: int = 1
 ) -> DataFrame:
     """Fit trees to the earlier presentations, save them, and predict the newest at each horizon."""
-    rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir), STUDENT_CATEGORIES)
+    rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
     earlier, newest = sampling.split_off_newest(rows)
     train = tree_inputs(earlier.where("label IS NOT NULL"))
     fitted = fit_tree_grid(train, vocabulary, [importance])

@@ -1,4 +1,7 @@
-"""Reading the stored trees themselves."""
+"""Reading the stored trees themselves.
+
+See `gradecast.plans.stored_trees` for which trees those are, and for ``trees_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,47 +9,49 @@ from pyspark.sql import functions as F
 from gradecast.functions.rules import rule_sign, rule_text
 from gradecast.models import tree_structure
 from gradecast.models.tree_structure import LEAF
-from gradecast.sources.tables import read_table
+from gradecast.plans.stored_trees import StoredTrees
 
 
-def _stored_leaves(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tree_structure.leaves_with_paths(read_table(spark, source_dir, "stored_trees"))
+def _stored_leaves(spark: SparkSession, source_dir: str, trees_dir: str | None) -> DataFrame:
+    return tree_structure.leaves_with_paths(StoredTrees(spark, source_dir, trees_dir).nodes())
 
 
-def leaf_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+def leaf_paths(spark: SparkSession, source_dir: str, trees_dir: str | None = None) -> DataFrame:
     """For each leaf, the splits above it from the root down, with the side taken at each."""
     split = [f"split.{field}" for field in ("node_no", "feature", "threshold", "side")]
     return (
-        _stored_leaves(spark, source_dir)
+        _stored_leaves(spark, source_dir, trees_dir)
         .selectExpr(*LEAF, "posexplode(path) AS (position, split)")
         .selectExpr(*LEAF, "position + 1 AS step", *split)
     )
 
 
-def leaf_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def leaf_summary(spark: SparkSession, source_dir: str, trees_dir: str | None = None) -> DataFrame:
     """Each leaf's depth, predicted class, class distribution and Gini impurity."""
-    return _stored_leaves(spark, source_dir).drop("path")
+    return _stored_leaves(spark, source_dir, trees_dir).drop("path")
 
 
-def leaf_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def leaf_rules(spark: SparkSession, source_dir: str, trees_dir: str | None = None) -> DataFrame:
     """The trees as a readable rule book: one merged interval per leaf and tested feature."""
     low, high = F.col("low"), F.col("high")
     return (
-        _stored_leaves(spark, source_dir)
+        _stored_leaves(spark, source_dir, trees_dir)
         .select(*LEAF, F.inline(tree_structure.merge_rules(F.col("path"))))
         .withColumns({"sign": rule_sign(low, high), "wording": rule_text(low, high)})
     )
 
 
-def nearest_foils(spark: SparkSession, source_dir: str) -> DataFrame:
+def nearest_foils(spark: SparkSession, source_dir: str, trees_dir: str | None = None) -> DataFrame:
     """For each leaf, the closest leaf that predicts the other class, and where their paths part."""
     return (
-        tree_structure.with_foils(_stored_leaves(spark, source_dir))
+        tree_structure.with_foils(_stored_leaves(spark, source_dir, trees_dir))
         .where("foil_no IS NOT NULL")
         .select(*LEAF, "prediction", "foil_no", "fork_no", "distance")
     )
 
 
-def tree_feature_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def tree_feature_shares(
+    spark: SparkSession, source_dir: str, trees_dir: str | None = None
+) -> DataFrame:
     """Which features each tree relies on, by their share of the impurity that it removes."""
-    return tree_structure.feature_shares(read_table(spark, source_dir, "stored_trees"))
+    return tree_structure.feature_shares(StoredTrees(spark, source_dir, trees_dir).nodes())

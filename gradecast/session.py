@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from gradecast.sources import folders
+
+# Rows take about ten times as much room in a shuffle as in Parquet.
+_SOURCE_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MAX_PARTITIONS = 100_000
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -34,3 +40,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, source_dir: str) -> None:
+    """Fit the number of shuffle partitions to the size of the sources, unless it is configured."""
+    context = spark.sparkContext
+    if not context.getConf().contains("spark.sql.shuffle.partitions"):
+        wanted = folders.size_in_bytes(spark, source_dir) // _SOURCE_BYTES_PER_PARTITION
+        partitions = max(context.defaultParallelism, min(wanted, _MAX_PARTITIONS))
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -92,7 +92,7 @@ def stream_risk_scores(
     """Keep each student's predictions at all horizons current as clicks and submissions arrive.
 
     An enrolment appears once it has both, and is removed when an unscored submission opens its
-    grade.
+    grade. The trees and student tables are taken as fixed: after changing them, start a new folder.
     """
     tables = streaming_tables(spark, source_dir, pace, "student_vle", "student_assessment")
     clicked = derived.counted_clicks(tables).select(*ENROLMENT, "date", "sum_click")

@@ -47,6 +47,11 @@ def test_the_split_at_its_extremes(spark, size, share, expected):
     assert held_out(table, test_share=share).count() == expected
 
 
+def test_the_split_refuses_keys_that_repeat(spark):
+    with pytest.raises(ValueError, match="not unique"):
+        held_out(spark.range(100).selectExpr("id % 2 AS id", "0 AS label"))
+
+
 def test_the_split_covers_the_labelled_tree_inputs(spark, awkward):
     split = training.stratified_split(spark, awkward, test_share=0.25, seed=5)
     inputs = spark.createDataFrame(defined("build_tree_inputs", awkward))
