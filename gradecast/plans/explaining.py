@@ -87,7 +87,7 @@ def explain_predictions(
 def write_report(explained: DataFrame, output: OutputFolder) -> None:
     """Write explanations as text for a tutor to read."""
     student = F.format_string("Student %d of %s %s", "id_student", *COURSE)
-    output.write_text("report", explained.select(explanations.report_text(student)))
+    output.write_text("explanation_text", explained.select(explanations.report_text(student)))
 
 
 def explain_one_sample(

@@ -21,9 +21,7 @@ _DIALECT = {
 }
 
 
-def export_csv(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
-) -> None:
+def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header. Nested columns become JSON, and missing values empty fields."""
     as_text = {}
     for field in df.schema:
@@ -31,7 +29,7 @@ def export_csv(
             as_text[field.name] = F.to_json(quoted(field.name), {"ignoreNullFields": "false"})
         elif isinstance(field.dataType, DoubleType):
             as_text[field.name] = nan_to_null(field.name)
-    writer = df.withColumns(as_text).write.mode(mode).partitionBy(*partition_by)
+    writer = df.withColumns(as_text).write.partitionBy(*partition_by)
     writer.options(**_DIALECT, emptyValue="").csv(path)
 
 

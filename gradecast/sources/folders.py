@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,17 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{size_in_bytes(spark, path)}:{modified}"
 
 
+def set_aside(spark: SparkSession, path: str, shelf: str) -> None:
+    """Free a path for new output. What was there is kept under ``shelf``, with a timestamp."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _, kept = _locate(spark, f"{shelf}/{stamp}-{location.getName()}")
+        file_system.mkdirs(kept.getParent())
+        if not file_system.rename(location, kept):
+            raise OSError(f"Could not move {path} to {shelf}.")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file."""
     file_system, location = _locate(spark, path)

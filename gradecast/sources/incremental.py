@@ -42,9 +42,12 @@ class AppendTable:
         return folders.exists(self.spark, f"{self.folder_of(batch)}/{_COMMIT_MARKER}")
 
     def append(self, batch: int, rows: DataFrame) -> None:
+        """Commit rows as a batch, unless that was done before."""
         if not self.has(batch):
-            rows.select(self.schema.names).write.mode("overwrite").parquet(self.folder_of(batch))
-            folders.write_marker(self.spark, f"{self.folder_of(batch)}/{_COMMIT_MARKER}")
+            folder = self.folder_of(batch)
+            folders.set_aside(self.spark, folder, f"{self.path}/_interrupted")
+            rows.select(self.schema.names).write.parquet(folder)
+            folders.write_marker(self.spark, f"{folder}/{_COMMIT_MARKER}")
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some committed batches, with their number in a ``batch`` column."""

@@ -13,11 +13,16 @@ logger = logging.getLogger(__name__)
 
 
 class OutputFolder:
-    """Each data set has its own subfolder. A rerun writes it anew and leaves the others alone."""
+    """Each data set has its own subfolder, and a rerun replaces it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Nothing is deleted for that. What a data set replaces is kept in ``_replaced``, so a mistaken
+    folder or a failed rerun loses no data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shelf: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._shelf = shelf or self.path_of("_replaced")
 
     @classmethod
     def for_job(cls, spark: SparkSession, path: str | None, job: str) -> "OutputFolder":
@@ -30,7 +35,11 @@ class OutputFolder:
         return f"{self.path}/{name}"
 
     def subfolder(self, name: str) -> "OutputFolder":
-        return OutputFolder(self.spark, self.path_of(name))
+        return OutputFolder(self.spark, self.path_of(name), f"{self._shelf}/{name}")
+
+    def _vacate(self, name: str) -> str:
+        folders.set_aside(self.spark, self.path_of(name), self._shelf)
+        return self.path_of(name)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -38,12 +47,12 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a typed table and return the stored copy, so that later steps start from it."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path_of(name))
+        df.write.partitionBy(*partition_by).parquet(self._vacate(name))
         stored = self.read(name, df.schema)
         return stored.select(df.columns) if partition_by else stored
 
     def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        export_csv(df, self.path_of(name), partition_by, mode="overwrite")
+        export_csv(df, self._vacate(name), partition_by)
 
     def write_text(self, name: str, lines: DataFrame) -> None:
-        lines.write.mode("overwrite").text(self.path_of(name))
+        lines.write.text(self._vacate(name))

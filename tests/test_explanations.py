@@ -101,7 +101,7 @@ def test_a_tree_that_does_not_fit_the_design_is_an_error(spark, design, message)
 
 def test_the_text_report_has_every_sentence(spark, awkward, tmp_path):
     (row,) = explain_one_sample(spark, awkward, str(tmp_path), 2, 4, index=0).collect()
-    report = "".join(file.read_text() for file in tmp_path.glob("report/*.txt"))
+    report = "".join(file.read_text() for file in tmp_path.glob("explanation_text/*.txt"))
     assert str(row.id_student) in report and row.contrastive
     assert all(step.sentence in report for step in row.path)
     assert all(f"is not {rule.wording}; it's" in report for rule in row.contrastive)

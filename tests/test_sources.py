@@ -93,12 +93,13 @@ def test_a_missing_table_is_reported(spark, tmp_path):
         read_table(spark, str(tmp_path), "student_info")
 
 
-def test_rewriting_a_data_set_leaves_the_rest_of_the_folder_alone(spark, tmp_path):
+def test_a_data_set_is_replaced_without_deleting_anything(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     output = OutputFolder(spark, str(tmp_path))
     output.write("numbers", spark.range(5))
     assert output.write("numbers", spark.range(2)).count() == 2
     assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert sum(map(len, map(pq.read_table, tmp_path.glob("_replaced/*-numbers/*.parquet")))) == 5
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
