@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.outcomes import FAIL
+from gradecast.functions.outcomes import FAIL, PASS
 from gradecast.functions.rules import (
     broken_sentence,
     rule_holds,
@@ -25,6 +25,7 @@ from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_scoring import feature_value
 from gradecast.models.tree_structure import LEAF, leaves_with_paths, merge_rules, with_foils
 from gradecast.runtime import lookup_table
+from gradecast.schema import TREE
 
 
 def _ready_to_apply(rules: Column | str, design: TreeDesign, *fields: str) -> Column:
@@ -117,6 +118,10 @@ def _with_values(rules: Column | str) -> Column:
     return F.transform(rules, observe)
 
 
+def _is_broken(rule: Column) -> Column:
+    return ~rule_holds(rule["value"], rule["low"], rule["high"])
+
+
 def explain(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per routed row, with the ``keep`` columns and its whole explanation as lists.
 
@@ -128,9 +133,6 @@ def explain(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFram
         sentence = satisfied_sentence(step["feature"], step["wording"], value)
         return F.struct(step["node_no"].alias("node_no"), sentence.alias("sentence"))
 
-    def is_broken(rule: Column) -> Column:
-        return ~rule_holds(rule["value"], rule["low"], rule["high"])
-
     return routed.join(book, LEAF).select(
         *keep,
         "prediction",
@@ -142,11 +144,53 @@ def explain(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFram
         _with_values("rules").alias("rules"),
         "foil_no",
         "distance",
-        F.filter(_with_values("foil_rules"), is_broken).alias("contrastive"),
+        F.filter(_with_values("foil_rules"), _is_broken).alias("contrastive"),
         _with_values("own_rules").alias("supporting"),
     )
 
 
+def advise(
+    routed: DataFrame, book: DataFrame, improvable: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """For each routed row predicted to fail, the easiest Pass leaf that it can work its way to.
+
+    A leaf is within reach if the row breaks its rules only by being too low on ``improvable``
+    features. ``target_no`` is the one with the fewest such ``changes``, then the lowest Fail share,
+    then the leftmost. It is null, with no changes, if no leaf is within reach.
+    """
+    passing = f"if(prediction = {PASS}, struct(fail_share, leaf_no, rules), NULL)"
+    pass_leaves = book.groupBy(TREE).agg(F.expr(f"collect_list({passing}) AS targets"))
+
+    def value(rule: Column) -> Column:
+        return feature_value(rule["feature"], rule["slot"])
+
+    def is_too_low(rule: Column) -> Column:
+        return rule["low"].isNotNull() & (value(rule) <= rule["low"])
+
+    def is_obstacle(rule: Column) -> Column:
+        is_too_high = rule["high"].isNotNull() & (value(rule) > rule["high"])
+        return is_too_high | (~rule["feature"].isin(*improvable) & is_too_low(rule))
+
+    def by_effort(target: Column) -> Column:
+        return F.struct(F.size(F.filter(target["rules"], is_too_low)), target.alias("target"))
+
+    reachable = F.filter("targets", lambda target: ~F.exists(target["rules"], is_obstacle))
+    changes = _with_values(F.filter("target.rules", is_too_low))
+    return (
+        routed.join(book.where(f"prediction = {FAIL}"), LEAF)
+        .join(pass_leaves, TREE)
+        .withColumn("target", F.array_min(F.transform(reachable, by_effort))["target"])
+        .select(
+            *keep,
+            "leaf_no",
+            "fail_share",
+            F.col("target.leaf_no").alias("target_no"),
+            F.col("target.fail_share").alias("target_fail_share"),
+            F.coalesce(changes, F.array()).alias("changes"),
+        )
+    )
+
+
 def report_text(subject: Column) -> Column:
     """A row of `explain` as a few paragraphs for a tutor to read."""
 

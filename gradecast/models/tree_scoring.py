@@ -1,6 +1,6 @@
 """Sending rows down decision trees.
 
-The trees stay data: each is packed into one row, and Spark broadcasts these rows as long as their
+The trees stay data: each is packed into one row, and these rows are broadcast as long as their
 size allows. So the scored rows are not shuffled, and the generated code is the same few lines for
 one tree or a thousand, where nested conditions would outgrow what the JVM compiles.
 """
@@ -14,6 +14,7 @@ from gradecast.functions.sql import fenced
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_structure import IS_LEAF, LEAF, leaves, too_deep
 from gradecast.operators.metrics import count_labels
+from gradecast.runtime import broadcast_if_small
 from gradecast.schema import TREE
 
 
@@ -52,7 +53,8 @@ def route(
     goes_left = feature_value(F.col("node.feature"), F.col("node.slot")) <= F.col("node.threshold")
     child_no = F.when(goes_left, F.col("node.left_no")).otherwise(F.col("node.right_no"))
     child = F.col("nodes")[child_no]
-    walk = rows.join(_pack_trees(nodes, design), "months").withColumn("node", F.expr("nodes[0]"))
+    trees = broadcast_if_small(_pack_trees(nodes, design))
+    walk = rows.join(trees, "months").withColumn("node", F.expr("nodes[0]"))
     for _ in range(design.max_depth):
         walk = walk.withColumn("node", child)
 
@@ -66,7 +68,7 @@ def predict(
     """Per row and tree: the ``keep`` columns, the leaf, its prediction and its Fail share."""
     return (
         route(inputs, nodes, keep, design)
-        .join(leaves(nodes), LEAF)
+        .join(broadcast_if_small(leaves(nodes)), LEAF)
         .select(*TREE, *keep, "leaf_no", "prediction", "fail_share")
     )
 

@@ -8,22 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.periods import month_bucket
+from gradecast.runtime import broadcast_if_small
 from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, STUDENT_FIRST
 
 CLICK_TOTALS = [*CLICK_MONTHS, "sum_clicks"]
 
 
 def join_click_sites(clicks: DataFrame, sites: DataFrame) -> DataFrame:
-    """The clicks that count, with their site's columns: dated, and on a site of their own course.
-
-    The catalogue of sites is a plain scan, so Spark knows its size and broadcasts it if it fits.
-    """
+    """The clicks that count, with their sites: those dated and on a site of their own course."""
     dated = clicks.where("date IS NOT NULL").fillna(0, ["sum_click"])
     own_course = {column: f"site_{column}" for column in COURSE}
     # Written as an equality, the course would join the hash key and spoil the fast integer lookup.
     same_course = [f"{name} BETWEEN {own} AND {own}" for name, own in own_course.items()]
     return (
-        dated.join(sites.withColumnsRenamed(own_course), "id_site")
+        dated.join(broadcast_if_small(sites).withColumnsRenamed(own_course), "id_site")
         .where(" AND ".join(same_course))
         .drop(*own_course.values())
     )
@@ -38,7 +36,7 @@ def daily_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
         join_click_sites(clicks, sites)
         .groupBy("id_student", "id_site", "date")
         .agg(F.expr("sum(sum_click) AS sum_click"))
-        .join(sites, "id_site")
+        .join(broadcast_if_small(sites), "id_site")
         .select(*ENROLMENT, "id_site", "date", "activity_type", "sum_click")
     )
 

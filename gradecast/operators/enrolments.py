@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions import histories
 from gradecast.operators.grades import score_slots
-from gradecast.runtime import lookup_table
+from gradecast.runtime import broadcast_if_small, lookup_table
 from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, EXTENDED_SCHEMA
 
 # What an enrolment's own rows determine: all but the course mean, and the weight handed in.
@@ -18,11 +18,13 @@ OWN_FEATURE_COLUMNS = [
 
 
 def join_registration(info: DataFrame, registration: DataFrame) -> DataFrame:
+    """The students that have a registration, with its dates."""
     return info.join(registration, ENROLMENT)
 
 
 def join_courses(students: DataFrame, courses: DataFrame) -> DataFrame:
-    return students.join(courses, COURSE)
+    """The students of listed courses, with the course's length."""
+    return students.join(broadcast_if_small(courses), COURSE)
 
 
 def join_activity(students: DataFrame, *activity: DataFrame, how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import weighted_mean
+from gradecast.runtime import broadcast_if_small
 from gradecast.schema import ENROLMENT, ENROLMENT_DDL, SCORE_SLOTS
 
 # Sums from which every kind of grade follows. They can be added up across batches.
@@ -29,7 +30,7 @@ SUMMARY_SCHEMA = f"""{ENROLMENT_DDL}, assessments_amount bigint, total_weight do
 
 def join_assessment_meta(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """Submissions to known assessments, with the course, type, due day and weight of each."""
-    return submissions.join(assessments, "id_assessment")
+    return submissions.join(broadcast_if_small(assessments), "id_assessment")
 
 
 def grade_sums(submissions: DataFrame, *extras: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from gradecast.functions.rules import rule_gap
 from gradecast.models import explanations
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF
-from gradecast.operators.horizons import tree_inputs
+from gradecast.operators.horizons import progress_features, tree_inputs
 from gradecast.operators.ordering import row_at
 from gradecast.plans.stored_trees import StoredTrees
 from gradecast.runtime import run_together
@@ -69,6 +69,18 @@ def supporting_rules(
     return rules.select("months", *ENROLMENT, "feature", *_RULE_COLUMNS)
 
 
+def actionable_advice(
+    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+) -> DataFrame:
+    """Per flagged student and horizon, the fewest scores or clicks to raise for a Pass prediction.
+
+    The nearest other outcome often differs in something like region or age, which is no use as
+    advice. This looks only at leaves that the student could reach by doing more or better work.
+    """
+    routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
+    return explanations.advise(routed, book, progress_features(), ["months", *ENROLMENT])
+
+
 def explain_predictions(
     spark: SparkSession,
     source_dir: str,

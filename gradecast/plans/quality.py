@@ -10,7 +10,7 @@ from gradecast.functions.outcomes import encode_outcome
 from gradecast.operators import enrolments, grades
 from gradecast.operators.profiling import stack_tables
 from gradecast.plans import derived
-from gradecast.runtime import lookup_table, run_together
+from gradecast.runtime import broadcast_if_small, materialize, run_together
 from gradecast.schema import COURSE, ENROLMENT
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
@@ -23,7 +23,8 @@ _Checked = tuple[DataFrame, dict[str, Column]]
 
 def _mark_found(df: DataFrame, others: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
     """Add a column that is true where ``others``, whose keys are unique, has the key; else null."""
-    return df.join(others.select(*keys, F.lit(True).alias(mark)), list(keys), "left")
+    marks = broadcast_if_small(others).select(*keys, F.lit(True).alias(mark))
+    return df.join(marks, list(keys), "left")
 
 
 def _check_students(tables: SourceTables) -> _Checked:
@@ -49,7 +50,7 @@ def _check_registrations(tables: SourceTables) -> _Checked:
 
 def _check_submissions(tables: SourceTables) -> _Checked:
     submissions, pair = tables["student_assessment"], ["id_assessment", "id_student"]
-    repeated = lookup_table(submissions.groupBy(pair).count().where("count > 1"))
+    repeated = materialize(submissions.groupBy(pair).count().where("count > 1"))
     marked = _mark_found(submissions, tables["assessments"], ["id_assessment"], "is_known")
     return _mark_found(marked, repeated, pair, "is_repeated"), {
         "unknown_assessment": F.isnull("is_known"),
@@ -63,7 +64,7 @@ def _check_clicks(tables: SourceTables) -> _Checked:
     # Joining the few strangers back, instead of all students, spares the log a shuffle.
     strangers = log.select(ENROLMENT).distinct().join(students, ENROLMENT, "left_anti")
     marked = _mark_found(log, tables["vle"], [*COURSE, "id_site"], "is_known")
-    return _mark_found(marked, lookup_table(strangers), ENROLMENT, "is_stranger"), {
+    return _mark_found(marked, materialize(strangers), ENROLMENT, "is_stranger"), {
         "unknown_site": F.isnull("is_known"),
         "unknown_enrolment": F.col("is_stranger"),
         "incomplete_click": F.expr("date IS NULL OR sum_click IS NULL"),

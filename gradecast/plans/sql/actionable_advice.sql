@@ -1,0 +1,23 @@
+-- Uses: predict_stored_trees, leaf_summary, leaf_rules, tree_input_values
+WITH flagged AS (
+    FROM predict_stored_trees WHERE importance = 1 AND prediction = 0
+), target_rules AS (
+    SELECT importance, months, leaf_no AS target_no, fail_share AS target_fail_share, feature, low,
+           high, wording
+    FROM leaf_summary NATURAL JOIN leaf_rules WHERE prediction = 1
+), observed AS (
+    SELECT * REPLACE (coalesce(value, 0) AS value)
+    FROM flagged NATURAL JOIN target_rules
+    LEFT JOIN tree_input_values USING (months, code_module, code_presentation, id_student, feature)
+), ways AS (
+    SELECT months, code_module, code_presentation, id_student, target_no, target_fail_share,
+           list(struct_pack(feature, low, high, value, wording) ORDER BY feature) AS broken
+    FROM observed WHERE value <= low OR value > high GROUP BY ALL
+    HAVING bool_and(coalesce(value <= low, false)
+                    AND regexp_matches(feature, '^(assessment_|vle_click_|average_score)'))
+)
+SELECT months, code_module, code_presentation, id_student, leaf_no, fail_share, target_no,
+       target_fail_share, coalesce(broken, []) AS changes
+FROM flagged NATURAL LEFT JOIN ways
+QUALIFY row_number() OVER (PARTITION BY months, code_module, code_presentation, id_student
+                           ORDER BY len(broken), target_fail_share, target_no) = 1

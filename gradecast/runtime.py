@@ -18,19 +18,15 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def _store(df: DataFrame) -> tuple[DataFrame, str]:
-    path = folders.new_scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it as Parquet on shared storage.
 
     Unlike a cache this survives the loss of executors, and each later pass reads only the columns
     that it needs.
     """
-    return _store(df)[0]
+    path = folders.new_scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -41,14 +37,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def lookup_table(df: DataFrame) -> DataFrame:
-    """Materialize the small side of a join, and broadcast it only if its measured size allows.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Broadcast a side of a join only if the size of its files shows that it is small.
 
-    A larger table is joined by shuffle, where adaptive execution splits the hot keys.
+    A larger table, or one of unknown size, is joined by shuffle, where adaptive execution splits
+    the hot keys.
     """
-    stored, path = _store(df)
-    is_small = folders.size_in_bytes(df.sparkSession, path) <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if is_small else stored
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a computed table, which is stored first to learn its size."""
+    return broadcast_if_small(materialize(df))
 
 
 class KeyFilter:
@@ -59,8 +60,9 @@ class KeyFilter:
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str]):
-        self.table = lookup_table(wanted.select(*keys).distinct())
-        ranges = self.table.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+        stored = materialize(wanted.select(*keys).distinct())
+        ranges = stored.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+        self.table = broadcast_if_small(stored)
         self._ranges = dict(zip(keys, ranges))
 
     def apply(self, df: DataFrame) -> DataFrame:

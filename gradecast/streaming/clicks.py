@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradecast.functions.periods import utc_day
 from gradecast.operators import clicks
 from gradecast.plans import derived
-from gradecast.runtime import KeyFilter
+from gradecast.runtime import KeyFilter, broadcast_if_small
 from gradecast.schema import COURSE, ENROLMENT, STUDENT_FIRST
 from gradecast.sources.incremental import AppendTable, KeyedTable
 from gradecast.sources.outputs import OutputFolder
@@ -37,7 +37,7 @@ def stream_load_monitor(
     keys = [*COURSE, "load_day"]
     figures = (
         tables["student_vle"]
-        .join(tables["vle"].selectExpr(*site, "true AS is_known"), site, "left")
+        .join(broadcast_if_small(tables["vle"]).selectExpr(*site, "true AS is_known"), site, "left")
         .withColumn("load_day", utc_day("loaded_at"))
         .groupBy(keys)
         .agg(

@@ -1,6 +1,6 @@
 import pytest
 
-from gradecast.models.explanations import explain, rule_book
+from gradecast.models.explanations import advise, explain, rule_book
 from gradecast.models.tree_design import TreeDesign
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import leaves_with_paths, with_foils
@@ -28,10 +28,14 @@ def node_table(spark, splits=SPLITS, leaves=LEAVES):
     return spark.createDataFrame(source_rows("stored_trees", rows))
 
 
-def explained(spark, nodes, *students, design=DESIGN):
+def routed(spark, nodes, students, design=DESIGN):
     schema = f"id int, months int, region string, {', '.join(f'{name} int' for name in FEATURES)}"
     rows = local_table(spark, [(n, 2, None, *values) for n, values in enumerate(students)], schema)
-    table = explain(route(rows, nodes, ["id"], design), rule_book(nodes, design), ["id"])
+    return route(rows, nodes, ["id"], design)
+
+
+def explained(spark, nodes, *students, design=DESIGN):
+    table = explain(routed(spark, nodes, students, design), rule_book(nodes, design), ["id"])
     return table.orderBy("id").collect()
 
 
@@ -74,6 +78,17 @@ def test_contrastive_and_supporting_rules(spark):
     ]
 
 
+def test_advice_asks_only_for_more_of_what_can_be_improved(spark):
+    nodes = node_table(spark)
+    students = routed(spark, nodes, [(50, 35, 100, 0), (40, 80, 0, 200), (70, 50, 0, 120)])
+    advice = advise(students, rule_book(nodes, DESIGN), ["mean_score", "clicks_1"], ["id"])
+    assert [(row.target_no, in_words(row.changes)) for row in advice.orderBy("id").collect()] == [
+        (5, ["clicks_1 larger than 150.0"]),
+        (12, ["mean_score larger than 55.0"]),
+        (None, []),
+    ]
+
+
 def test_a_single_leaf_explains_itself_with_empty_lists(spark):
     (row,) = explained(spark, node_table(spark, {}, {0: (1, 2)}), (0, 0, 0, 0))
     assert (row.leaf_no, row.prediction, row.foil_no, row.distance) == (0, 1, None, None)

@@ -121,6 +121,12 @@ def test_only_a_small_lookup_table_asks_to_be_broadcast(spark, monkeypatch):
     assert "broadcast" not in plan_of(lookup_table(spark.range(10)), "extended")
 
 
+def test_a_table_that_only_might_be_small_is_not_broadcast(spark):
+    many = spark.range(10**12)
+    joined = runtime.broadcast_if_small(many.join(many, "id"))
+    assert "broadcast" not in plan_of(joined, "extended")
+
+
 def test_collecting_too_much_fails_instead_of_cutting_off(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 2 numbers"):
