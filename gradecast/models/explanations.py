@@ -83,6 +83,7 @@ def _row_per_rule(routed: DataFrame, book: DataFrame, rules: str) -> DataFrame:
 
 
 def _sentence_parts(rule: Column | None = None) -> list[Column]:
+    """What a sentence is made of, from a rule struct or else from the row's own columns."""
     return [F.col(part) if rule is None else rule[part] for part in ("feature", "wording", "value")]
 
 
@@ -108,6 +109,8 @@ def further_own_rules(routed: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def _with_values(rules: Column | str) -> Column:
+    """A list of the book's rules, each with the routed row's value in place of its slot."""
+
     def observe(rule: Column) -> Column:
         return F.struct(
             *[rule[field].alias(field) for field in ("feature", "low", "high")],

@@ -39,6 +39,7 @@ class AppendTable:
         return sorted(int(re.findall(r"batch=(\d+)", marker)[-1]) for marker in markers)
 
     def has(self, batch: int) -> bool:
+        """Whether this batch is committed."""
         return folders.exists(self.spark, f"{self.folder_of(batch)}/{_COMMIT_MARKER}")
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -97,6 +98,7 @@ class KeyedTable:
         return max(snapshot + changes, default=-1)
 
     def has(self, batch: int) -> bool:
+        """Whether this batch was applied."""
         return batch <= self.last_batch()
 
     def pending(self, batches: Sequence[int]) -> list[int]:
@@ -105,6 +107,7 @@ class KeyedTable:
         return [batch for batch in batches if batch > last]
 
     def is_new(self) -> bool:
+        """Whether no batch was applied yet."""
         return not self._snapshots.batches()
 
     def read(self, before: float = float("inf")) -> DataFrame:

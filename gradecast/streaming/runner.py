@@ -33,15 +33,22 @@ def run_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: OutputFolder, pace: Pace
 ) -> None:
     """Hand each batch and its number to ``apply``, which may see a batch again after a stop."""
+    spark, checkpoint = output.spark, output.path_of("checkpoint")
+    started = output.path_of("_STREAM_STARTED")
+    # Without its checkpoint a stream counts batches from 0 again, which the tables would skip.
+    if folders.exists(spark, started) and not folders.exists(spark, checkpoint):
+        raise RuntimeError(f"{checkpoint} is gone. Restore it, or start in a new output folder.")
 
     def process(rows: DataFrame, batch: int) -> None:
-        with folders.scratch_scope(output.spark):
+        if batch == 0:
+            folders.write_marker(spark, started)
+        with folders.scratch_scope(spark):
             apply(rows, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", output.path_of("checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(process)
         .start()

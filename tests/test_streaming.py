@@ -100,6 +100,15 @@ def test_predictions_follow_what_happens_in_other_courses(spark, campus, tmp_pat
     assert predictions() == [(1, 0)]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, campus, tmp_path):
+    campus.add("student_vle", [(*ART, 1, 1, 0, 4, EARLY)])
+    stream_monthly_clicks(spark, campus.path, str(tmp_path / "output"))
+    ignore = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "output", tmp_path / "tables only", ignore=ignore)
+    with pytest.raises(RuntimeError, match="is gone"):
+        stream_monthly_clicks(spark, campus.path, str(tmp_path / "tables only"))
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, campus, tmp_path):
     output, results = tmp_path / "output", []
 
