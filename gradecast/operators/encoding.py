@@ -1,20 +1,22 @@
 """Categories as codes and indicators. Fitting and applying are separate, for later cohorts."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.sql import quoted, text_literal
+from gradecast.operators.ordering import running_totals
 from gradecast.operators.profiling import count_values
-from gradecast.runtime import collect_bounded, local_table
+from gradecast.runtime import broadcast_if_small, collect_bounded, local_table, materialize
 
-# More values than this mean that a column holds free text or identifiers, not categories.
+# No row could usefully carry more indicators: such a column holds free text or identifiers.
 MAX_CATEGORIES = 50_000
+# Up to this many categories, searching a list in the expression beats a join.
+MAX_LISTED_CATEGORIES = 1_000
 
 MISSING_CATEGORY = "nan"
 
@@ -23,6 +25,10 @@ def indicator_name(column: str, value: str | None) -> str:
     return f"{column}__{MISSING_CATEGORY if value is None else value}"
 
 
+def _text_order(count_row: Row) -> tuple[bool, str]:
+    return count_row.value is None, count_row.value or ""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Per column, its categories in the order of their codes, each with its frequency.
@@ -42,19 +48,20 @@ class Vocabulary:
     @classmethod
     def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Give codes to the value counts of these columns."""
-        return cls._collect(counts, columns, lambda row: (row.value is None, row.value or ""))
+        rows = collect_bounded(counts, MAX_CATEGORIES, "categories")
+        return cls.from_rows(sorted(rows, key=_text_order), columns)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Load what `to_table` made of a vocabulary with these columns."""
-        return cls._collect(table, columns, lambda row: row.code)
+        rows = collect_bounded(table, MAX_CATEGORIES, "categories")
+        return cls.from_rows(sorted(rows, key=lambda row: row.code), columns)
 
     @classmethod
-    def _collect(
-        cls, table: DataFrame, columns: Sequence[str], code_order: Callable[[Row], Any]
-    ) -> "Vocabulary":
+    def from_rows(cls, counts: Sequence[Row], columns: Sequence[str]) -> "Vocabulary":
+        """From collected value counts that are in the order of their codes."""
         categories = {column: {} for column in columns}
-        for row in sorted(collect_bounded(table, MAX_CATEGORIES, "categories"), key=code_order):
+        for row in counts:
             categories[row.column_name][row.value] = row.n
         return cls(categories)
 
@@ -146,3 +153,26 @@ class Vocabulary:
         counts = self.categories[column]
         leading = {value: counts[value] for value in order if value in counts}
         return Vocabulary({**self.categories, column: {**leading, **counts}})
+
+
+def with_category_codes(df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+    """Give ``df`` the codes that a `Vocabulary` fitted to it would, however many there are.
+
+    ``codes`` maps each column of codes to the text column that it encodes, which it may replace.
+    Many categories are numbered on the cluster and joined back instead of being collected.
+    """
+    columns = list(dict.fromkeys(codes.values()))
+    counts = count_values(df, columns, "string")
+    listed = counts.take(MAX_LISTED_CATEGORIES + 1)
+    if len(listed) <= MAX_LISTED_CATEGORIES:
+        vocabulary = Vocabulary.from_rows(sorted(listed, key=_text_order), columns)
+        return df.withColumns({name: vocabulary.code(column) for name, column in codes.items()})
+
+    in_order = [F.asc_nulls_last("value")]
+    numbered = materialize(running_totals(counts, ["column_name"], in_order, {"rows": F.lit(1)}))
+    for name, column in codes.items():
+        lookup = broadcast_if_small(numbered).where(F.col("column_name") == column)
+        lookup = lookup.selectExpr("value AS category", "int(rows_before) AS category_code")
+        joined = df.join(lookup, F.expr(f"{quoted(column)} <=> category"), "left")
+        df = joined.withColumn(name, F.col("category_code")).drop(*lookup.columns)
+    return df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gradecast.functions.numbers import row_mean
 from gradecast.functions.outcomes import encode_label
 from gradecast.functions.sql import fenced, quoted
-from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.encoding import Vocabulary, with_category_codes
 from gradecast.operators.scaling import MinMaxBounds, impute_row_mean
 from gradecast.runtime import run_together
 from gradecast.schema import (
@@ -135,10 +135,16 @@ def _with_row_means(visible: DataFrame) -> DataFrame:
     return filled.withColumn("vle_click_average", row_mean(CLICK_MONTHS))
 
 
-def encode_for_trees(graded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The part of the trees' input that all horizons share: complete rows, codes and the label."""
-    codes = {column: vocabulary.code(column) for column in ORDINAL_CATEGORIES}
-    return drop_incomplete(graded).withColumns({**codes, "label": encode_label()})
+def encode_for_trees(graded: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """The part of the trees' input that all horizons share: complete rows, codes and the label.
+
+    Without a vocabulary, the codes follow from the categories that these rows have.
+    """
+    if vocabulary is None:
+        coded = with_category_codes(graded, {column: column for column in ORDINAL_CATEGORIES})
+    else:
+        coded = graded.withColumns({name: vocabulary.code(name) for name in ORDINAL_CATEGORIES})
+    return drop_incomplete(coded).withColumn("label", encode_label())
 
 
 def tree_inputs(encoded: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

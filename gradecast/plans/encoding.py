@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import encode_outcome
 from gradecast.operators import horizons
-from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.encoding import Vocabulary, with_category_codes
 from gradecast.operators.enrolments import filter_graded
 from gradecast.operators.profiling import stack_tables
 from gradecast.operators.sampling import split_off_newest
@@ -16,7 +16,6 @@ from gradecast.operators.scaling import MinMaxBounds, column_mean, fill_numbers
 from gradecast.plans import derived
 from gradecast.runtime import run_together
 from gradecast.schema import (
-    COURSE,
     ENCODED_CATEGORIES,
     ENROLMENT,
     HORIZONS,
@@ -197,11 +196,16 @@ def impute_column_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_ordinal_codes(
     features: DataFrame, orders: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    vocabulary = Vocabulary.fit(features, [*COURSE, *STUDENT_CATEGORIES])
-    for column, order in (orders or {}).items():
-        vocabulary = vocabulary.reordered(column, order)
-    codes = {name: vocabulary.code(column) for name, column in ORDINAL_CODES.items()}
-    return features.withColumns({**codes, "outcome": encode_outcome()})
+    """Add `ORDINAL_CODES` and the ``outcome`` to feature rows, as `ordinal_codes` describes."""
+    orders = orders or {}
+    by_text = {name: column for name, column in ORDINAL_CODES.items() if column not in orders}
+    by_order = {
+        name: Vocabulary.fit(features, [column]).reordered(column, orders[column]).code(column)
+        for name, column in ORDINAL_CODES.items()
+        if column in orders
+    }
+    coded = with_category_codes(features, by_text) if by_text else features
+    return coded.withColumns({**by_order, "outcome": encode_outcome()})
 
 
 def ordinal_codes(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradecast.models.tree_design import STANDARD_TREES
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import ORDINAL_CATEGORIES, encode_for_trees
+from gradecast.operators.horizons import encode_for_trees
 from gradecast.plans import derived
 from gradecast.runtime import local_table, run_together
 from gradecast.schema import HORIZONS, STUDENT_CATEGORIES, TABLE_SCHEMAS
@@ -51,10 +51,9 @@ class StoredTrees:
 
     def encode(self, graded: DataFrame) -> DataFrame:
         """Give all graded rows of the feature table the codes that the trees expect."""
-        if self._saved:
-            vocabulary = Vocabulary.from_table(self._saved.read("vocabulary"), STUDENT_CATEGORIES)
-        else:
-            vocabulary = Vocabulary.fit(graded, ORDINAL_CATEGORIES)
+        if not self._saved:
+            return encode_for_trees(graded)
+        vocabulary = Vocabulary.from_table(self._saved.read("vocabulary"), STUDENT_CATEGORIES)
         return encode_for_trees(graded, vocabulary)
 
     def students(self) -> DataFrame:

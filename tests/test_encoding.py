@@ -1,5 +1,7 @@
 import pytest
 
+from gradecast.jobs import JOBS
+from gradecast.operators import encoding
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.scaling import MinMaxBounds
 from gradecast.plans.encoding import (
@@ -12,6 +14,7 @@ from gradecast.plans.encoding import (
 from gradecast.runtime import local_table
 from gradecast.schema import CLICK_MONTHS, CONTEXT_FEATURES, ENROLMENT, SCORE_SLOTS
 from gradecast.sources.outputs import OutputFolder
+from gradecast.sources.tables import read_table
 from tests.support import assert_same_table, defined, plan_of, rows_of
 
 
@@ -44,6 +47,21 @@ def test_a_given_order_sets_the_codes_and_survives_saving(spark, letters):
     assert rows_of(codes) == [(1, 1), (2, 2), (3, 0), (4, -1)]
 
 
+@pytest.mark.parametrize("name", ["ordinal_codes", "predict_stored_trees"])
+def test_codes_are_the_same_when_there_are_too_many_to_list(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", 3)
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
+    assert_same_table(JOBS[name](spark, awkward), defined(name, awkward))
+
+
+def test_bands_can_be_coded_in_their_natural_order(spark, medium):
+    bands = ["under 25", "25-39", "40-59"]
+    codes = JOBS["ordinal_codes"](spark, medium, {"age_band": bands})
+    info = read_table(spark, medium, "student_info").withColumnRenamed("age_band", "band")
+    pairs = rows_of(codes.join(info, ENROLMENT).select("age_band", "band").distinct())
+    assert pairs[:3] == list(enumerate(bands))
+
+
 def test_portable_names_are_plain_and_distinct():
     vocabulary = Vocabulary({"x": dict.fromkeys(["A b", "a b", "a.b", "a_b_2"], 1)})
     assert vocabulary.portable_names() == ["x__A_b", "x__a_b_2", "x__a_b_3", "x__a_b_2_2"]
