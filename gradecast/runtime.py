@@ -37,14 +37,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the size of a table's files shows that it may be broadcast."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Broadcast a side of a join only if the size of its files shows that it is small.
 
     A larger table, or one of unknown size, is joined by shuffle, where adaptive execution splits
     the hot keys.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def lookup_table(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,10 @@ _DEFAULT_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's own configuration beat the defaults."""
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. ``overrides`` and the cluster's own configuration beat the defaults."""
     builder = SparkSession.builder.appName("gradecast")
-    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in _DEFAULT_SETTINGS.items():
         if not configured.contains(name):
@@ -44,6 +45,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a running session for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     """Fit the number of shuffle partitions to the size of the sources, unless it is configured."""
     context = spark.sparkContext

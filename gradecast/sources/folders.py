@@ -1,6 +1,5 @@
 """Folder operations on whichever file system a path names: local disk, HDFS or an object store."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,15 +45,20 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{size_in_bytes(spark, path)}:{modified}"
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def set_aside(spark: SparkSession, path: str, shelf: str) -> None:
     """Free a path for new output. What was there is kept under ``shelf``, with a timestamp."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _, kept = _locate(spark, f"{shelf}/{stamp}-{location.getName()}")
-        file_system.mkdirs(kept.getParent())
-        if not file_system.rename(location, kept):
-            raise OSError(f"Could not move {path} to {shelf}.")
+        rename(spark, path, f"{shelf}/{stamp}-{location.getName()}")
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
@@ -80,18 +84,16 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gradecast-"))
-    return context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
+    """An unused path that all executors share: in ``spark.checkpoint.dir``, or the warehouse."""
     return f"{_shared_root(spark)}/gradecast/{purpose}-{uuid.uuid4().hex}"
 
 
