@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from gradecast.functions.numbers import nan_to_null
-from gradecast.functions.sql import quoted
-from gradecast.sources import folders
+from gradecast.functions.sql import fenced, quoted
+from gradecast.operators.ordering import running_totals
 
-MAX_WHOLE_FILE_BYTES = 256 * 1024 * 1024
+ROWS_PER_FILE = 5_000_000
 
-_DIALECT = {
-    "header": True,
+DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# A line that ends inside a quoted field: whole fields, then one whose quote is not closed.
+_QUOTED_START = r'"(?:[^"]++|"")*+'
+_OPEN_FIELD = rf'^(?:(?:{_QUOTED_START}"|[^",][^,]*+)?+,)*+{_QUOTED_START}\z'
+
 
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header. Nested columns become JSON, and missing values empty fields."""
@@ -30,28 +33,77 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
         elif isinstance(field.dataType, DoubleType):
             as_text[field.name] = nan_to_null(field.name)
     writer = df.withColumns(as_text).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT, emptyValue="").csv(path)
+    writer.options(**DIALECT, header=True, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
 
+def _modified() -> Column:
+    return F.col("_metadata.file_modification_time")
 
-def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
-    """A file with quoted line breaks cannot be split among tasks. Large files are worth a check."""
-    if folders.mean_file_size(spark, path) <= MAX_WHOLE_FILE_BYTES:
-        return True
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(has_open_quote).isEmpty()
 
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    line = F.col("value")
+    open_lines = spark.read.text(path).where(line.contains('"') & line.rlike(_OPEN_FIELD))
+    return [row[0] for row in open_lines.select(_file()).distinct().collect()]
+
+
+def _whole_records(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    """The ``text`` of each record of these files, and its ``number`` there, from 0.
+
+    A line ends a record if the file has an even number of quotes up to there. Running totals tell
+    that for every line, so even these files are split among tasks.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(_file().isin(*files))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = lines.select(_file(), _modified(), place, "value")
+    lines = lines.toDF("file", "modified", "place", "line")
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    quotes = F.regexp_count("line", F.lit('"'))
+    lines = running_totals(lines, ["file"], ["place"], {"quotes": quotes})
+    ends_record = 1 - (F.col("quotes_before") + quotes) % 2
+    lines = running_totals(lines, ["file"], ["place"], {"records": ends_record})
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    records = lines.groupBy("file", "modified", F.col("records_before").alias("number"))
+    return records.agg(F.regexp_replace(text, r"\r\z", "").alias("text")).where("text != ''")
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The fields and ``modified`` of `_whole_records`, once each file's header has been checked."""
+    options = {**DIALECT, "mode": "FAILFAST"}
+    names = F.from_csv("text", ", ".join(f"{quoted(name)} string" for name in schema.names), options)
+    expected = F.struct(*[F.lit(name).alias(name) for name in schema.names])
+    complaint = F.format_string(f"The header of %s should be {schema.names}.", "file")
+    fields = F.when(F.col("number") > 0, F.from_csv("text", schema.toDDL(), options))
+    fields = fields.when(names != expected, F.raise_error(complaint))
+    parsed = records.select(fenced(fields.alias("fields")), "modified")
+    return parsed.where("fields IS NOT NULL").select("fields.*", "modified")
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, modified_as: str | None = None
+) -> DataFrame:
     """Read a CSV file or folder under a declared schema, with its columns in any order.
 
-    A header that does not name exactly the schema's columns is an error, and so is a value that
-    does not fit its type: nothing is turned into null silently.
+    Records may end in LF or CRLF, mixed freely, and line breaks within quotes stay as they are. A
+    header that does not name exactly the schema's columns is an error, and so is a value that does
+    not fit its type: nothing is turned into null silently. ``modified_as`` names a further column
+    for the time at which a row's file was written.
+
+    One scan finds the files with quoted line breaks. Only their lines are joined up before parsing.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    header = spark.read.options(**DIALECT, header=True).csv(path).columns
     if sorted(header) != sorted(schema.names):
         raise ValueError(f"The header of {path} is {header}, but should be {schema.names}.")
-    # With enforceSchema off, the task that reads a file checks that file's header as well.
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     in_file_order = StructType([schema[name] for name in header])
-    table = reader.csv(path, in_file_order, multiLine=_must_read_whole_files(spark, path))
-    return table.select(*map(quoted, schema.names))
+    # With enforceSchema off, the task that reads a file checks that file's header as well.
+    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
+    broken = _files_with_line_breaks(spark, path)
+    plain = reader.csv(path, in_file_order).where(~_file().isin(broken))
+    table = plain.select("*", _modified().alias("modified"))
+    if broken:
+        table = table.union(_parse_records(_whole_records(spark, path, broken), in_file_order))
+    extra = [F.col("modified").alias(modified_as)] if modified_as else []
+    return table.select(*map(quoted, schema.names), *extra)

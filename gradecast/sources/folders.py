@@ -32,12 +32,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is rewritten or grows. No data is read."""
     file_system, location = _locate(spark, path)

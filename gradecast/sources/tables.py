@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from gradecast.functions.numbers import nan_to_null
@@ -37,9 +36,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     else:
-        table = read_csv(spark, path, csv_schema(name))
-        if "loaded_at" in TABLE_SCHEMAS[name].names:
-            table = table.withColumn("loaded_at", F.col("_metadata.file_modification_time"))
+        load_time = "loaded_at" if "loaded_at" in TABLE_SCHEMAS[name].names else None
+        table = read_csv(spark, path, csv_schema(name), load_time)
     return _without_nan(table, name)
 
 

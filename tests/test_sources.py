@@ -4,13 +4,14 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from gradecast import runtime
 from gradecast.plans.features import extend_features
 from gradecast.plans.loading import load_source_csv
-from gradecast.runtime import KeyFilter, collect_bounded, local_table, lookup_table, materialize
+from gradecast.runtime import KeyFilter, local_table, lookup_table, materialize
 from gradecast.schema import SOURCE_TABLES, csv_schema
-from gradecast.sources import csv_files, folders
+from gradecast.sources import folders
 from gradecast.sources.csv_files import export_csv, read_csv
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import check_schemas, read_table
@@ -20,9 +21,7 @@ from tests.support import assert_same_table, defined, plan_of, rows_of, settings
 COURSE_HEADER = "code_module,code_presentation,module_presentation_length\n"
 
 
-@pytest.mark.parametrize("whole_file_limit", [0, 10**9])
-def test_text_survives_csv(spark, tmp_path, monkeypatch, whole_file_limit):
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", whole_file_limit)
+def test_text_survives_csv(spark, tmp_path):
     rows = [(number, text, number / 3) for number, text in enumerate([*TEXTS, "x" * 50_000, " "])]
     missing = [(98, "", NAN), (99, None, None)]
     table = local_table(spark, rows + missing, "n int, t string, x double")
@@ -31,13 +30,31 @@ def test_text_survives_csv(spark, tmp_path, monkeypatch, whole_file_limit):
     assert rows_of(loaded) == [*rows, (98, None, None), (99, None, None)]
 
 
-def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
-    (tmp_path / "courses.csv").write_text(COURSE_HEADER + '"A,""B""",2013J,268\n' * 500)
+def test_line_ends_may_be_mixed_and_quoted_ones_are_kept(spark, tmp_path):
+    files = {
+        "lf": 'n,t\n1,Pass\n2,5" disk\n',
+        "crlf": 'n,t\r\n3,Pass\r\n4,"a,b"\r\n',
+        "lf then crlf": "n,t\n5,Pass\r\n6,\r\n",
+        "crlf then lf": "n,t\r\n7,Pass\n8,Pass",
+        "with breaks": 'n,t\r\n9,"a\r\nb"\r\n10,Pass\r\n\r\n11,"""\n\n12,c"\n13,"d\r"\r\n14,\n',
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    loaded = read_csv(spark, str(tmp_path), StructType.fromDDL("n int, t string"))
+    assert dict(rows_of(loaded)) == {
+        **dict.fromkeys([1, 3, 5, 7, 8, 10], "Pass"),
+        **{2: '5" disk', 4: "a,b", 6: None, 9: "a\r\nb", 11: '"\n\n12,c', 13: "d\r", 14: None},
+    }
+
+
+def test_files_are_split_among_tasks_with_or_without_quoted_breaks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text(COURSE_HEADER + '"A,""B""",2013J,268\n' * 500)
+    (tmp_path / "breaks.csv").write_text(COURSE_HEADER + '"C\n\nD",2013J,268\n' * 500)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = read_table(spark, str(tmp_path), "courses")
-        assert rows_of(table) == [('A,"B"', "2013J", 268)] * 500
-        assert table.selectExpr("spark_partition_id()").distinct().count() > 5
+        table = read_csv(spark, str(tmp_path), csv_schema("courses"))
+        assert rows_of(table) == [('A,"B"', "2013J", 268)] * 500 + [("C\n\nD", "2013J", 268)] * 500
+        plain = table.where("code_module < 'C'")
+        assert plain.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
 def test_lists_are_exported_as_json(spark, tmp_path):
@@ -61,7 +78,9 @@ def test_a_wrong_header_is_refused(spark, tmp_path):
 
 
 # These files are damaged on purpose.
-@pytest.mark.parametrize("second_file", ["a,b,c\nA,B,1\n", COURSE_HEADER + "A,B,long\n"])
+@pytest.mark.parametrize(
+    "second_file", ["a,b,c\nA,B,1\n", 'a,b,c\n"A\nA",B,1\n', COURSE_HEADER + "A,B,long\n"]
+)
 def test_one_bad_file_among_good_ones_fails_the_load(spark, tmp_path, second_file):
     (tmp_path / "1.csv").write_text(COURSE_HEADER + "A,2013J,268\n" * 20)
     (tmp_path / "2.csv").write_text(second_file)
@@ -127,10 +146,11 @@ def test_a_table_that_only_might_be_small_is_not_broadcast(spark):
     assert "broadcast" not in plan_of(joined, "extended")
 
 
-def test_collecting_too_much_fails_instead_of_cutting_off(spark):
-    assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 2 numbers"):
-        collect_bounded(spark.range(3), 2, "numbers")
+def test_without_a_checkpoint_folder_the_warehouse_is_shared(spark, monkeypatch):
+    only_warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    monkeypatch.setattr(spark.conf, "get", only_warehouse.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert folders.new_shared_folder(spark, "x").startswith("hdfs:///warehouse/")
 
 
 def test_a_key_filter_reaches_the_scan(spark):
