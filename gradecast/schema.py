@@ -23,6 +23,9 @@ TREE = ["importance", "months"]
 # The enrolment key in the order that sorts fastest: the number decides almost every comparison.
 STUDENT_FIRST = ["id_student", *COURSE]
 
+# The order in which updated tables are stored: new rows seldom concern earlier presentations.
+PRESENTATION_FIRST = ["code_presentation", "code_module", "id_student"]
+
 COURSE_DDL = "code_module string, code_presentation string"
 ENROLMENT_DDL = f"{COURSE_DDL}, id_student bigint"
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from gradecast.runtime import KeyFilter, materialize
+from gradecast.runtime import KeyFilter, lookup_table, materialize
 from gradecast.sources import folders
 
+SNAPSHOT_EVERY = 16
+
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -68,7 +70,8 @@ class KeyedTable:
 
     A batch stores only the keys that it changes, so an update costs what it changes and not the
     size of the table. Readers lay the changes over the last snapshot, and a new snapshot is taken
-    after every ``snapshot_every`` batches to keep that cheap.
+    after every ``snapshot_every`` batches to keep that cheap. With ``cluster_by``, each file of a
+    snapshot holds one range of those columns, so that a `KeyFilter` can skip the others.
     """
 
     def __init__(
@@ -77,11 +80,13 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        cluster_by: Sequence[str] = (),
     ):
         self.schema = _as_struct(schema)
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._cluster_by = cluster_by
         self._snapshots = AppendTable(spark, f"{path}/snapshots", self.schema)
         with_flag = StructType([*self.schema, StructField("is_removal", BooleanType())])
         self._changes = AppendTable(spark, f"{path}/changes", with_flag)
@@ -117,7 +122,7 @@ class KeyedTable:
         if not changes:
             return base
         changed = self._changes.read_numbered(changes)
-        newest = changed.groupBy(self.keys).agg(F.max("batch").alias("batch"))
+        newest = lookup_table(changed.groupBy(self.keys).agg(F.max("batch").alias("batch")))
         current = changed.join(newest, [*self.keys, "batch"], "left_semi").where("NOT is_removal")
         unchanged = base.join(newest, self.keys, "left_anti")
         return current.select(self.schema.names).unionByName(unchanged)
@@ -127,12 +132,24 @@ class KeyedTable:
         written = self._changes if self._changes.has(batch) else self._snapshots
         return written.read([batch]).select(self.keys)
 
+    def written_rows(self, batch: int) -> DataFrame:
+        """The rows that an applied batch wrote."""
+        if self._changes.has(batch):
+            return self._changes.read([batch]).where("NOT is_removal").drop("is_removal")
+        return self._snapshots.read([batch])
+
+    def _take_snapshot(self, batch: int, rows: DataFrame) -> None:
+        if order := self._cluster_by:
+            # Finding the ranges takes a pass of its own, so the rows are stored first.
+            rows = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        self._snapshots.append(batch, rows)
+
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` are removed."""
         if self.has(batch):
             return
         if self.is_new():
-            self._snapshots.append(batch, rows)
+            self._take_snapshot(batch, rows)
             return
         changes = rows.withColumn("is_removal", F.lit(False))
         if replacing is not None:
@@ -140,7 +157,7 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.append(batch, changes)
         if len(self._live_batches()[1]) >= self._snapshot_every:
-            self._snapshots.append(batch, self.read())
+            self._take_snapshot(batch, self.read())
 
     def accumulate(
         self, batch: int, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]

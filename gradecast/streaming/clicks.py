@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gradecast.functions.periods import utc_day
 from gradecast.operators import clicks
 from gradecast.plans import derived
-from gradecast.runtime import KeyFilter, broadcast_if_small
-from gradecast.schema import COURSE, ENROLMENT, STUDENT_FIRST
-from gradecast.sources.incremental import AppendTable, KeyedTable
+from gradecast.runtime import broadcast_if_small
+from gradecast.schema import COURSE, ENROLMENT, PRESENTATION_FIRST, STUDENT_FIRST
+from gradecast.sources.incremental import KeyedTable
 from gradecast.sources.outputs import OutputFolder
 from gradecast.streaming.runner import Pace, maintain_aggregate, run_stream, streaming_tables
 
@@ -64,19 +64,17 @@ def _maintain_from_days(
     """Keep a result current that a late row can change anywhere in an enrolment's past.
 
     ``to_days`` reduces rows to daily totals, and also merges such totals. Each batch's totals are
-    appended to a history, and ``to_result`` is redone for just the enrolments in the batch.
+    merged into a stored history, and ``to_result`` is redone for just the enrolments in the batch.
     """
-    spark = output.spark
-    history = AppendTable(spark, output.path_of("days"), to_days(stream).schema)
-    result = KeyedTable(spark, output.path_of(name), to_result(history.read([])).schema, ENROLMENT)
+    spark, schema = output.spark, to_days(stream).schema
+    history = KeyedTable(
+        spark, output.path_of("days"), schema, ENROLMENT, cluster_by=PRESENTATION_FIRST
+    )
+    result = KeyedTable(spark, output.path_of(name), to_result(history.read(0)).schema, ENROLMENT)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        history.append(batch, to_days(rows))
-        days = history.read([batch])
-        if earlier := [number for number in history.batches() if number < batch]:
-            past = KeyFilter(days, ENROLMENT).apply(history.read(earlier))
-            days = to_days(days.unionByName(past))
-        result.upsert(batch, to_result(days))
+        history.accumulate(batch, to_days(rows), to_days)
+        result.upsert(batch, to_result(history.written_rows(batch)))
 
     run_stream(stream, apply, output, pace)
     return result.read()

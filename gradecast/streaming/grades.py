@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradecast.operators import grades
 from gradecast.plans import derived
-from gradecast.schema import ENROLMENT
+from gradecast.schema import ENROLMENT, PRESENTATION_FIRST
 from gradecast.sources.incremental import KeyedTable
 from gradecast.sources.outputs import OutputFolder
 from gradecast.streaming.runner import Pace, run_stream, streaming_tables
@@ -22,7 +22,8 @@ class RunningGrades:
 
     def __init__(self, output: OutputFolder):
         schema = f"{grades.SUMMARY_SCHEMA}, last_loaded_at timestamp"
-        self.table = KeyedTable(output.spark, output.path_of("summaries"), schema, ENROLMENT)
+        path = output.path_of("summaries")
+        self.table = KeyedTable(output.spark, path, schema, ENROLMENT, cluster_by=PRESENTATION_FIRST)
 
     def add(self, submissions: DataFrame, batch: int) -> None:
         last_load = F.max("last_loaded_at").alias("last_loaded_at")

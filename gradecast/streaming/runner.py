@@ -5,11 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast.session import settings
 from gradecast.sources import folders
 from gradecast.sources.incremental import KeyedTable
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables, stream_table
 
+# The streams never expire state, since no row is too late. RocksDB keeps it off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,13 +55,10 @@ def run_stream(
             apply(rows, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(process)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    unless_chosen = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+    with settings(spark, unless_chosen):
+        query = writer.trigger(**trigger).foreachBatch(process).start()
     try:
         query.awaitTermination()
     finally:

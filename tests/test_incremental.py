@@ -1,11 +1,12 @@
 import random
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from gradecast.runtime import local_table
 from gradecast.sources.incremental import AppendTable, KeyedTable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 SCHEMA = "key int, value bigint"
 
@@ -65,3 +66,22 @@ def test_accumulating_a_batch_twice_counts_it_once(spark, tmp_path, rows):
         table.accumulate(1, rows((2, 20), (3, 30)), add_up)
     assert rows_of(table.read()) == [(1, 1), (2, 22), (3, 30)]
     assert rows_of(table.changed_keys(1)) == [(2,), (3,)]
+
+
+def test_reading_shuffles_nothing_and_opens_few_folders_however_many_batches(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for batch in range(9):
+            table.upsert(batch, rows((batch, 0)))
+            current = table.read()
+            opened = {file.rpartition("/")[0] for file in current.inputFiles() if "batch=" in file}
+            assert len(opened) <= 3 and "hashpartitioning" not in plan_of(current)
+
+
+def test_the_files_of_a_clustered_snapshot_hold_separate_ranges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], cluster_by=["key"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(0, spark.range(400).selectExpr("int(id) AS key", "id AS value").repartition(4))
+    files = sorted(tmp_path.glob("snapshots/*/*.parquet"))
+    assert len(files) > 1
+    assert [key for file in files for key in pq.read_table(file)["key"].to_pylist()] == [*range(400)]
