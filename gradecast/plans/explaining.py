@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from gradecast.functions.outcomes import FAIL
 from gradecast.functions.rules import rule_gap
 from gradecast.models import explanations
+from gradecast.models.advice import advise
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF
-from gradecast.operators.horizons import progress_features, tree_inputs
+from gradecast.operators.horizons import tree_inputs
 from gradecast.operators.ordering import row_at
 from gradecast.plans.stored_trees import StoredTrees
 from gradecast.runtime import run_together
@@ -78,7 +79,7 @@ def actionable_advice(
     advice. This looks only at leaves that the student could reach by doing more or better work.
     """
     routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
-    return explanations.advise(routed, book, progress_features(), ["months", *ENROLMENT])
+    return advise(routed, book, ["months", *ENROLMENT])
 
 
 def explain_predictions(
