@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradecast.functions.sql import quoted, text_literal
 
@@ -20,21 +21,24 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per group and column, the exact count ``n`` and estimated ``percentiles``.
 
-    These map each percent to a value that occurs in the column near that rank.
+    These map each percent to a value that occurs in the column near that rank. They are doubles,
+    unless all the columns hold whole numbers, which a double could not always represent.
     """
     names = list(map(quoted, columns))
+    is_whole = all(isinstance(df.schema[name].dataType, IntegralType) for name in columns)
+    kind = "bigint" if is_whole else "double"
     sketches = [
-        f"struct(count({name}) AS n, kll_sketch_agg_double(double({name}), {_KLL_SIZE}) AS sketch)"
+        f"struct(count({name}) AS n, kll_sketch_agg_{kind}({kind}({name}), {_KLL_SIZE}) AS sketch)"
         f" AS {name}"
         for name in names
     ]
     merged = [
         f"struct({text_literal(column)} AS column_name, coalesce(sum({name}.n), 0) AS n,"
-        f" kll_merge_agg_double({name}.sketch, {_KLL_SIZE}) AS sketch)"
+        f" kll_merge_agg_{kind}({name}.sketch, {_KLL_SIZE}) AS sketch)"
         for column, name in zip(columns, names)
     ]
     readings = [
-        f"{percent}, if(n > 0, kll_sketch_get_quantile_double(sketch, {percent / 100}D), NULL)"
+        f"{percent}, if(n > 0, kll_sketch_get_quantile_{kind}(sketch, {percent / 100}D), NULL)"
         for percent in percents
     ]
     return (

@@ -62,5 +62,5 @@ def approx_click_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
         *COURSE,
         F.array_position(F.lit(CLICK_MONTHS), F.col("column_name")).cast("int").alias("month"),
         "n",
-        *[F.expr(f"bigint(percentiles[{percent}]) AS p{percent}") for percent in percents],
+        *[F.expr(f"percentiles[{percent}] AS p{percent}") for percent in percents],
     )
