@@ -12,6 +12,7 @@ from gradecast.plans import (
     explaining,
     feature_reports,
     features,
+    flat_exports,
     loading,
     outcomes,
     profiling,
@@ -20,6 +21,7 @@ from gradecast.plans import (
     study,
     training,
     tree_reports,
+    tuning,
     updates,
 )
 from gradecast.streaming import clicks, deliveries, grades, risk
@@ -32,7 +34,9 @@ _MODULES = (
     estimates,
     features,
     encoding,
+    flat_exports,
     training,
+    tuning,
     outcomes,
     scoring,
     tree_reports,

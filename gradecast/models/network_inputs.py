@@ -32,12 +32,12 @@ class NetworkEncoder:
 
     @property
     def width(self) -> int:
-        return len(NUMERIC_FEATURES) + len(self.vocabulary.indicator_names())
+        return len(NUMERIC_FEATURES) + sum(self.vocabulary.widths.values())
 
     def encode(self, extended: DataFrame) -> DataFrame:
         filled = fill_numbers(extended, NUMERIC_FEATURES, average_score=self.mean_grade)
         inputs = F.concat(F.array(NUMERIC_FEATURES), self.vocabulary.one_hot())
-        return self.bounds.scale(filled).select(
+        return self.bounds.scale(self.vocabulary.with_codes(filled)).select(
             *ENROLMENT, encode_outcome().alias("outcome"), inputs.alias("inputs")
         )
 
@@ -49,7 +49,7 @@ def save_network(encoder: NetworkEncoder, network: Network, folder: OutputFolder
     run_together(
         spark,
         partial(folder.write, "weights", weights),
-        partial(folder.write, "vocabulary", encoder.vocabulary.to_table(spark)),
+        partial(folder.write, "vocabulary", encoder.vocabulary.to_table()),
         partial(folder.write, "bounds", encoder.bounds.to_table(spark)),
     )
 

@@ -3,12 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions.sql import text_literal
 from gradecast.models.tree_structure import MAX_DEPTH
-from gradecast.operators.encoding import MISSING_CATEGORY, Vocabulary, indicator_name
+from gradecast.operators.encoding import (
+    MISSING_CATEGORY,
+    Vocabulary,
+    indicator_name,
+    indicator_prefix,
+)
 from gradecast.operators.horizons import tree_columns
 from gradecast.schema import HORIZONS
 
@@ -32,28 +37,22 @@ class TreeDesign:
         """A row's numeric features as one array."""
         return F.expr(f"array({', '.join(f'double({name})' for name in self.columns_at(months))})")
 
-    def indicators(self, vocabulary: Vocabulary) -> Vocabulary:
+    def indicators(self, vocabulary: Vocabulary) -> DataFrame:
         """The categories that are features. One spelled like the missing one has no name to use."""
-        counts = vocabulary.categories[self.category]
-        named = {value: n for value, n in counts.items() if value != MISSING_CATEGORY}
-        return Vocabulary({self.category: named})
+        table = vocabulary.only([self.category]).to_table()
+        return table.where(~F.col("value").eqNullSafe(MISSING_CATEGORY))
 
     def own_indicator(self) -> Column:
         """The name of the one 0/1 feature that is 1 in a row."""
         value = F.col(self.category)
-        return F.when(value.isNull(), indicator_name(self.category, None)).when(
-            value != MISSING_CATEGORY, F.concat(F.lit(indicator_name(self.category, "")), value)
-        )
-
-    def feature_names(self, months: int, vocabulary: Vocabulary) -> list[str]:
-        """Everything that a horizon's tree may split on."""
-        return [*self.columns_at(months), *self.indicators(vocabulary).indicator_names()]
+        name = indicator_name(F.lit(self.category), value)
+        return F.when(~value.eqNullSafe(MISSING_CATEGORY), name)
 
     def slot(self, feature: Column) -> Column:
         """A named feature's 1-based place in `values`, or 0 for an indicator."""
         names = F.expr(f"array({', '.join(map(text_literal, self.columns_at(HORIZONS[-1])))})")
         slot = F.array_position(names, feature).cast("int")
-        is_known = (slot > 0) | feature.startswith(indicator_name(self.category, ""))
+        is_known = (slot > 0) | feature.startswith(indicator_prefix(self.category))
         unknown = F.raise_error(F.concat(F.lit("A tree splits on the unknown feature "), feature))
         return F.when(is_known, slot).otherwise(unknown)
 

@@ -2,15 +2,15 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import product
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL, PASS
@@ -22,12 +22,13 @@ from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.metrics import count_labels
 from gradecast.operators.sampling import balanced_weights, deal
 from gradecast.runtime import checkpoint, local_table, run_together
-from gradecast.schema import ENROLMENT
+from gradecast.schema import ENROLMENT, HORIZONS
+from gradecast.sources import folders
 
 IMPORTANCES = (1, 2, 3)
 
 _NODE_SCHEMA = (
-    "importance int, months int, node_no bigint, left_no bigint, right_no bigint, feature string,"
+    "months int, node_no bigint, left_no bigint, right_no bigint, feature string,"
     " threshold double, n_rows bigint, fail_mass double, pass_mass double, impurity double"
 )
 
@@ -39,13 +40,15 @@ _WEIGHT_STEP = 2.0**-16
 
 _MIN_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
 
-_TreeKey = tuple[int, int]
+_TreeKey = tuple[float, int]
 _Weights = Mapping[int, Fraction]
 
 
 @dataclass
 class _Node:
-    feature: str = NO_FEATURE
+    """A split's ``feature`` is its index in the vectors at first, and is given its name later."""
+
+    feature: int | str = NO_FEATURE
     threshold: float = NO_THRESHOLD
     children: tuple["_Node", ...] = ()
     n_fail: int = 0
@@ -68,17 +71,15 @@ class _Node:
             self.feature, self.threshold, self.children = NO_FEATURE, NO_THRESHOLD, ()
 
 
-def _read_tree(described: Iterator[tuple[str, str]], features: Sequence[str]) -> _Node:
+def _read_tree(described: Iterator[tuple[str, str]]) -> _Node:
     index, threshold = next(described)
     if not index:
         return _Node()
-    children = _read_tree(described, features), _read_tree(described, features)
-    return _Node(features[int(index)], float(threshold), children)
+    children = _read_tree(described), _read_tree(described)
+    return _Node(int(index), float(threshold), children)
 
 
-def _grow(
-    vectors: DataFrame, features: Sequence[str], weights: _Weights, design: TreeDesign
-) -> _Node:
+def _grow(vectors: DataFrame, weights: _Weights, design: TreeDesign) -> _Node:
     """Grow one tree by Gini impurity.
 
     The variance of a 0/1 label is half its Gini index, so the regressor picks the same splits as
@@ -87,13 +88,13 @@ def _grow(
     """
     if len(weights) < 2:
         return _Node()
-    steps = {label: round(weight / _WEIGHT_STEP) for label, weight in weights.items()}
+    steps = {label: max(round(weight / _WEIGHT_STEP), 1) for label, weight in weights.items()}
     weight = F.expr(f"if(label = {FAIL}, {steps[FAIL]}, {steps[PASS]}) * {_WEIGHT_STEP}D")
     learner = DecisionTreeRegressor(
         maxDepth=design.max_depth, maxBins=design.max_bins, seed=design.seed, weightCol="weight"
     )
     model = learner.fit(vectors.withColumn("weight", weight))
-    return _read_tree(iter(_DESCRIBED_NODE.findall(model.toDebugString)), features)
+    return _read_tree(iter(_DESCRIBED_NODE.findall(model.toDebugString)))
 
 
 def _node_table(
@@ -111,51 +112,103 @@ def _node_table(
             impurity = 2 * fail_share * (1 - fail_share)
             split = (*key, number, *children, node.feature, node.threshold)
             rows.append((*split, node.n_fail + node.n_pass, fail_mass, pass_mass, impurity))
-    return local_table(spark, rows, _NODE_SCHEMA)
+    kind = "int" if all(isinstance(importance, int) for importance, _ in trees) else "double"
+    return local_table(spark, rows, f"importance {kind}, {_NODE_SCHEMA}")
+
 
+def assemble_features(
+    rows: DataFrame, vocabulary: Vocabulary, design: TreeDesign, keep: Sequence[str]
+) -> DataFrame:
+    """Store ``months``, the ``keep`` columns and the sparse vector ``features`` of all horizons.
 
-def assemble_features(months: int, vocabulary: Vocabulary, design: TreeDesign) -> Column:
-    """The vector of a horizon's `TreeDesign.feature_names`."""
-    values = F.concat(design.values(months), design.indicators(vocabulary).one_hot())
-    return array_to_vector(values).alias("features")
+    A vector has the horizon's numeric columns and then a slot for each category, of which a row
+    stores only its own. It is written as the struct that Spark ML keeps its vectors in.
+    """
+    counts = ", ".join(str(len(design.columns_at(months))) for months in HORIZONS)
+    coded = vocabulary.with_codes(rows, {"own_code": design.category}).select(
+        "months",
+        *keep,
+        fenced(
+            design.values().alias("numbers"),
+            F.expr(f"element_at(array({counts}), months) AS n_numbers"),
+            F.when(design.own_indicator().isNotNull(), F.expr("nullif(own_code, -1)")).alias("own"),
+        ),
+    )
+    vector = f"""struct(
+        0Y AS type,
+        n_numbers + {vocabulary.widths[design.category]} AS size,
+        concat(sequence(0, n_numbers - 1), nvl2(own, array(n_numbers + own), array())) AS indices,
+        concat(slice(numbers, 1, n_numbers), nvl2(own, array(1D), array())) AS values)"""
+    path = folders.new_scratch_folder(rows.sparkSession)
+    stored = coded.selectExpr("months", *keep, f"{vector} AS features")
+    stored.write.mode("append").partitionBy("months").parquet(path)
+    schema = stored.drop("features").schema.add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def _name_features(
+    trees: Mapping[_TreeKey, _Node], vocabulary: Vocabulary, design: TreeDesign
+) -> None:
+    """Replace the splits' indexes by names. Only the categories that are split on are looked up."""
+    splits = [
+        (node, design.columns_at(months))
+        for (_, months), root in trees.items()
+        for node in root.in_pre_order()
+        if node.children
+    ]
+    codes = sorted({node.feature - len(columns) for node, columns in splits})
+    used = design.indicators(vocabulary).where(F.col("code").isin(codes))
+    names = dict(used.select("code", "indicator_name").collect())
+    for node, columns in splits:
+        code = node.feature - len(columns)
+        node.feature = columns[node.feature] if code < 0 else names[code]
 
 
 def fit_tree_grid(
     train: DataFrame,
     vocabulary: Vocabulary,
-    importances: Sequence[int] = IMPORTANCES,
+    importances: Sequence[float] = IMPORTANCES,
+    design: TreeDesign = STANDARD_TREES,
+) -> DataFrame:
+    """`fit_trees` for each Fail importance at every horizon."""
+    return fit_trees(train, vocabulary, product(importances, HORIZONS), design)
+
+
+def fit_trees(
+    train: DataFrame,
+    vocabulary: Vocabulary,
+    wanted: Iterable[_TreeKey],
     design: TreeDesign = STANDARD_TREES,
     keys: Sequence[str] = ENROLMENT,
 ) -> DataFrame:
-    """Fit a tree for each Fail importance and each horizon in ``train``, as one node table.
+    """Fit a tree for each pair of Fail importance and horizon, as one node table.
 
     ``train`` has ``months``, a ``label`` and the design's features, without gaps; ``keys`` are
     unique within a horizon. A horizon's fits share its stored vectors, and all run side by side.
     One more pass counts the rows in the leaves, from which every node's exact masses follow.
+    Without rows, a tree is one empty leaf that predicts Fail.
     """
-    if not importances or any(not isinstance(value, int) or value < 1 for value in importances):
-        raise ValueError(f"Importances must be whole numbers from 1, but got {importances}.")
+    wanted = sorted(wanted)
+    if not wanted or not all(importance > 0 for importance, _ in wanted):
+        raise ValueError(f"Need trees with positive importances, but got {wanted}.")
     spark = train.sparkSession
+    stored = assemble_features(train, vocabulary, design, [*keys, "label"])
     sizes = defaultdict(dict)
-    for months, label, n in train.groupBy("months", "label").count().collect():
+    for months, label, n in stored.groupBy("months", "label").count().collect():
         sizes[months][label] = n
-    weights = {
-        (importance, months): balanced_weights(sizes[months], importance)
-        for importance, months in sorted(product(importances, sizes))
-    }
-
-    def store_vectors(months: int) -> DataFrame:
-        features = fenced(assemble_features(months, vocabulary, design))
-        rows = train.where(f"months = {months}").select(*keys, "label", features)
+    weights = {key: balanced_weights(sizes[key[1]], key[0]) for key in wanted}
+
+    def deal_vectors(months: int) -> DataFrame:
         partitions = max(_MIN_PARTITIONS, sum(sizes[months].values()) // _ROWS_PER_PARTITION)
+        rows = stored.where(f"months = {months}").drop("months")
         return checkpoint(deal(rows, keys, partitions, design.seed))
 
-    def fit(importance: int, months: int) -> _Node:
-        names = design.feature_names(months, vocabulary)
-        return _grow(vectors[months], names, weights[importance, months], design)
+    def fit(importance: float, months: int) -> _Node:
+        return _grow(vectors[months], weights[importance, months], design)
 
-    vectors = dict(zip(sizes, run_together(spark, *[partial(store_vectors, m) for m in sizes])))
+    vectors = dict(zip(sizes, run_together(spark, *[partial(deal_vectors, m) for m in sizes])))
     trees = dict(zip(weights, run_together(spark, *[partial(fit, *key) for key in weights])))
+    _name_features(trees, vocabulary, design)
 
     routed = route(train, _node_table(spark, trees, weights), ["label"], design)
     numbered = {key: root.in_pre_order() for key, root in trees.items()}

@@ -29,7 +29,7 @@ def too_deep(max_depth: int) -> str:
 
 def leaves(nodes: DataFrame, *extras: str) -> DataFrame:
     """What each leaf predicts and how clearly. Fail wins a tie."""
-    fail_share = "fail_mass / (fail_mass + pass_mass)"
+    fail_share = "try_divide(fail_mass, fail_mass + pass_mass)"
     return nodes.where(IS_LEAF).selectExpr(
         *TREE,
         "node_no AS leaf_no",

@@ -60,14 +60,16 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy(ENROLMENT).agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
 
 
-def nest_clicks(daily: DataFrame) -> DataFrame:
+def nest_clicks(daily: DataFrame, sites: DataFrame) -> DataFrame:
     """Each enrolment's daily clicks as the list ``vles``, by site and day.
 
     The list cannot outgrow the course's sites times its days, however many rows the log had.
     """
     entry = F.struct("id_site", "date", "activity_type", "sum_click")
     # Partial lists would not make the shuffle any smaller, so the plain rows are moved instead.
-    together = daily.repartition(*ENROLMENT)
+    # The activity type can be long, and follows from the site afterwards.
+    types = broadcast_if_small(sites).select("id_site", "activity_type")
+    together = daily.drop("activity_type").repartition(*ENROLMENT).join(types, "id_site")
     return together.groupBy(STUDENT_FIRST).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
 
 

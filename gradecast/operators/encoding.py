@@ -1,178 +1,176 @@
 """Categories as codes and indicators. Fitting and applying are separate, for later cohorts."""
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import quoted, text_literal
+from gradecast.functions.sql import quoted
 from gradecast.operators.ordering import running_totals
 from gradecast.operators.profiling import count_values
-from gradecast.runtime import broadcast_if_small, collect_bounded, local_table, materialize
-
-# No row could usefully carry more indicators: such a column holds free text or identifiers.
-MAX_CATEGORIES = 50_000
-# Up to this many categories, searching a list in the expression beats a join.
-MAX_LISTED_CATEGORIES = 1_000
+from gradecast.runtime import broadcast_if_small, materialize
 
 MISSING_CATEGORY = "nan"
 
+# What a category takes in a broadcast table, besides its text.
+_BYTES_PER_CATEGORY = 32
+
+Orders = Mapping[str, Sequence[str | None]]
+
+
+def indicator_prefix(column: str) -> str:
+    return f"{column}__"
+
 
-def indicator_name(column: str, value: str | None) -> str:
-    return f"{column}__{MISSING_CATEGORY if value is None else value}"
+def indicator_name(column: Column, value: Column) -> Column:
+    return F.concat(column, F.lit(indicator_prefix("")), F.coalesce(value, F.lit(MISSING_CATEGORY)))
 
 
-def _text_order(count_row: Row) -> tuple[bool, str]:
-    return count_row.value is None, count_row.value or ""
+def portable_names(indicator_names: Iterable[str]) -> list[str]:
+    """Column names that any tool takes: plain, and unique in any case."""
+    names, taken = [], set()
+    for indicator in indicator_names:
+        name = stem = re.sub(r"\W", "_", indicator)
+        for number in count(2):
+            if name.casefold() not in taken:
+                break
+            name = f"{stem}_{number}"
+        taken.add(name.casefold())
+        names.append(name)
+    return names
+
+
+def _given_rank(orders: Orders) -> Column:
+    """A value's place in the order that was given for its column, or null."""
+    ranks = [
+        F.when((F.col("column_name") == column) & F.col("value").eqNullSafe(value), rank)
+        for column, order in orders.items()
+        for rank, value in enumerate(order)
+    ]
+    return F.coalesce(*ranks, F.lit(None).cast("int"))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Per column, its categories in the order of their codes, each with its frequency.
+    """The categories of some columns, as a stored table of their codes and frequencies.
 
     Values are compared exactly and sorted by code point, and null is a last category of its own.
+    They are numbered on the cluster and reach the rows by joins, so there may be any number. Only
+    each column's number of categories, ``widths``, and their size in bytes are collected.
+
     Indicators travel as one array rather than as named columns, because categories may differ only
     in case and column names may not.
     """
 
-    categories: dict[str, dict[str | None, int]]
+    codes: DataFrame
+    widths: dict[str, int]
+    sizes: dict[str, int]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Find the categories of all columns in one scan."""
-        return cls.from_counts(count_values(df, columns, "string"), columns)
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], orders: Orders | None = None
+    ) -> "Vocabulary":
+        """Find the categories of all columns in one scan.
+
+        The values that ``orders`` lists for a column get its lowest codes. That is for bands whose
+        text order is not the natural one.
+        """
+        return cls.from_counts(count_values(df, columns, "string"), columns, orders)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+    def from_counts(
+        cls, counts: DataFrame, columns: Sequence[str], orders: Orders | None = None
+    ) -> "Vocabulary":
         """Give codes to the value counts of these columns."""
-        rows = collect_bounded(counts, MAX_CATEGORIES, "categories")
-        return cls.from_rows(sorted(rows, key=_text_order), columns)
+        in_order = [_given_rank(orders or {}).asc_nulls_last(), F.asc_nulls_last("value")]
+        numbered = running_totals(counts, ["column_name"], in_order, {"rows": F.lit(1)})
+        codes = numbered.selectExpr("column_name", "value", "int(rows_before) AS code", "n")
+        return cls.from_table(materialize(codes), columns)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Load what `to_table` made of a vocabulary with these columns."""
-        rows = collect_bounded(table, MAX_CATEGORIES, "categories")
-        return cls.from_rows(sorted(rows, key=lambda row: row.code), columns)
-
-    @classmethod
-    def from_rows(cls, counts: Sequence[Row], columns: Sequence[str]) -> "Vocabulary":
-        """From collected value counts that are in the order of their codes."""
-        categories = {column: {} for column in columns}
-        for row in counts:
-            categories[row.column_name][row.value] = row.n
-        return cls(categories)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        entries = [
-            (column, value, code, indicator_name(column, value), n)
-            for column, counts in self.categories.items()
-            for code, (value, n) in enumerate(counts.items())
-        ]
-        return local_table(
-            spark,
-            [(index, *entry) for index, entry in enumerate(entries)],
-            "indicator_index int, column_name string, value string, code int,"
-            " indicator_name string, n bigint",
+        """The vocabulary of these columns in a stored copy of `to_table`."""
+        codes = table.where(F.col("column_name").isin(*columns))
+        size = F.sum(F.zeroifnull(F.octet_length("value")) + _BYTES_PER_CATEGORY)
+        widths, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+        for column, width, n_bytes in codes.groupBy("column_name").agg(F.count("*"), size).collect():
+            widths[column], sizes[column] = width, n_bytes
+        return cls(codes.select("column_name", "value", "code", "n"), widths, sizes)
+
+    def only(self, columns: Sequence[str]) -> "Vocabulary":
+        codes = self.codes.where(F.col("column_name").isin(*columns))
+        return replace(self, codes=codes, widths={name: self.widths[name] for name in columns})
+
+    def to_table(self) -> DataFrame:
+        """Every category with its code and frequency, and its indicator's index and name."""
+        column = F.col("column_name")
+        firsts = [F.when(column == name, self.first_indicator(name)) for name in self.widths]
+        return self.codes.select(
+            (F.coalesce(*firsts) + F.col("code")).alias("indicator_index"),
+            "column_name",
+            "value",
+            "code",
+            indicator_name(column, F.col("value")).alias("indicator_name"),
+            "n",
         )
 
-    def indicator_counts(self, spark: SparkSession) -> DataFrame:
-        """The value counts that the indicators have in the fitted rows."""
-        rows = [
-            (indicator_name(column, value), flag, n)
-            for column, counts in self.categories.items()
-            for value, n_ones in counts.items()
-            for flag, n in ((0.0, sum(counts.values()) - n_ones), (1.0, n_ones))
-            if n
-        ]
-        return local_table(spark, rows, "column_name string, value double, n bigint")
-
-    def _values(self, column: str) -> str:
-        values = ", ".join(map(text_literal, self.categories[column]))
-        return f"CAST(array({values}) AS ARRAY<STRING>)"
-
-    def _position(self, column: str) -> str:
-        """SQL for the 1-based place of a column's value among its categories, or 0 if unseen."""
-        known, value = list(self.categories[column]), quoted(column)
-        null_position = known.index(None) + 1 if None in known else 0
-        return f"int(coalesce(array_position({self._values(column)}, {value}), {null_position}))"
-
-    def code(self, column: str) -> Column:
-        """The 0-based code of a column's value, or -1 for a value that fitting did not see."""
-        return F.expr(f"{self._position(column)} - 1")
+    def indicator_counts(self, n_rows: int) -> DataFrame:
+        """The value counts of each indicator name in the ``n_rows`` fitted rows.
+
+        Null and a category spelled like it share a name, and that indicator is 1 for either.
+        """
+        ones = self.to_table().groupBy("indicator_name").agg(F.sum("n").alias("ones"))
+        both = f"stack(2, 1D, ones, 0D, {n_rows}L - ones) AS (value, n)"
+        return ones.selectExpr("indicator_name AS column_name", both).where("n > 0")
+
+    def has_codes_of(self, other: "Vocabulary") -> bool:
+        """Whether both give the same codes to the same categories."""
+        own, others = self.codes.drop("n"), other.codes.drop("n")
+        return self.widths == other.widths and own.exceptAll(others).isEmpty()
+
+    def _categories(self, column: str) -> DataFrame:
+        own = self.codes.where(F.col("column_name") == column)
+        renamed = own.selectExpr("value AS category", "code AS category_code")
+        return broadcast_if_small(renamed, self.sizes[column])
+
+    def with_codes(
+        self, df: DataFrame, codes: Mapping[str, str] | None = None, unseen: int = -1
+    ) -> DataFrame:
+        """Add 0-based codes, with ``unseen`` for a value that fitting did not see.
+
+        ``codes`` maps each column of codes to the text column that it encodes. By default every
+        column of the vocabulary is replaced by its codes.
+        """
+        for name, column in (codes or dict(zip(self.widths, self.widths))).items():
+            joined = df.join(self._categories(column), F.expr(f"{quoted(column)} <=> category"), "left")
+            code = F.expr(f"coalesce(category_code, {unseen})")
+            df = joined.withColumn(name, code).drop("category", "category_code")
+        return df
+
+    def with_values(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace these columns of codes by the categories that they stand for."""
+        for column in columns:
+            joined = df.join(self._categories(column), F.col(column) == F.col("category_code"), "left")
+            df = joined.withColumn(column, F.col("category")).drop("category", "category_code")
+        return df
 
     def first_indicator(self, column: str) -> int:
-        """Where a column's part of the `one_hot` array starts, counted from 0."""
-        names = list(self.categories)
-        return sum(len(self.categories[name]) for name in names[: names.index(column)])
-
-    def indicator_names(self) -> list[str]:
-        """The names of the elements of `one_hot`."""
-        return [
-            indicator_name(column, value)
-            for column, counts in self.categories.items()
-            for value in counts
-        ]
-
-    def portable_names(self) -> list[str]:
-        """`indicator_names` as column names that any tool takes: plain, and unique in any case."""
-        names, taken = [], set()
-        for indicator in self.indicator_names():
-            name = stem = re.sub(r"\W", "_", indicator)
-            for number in count(2):
-                if name.casefold() not in taken:
-                    break
-                name = f"{stem}_{number}"
-            taken.add(name.casefold())
-            names.append(name)
-        return names
+        """Where a column's part of the ``indicators`` starts, counted from 0."""
+        return sum(list(self.widths.values())[: list(self.widths).index(column)])
 
     def one_hot(self) -> Column:
-        """The 0/1 indicators of all columns as one array. An unseen value is all zeros."""
+        """The 0/1 indicators of all columns of `with_codes` as one array. Unseen is all zeros."""
         parts = []
-        for column in self.categories:
+        for column, width in self.widths.items():
             # Sliding a window over a lone 1 takes the same code however many categories there are.
-            width = len(self.categories[column])
             lone_one = f"concat(array_repeat(0, {width}), array(1), array_repeat(0, {width}))"
-            parts.append(f"slice({lone_one}, {width + 2} - {self._position(column)}, {width})")
+            parts.append(f"slice({lone_one}, {width + 1} - {quoted(column)}, {width})")
         return F.expr(f"concat({', '.join(parts)})")
 
     def code_from_one_hot(self, indicators: str, column: str) -> Column:
         """Collapse one column's part of a `one_hot` array to its code, or -1 if unseen."""
-        start, width = self.first_indicator(column) + 1, len(self.categories[column])
+        start, width = self.first_indicator(column) + 1, self.widths[column]
         return F.expr(f"int(array_position(slice({quoted(indicators)}, {start}, {width}), 1) - 1)")
-
-    def value_of(self, column: str, code: Column) -> Column:
-        """The category that a code of this column stands for."""
-        return F.get(F.expr(self._values(column)), code)
-
-    def reordered(self, column: str, order: Sequence[str | None]) -> "Vocabulary":
-        """Give these categories the lowest codes, for bands whose text order is not the natural."""
-        counts = self.categories[column]
-        leading = {value: counts[value] for value in order if value in counts}
-        return Vocabulary({**self.categories, column: {**leading, **counts}})
-
-
-def with_category_codes(df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
-    """Give ``df`` the codes that a `Vocabulary` fitted to it would, however many there are.
-
-    ``codes`` maps each column of codes to the text column that it encodes, which it may replace.
-    Many categories are numbered on the cluster and joined back instead of being collected.
-    """
-    columns = list(dict.fromkeys(codes.values()))
-    counts = count_values(df, columns, "string")
-    listed = counts.take(MAX_LISTED_CATEGORIES + 1)
-    if len(listed) <= MAX_LISTED_CATEGORIES:
-        vocabulary = Vocabulary.from_rows(sorted(listed, key=_text_order), columns)
-        return df.withColumns({name: vocabulary.code(column) for name, column in codes.items()})
-
-    in_order = [F.asc_nulls_last("value")]
-    numbered = materialize(running_totals(counts, ["column_name"], in_order, {"rows": F.lit(1)}))
-    for name, column in codes.items():
-        lookup = broadcast_if_small(numbered).where(F.col("column_name") == column)
-        lookup = lookup.selectExpr("value AS category", "int(rows_before) AS category_code")
-        joined = df.join(lookup, F.expr(f"{quoted(column)} <=> category"), "left")
-        df = joined.withColumn(name, F.col("category_code")).drop(*lookup.columns)
-    return df

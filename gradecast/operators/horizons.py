@@ -5,7 +5,7 @@ averages whole-course grades. Early horizons therefore know a little about the f
 `gradecast.operators.point_in_time` for features that do not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import row_mean
 from gradecast.functions.outcomes import encode_label
-from gradecast.functions.sql import fenced, quoted
-from gradecast.operators.encoding import Vocabulary, with_category_codes
+from gradecast.functions.sql import fenced
+from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.scaling import MinMaxBounds, impute_row_mean
 from gradecast.runtime import run_together
 from gradecast.schema import (
@@ -87,7 +87,7 @@ def fit_encoders(rows: DataFrame, categories: Sequence[str]) -> tuple[Vocabulary
 def encode_features(graded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Keep the key, the numeric features as doubles, and the categories as ``indicators``."""
     numbers = [f"double({column}) AS {column}" for column in NUMERIC_FEATURES]
-    encoded = graded.withColumn("indicators", vocabulary.one_hot())
+    encoded = vocabulary.with_codes(graded).withColumn("indicators", vocabulary.one_hot())
     return encoded.selectExpr(*ENROLMENT, *numbers, "indicators")
 
 
@@ -104,14 +104,9 @@ def cut_to_horizons(encoded: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def flatten_horizon(encoded: DataFrame, vocabulary: Vocabulary, months: int) -> DataFrame:
-    """One horizon of an encoded table with a column for each score, month and indicator."""
-    indicators = [
-        f"indicators[{index}] AS {quoted(name)}"
-        for index, name in enumerate(vocabulary.portable_names())
-    ]
-    kept = [*ENROLMENT, *CONTEXT_FEATURES, *SCORE_SLOTS[:months], *CLICK_MONTHS[:months]]
-    return at_horizons(encoded, [months]).selectExpr(*kept, *indicators)
+def select_family(names: Iterable[str], prefix: str) -> list[str]:
+    """The columns of one family, such as ``vle_`` or ``region__``, in their given order."""
+    return [name for name in names if name.startswith(prefix)]
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -135,16 +130,20 @@ def _with_row_means(visible: DataFrame) -> DataFrame:
     return filled.withColumn("vle_click_average", row_mean(CLICK_MONTHS))
 
 
-def encode_for_trees(graded: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+def labelled_rows(graded: DataFrame) -> DataFrame:
+    """The rows that trees can judge, with the ``label`` of those that have a result."""
+    return drop_incomplete(graded).withColumn("label", encode_label())
+
+
+def encode_for_trees(
+    graded: DataFrame, vocabulary: Vocabulary | None = None, unseen: int = -1
+) -> DataFrame:
     """The part of the trees' input that all horizons share: complete rows, codes and the label.
 
     Without a vocabulary, the codes follow from the categories that these rows have.
     """
-    if vocabulary is None:
-        coded = with_category_codes(graded, {column: column for column in ORDINAL_CATEGORIES})
-    else:
-        coded = graded.withColumns({name: vocabulary.code(name) for name in ORDINAL_CATEGORIES})
-    return drop_incomplete(coded).withColumn("label", encode_label())
+    vocabulary = vocabulary or Vocabulary.fit(graded, ORDINAL_CATEGORIES)
+    return vocabulary.only(ORDINAL_CATEGORIES).with_codes(labelled_rows(graded), unseen=unseen)
 
 
 def tree_inputs(encoded: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -157,11 +156,11 @@ def tree_inputs_from_horizons(unscaled: DataFrame, vocabulary: Vocabulary) -> Da
     columns = {
         name: vocabulary.code_from_one_hot("indicators", name) for name in ENCODED_CATEGORIES
     }
-    for name in ("region", "final_result"):
-        columns[name] = vocabulary.value_of(name, columns[name])
     for name in ("num_of_prev_attempts", "studied_credits", "module_presentation_length"):
         columns[name] = F.expr(f"int({name})")
-    decoded = drop_incomplete(unscaled).withColumns(columns).withColumn("label", encode_label())
+    coded = drop_incomplete(unscaled).withColumns(columns)
+    decoded = vocabulary.with_values(coded, ["region", "final_result"])
+    decoded = decoded.withColumn("label", encode_label())
 
     scores = [f"get(scores, {index}) AS {name}" for index, name in enumerate(SCORE_SLOTS)]
     clicks = [f"bigint(get(month_clicks, {i})) AS {name}" for i, name in enumerate(CLICK_MONTHS)]

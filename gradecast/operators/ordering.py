@@ -19,7 +19,9 @@ def row_at(df: DataFrame, order_by: Sequence[str], index: int) -> DataFrame:
     """The row at a 0-based position, or no row if there are too few."""
     if index < 0:
         raise ValueError(f"A position cannot be negative: {index}.")
-    return df.orderBy(*order_by).offset(index).limit(1)
+    one_group = df.withColumn("everything", F.lit(True))
+    numbered = running_totals(one_group, ["everything"], order_by, {"rows": F.lit(1)})
+    return numbered.where(F.col("rows_before") == index).select(df.columns)
 
 
 def running_totals(

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL
-from gradecast.runtime import collect_bounded
+from gradecast.operators.ordering import running_totals
 
 SPLIT_SEED = 32
 
-_MAX_CLASSES = 100
-
 # Among n uniform draws, none is further than this many times sqrt(n) from its expected rank, except
 # with a chance below 1e-21 (the Dvoretzky-Kiefer-Wolfowitz inequality).
 _RANK_MARGIN = 5
@@ -91,6 +89,17 @@ def stratified_split(
     return labelled.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def stratified_folds(
+    df: DataFrame, label: str, keys: Sequence[str], folds: int, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Deal labelled rows into folds like cards, class by class, in the order of a seeded hash."""
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
+    shuffled = [F.xxhash64(F.lit(seed), *keys), *keys]
+    numbered = running_totals(df, [label], shuffled, {"rows": F.lit(1)})
+    return numbered.select(*df.columns, (F.col("rows_before") % folds).alias("fold"))
+
+
 def deal(df: DataFrame, keys: Sequence[str], partitions: int, seed: int) -> DataFrame:
     """Spread rows evenly over partitions by the seeded hash, ``draw``, of their unique keys.
 
@@ -111,16 +120,16 @@ def split_off_newest(
 
 def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     """The number of rows with each label."""
-    return dict(collect_bounded(df.groupBy(label).count(), _MAX_CLASSES, "classes"))
+    return dict(df.groupBy(label).count().collect())
 
 
-def balanced_weights(sizes: Mapping[int, int], fail_importance: int = 1) -> dict[int, Fraction]:
+def balanced_weights(sizes: Mapping[int, int], fail_importance: float = 1) -> dict[int, Fraction]:
     """Row weights that give all classes the same total, with Fail's times its importance.
 
     They are fractions so that two classes that weigh the same are an exact tie.
     """
-    total = sum(sizes.values())
+    total, importance = sum(sizes.values()), Fraction(str(fail_importance))
     return {
-        label: Fraction(total, len(sizes) * size) * (fail_importance if label == FAIL else 1)
+        label: Fraction(total, len(sizes) * size) * (importance if label == FAIL else 1)
         for label, size in sizes.items()
     }

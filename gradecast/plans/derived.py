@@ -35,12 +35,14 @@ def active_enrolments(tables: SourceTables) -> DataFrame:
     return active.withColumn("average_score", grades.weighted_grade())
 
 
-def own_features(tables: SourceTables) -> DataFrame:
-    """Each active enrolment's own features, materialized so that the logs are not read again."""
+def own_features(tables: SourceTables, monthly: DataFrame | None = None) -> DataFrame:
+    """Each active enrolment's own features, materialized so that the logs are not read again.
+
+    ``monthly`` may supply the `click_totals` if they are stored already.
+    """
+    monthly = click_totals(tables) if monthly is None else monthly
     summaries = grades.summarize_submissions(submissions(tables))
-    return materialize(
-        enrolments.features_from_totals(students(tables), click_totals(tables), summaries)
-    )
+    return materialize(enrolments.features_from_totals(students(tables), monthly, summaries))
 
 
 def extended(tables: SourceTables) -> DataFrame:
@@ -59,4 +61,4 @@ def tree_rows(tables: SourceTables) -> tuple[DataFrame, Vocabulary]:
         lambda: enrolments.extend(own),
         lambda: Vocabulary.fit(own, STUDENT_CATEGORIES),
     )
-    return encode_for_trees(features, vocabulary), vocabulary
+    return materialize(encode_for_trees(features, vocabulary)), vocabulary

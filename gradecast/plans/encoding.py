@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import encode_outcome
 from gradecast.operators import horizons
-from gradecast.operators.encoding import Vocabulary, with_category_codes
+from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.enrolments import filter_graded
 from gradecast.operators.profiling import stack_tables
 from gradecast.operators.sampling import split_off_newest
 from gradecast.operators.scaling import MinMaxBounds, column_mean, fill_numbers
 from gradecast.plans import derived
-from gradecast.runtime import run_together
+from gradecast.runtime import materialize, run_together
 from gradecast.schema import (
     ENCODED_CATEGORIES,
     ENROLMENT,
@@ -41,13 +41,16 @@ def category_vocabulary(
     """Fit and save the one-hot vocabulary: every category's code, indicator name and frequency."""
     graded = filter_graded(derived.own_features(SourceTables(spark, source_dir)))
     output = OutputFolder.for_job(spark, output_dir, "category_vocabulary")
-    return output.write("vocabulary", Vocabulary.fit(graded, ENCODED_CATEGORIES).to_table(spark))
+    return output.write("vocabulary", Vocabulary.fit(graded, ENCODED_CATEGORIES).to_table())
 
 
 def encode_variants(graded: DataFrame) -> tuple[dict[str, DataFrame], Vocabulary]:
-    """The unscaled and the scaled feature table, and the vocabulary of their indicators."""
+    """The unscaled and the scaled feature table, and the vocabulary of their indicators.
+
+    The rows are joined and encoded once and stored. Both variants are plain scans of that.
+    """
     vocabulary, bounds = horizons.fit_encoders(graded, ENCODED_CATEGORIES)
-    unscaled = horizons.encode_features(graded, vocabulary)
+    unscaled = materialize(horizons.encode_features(graded, vocabulary))
     return {UNSCALED: unscaled, SCALED: bounds.scale(unscaled)}, vocabulary
 
 
@@ -59,7 +62,7 @@ def write_normalized(graded: DataFrame, output: OutputFolder) -> DataFrame:
         output.spark,
         *[partial(folder.write, name, variants[name]) for name in (SCALED, UNSCALED)],
         *[partial(folder.write_csv, f"{name}_csv", table) for name, table in variants.items()],
-        partial(folder.write, "vocabulary", vocabulary.to_table(output.spark)),
+        partial(folder.write, "vocabulary", vocabulary.to_table()),
     )
     return scaled
 
@@ -91,7 +94,7 @@ def write_horizons(
     folder, layout = output.subfolder("horizons"), ["variant", "months"]
     writes = [
         partial(folder.write, "typed", stacked, layout),
-        partial(folder.write, "vocabulary", vocabulary.to_table(output.spark)),
+        partial(folder.write, "vocabulary", vocabulary.to_table()),
     ]
     if csv:
         writes.append(partial(folder.write_csv, "csv", stacked, layout))
@@ -113,32 +116,6 @@ def cut_horizons(spark: SparkSession, source_dir: str, output_dir: str | None =
     return write_horizons(*encode_variants(derived.graded(SourceTables(spark, source_dir))), output)
 
 
-def export_flat_horizon(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    variant: str = UNSCALED,
-    months: int = HORIZONS[-1],
-) -> DataFrame:
-    """One horizon without lists, typed and as CSV, for spreadsheets and single-machine tools.
-
-    Every score, month and category has a column of its own. The vocabulary beside the table lists
-    the categories' exact values in the order of their columns.
-    """
-    if variant not in (UNSCALED, SCALED):
-        raise ValueError(f"The variant must be {UNSCALED} or {SCALED}, not {variant}.")
-    variants, vocabulary = encode_variants(derived.graded(SourceTables(spark, source_dir)))
-    flat = horizons.flatten_horizon(variants[variant], vocabulary, months)
-    output = OutputFolder.for_job(spark, output_dir, "export_flat_horizon")
-    stored, *_ = run_together(
-        spark,
-        partial(output.write, "flat", flat),
-        partial(output.write_csv, "flat_csv", flat),
-        partial(output.write, "vocabulary", vocabulary.to_table(spark)),
-    )
-    return stored
-
-
 def build_tree_inputs(
     spark: SparkSession, source_dir: str, horizons_dir: str | None = None
 ) -> DataFrame:
@@ -171,7 +148,7 @@ def encode_new_cohort(
     output = OutputFolder.for_job(spark, output_dir, "encode_new_cohort")
 
     def saved_vocabulary() -> Vocabulary:
-        fitted = Vocabulary.fit(earlier, STUDENT_CATEGORIES).to_table(spark)
+        fitted = Vocabulary.fit(earlier, STUDENT_CATEGORIES).to_table()
         return Vocabulary.from_table(output.write("vocabulary", fitted), STUDENT_CATEGORIES)
 
     def saved_bounds() -> MinMaxBounds:
@@ -197,15 +174,8 @@ def with_ordinal_codes(
     features: DataFrame, orders: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """Add `ORDINAL_CODES` and the ``outcome`` to feature rows, as `ordinal_codes` describes."""
-    orders = orders or {}
-    by_text = {name: column for name, column in ORDINAL_CODES.items() if column not in orders}
-    by_order = {
-        name: Vocabulary.fit(features, [column]).reordered(column, orders[column]).code(column)
-        for name, column in ORDINAL_CODES.items()
-        if column in orders
-    }
-    coded = with_category_codes(features, by_text) if by_text else features
-    return coded.withColumns({**by_order, "outcome": encode_outcome()})
+    vocabulary = Vocabulary.fit(features, list(ORDINAL_CODES.values()), orders)
+    return vocabulary.with_codes(features, ORDINAL_CODES).withColumn("outcome", encode_outcome())
 
 
 def ordinal_codes(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradecast.operators import feature_analysis
-from gradecast.operators.horizons import progress_features, tree_inputs
+from gradecast.operators.horizons import labelled_rows, progress_features, tree_inputs
 from gradecast.operators.profiling import melt
 from gradecast.plans import derived
 from gradecast.schema import CONTEXT_FEATURES, NUMERIC_FEATURES
@@ -12,7 +12,7 @@ from gradecast.sources.tables import SourceTables
 
 def _labelled_values(tables: SourceTables, features: list[str]) -> DataFrame:
     """One row per labelled enrolment, horizon and feature that the horizon has."""
-    rows, _ = derived.tree_rows(tables)
+    rows = labelled_rows(derived.graded(tables))
     inputs = tree_inputs(rows.where("label IS NOT NULL"))
     values = melt(inputs, features, "double", keep=["months", "label"], label="feature")
     return values.where("value IS NOT NULL")

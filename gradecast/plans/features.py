@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradecast.operators import clicks, enrolments, grades
+from gradecast.operators import clicks, engagement, enrolments, grades
 from gradecast.operators.point_in_time import features_as_of_horizons
 from gradecast.operators.profiling import describe_numeric
 from gradecast.plans import derived
@@ -35,7 +35,8 @@ def weighted_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_prepared(tables: SourceTables, output: OutputFolder) -> DataFrame:
     """Nest both logs, attach them to the students, and store the result."""
-    click_history = clicks.nest_clicks(clicks.daily_clicks(tables["student_vle"], tables["vle"]))
+    daily = clicks.daily_clicks(tables["student_vle"], tables["vle"])
+    click_history = clicks.nest_clicks(daily, tables["vle"])
     work_history = grades.nest_assessments(derived.submissions(tables))
     merged = enrolments.join_activity(derived.students(tables), click_history, work_history)
     prepared = output.write("prepared", merged)
@@ -71,15 +72,21 @@ def write_extended(own_features: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def extend_features(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Each active enrolment's grade, course mean, first seven scores and clicks per month.
 
-    The logs are summed directly, without building histories first. Beside the table, two reports
-    tell how much work students hand in.
+    The logs are summed directly, unless ``prepared_dir`` names an output of `prepare_enrolments`
+    whose histories are to be used. Beside the table, two reports tell how much work is handed in.
     """
     output = OutputFolder.for_job(spark, output_dir, "extend_features")
-    return write_extended(derived.own_features(SourceTables(spark, source_dir)), output)
+    if prepared_dir is None:
+        return write_extended(derived.own_features(SourceTables(spark, source_dir)), output)
+    prepared = OutputFolder(spark, prepared_dir).read("prepared")
+    return write_extended(materialize(enrolments.features_from_histories(prepared)), output)
 
 
 def max_course_weight(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,3 +131,17 @@ def point_in_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
         derived.submissions(tables),
         tables["assessments"],
     )
+
+
+def engagement_by_period(
+    spark: SparkSession, source_dir: str, days: int = 7, periods: int = 30
+) -> DataFrame:
+    """Every student's clicks and submissions in each period, and their standing in the course.
+
+    Days before the start count in the first period. ``share_below`` is the share of the course's
+    students who have clicked less so far.
+    """
+    tables = SourceTables(spark, source_dir)
+    logs = derived.counted_clicks(tables), derived.submissions(tables)
+    activity = engagement.activity_by_period(tables["student_info"], *logs, days, periods)
+    return engagement.with_share_below(activity)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradecast.functions.outcomes import outcome_side
+from gradecast.functions.outcomes import encode_outcome, outcome_side
 from gradecast.models.naive_bayes import (
     fit_naive_bayes,
     fit_on_earlier_cohorts,
@@ -20,7 +20,7 @@ from gradecast.operators.sampling import stratified_split
 from gradecast.operators.scaling import column_mean, fill_numbers
 from gradecast.plans import derived
 from gradecast.plans.encoding import ORDINAL_CODES, with_ordinal_codes
-from gradecast.runtime import run_together
+from gradecast.runtime import materialize, run_together
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
@@ -44,7 +44,7 @@ def _bayes_rows(extended: DataFrame) -> DataFrame:
     )
     values = ", ".join([*ORDINAL_CODES, *NUMERIC_FEATURES])
     features = f"transform(array({values}), value -> greatest(floor(value), 0)) AS features"
-    return (
+    return materialize(
         fill_numbers(coded, NUMERIC_FEATURES, average_score=mean_grade)
         .where("outcome IS NOT NULL")
         .selectExpr(*ENROLMENT, "outcome", features)
@@ -88,7 +88,8 @@ class _Experiment:
     settings: NetworkSettings
 
     def examples(self, extended: DataFrame, encoder: NetworkEncoder) -> DataFrame:
-        return stratified_split(encoder.encode(extended), "outcome", ENROLMENT, self.test_share)
+        encoded = materialize(encoder.encode(extended))
+        return stratified_split(encoded, "outcome", ENROLMENT, self.test_share)
 
     def train(self, extended: DataFrame, encoder: NetworkEncoder) -> tuple[DataFrame, Training]:
         examples = self.examples(extended, encoder)
@@ -146,6 +147,36 @@ def weighted_network_outcomes(
     return _write_predictions(predictions, output)
 
 
+def predict_pending_outcomes(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Predict the final result of every student who has none yet, with a saved network.
+
+    That is the one in ``model_dir``, which needs no known results. Without one, the network of
+    `network_outcomes` is trained and saved first; if nobody's result is known, nothing is predicted.
+    ``fail_risk`` is the probability of failing or withdrawing.
+    """
+    extended = derived.extended(SourceTables(spark, source_dir))
+    pending = extended.where(encode_outcome().isNull())
+    output = OutputFolder.for_job(spark, output_dir, "predict_pending_outcomes")
+    folder = OutputFolder(spark, model_dir) if model_dir else output.subfolder("network")
+    if model_dir is None:
+        encoder = NetworkEncoder.fit(extended)
+        examples, training = _PLAIN.train(extended, encoder)
+        save_network(encoder, training.network, folder)
+        if examples.where("split = 'train'").isEmpty():
+            pending = pending.limit(0)
+
+    encoder, network = load_network(folder)
+    predictions = network.predict(encoder.encode(pending)).selectExpr(
+        *ENROLMENT, "prediction", "probabilities", "probabilities[0] + probabilities[1] AS fail_risk"
+    )
+    return output.write("predictions", predictions)
+
+
 def network_training_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loss and accuracy of `network_outcomes` after each epoch, on training and test rows.
 

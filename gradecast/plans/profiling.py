@@ -94,7 +94,7 @@ def preview_click_log(spark: SparkSession, source_dir: str, n: int = 5) -> DataF
 def describe_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe each numeric column, indicator and text column of the unscaled feature table."""
     graded = derived.graded(SourceTables(spark, source_dir))
-    indicators = Vocabulary.fit(graded, ENCODED_CATEGORIES).indicator_counts(spark)
+    indicators = Vocabulary.fit(graded, ENCODED_CATEGORIES).indicator_counts(graded.count())
     counts = count_numbers(graded, NUMERIC_FEATURES).unionByName(indicators)
     return profiling.describe_counts(counts, ["column_name"]).unionByName(
         profiling.describe_text(graded, ENCODED_CATEGORIES), allowMissingColumns=True

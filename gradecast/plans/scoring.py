@@ -14,7 +14,7 @@ from gradecast.models.tree_fitting import IMPORTANCES
 from gradecast.models.tree_scoring import leaf_counts, predict
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators import metrics
-from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.encoding import indicator_name
 from gradecast.operators.horizons import IS_STILL_REGISTERED, tree_inputs
 from gradecast.plans import derived
 from gradecast.plans.stored_trees import StoredTrees
@@ -81,16 +81,13 @@ def scores_by_student_group(
 ) -> DataFrame:
     """Each tree's scores by gender, region and so on, to see whom it flags or misses more often."""
     trees = StoredTrees(spark, source_dir, trees_dir)
-    known = Vocabulary.fit(trees.tables["student_info"], STUDENT_CATEGORIES)
-    names = F.lit(known.indicator_names()).cast("array<string>")
-    groups = [known.code(column) + known.first_indicator(column) for column in STUDENT_CATEGORIES]
+    groups = [indicator_name(F.lit(column), F.col(column)) for column in STUDENT_CATEGORIES]
     rows = trees.encode(derived.graded(trees.tables).withColumn("groups", F.array(groups)))
     inputs = tree_inputs(rows.where("label IS NOT NULL"))
     predictions = predict(inputs, trees.nodes(), ["groups", "label"])
-    counts = metrics.count_labels(
-        predictions.withColumn("group_no", F.explode("groups")), [*TREE, "group_no", "prediction"]
-    ).withColumn("group_name", F.get(names, "group_no"))
     keys = [*TREE, "group_name"]
+    memberships = predictions.withColumn("group_name", F.explode("groups"))
+    counts = metrics.count_labels(memberships, [*keys, "prediction"])
     return metrics.pass_fail_scores(counts, keys).select(
         *keys,
         "n",

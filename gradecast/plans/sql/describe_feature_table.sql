@@ -1,7 +1,8 @@
 -- Uses: graded_numbers, graded_indicators, category_vocabulary
 WITH numbers AS (
     SELECT column_name, value FROM graded_numbers
-    UNION ALL SELECT indicator_name, flag FROM graded_indicators
+    UNION ALL SELECT indicator_name, max(flag) FROM graded_indicators
+    GROUP BY code_module, code_presentation, id_student, indicator_name
 )
 SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
        min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradecast.models.tree_design import STANDARD_TREES
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import encode_for_trees
+from gradecast.operators.horizons import at_horizons, encode_for_trees
 from gradecast.plans import derived
 from gradecast.runtime import local_table, run_together
 from gradecast.schema import HORIZONS, STUDENT_CATEGORIES, TABLE_SCHEMAS
@@ -23,13 +23,14 @@ from gradecast.sources.tables import SourceTables
 def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -> DataFrame:
     """Save a node table with the feature lists and category codes it assumes, and reload it."""
     spark, folder = output.spark, output.subfolder("trees")
-    lists = [(months, STANDARD_TREES.feature_names(months, vocabulary)) for months in HORIZONS]
-    features = local_table(spark, lists, "months int, features array<string>")
+    numeric = [(months, name) for months in HORIZONS for name in STANDARD_TREES.columns_at(months)]
+    indicators = at_horizons(STANDARD_TREES.indicators(vocabulary).select("indicator_name"))
+    features = local_table(spark, numeric, "months int, feature string").union(indicators)
     reloaded, *_ = run_together(
         spark,
         partial(folder.write, "nodes", nodes),
         partial(folder.write, "features", features),
-        partial(folder.write, "vocabulary", vocabulary.to_table(spark)),
+        partial(folder.write, "vocabulary", vocabulary.to_table()),
     )
     return reloaded
 
@@ -44,17 +45,20 @@ class StoredTrees:
     def nodes(self, importance: int | None = None) -> DataFrame:
         """The node table of all trees, or of those with one importance."""
         if self._saved:
-            nodes = self._saved.read("nodes", TABLE_SCHEMAS["stored_trees"])
+            nodes = self._saved.read("nodes").select(TABLE_SCHEMAS["stored_trees"].names)
         else:
             nodes = self.tables["stored_trees"]
         return nodes if importance is None else nodes.where(F.col("importance") == importance)
 
-    def encode(self, graded: DataFrame) -> DataFrame:
+    def saved_codes(self) -> Vocabulary | None:
+        """The categories that the trees were fitted with, if they were saved."""
+        if self._saved is None:
+            return None
+        return Vocabulary.from_table(self._saved.read("vocabulary"), STUDENT_CATEGORIES)
+
+    def encode(self, graded: DataFrame, unseen: int = -1) -> DataFrame:
         """Give all graded rows of the feature table the codes that the trees expect."""
-        if not self._saved:
-            return encode_for_trees(graded)
-        vocabulary = Vocabulary.from_table(self._saved.read("vocabulary"), STUDENT_CATEGORIES)
-        return encode_for_trees(graded, vocabulary)
+        return encode_for_trees(graded, self.saved_codes(), unseen)
 
     def students(self) -> DataFrame:
         """One encoded row per enrolment that the trees can judge."""

@@ -12,11 +12,11 @@ from gradecast.models import explanations
 from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid
 from gradecast.models.tree_scoring import route
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.enrolments import features_from_histories, filter_graded
+from gradecast.operators.enrolments import filter_graded
 from gradecast.operators.horizons import encode_for_trees, tree_inputs
 from gradecast.operators.ordering import row_at
 from gradecast.operators.sampling import stratified_split
-from gradecast.plans import encoding, explaining, features, training
+from gradecast.plans import derived, encoding, explaining, features, training
 from gradecast.plans.stored_trees import save_trees
 from gradecast.runtime import materialize, run_together
 from gradecast.schema import (
@@ -73,15 +73,14 @@ class _Study:
 
     @cached_property
     def _split(self) -> DataFrame:
-        rows = encode_for_trees(self._graded(), self._vocabulary)
+        rows = materialize(encode_for_trees(self._graded(), self._vocabulary))
         return stratified_split(rows, "label", ENROLMENT)
 
     def prepare(self) -> None:
         features.write_prepared(self.tables, self.output)
 
     def extend(self) -> None:
-        own_features = materialize(features_from_histories(self.output.read("prepared")))
-        features.write_extended(own_features, self.output)
+        features.write_extended(derived.own_features(self.tables), self.output)
 
     def normalize(self) -> None:
         encoding.write_normalized(self._graded(), self.output)
@@ -132,8 +131,8 @@ def run_risk_study(
     study = _Study(SourceTables(spark, source_dir), output)
 
     paths = [table_path(spark, source_dir, name) for name in SOURCE_TABLES]
-    prepared = study.run(study.prepare, [folders.fingerprint(spark, path) for path in paths])
-    extended = study.run(study.extend, prepared)
+    sources = [folders.fingerprint(spark, path) for path in paths]
+    extended = study.run(study.extend, sources)
 
     def data_sets() -> None:
         study.run(study.cut, study.run(study.normalize, extended))
@@ -146,7 +145,7 @@ def run_risk_study(
             partial(study.run, study.explain, trees, importance, months, index),
         )
 
-    run_together(spark, data_sets, models)
+    run_together(spark, partial(study.run, study.prepare, sources), data_sets, models)
     return output.read("explanations").select(
         *ENROLMENT, "label", "split", "leaf_no", "prediction", "rules", "contrastive"
     )

@@ -12,11 +12,17 @@ from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid
 from gradecast.models.tree_scoring import predict
 from gradecast.operators import metrics, sampling
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import IS_STILL_REGISTERED, ORDINAL_CATEGORIES, tree_inputs
+from gradecast.operators.enrolments import filter_graded, join_registration
+from gradecast.operators.horizons import (
+    IS_STILL_REGISTERED,
+    ORDINAL_CATEGORIES,
+    labelled_rows,
+    tree_inputs,
+)
 from gradecast.operators.point_in_time import AS_OF_FEATURES, features_as_of_horizons
 from gradecast.plans import derived
 from gradecast.plans.stored_trees import save_trees
-from gradecast.runtime import local_table, run_together
+from gradecast.runtime import local_table, materialize, run_together
 from gradecast.schema import ENROLMENT, STUDENT_CATEGORIES, TREE
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
@@ -24,13 +30,16 @@ from gradecast.sources.tables import SourceTables
 IS_TRAINING_ROW = "split = 'train'"
 _TEST_METRICS = ["test_accuracy", "precision", "recall"]
 
+_LIVE_COLUMNS = [*ORDINAL_CATEGORIES, "num_of_prev_attempts", "studied_credits", *AS_OF_FEATURES]
+_LIVE_TREES = TreeDesign(columns_at=lambda months: _LIVE_COLUMNS)
+
 
 def stratified_split(
     spark: SparkSession, source_dir: str, test_share: float = 0.1, seed: int = sampling.SPLIT_SEED
 ) -> DataFrame:
     """Hold out a share of the labelled enrolments, at random but with exact class shares."""
-    rows, _ = derived.tree_rows(SourceTables(spark, source_dir))
-    labels = rows.select(*ENROLMENT, "label")
+    graded = filter_graded(derived.active_enrolments(SourceTables(spark, source_dir)))
+    labels = materialize(labelled_rows(graded).select(*ENROLMENT, "label"))
     return sampling.stratified_split(labels, "label", ENROLMENT, test_share, seed)
 
 
@@ -69,7 +78,8 @@ def score_grid(
         F.expr(f"sum(if(split = '{split}', {figure}, 0)) AS {name}")
         for name, (split, figure) in picks.items()
     ]
-    return metrics.pass_fail_scores(counts, [*TREE, "split"]).groupBy(TREE).agg(*columns)
+    scores = metrics.pass_fail_scores(counts, [*TREE, "split"])
+    return nodes.where("node_no = 0").join(scores, TREE, "left").groupBy(TREE).agg(*columns)
 
 
 def write_scores(scores: DataFrame, importances: Sequence[int], output: OutputFolder) -> DataFrame:
@@ -142,35 +152,56 @@ def score_new_cohort(
     rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
     earlier, newest = sampling.split_off_newest(rows)
     train = tree_inputs(earlier.where("label IS NOT NULL"))
-    fitted = fit_tree_grid(train, vocabulary, [importance])
+    fitted = fit_tree_grid(train, vocabulary, [importance]).where("n_rows > 0")
     output = OutputFolder.for_job(spark, output_dir, "score_new_cohort")
     reloaded = save_trees(fitted, vocabulary, output)
     predictions = predict(tree_inputs(newest), reloaded, [*ENROLMENT, "label"])
     return output.write("predictions", predictions.drop("importance", "leaf_no"))
 
 
+def _live_inputs(tables: SourceTables, usual_split: DataFrame) -> tuple[DataFrame, Vocabulary]:
+    """Per horizon, the students still registered then, with what was known of them, and a split.
+
+    Whoever is in ``usual_split`` stays on the same side. The rest are split among themselves.
+    """
+    info = tables["student_info"]
+    vocabulary = Vocabulary.fit(info, STUDENT_CATEGORIES)
+    students = vocabulary.only(ORDINAL_CATEGORIES).with_codes(info.withColumn("label", encode_label()))
+    # Course means must come from all students, not just those whose result is known by now.
+    features = features_as_of_horizons(
+        students, derived.click_totals(tables), derived.submissions(tables), tables["assessments"]
+    )
+    others = students.select(*ENROLMENT, "label").join(usual_split, ENROLMENT, "left_anti")
+    others = sampling.stratified_split(materialize(others), "label", ENROLMENT)
+    split = usual_split.union(others.select(usual_split.columns))
+    registered = join_registration(split, tables["student_registration"])
+    # Having no grade yet is telling in itself, so a gap gets a value that a split can single out.
+    present = features.join(registered, ENROLMENT).where(IS_STILL_REGISTERED)
+    return materialize(present.fillna(-1, _LIVE_COLUMNS)), vocabulary
+
+
 def point_in_time_tree_scores(
-    spark: SparkSession, source_dir: str, importances: Sequence[int] = (1,)
+    spark: SparkSession, source_dir: str, importances: Sequence[int] = IMPORTANCES
 ) -> DataFrame:
     """The scores of `train_tree_grid` as they would be in live use, without any hindsight.
 
-    These trees see only what had happened by the end of their month. They judge everyone who was
+    These trees see only the `point_in_time_features` of their month. They judge everyone who was
     still registered then, including students who had not clicked or handed in anything.
+
+    The ``live_`` and ``hindsight_`` scores compare them with the usual trees on the very same
+    ``n_compared`` students: the usual test students who were still registered in that month.
     """
     tables = SourceTables(spark, source_dir)
-    vocabulary = Vocabulary.fit(tables["student_info"], STUDENT_CATEGORIES)
-    codes = {column: vocabulary.code(column) for column in ORDINAL_CATEGORIES}
-    students = tables["student_info"].withColumns({**codes, "label": encode_label()})
-    split = sampling.stratified_split(students, "label", ENROLMENT)
-    features = features_as_of_horizons(
-        split.join(tables["student_registration"], ENROLMENT, "left"),
-        derived.click_totals(tables),
-        derived.submissions(tables),
-        tables["assessments"],
-    )
-    columns = [*ORDINAL_CATEGORIES, "num_of_prev_attempts", "studied_credits", *AS_OF_FEATURES]
-    design = TreeDesign(columns_at=lambda months: columns)
-    # Having no grade yet is telling in itself, so a gap gets a value that a split can single out.
-    inputs = features.where(IS_STILL_REGISTERED).fillna(-1, columns)
-    nodes = fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances, design)
-    return score_grid(inputs, nodes, design)
+    usual_inputs, usual_nodes, _ = _fit_on_split(tables, importances)
+    usual_split = usual_inputs.where("months = 1").select(*ENROLMENT, "split")
+    inputs, vocabulary = _live_inputs(tables, usual_split)
+    nodes = fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances, _LIVE_TREES)
+
+    def compared(prefix: str, scores: DataFrame) -> DataFrame:
+        figures = [f"{name} AS {prefix}_{name.removeprefix('test_')}" for name in _TEST_METRICS]
+        return scores.selectExpr(*TREE, "n_test AS n_compared", *figures)
+
+    live = score_grid(inputs.join(usual_split, ENROLMENT, "left_semi"), nodes, _LIVE_TREES)
+    hindsight = score_grid(usual_inputs.where(IS_STILL_REGISTERED), usual_nodes)
+    both = compared("live", live).join(compared("hindsight", hindsight), [*TREE, "n_compared"])
+    return score_grid(inputs, nodes, _LIVE_TREES).join(both, TREE)

@@ -6,14 +6,20 @@ picks up where it was.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.operators import clicks, grades
+from gradecast.functions.outcomes import FAIL
+from gradecast.models.tree_scoring import predict
+from gradecast.operators import clicks, enrolments, grades
+from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.horizons import tree_inputs
 from gradecast.plans import derived
+from gradecast.plans.stored_trees import StoredTrees, save_trees
 from gradecast.runtime import KeyFilter, lookup_table, run_together
-from gradecast.schema import COURSE, ENROLMENT, EXTENDED_SCHEMA
+from gradecast.schema import COURSE, CSV_NAMES, ENROLMENT, EXTENDED_SCHEMA, STUDENT_CATEGORIES
 from gradecast.sources import folders
 from gradecast.sources.deliveries import DeliveryStore, common_field
 from gradecast.sources.incremental import AppendTable, KeyedTable
@@ -160,6 +166,86 @@ def merge_click_deliveries(
     return target.read()
 
 
+def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[SourceTables, DataFrame]:
+    """Bring stored copies of the four fed tables up to date, taking each file name once.
+
+    Returns the sources with those copies in place, and the monthly clicks. These are kept beside
+    the copy of the log, so that only the first run has to read all of it.
+    """
+    spark, store = tables.spark, DeliveryStore(output)
+    store.load_unseen(tables["csv_lines"], "file_name")
+
+    def corrected(name: str, keys: Sequence[str]) -> DataFrame:
+        start = tables[name].selectExpr("*", _NO_LINE)
+        copy = KeyedTable(spark, output.path_of(f"tables/{name}"), start.schema, keys)
+        copy.upsert(0, start)
+        _apply_latest_lines(copy, store.feeds[CSV_NAMES[name]])
+        return copy.read().drop("line_id")
+
+    log = AppendTable(spark, output.path_of("tables/student_vle"), tables["student_vle"].schema)
+
+    def click_totals() -> DataFrame:
+        delivered = store.feeds["studentVle"]
+        log.append(0, tables["student_vle"])
+        for batch in delivered.batches():
+            log.append(batch, delivered.read([batch]).withColumn("loaded_at", F.current_timestamp()))
+        schema = derived.click_totals(tables).schema
+        totals = KeyedTable(spark, output.path_of("monthly_clicks"), schema, ENROLMENT)
+        for batch in totals.pending(log.batches()):
+            added = derived.click_totals(tables.replacing(student_vle=log.read([batch])))
+            totals.accumulate(batch, added, clicks.add_up_totals)
+        return totals.read()
+
+    keys = {"student_info": ENROLMENT, "student_registration": ENROLMENT, "student_assessment": _SUBMISSION}
+    monthly, *copies = run_together(
+        spark, click_totals, *[partial(corrected, *table) for table in keys.items()]
+    )
+    return tables.replacing(**dict(zip(keys, copies)), student_vle=log.read()), monthly
+
+
+def rescore_after_deliveries(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: int = 1
+) -> DataFrame:
+    """The nightly job: apply all delivered feeds, score again, and tell whose warning has changed.
+
+    The first run saves the trees with the category codes and scores from before any delivery. Later
+    scores keep those codes, so a new category cannot shift anyone else's; it gets code 0. ``change``
+    is 'added', 'removed', 'flagged', 'cleared' or 'same', and all but the last are also written to
+    ``changed_warnings``.
+    """
+    tables = SourceTables(spark, source_dir)
+    output = OutputFolder.for_job(spark, output_dir, "rescore_after_deliveries")
+    trees, key = StoredTrees(spark, source_dir, output.path_of("trees")), ["months", *ENROLMENT]
+
+    def scores(graded: DataFrame) -> DataFrame:
+        inputs = tree_inputs(trees.encode(graded, unseen=0))
+        scored = predict(inputs, trees.nodes(importance), ENROLMENT)
+        return scored.select(*key, "prediction", "fail_share")
+
+    def old_scores() -> DataFrame:
+        name, marker = f"old_scores/{importance}", output.path_of(f"_started/{importance}")
+        if not folders.exists(spark, marker):
+            graded = derived.graded(tables)
+            save_trees(tables["stored_trees"], Vocabulary.fit(graded, STUDENT_CATEGORIES), output)
+            output.write(name, scores(graded))
+            folders.write_marker(spark, marker)
+        return output.read(name).toDF(*key, "old_prediction", "old_fail_share")
+
+    old, (updated, monthly) = run_together(spark, old_scores, partial(_apply_all_feeds, tables, output))
+    features = enrolments.extend(derived.own_features(updated, monthly))
+    new = output.write("predictions", scores(enrolments.filter_graded(features)))
+    change = (
+        F.when(F.isnull("old_prediction"), "added")
+        .when(F.isnull("prediction"), "removed")
+        .when(F.col("prediction") == F.col("old_prediction"), "same")
+        .when(F.col("prediction") == FAIL, "flagged")
+        .otherwise("cleared")
+    )
+    compared = old.join(new, key, "full").withColumn("change", change)
+    output.write("changed_warnings", compared.where("change != 'same'"))
+    return compared
+
+
 def _filter_logs(tables: SourceTables, condition: Column) -> SourceTables:
     logs = ("student_vle", "student_assessment")
     return tables.replacing(**{name: tables[name].where(condition) for name in logs})

@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,13 +43,14 @@ def is_small(df: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Broadcast a side of a join only if the size of its files shows that it is small.
+def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
+    """Broadcast a side of a join only if its measured ``size``, or that of its files, is small.
 
     A larger table, or one of unknown size, is joined by shuffle, where adaptive execution splits
     the hot keys.
     """
-    return F.broadcast(df) if is_small(df) else df
+    small = is_small(df) if size is None else size <= MAX_BROADCAST_BYTES
+    return F.broadcast(df) if small else df
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -76,14 +77,6 @@ class KeyFilter:
         return df.join(self.table, list(self._ranges), "left_semi")
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Collect a model-sized result, or fail clearly if it turns out not to be one."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"Expected at most {max_rows:,} {what}, but found more.")
-    return rows
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few fitted values as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -9,11 +9,11 @@ from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import ORDINAL_CATEGORIES, encode_for_trees, tree_inputs
 from gradecast.operators.profiling import melt
 from gradecast.plans import derived
+from gradecast.plans.stored_trees import StoredTrees
 from gradecast.runtime import KeyFilter, materialize, run_together
-from gradecast.schema import COURSE, COURSE_DDL, ENROLMENT, ENROLMENT_DDL
+from gradecast.schema import COURSE, COURSE_DDL, ENROLMENT, ENROLMENT_DDL, PRESENTATION_FIRST
 from gradecast.sources.incremental import KeyedTable
 from gradecast.sources.outputs import OutputFolder
-from gradecast.sources.tables import SourceTables
 from gradecast.streaming.grades import SUBMISSION_COLUMNS, RunningGrades
 from gradecast.streaming.runner import Pace, run_stream, streaming_tables
 
@@ -29,18 +29,19 @@ class _RiskScores:
 
     A batch is merged into per-enrolment totals, so the logs are never read again. One new grade
     moves its course's mean, so whole courses are rescored. Only when a category appears or vanishes
-    do the codes shift, and then all courses are.
+    do the codes shift, and then all courses are. Trees with saved codes never need that.
     """
 
-    def __init__(self, tables: SourceTables, output: OutputFolder, importance: int):
-        def table(name: str, schema: str, keys: list[str]) -> KeyedTable:
-            return KeyedTable(output.spark, output.path_of(name), schema, keys)
+    def __init__(self, trees: StoredTrees, output: OutputFolder, importance: int):
+        def table(name: str, schema: str, keys: list[str], **layout) -> KeyedTable:
+            return KeyedTable(output.spark, output.path_of(name), schema, keys, **layout)
 
         self.spark = output.spark
-        self.students = derived.students(tables)
-        self.nodes = tables["stored_trees"].where(F.col("importance") == importance)
+        self.students = derived.students(trees.tables)
+        self.nodes = trees.nodes(importance)
+        self.saved_codes = trees.saved_codes()
         self.grades = RunningGrades(output)
-        self.clicks = table("monthly_clicks", _CLICKS_SCHEMA, ENROLMENT)
+        self.clicks = table("monthly_clicks", _CLICKS_SCHEMA, ENROLMENT, cluster_by=PRESENTATION_FIRST)
         self.categories = table("categories", _CATEGORIES_SCHEMA, COURSE)
         self.predictions = table("predictions", _PREDICTIONS_SCHEMA, COURSE)
 
@@ -71,13 +72,14 @@ class _RiskScores:
         touched = None if self.predictions.is_new() else self._touched_courses(batch)
         replacing = touched.table if touched else None
         features = self._graded_features(touched)
-        values = melt(features, ORDINAL_CATEGORIES, "string", keep=COURSE)
-        counts = values.groupBy(values.columns).agg(F.count("*").alias("n"))
-        self.categories.upsert(batch, counts, replacing)
-
-        vocabulary = self._vocabulary(before=batch + 1)
-        if touched and vocabulary.indicator_names() != self._vocabulary(batch).indicator_names():
-            features = self._graded_features(None)
+        vocabulary = self.saved_codes
+        if vocabulary is None:
+            values = melt(features, ORDINAL_CATEGORIES, "string", keep=COURSE)
+            counts = values.groupBy(values.columns).agg(F.count("*").alias("n"))
+            self.categories.upsert(batch, counts, replacing)
+            vocabulary = self._vocabulary(before=batch + 1)
+            if touched and not vocabulary.has_codes_of(self._vocabulary(before=batch)):
+                features = self._graded_features(None)
         inputs = tree_inputs(encode_for_trees(enrolments.extend(features), vocabulary))
         self.predictions.upsert(batch, predict(inputs, self.nodes, ENROLMENT), replacing)
 
@@ -88,16 +90,18 @@ def stream_risk_scores(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     importance: int = 1,
+    trees_dir: str | None = None,
 ) -> DataFrame:
     """Keep each student's predictions at all horizons current as clicks and submissions arrive.
 
     An enrolment appears once it has both, and is removed when an unscored submission opens its
     grade. The trees and student tables are taken as fixed: after changing them, start a new folder.
+    See `gradecast.plans.stored_trees` for ``trees_dir``.
     """
     tables = streaming_tables(spark, source_dir, pace, "student_vle", "student_assessment")
     clicked = derived.counted_clicks(tables).select(*ENROLMENT, "date", "sum_click")
     handed_in = derived.submissions(tables).select(SUBMISSION_COLUMNS)
     output = OutputFolder.for_job(spark, output_dir, "stream_risk_scores")
-    scores = _RiskScores(tables, output, importance)
+    scores = _RiskScores(StoredTrees(spark, source_dir, trees_dir), output, importance)
     run_stream(clicked.unionByName(handed_in, allowMissingColumns=True), scores.apply, output, pace)
     return scores.predictions.read()

@@ -1,21 +1,18 @@
+from statistics import fmean
+
 import pytest
 
+from gradecast import runtime
 from gradecast.jobs import JOBS
-from gradecast.operators import encoding
-from gradecast.operators.encoding import Vocabulary
+from gradecast.operators.encoding import Vocabulary, portable_names
 from gradecast.operators.scaling import MinMaxBounds
-from gradecast.plans.encoding import (
-    SCALED,
-    build_tree_inputs,
-    cut_horizons,
-    export_flat_horizon,
-    read_horizons,
-)
+from gradecast.plans.encoding import SCALED, build_tree_inputs, cut_horizons, read_horizons
+from gradecast.plans.flat_exports import export_flat_datasets, export_flat_horizon
 from gradecast.runtime import local_table
 from gradecast.schema import CLICK_MONTHS, CONTEXT_FEATURES, ENROLMENT, SCORE_SLOTS
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import read_table
-from tests.support import assert_same_table, defined, plan_of, rows_of
+from tests.support import assert_same_table, defined, plan_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +23,9 @@ def letters(spark):
 
 def test_categories_are_sorted_with_null_last_and_unseen_ones_are_all_zeros(letters):
     table, vocabulary = letters
-    assert vocabulary.indicator_names() == ["x__a", "x__b", "x__nan"]
-    encoded = table.select("n", vocabulary.code("x"), vocabulary.one_hot())
+    names = rows_of(vocabulary.to_table(), "indicator_index", "indicator_name")
+    assert names == list(enumerate(["x__a", "x__b", "x__nan"]))
+    encoded = vocabulary.with_codes(table).select("n", "x", vocabulary.one_hot())
     expected = [(1, 1, [0, 1, 0]), (2, 0, [1, 0, 0]), (3, 2, [0, 0, 1]), (4, -1, [0, 0, 0])]
     assert rows_of(encoded) == expected
 
@@ -35,23 +33,27 @@ def test_categories_are_sorted_with_null_last_and_unseen_ones_are_all_zeros(lett
 def test_indicators_collapse_to_codes_and_values(letters):
     table, vocabulary = letters
     code = vocabulary.code_from_one_hot("flags", "x")
-    flags = table.withColumn("flags", vocabulary.one_hot())
-    decoded = flags.select("n", code, vocabulary.value_of("x", code))
+    flags = vocabulary.with_codes(table).withColumn("flags", vocabulary.one_hot())
+    decoded = vocabulary.with_values(flags.select("n", code.alias("code"), code.alias("x")), ["x"])
     assert rows_of(decoded) == [(1, 1, "b"), (2, 0, "a"), (3, 2, None), (4, -1, None)]
 
 
-def test_a_given_order_sets_the_codes_and_survives_saving(spark, letters):
-    table, vocabulary = letters
-    saved = vocabulary.reordered("x", ["absent", None, "b"]).to_table(spark)
-    codes = table.select("n", Vocabulary.from_table(saved, ["x"]).code("x"))
+def test_a_given_order_sets_the_codes_and_survives_saving(letters):
+    table, _ = letters
+    saved = Vocabulary.fit(table.where("n < 4"), ["x"], {"x": ["absent", None, "b"]}).to_table()
+    codes = Vocabulary.from_table(saved, ["x"]).with_codes(table)
     assert rows_of(codes) == [(1, 1), (2, 2), (3, 0), (4, -1)]
 
 
-@pytest.mark.parametrize("name", ["ordinal_codes", "predict_stored_trees"])
-def test_codes_are_the_same_when_there_are_too_many_to_list(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", 3)
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
-    assert_same_table(JOBS[name](spark, awkward), defined(name, awkward))
+def test_a_wide_column_does_not_put_a_narrow_one_on_a_shuffle(spark, monkeypatch):
+    table = spark.range(100).selectExpr("id", "string(id % 2) AS narrow", "lpad(id, 3) AS wide")
+    vocabulary = Vocabulary.fit(table, ["narrow", "wide"])
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        coded = vocabulary.with_codes(table)
+        plan = plan_of(coded, "simple")
+        assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+        assert rows_of(coded) == [(n, n % 2, n) for n in range(100)]
 
 
 def test_bands_can_be_coded_in_their_natural_order(spark, medium):
@@ -63,8 +65,8 @@ def test_bands_can_be_coded_in_their_natural_order(spark, medium):
 
 
 def test_portable_names_are_plain_and_distinct():
-    vocabulary = Vocabulary({"x": dict.fromkeys(["A b", "a b", "a.b", "a_b_2"], 1)})
-    assert vocabulary.portable_names() == ["x__A_b", "x__a_b_2", "x__a_b_3", "x__a_b_2_2"]
+    names = ["x__A b", "x__a b", "x__a.b", "x__a_b_2"]
+    assert portable_names(names) == ["x__A_b", "x__a_b_2", "x__a_b_3", "x__a_b_2_2"]
 
 
 def test_scaling_keeps_gaps_and_does_not_clip(spark):
@@ -109,3 +111,22 @@ def test_a_flat_horizon_spells_out_the_lists(spark, awkward, stored_horizons):
     nested = read_horizons(OutputFolder(spark, str(stored_horizons)), SCALED, 2)
     lists = nested.selectExpr(*shared, "concat(scores, month_clicks, indicators)")
     assert rows_of(flat) == [(*row[:-1], *row[-1]) for row in rows_of(lists)]
+
+
+def test_flat_data_sets_read_back_as_the_stored_horizons(spark, awkward, stored_horizons, tmp_path):
+    vocabulary = defined("category_vocabulary", awkward).sort_by("indicator_index")
+    names = vocabulary["indicator_name"].to_pylist()
+    assert len({name.casefold() for name in names}) < len(set(names))
+    expected = {}
+    for row in spark.read.parquet(str(stored_horizons / "horizons/typed")).collect():
+        scores = [score for score in row.scores if score is not None]
+        expected[row.variant, row.months, *row[:3]] = (
+            7 + 2 * row.months + len(set(names)),
+            *[pytest.approx(row[name], rel=1e-14) for name in CONTEXT_FEATURES],
+            pytest.approx(fmean(scores)) if scores else None,
+            pytest.approx(fmean(row.month_clicks)),
+            [name for name, flag in zip(names, row.indicators) if flag],
+        )
+    found = export_flat_datasets(spark, awkward, str(tmp_path)).collect()
+    assert len(found) == len(expected) and {row[:5]: row[5:] for row in found} == expected
+    assert len(list(tmp_path.glob("flat/variant=*/months=*"))) == 14

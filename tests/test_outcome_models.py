@@ -10,7 +10,8 @@ from gradecast.plans import outcomes
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES, STUDENT_CATEGORIES
 from tests.brute_force import balanced, logistic_regression, naive_bayes_scores
-from tests.support import assert_same_table, defined, rows_of
+from tests.campus import CAMPUS
+from tests.support import assert_same_table, defined, rows_of, write_sources
 
 QUICK = NetworkSettings(16, epochs=12, epochs_per_pass=5, batch_size=8, learning_rate=0.03)
 
@@ -146,3 +147,18 @@ def test_the_comparison_and_the_loss_curve_describe_the_same_network(spark, awkw
     curve = outcomes.network_training_loss(spark, awkward).orderBy("epoch").collect()
     assert len(curve) == 50 and curve[-1].train_loss < curve[0].train_loss
     assert curve[-1].train_accuracy == pytest.approx(scores.accuracy["network_outcomes", "train"])
+
+
+def test_a_saved_network_predicts_pending_students_without_any_result(spark, tmp_path):
+    source = write_sources(tmp_path / "known", **CAMPUS)
+    [trained] = outcomes.predict_pending_outcomes(spark, source, str(tmp_path / "out")).collect()
+    assert trained.id_student == 4 and sum(trained.probabilities) == pytest.approx(1)
+    assert trained.fail_risk == sum(trained.probabilities[:2])
+    assert trained.prediction == np.argmax(trained.probabilities)
+
+    info = [(*row[:-1], None) for row in CAMPUS["student_info"]]
+    source = write_sources(tmp_path / "unknown", **{**CAMPUS, "student_info": info})
+    model_dir = str(tmp_path / "out/network")
+    loaded = outcomes.predict_pending_outcomes(spark, source, model_dir=model_dir).collect()
+    assert len(loaded) == 5 and trained in loaded
+    assert outcomes.predict_pending_outcomes(spark, source).isEmpty()

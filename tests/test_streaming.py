@@ -8,6 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gradecast.jobs import JOBS
+from gradecast.operators.encoding import Vocabulary
+from gradecast.plans.stored_trees import save_trees
+from gradecast.schema import STUDENT_CATEGORIES
+from gradecast.sources.outputs import OutputFolder
+from gradecast.sources.tables import read_table
 from gradecast.streaming.clicks import stream_monthly_clicks, stream_study_spells
 from gradecast.streaming.risk import stream_risk_scores
 from gradecast.streaming.runner import Pace
@@ -100,6 +105,23 @@ def test_predictions_follow_what_happens_in_other_courses(spark, campus, tmp_pat
     assert predictions() == [(1, 0)]
 
 
+def test_saved_trees_keep_their_codes_in_the_stream(spark, campus, tmp_path):
+    vocabulary = Vocabulary.fit(read_table(spark, campus.path, "student_info"), STUDENT_CATEGORIES)
+    nodes = read_table(spark, campus.path, "stored_trees")
+    save_trees(nodes, vocabulary, OutputFolder(spark, str(tmp_path)))
+    campus.add("student_vle", [(*ART, 1, 1, 0, 1, EARLY)])
+    campus.add("student_assessment", [(1, 1, 5, 0, 70.0, EARLY)])
+    result = stream_risk_scores(spark, campus.path, trees_dir=str(tmp_path / "trees"))
+    assert rows_of(result, "id_student", "prediction") == [(1, 1)]
+
+
+def test_state_is_kept_off_the_heap_on_any_session(spark, campus, tmp_path):
+    campus.add("student_vle", [(*ART, 1, 1, 0, 4, EARLY)])
+    stream_monthly_clicks(spark, campus.path, str(tmp_path / "output"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, campus, tmp_path):
     campus.add("student_vle", [(*ART, 1, 1, 0, 4, EARLY)])
     stream_monthly_clicks(spark, campus.path, str(tmp_path / "output"))

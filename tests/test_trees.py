@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from gradecast.models.tree_design import TreeDesign
-from gradecast.models.tree_fitting import assemble_features, fit_tree_grid
+from gradecast.models.tree_fitting import assemble_features, fit_trees
 from gradecast.models.tree_scoring import predict
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import tree_columns
@@ -14,7 +14,7 @@ from gradecast.plans import training
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, HORIZONS, TREE
 from tests.brute_force import balanced, greedy_tree
-from tests.support import defined, rows_of, run_sql
+from tests.support import defined, rows_of, run_sql, write_sources
 
 TOY = TreeDesign(lambda months: ["x", "y"][:months], category="shade", min_rows_to_split=2)
 
@@ -135,10 +135,10 @@ def test_the_newest_cohort_is_predicted_about_as_well_as_by_the_exact_tree(spark
 
 
 def test_trees_without_hindsight_judge_those_still_there_and_beat_guessing(spark, large):
-    scores = training.point_in_time_tree_scores(spark, large).orderBy("months").toPandas()
+    scores = training.point_in_time_tree_scores(spark, large, [1]).orderBy("months").toPandas()
     present = run_sql(
         """SELECT count(*) AS n
-        FROM student_info NATURAL LEFT JOIN student_registration, range(1, 8) AS horizons(months)
+        FROM student_info NATURAL JOIN student_registration, range(1, 8) AS horizons(months)
         WHERE final_result IS NOT NULL AND coalesce(date_unregistration, 999) >= 30 * months
         GROUP BY months ORDER BY months""",
         large,
@@ -146,6 +146,13 @@ def test_trees_without_hindsight_judge_those_still_there_and_beat_guessing(spark
     assert list(scores.n_train + scores.n_test) == present["n"].to_pylist()
     false_alarms = scores.false_fail / (scores.n_test - scores.test_fail)
     assert (scores.recall - false_alarms > 0.2).all()
+    assert scores.n_compared.between(1000, scores.n_test).all()
+    assert (scores[["live_accuracy", "hindsight_accuracy"]] > 0.55).all(axis=None)
+
+
+def test_every_tree_is_reported_even_without_students(spark, tmp_path):
+    scores = training.train_tree_grid(spark, write_sources(tmp_path))
+    assert rows_of(scores, "n_train", "n_test", "recall") == [(0, 0, 0)] * 21
 
 
 @pytest.fixture(scope="module")
@@ -162,9 +169,9 @@ def toy(spark):
 
 def test_a_tree_predicts_like_the_gini_classifier_of_spark(toy):
     rows, vocabulary = toy
-    nodes = fit_tree_grid(rows, vocabulary, [1], TOY, ["id"])
+    nodes = fit_trees(rows, vocabulary, [(1, 2)], TOY, ["id"])
     assert ("shade__nan",) in rows_of(nodes, "feature")
-    vectors = rows.select("label", assemble_features(2, vocabulary, TOY))
+    vectors = assemble_features(rows, vocabulary, TOY, ["label"])
     expected = DecisionTreeClassifier(maxDepth=5).fit(vectors).transform(vectors).collect()
     found = rows_of(predict(rows, nodes, ["id"], TOY), "id", "prediction")
     assert [prediction for _, prediction in found] == [row.prediction for row in expected]
@@ -177,16 +184,17 @@ def test_partitioning_does_not_change_a_tree_whose_thresholds_are_sampled(spark)
     rows = rows.selectExpr("*", "int(x + y + sin(7 * id) > 0.5) AS label")
     design, vocabulary = replace(TOY, max_bins=32), Vocabulary.fit(rows, ["shade"])
     first, second = (
-        rows_of(fit_tree_grid(rows.repartition(n), vocabulary, [3], design, ["id"])) for n in (1, 5)
+        rows_of(fit_trees(rows.repartition(n), vocabulary, [(3, 2)], design, ["id"])) for n in (1, 5)
     )
     assert first == second
 
 
 def test_too_little_to_learn_from(toy):
     rows, vocabulary = toy
-    assert fit_tree_grid(rows.where("id < 0"), vocabulary, [1], TOY, ["id"]).isEmpty()
-    one_class = fit_tree_grid(rows.where("label = 1"), vocabulary, [1], TOY, ["id"])
+    no_rows = fit_trees(rows.where("id < 0"), vocabulary, [(1.5, 2)], TOY, ["id"])
+    assert rows_of(no_rows, "importance", "left_no", "n_rows") == [(1.5, -1, 0)]
+    one_class = fit_trees(rows.where("label = 1"), vocabulary, [(1, 2)], TOY, ["id"])
     assert rows_of(one_class, "left_no", "fail_mass", "pass_mass") == [(-1, 0, 1000)]
     strict = replace(TOY, min_rows_to_split=50)
-    too_few = fit_tree_grid(rows.where("id < 49"), vocabulary, [1], strict, ["id"])
+    too_few = fit_trees(rows.where("id < 49"), vocabulary, [(1, 2)], strict, ["id"])
     assert rows_of(too_few, "left_no", "fail_mass", "pass_mass") == [(-1, 24.5, 24.5)]
