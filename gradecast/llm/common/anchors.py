@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.common import spans
 from gradecast.llm.common.arrays import bounded_batches, ramp, window_hashes, window_minima
-from gradecast.llm.common.tables import group_sizes, lookup, stored
-from gradecast.runtime import materialize
+from gradecast.llm.common.tables import stored
 
 MAX_RUN = 256
 _BLOCK = 32_768
@@ -81,20 +80,34 @@ def suspect_windows(
 ) -> DataFrame:
     """Per ``doc``, spans of the ``starts`` of all windows that might occur more than once.
 
-    A window whose anchor occurs nowhere else is certain to be unique. Only anchors are shuffled.
     ``to_items`` turns texts into their integer items, such as bytes, and each text's offset.
+
+    A window whose anchor occurs nowhere else is certain to be unique, and all others are suspects.
+    Such an anchor has a single place, which one aggregation yields. So only anchors are shuffled,
+    and nothing has to be joined back to the many places of a frequent one.
     """
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", *Runs._fields[1:]]
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            row, *fields = anchored_runs(*to_items(batch["text"]), window, gram)
-            yield pa.record_batch([batch["doc"].take(row), *fields], ["doc", *Runs._fields[1:]])
-
-    doc = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {doc}, start int, end int, anchor long, periodic boolean"
-    runs = materialize(texts.select("doc", "text").mapInArrow(list_runs, schema))
-    anchors = group_sizes(runs, ["anchor"], F.bool_or("periodic").alias("periodic"))
-    shared = materialize(anchors.where("n_rows > 1 OR periodic").drop("periodic"))
-    suspects = lookup(runs, shared, ["anchor"], "left_semi")
-    starts = spans.merge(F.collect_set(F.struct("start", "end")))
-    return suspects.groupBy("doc").agg(starts.alias("starts"))
+            items, offsets = to_items(batch["text"])
+            row, *fields = anchored_runs(items, offsets, window, gram)
+            yield pa.record_batch([batch["doc"].take(row), *fields], names)
+            # An empty run without an anchor marks where the windows of each text end.
+            end = np.maximum(np.diff(offsets) - window + 1, 0).astype(np.int32)
+            unset = [pa.nulls(len(batch), kind) for kind in (pa.int64(), pa.bool_())]
+            yield pa.record_batch([batch["doc"], end, end, *unset], names)
+
+    doc = texts.schema["doc"].dataType
+    schema = f"doc {doc.simpleString()}, start int, end int, anchor long, periodic boolean"
+    runs = texts.select("doc", "text").mapInArrow(list_runs, schema).select("*", "doc.*")
+    place = [F.first(name).alias(name) for name in (*doc.names, "start", "end")]
+    cleared = (
+        runs.groupBy("anchor", F.when(F.isnull("anchor"), F.col("doc")))
+        .agg(F.expr("count(*) = 1 AND NOT any(periodic) AS is_unique"), *place)
+        .where("is_unique OR anchor IS NULL")
+    )
+    listed = F.arrays_zip(*[F.collect_list(edge).alias(edge) for edge in ("start", "end")])
+    starts = spans.let(spans.merge(listed), lambda merged: spans.gaps(merged, F.lit(0)))
+    suspects = cleared.groupBy(doc.names).agg(starts.alias("starts")).where(F.size("starts") > 0)
+    return suspects.select(F.struct(doc.names).alias("doc"), "starts")
