@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's base counts, the rules' votes, the probability that it is good, and verdict."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assessed = assess_quality(_documents(spark, source_dir))
-    return assessed.select("document.doc_id", *counts, "base_failed", "kept", "p_good", "votes")
+    return assessed.select("doc.doc_id", *counts, "base_failed", "kept", "p_good", "votes")
 
 
 def token_counts(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.common import spans
+from gradecast.llm.common.documents import document_key, without_documents
 from gradecast.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from gradecast.runtime import materialize
 
@@ -116,24 +117,20 @@ def text_signals(text: Column) -> Column:
 
 
 def assess_quality(
-    docs: DataFrame,
-    carry: Sequence[str] = ("doc_id",),
-    rules: Sequence[Rule] = RULES,
-    min_probability: float = MIN_PROBABILITY,
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """One row per input row, with the columns to ``carry`` in the struct ``document``.
+    """Per row: ``doc``, its `text_signals`, ``votes``, ``p_good``, ``base_failed`` and ``kept``.
 
-    The other columns are those of `text_signals`, the rules' ``votes``, the probability ``p_good``,
-    ``base_failed`` and ``kept``. A text fails the base check if it is too short, as null and empty
-    ones are, or mostly repeats itself. Any other text is kept if ``p_good`` reaches the minimum.
-    Every row counts towards the model, so equal texts always get the same verdict.
+    A text fails the base check if it is too short, as null and empty ones are, or repeats too much
+    of itself. Any other text is kept if the probability ``p_good`` reaches the minimum. Every row
+    counts towards the model, repeated ones too, and equal texts always get the same verdict.
 
     The texts are read once and never shuffled: the counts are stored for the fit and the verdict.
     """
-    document, signals = F.struct(*carry), text_signals(F.col("text"))
-    measured = materialize(docs.select(document.alias("document"), signals.alias("signals")))
+    signals = text_signals(F.col("text"))
+    measured = materialize(docs.select(document_key().alias("doc"), signals.alias("signals")))
     votes = F.array(*[rule.vote() for rule in rules])
-    voted = measured.select("document", "signals.*").withColumn("votes", votes)
+    voted = measured.select("doc", "signals.*").withColumn("votes", votes)
     model = LabelModel.fit(voted, "votes", len(rules))
 
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -149,4 +146,5 @@ def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
     """The rows, unchanged, that `assess_quality` keeps."""
-    return assess_quality(docs, ["*"], rules, min_probability).where("kept").select("document.*")
+    rejected = assess_quality(docs, rules, min_probability).where("NOT kept").select("doc")
+    return without_documents(docs, materialize(rejected))

@@ -56,7 +56,7 @@ def test_one_objection_is_outvoted_but_several_are_not(spark, sample_texts):
     refrain = "\n".join(f"{' '.join(plain[at : at + 10])}\noh yes" for at in range(0, 60, 10))
     shouted = " ".join(f"{word.upper()}!!" for word in plain)
     docs = documents(spark, [*sample_texts, (-1, refrain), (-2, shouted)])
-    found = {row.document.doc_id: row for row in assess_quality(docs).collect()}
+    found = {row.doc.doc_id: row for row in assess_quality(docs).collect()}
     assert found[-1].votes.count(BAD) == 1 and found[-1].kept
     assert not found[-2].base_failed and not found[-2].kept
 
