@@ -4,8 +4,8 @@ Two texts are linked if the Jaccard similarity of their shingle sets reaches a t
 is confirmed on the full sets, and a group is what links connect. Buckets can be huge, either with
 near copies or with unrelated texts that share a passage, so the search has three steps:
 
-1. Each member of a bucket is compared with one member, the pivot. If all are linked to it, no other
-   pair of that bucket could change a group.
+1. Each text is compared with one member of its buckets, their pivot, for a few pivots at most. If
+   all members of a bucket prove linked to its pivot, no other pair of it could change a group.
 2. The texts of the remaining buckets are bucketed anew by their rarest shingles. That loses no link
    (prefix filtering; Xiao et al., 2008) and parts texts that only share a passage. These buckets
    are compared with their pivots too.
@@ -30,6 +30,8 @@ from gradecast.llm.common.shingles import minhash_bands, shingle_hashes, shingle
 from gradecast.llm.common.tables import group_sizes, lookup, sharing_a_key
 from gradecast.runtime import broadcast_if_small, lookup_table, materialize
 
+# A text with more pivots than this is in a crowd, which the exact search sorts out more cheaply.
+_PIVOTS_TRIED = 3
 _BATCH_BYTES = 512 * 1024
 
 
@@ -115,10 +117,6 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.where("linked").select("node", "pivot")
 
 
-def _nodes(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-
-
 def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """A row for each shingle that could be the rarest one that a text shares with a linked text.
 
@@ -203,20 +201,25 @@ def _roots(
     crowded = (F.count("*") > 2).alias("crowded")
     members = sharing_a_key(buckets, ["bucket"], F.min("node").alias("pivot"), crowded)
     by_pair = members.where("node != pivot").groupBy("node", "pivot")
-    pairs = materialize(by_pair.agg(F.bool_or("crowded").alias("crowded")))
+    is_tried = F.row_number().over(Window.partitionBy("node").orderBy("pivot")) <= _PIVOTS_TRIED
+    pairs = by_pair.agg(F.bool_or("crowded").alias("crowded"))
+    pairs = materialize(pairs.withColumn("tried", is_tried))
 
-    wanted = lookup_table(sketches.select("node", "place").join(_nodes(pairs), "node", "left_semi"))
+    nodes = pairs.select("node").union(pairs.select("pivot")).distinct()
+    wanted = lookup_table(sketches.select("node", "place").join(nodes, "node", "left_semi"))
     texts = units.join(wanted, "place").select("node", F.col("text").cast("binary"))
     texts = materialize(texts.dropDuplicates(["node"]))
-    compared = _compare(pairs, texts, likeness)
+    compared, untried = _compare(pairs.where("tried"), texts, likeness), pairs.where("NOT tried")
 
-    in_crowds = compared.where("crowded")
-    pivots = group_sizes(in_crowds, ["pivot"], F.bool_and("linked").alias("settled"))
-    doubtful = materialize(pivots.where("NOT settled"))
+    # A failed comparison settles a bucket too, if it has no third member.
+    failed = compared.where("crowded AND NOT linked")
+    doubtful = materialize(untried.select("pivot").union(failed.select("pivot")).distinct())
     if doubtful.isEmpty():
         return connected_components(_links(compared))
-    open_nodes = _nodes(lookup(in_crowds, doubtful, ["pivot"], "left_semi"))
-    return _settle(texts.join(open_nodes, "node", "left_semi"), compared.drop("crowded"), likeness)
+    beside = lookup(compared, doubtful, ["pivot"], "left_semi")
+    open_nodes = untried.select("node").union(beside.select("node")).union(doubtful).distinct()
+    known = compared.select("node", "pivot", "linked")
+    return _settle(texts.join(open_nodes, "node", "left_semi"), known, likeness)
 
 
 def similar_groups(units: DataFrame, banding: Banding, likeness: Likeness) -> DataFrame:
