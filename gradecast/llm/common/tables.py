@@ -14,7 +14,11 @@ ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 MAX_SALTED_KEYS = 10_000
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_RUNNING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of each batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -27,7 +31,7 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(df: DataFrame, *args, **options) -> DataFrame:
         spark = df.sparkSession
         path = folders.new_scratch_folder(spark)
-        with folders.scratch_scope(spark), settings(spark, _FREE_SHUFFLES):
+        with folders.scratch_scope(spark), settings(spark, _WHILE_RUNNING):
             result = compute(df, *args, **options)
             result.write.mode("append").parquet(path)
         return spark.read.schema(result.schema).parquet(path)

@@ -17,7 +17,7 @@ from gradecast.llm.common.arrays import bounded_batches, flat_bytes, offsets_of
 from gradecast.sources import folders
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-BATCH_BYTES = 12 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 # How these vocabularies split a text into pre-tokens. No token spans two pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

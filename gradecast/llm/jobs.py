@@ -55,7 +55,7 @@ def token_counts(spark: SparkSession, source_dir: str, vocabulary: str | None =
     ``n_chars_encoded`` tells how much text had to be encoded again for it.
     """
     docs, tokenizer = _documents(spark, source_dir), load_tokenizer(spark, vocabulary)
-    trees = materialize(build_token_trees(docs, tokenizer))
+    trees = build_token_trees(docs, tokenizer)
     replacements = pii.find_replacements(docs, _pii_key(spark))
     # Going from the last edit to the first leaves the positions of the others as they are.
     edited = with_findings(docs, replacements, lambda of: {"edits": F.reverse(of["edits"])}, "inner")

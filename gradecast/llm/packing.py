@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.common.arrays import ramp
-from gradecast.llm.common.tables import group_sizes
+from gradecast.llm.common.tables import group_sizes, stored
 from gradecast.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -85,6 +85,7 @@ def _best_fit(
     return numbers, offsets
 
 
+@stored
 def pack_sequences(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.common.arrays import bounded_batches, offsets_of
 from gradecast.llm.common.documents import document_key, keyed_texts
+from gradecast.llm.common.tables import stored
 from gradecast.llm.common.tokens import BATCH_BYTES, measure_pieces
 
 LEAF_PIECES = 32
@@ -119,6 +120,7 @@ def _revise(row: dict, encoding: tiktoken.Encoding) -> tuple[str, _SegmentTree,
     return text, tree, n_encoded
 
 
+@stored
 def build_token_trees(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Per row: ``doc``, ``n_tokens``, and the tree as ``char_sums`` and ``token_sums``.
 
@@ -135,6 +137,7 @@ def build_token_trees(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return texts.mapInArrow(build, f"{texts.select('doc').schema.toDDL()}, {_TREE_COLUMNS}")
 
 
+@stored
 def apply_edits(docs: DataFrame, trees: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Edit some documents and update their trees, encoding only the leaves around each edit.
 
