@@ -3,7 +3,9 @@
 The statements are written for clarity, not speed. The tests compare each job with its statement.
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+import string
+
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 BENCHMARK_OVERLAP = rf"""
 WITH docs AS (

@@ -42,7 +42,7 @@ def _n_words(text: str, letter: str = spans.NOT_BLANK) -> Column:
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's base counts, the rules' votes, the probability that it is good, and verdict."""
+    """Each document's base counts, votes, probability of being good, and verdict."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assessed = assess_quality(_documents(spark, source_dir))
     return assessed.select("doc.doc_id", *counts, "base_failed", "kept", "p_good", "votes")
@@ -58,7 +58,8 @@ def token_counts(spark: SparkSession, source_dir: str, vocabulary: str | None =
     trees = build_token_trees(docs, tokenizer)
     replacements = pii.find_replacements(docs, _pii_key(spark))
     # Going from the last edit to the first leaves the positions of the others as they are.
-    edited = with_findings(docs, replacements, lambda of: {"edits": F.reverse(of["edits"])}, "inner")
+    backwards = replacements.withColumn("edits", F.reverse("edits"))
+    edited = with_findings(docs, backwards, lambda found: {"edits": found["edits"]}, "inner")
     recounted = apply_edits(edited, trees, tokenizer).select(
         F.col("previous").alias("doc"), F.col("n_tokens").alias("recount"), "n_chars_encoded"
     )
@@ -121,7 +122,7 @@ def pack_documents(
     text = F.col("text")
     n_tokens = token_count(text, load_tokenizer(docs.sparkSession, vocabulary)) + 1
     cluster = F.when(text != "", F.xxhash64(text))
-    described = docs.select("doc_id", "source", cluster.alias("cluster"), n_tokens.alias("n_tokens"))
+    described = docs.withColumns({"cluster": cluster, "n_tokens": n_tokens})
     return pack_sequences(described, capacity, max_per_source)
 
 
@@ -139,7 +140,9 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return components.select("doc.doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def archived_pages(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the pages as web archives, and report on each from what the archives hold.
 
     ``output_dir`` must not exist yet. Without it the archives go when the application ends.

@@ -95,16 +95,16 @@ def pack_sequences(
     """Place every token of rows with ``doc_id``, ``n_tokens``, ``source`` and ``cluster`` once.
 
     Only a document longer than ``capacity`` is cut, into full chunks and a rest. A sequence never
-    has two chunks of one duplicate cluster, nor more than ``max_per_source`` of one source; set that
-    to None for a corpus with few sources. Null sources and clusters conflict with nothing. A null or
-    negative count is 0, and gives one empty chunk. Each of several repeated rows is placed.
+    has two chunks of one duplicate cluster, nor more than ``max_per_source`` of one source; set
+    that to None for a corpus with few sources. Null sources and clusters conflict with nothing. A
+    null or negative count is 0, and gives one empty chunk. Each of several repeated rows is placed.
 
     Documents are dealt by hash into shards of about ``shard_documents``, which are packed on their
     own. Each thus gets its share of even the largest source or cluster, and the result does not
     depend on how the input is partitioned. Ties go to the smaller id.
 
-    Returns a row per chunk: ``doc_id``, ``source``, ``cluster``, its ``token_start`` in the document,
-    its ``n_tokens``, and its ``offset`` in the sequence ``sequence_id``.
+    Returns a row per chunk: ``doc_id``, ``source``, ``cluster``, its ``token_start`` in the
+    document, its ``n_tokens``, and its ``offset`` in the sequence ``sequence_id``.
     """
     if min(capacity, shard_documents, 1 if max_per_source is None else max_per_source) < 1:
         raise ValueError("The capacity, the limit per source and the shard size must be positive.")

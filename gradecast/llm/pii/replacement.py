@@ -62,7 +62,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
     Surrogates depend on ``key``, so runs with one key agree, except where a draw collides. Without
     a key, one is derived from all the entities found, which is safe only if they are too many to
-    guess. Query plans show the key's hash, which serves as well as the key: keep event logs private.
+    guess. Query plans show the key's hash, which serves as well as the key: keep event logs
+    private.
 
     Adds the ``edits`` of `find_replacements`, which hold no real values.
     """

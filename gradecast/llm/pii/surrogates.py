@@ -93,7 +93,8 @@ def _draw(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     seed = keyed_hash(key, F.concat_ws(":", kind, F.lit(attempt), F.concat(head, body, domain)))
     material = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\p{Nd}]+")), F.lit("0"))
     longer = F.rpad(body, F.length(body) + growth, F.lower(material))
-    drawn = F.concat(head, _scramble(longer, seed), _scramble(domain, keyed_hash(key, domain)), tail)
+    new_domain = _scramble(domain, keyed_hash(key, domain))
+    drawn = F.concat(head, _scramble(longer, seed), new_domain, tail)
 
     def with_check_digit(digits: Column) -> Column:
         stem = F.left(digits, F.length(digits) - 1)

@@ -27,7 +27,7 @@ _CHARS, _TOKENS = 0, 1
 
 
 class _SegmentTree:
-    """Two rows of sums, of characters and of tokens. Node 1 is the root, and n has 2n and 2n + 1."""
+    """Sums of characters and of tokens. Node 1 is the root, and n has children 2n and 2n + 1."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums
@@ -141,10 +141,10 @@ def build_token_trees(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 def apply_edits(docs: DataFrame, trees: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Edit some documents and update their trees, encoding only the leaves around each edit.
 
-    ``docs`` has a list ``edits`` of ``start``, ``end`` and ``replacement``. Each edit applies to the
-    result of those before it, with positions in characters from 0. Positions outside the text move
-    to its nearer end, a null replacement is empty, and an edit without a position is skipped. A
-    document that has no tree for exactly its present text is first encoded in full.
+    ``docs`` has a list ``edits`` of ``start``, ``end`` and ``replacement``. Each edit applies to
+    the result of those before it, with positions in characters from 0. Positions outside the text
+    move to its nearer end, a null replacement is empty, and an edit without a position is skipped.
+    A document that has no tree for exactly its present text is first encoded in full.
 
     Returns for each row the columns of `build_token_trees` for the new text, and ``doc_id``, the
     new ``text``, the key of the ``previous`` version and ``n_chars_encoded``.

@@ -43,7 +43,7 @@ def assemble_captures(records: DataFrame, with_payloads: bool = True) -> DataFra
     Without ``with_payloads`` a response's payload is null, and is neither stored nor shuffled.
     """
     kind = F.col("record_type")
-    content_id = F.concat(F.lit("<urn:sha1:"), F.sha1(F.concat("header", "payload_sha1")), F.lit(">"))
+    content_id = F.format_string("<urn:sha1:%s>", F.sha1(F.concat("header", "payload_sha1")))
     payload = F.when(kind.isin(*COMPANION_TYPES) | F.lit(with_payloads), F.col("payload"))
     records = materialize(
         records.withColumns({"record_id": F.coalesce("record_id", content_id), "payload": payload})
@@ -72,14 +72,15 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``original``: these columns of the capture that ``refers_to`` names.
 
     ``captures`` is a stored table with ``capture_id`` and ``refers_to``. The struct is null for a
-    capture that is no revisit, or whose original is not there. Any share of the captures may revisit
-    the same one.
+    capture that is no revisit, or whose original is not there. Any share of the captures may
+    revisit the same one.
     """
     # Other captures look for their own id, because all null keys would go to one task.
     seeking = captures.withColumn("sought_id", F.coalesce("refers_to", "capture_id"))
     revisits = seeking.where(F.col("refers_to").isNotNull())
-    offered = captures.select(F.col("capture_id").alias("sought_id"), F.struct(*columns).alias("found"))
+    offered = captures.select("capture_id", F.struct(*columns)).toDF("sought_id", "found")
     originals = group_sizes(revisits, ["sought_id"]).join(offered, "sought_id")
-    joined = lookup(seeking, materialize(originals.dropDuplicates(["sought_id"])), ["sought_id"], "left")
+    originals = materialize(originals.dropDuplicates(["sought_id"]))
+    joined = lookup(seeking, originals, ["sought_id"], "left")
     original = F.when(F.col("refers_to").isNotNull(), F.col("found"))
     return joined.withColumn("original", original).drop("sought_id", "found")

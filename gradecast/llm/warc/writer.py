@@ -31,7 +31,8 @@ def _header(first_line: Column | str, fields: Mapping[str, Column | str]) -> Col
 def _record_id(capture: Column, role: str) -> Column:
     """A UUID that follows from the capture, so that a repeated task writes the same ids."""
     digits = F.sha2(F.concat(capture, F.lit(role)), 256)
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-a$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-8$3-a$4-$5>")
 
 
 def _target_uri(url: Column) -> Column:
@@ -121,8 +122,8 @@ def write_archives(
     """Write rows of ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files into a new folder.
 
     Each row becomes a request, a response whose payload is the html in UTF-8, and a metadata record
-    with the id. Of the pages with one payload of ``min_revisit_bytes`` or more, that with the largest
-    id holds it, and the others are revisits of it.
+    with the id. Of the pages with one payload of ``min_revisit_bytes`` or more, that with the
+    largest id holds it, and the others are revisits of it.
 
     A null html is empty, a null or empty url is ``about:blank``, and a null id is the smallest and
     is not written. Repeated rows repeat their records, ids included. Other columns are ignored.

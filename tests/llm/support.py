@@ -38,9 +38,9 @@ def altered(text: str, places: Iterable[int], seed: object = "") -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A documents table from ids and texts, with nulls in its other columns, in three partitions."""
+    """A documents table of three partitions from ids and texts, with nulls in other columns."""
     complete = [
-        (doc_id, text, None, None if doc_id is None else f"s{doc_id % 3}", text and len(text) or None)
+        (doc_id, text, None, f"s{doc_id % 3}" if doc_id else None, len(text) if text else None)
         for doc_id, text in rows
     ]
     return local_table(spark, complete, DOCUMENTS).repartition(3)

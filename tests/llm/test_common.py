@@ -19,7 +19,8 @@ from tests.llm.support import bag
 
 
 def test_spans_merge_and_leave_gaps(spark):
-    cases = [[], [(0, 10)], [(4, 6), (1, 3), (3, 4)], [(1, 9), (2, 3), (5, 6)], [(0, 2), (3, 5)] * 2]
+    cases = [[], [(0, 10)], [(4, 6), (1, 3), (3, 4)], [(1, 9), (2, 3), (5, 6)]]
+    cases.append([(0, 2), (3, 5)] * 2)
     rows = [([{"start": start, "end": end} for start, end in case],) for case in cases]
     merged = local_table(spark, rows, f"given {spans.SPANS}").select(spans.merge(F.col("given")))
     runs = F.col("runs")
@@ -82,7 +83,8 @@ def test_runs_cover_each_window_once_and_expose_every_repeat(texts, window, gram
         for at in range(start, end):
             places.append((row, at))
             by_content.setdefault(texts[row][at : at + window], []).append(number)
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert places == [(row, at) for row, count in enumerate(counts) for at in range(count)]
     for numbers in by_content.values():
         assert len(np.unique(runs.anchor[numbers])) == 1
         assert all(runs.periodic[number] for number in numbers if numbers.count(number) > 1)

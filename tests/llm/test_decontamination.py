@@ -7,7 +7,7 @@ from gradecast.runtime import local_table
 from tests.llm.support import bag, clashes_survive, documents, prose, source_folder, with_clashes
 
 QUESTION = "one two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(9, QUESTION), (9, QUESTION), (10, "Émile said: OK"), (11, "?!"), (12, None), (None, "zzz")]
+ITEMS = [(9, QUESTION)] * 2 + [(10, "Émile said: OK"), (11, "?!"), (12, None), (None, "zzz")]
 TEXTS = [
     (1, "Start. ONE, two-three four\nfive six seven eight nine ten; eleven! End"),
     (2, "one two three four five six seven eight nine"),
@@ -45,7 +45,8 @@ def test_report_by_hand(spark, tmp_path, without_python):
 
 def test_spans_go_also_when_the_benchmark_needs_several_scans(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 2)
-    found = mark_contamination(with_clashes(documents(spark, TEXTS[:-1])), benchmark(spark)).collect()
+    docs = with_clashes(documents(spark, TEXTS[:-1]))
+    found = mark_contamination(docs, benchmark(spark)).collect()
     assert clashes_survive(found)
     assert bag((row.doc_id, row.clean_text) for row in found) == bag(
         [(1, "Start. End"), *TEXTS[1:3], (4, ""), (4, ""), (5, None), (6, ""), (None, "a b")]

@@ -10,7 +10,11 @@ from gradecast.llm import jobs
 from gradecast.llm.common import similarity
 from gradecast.llm.common.shingles import minhash_bands, shingle_hashes, word_hashes
 from gradecast.llm.common.similarity import Banding
-from gradecast.llm.near_dedup import TensoredBanding, drop_near_duplicates, near_duplicate_components
+from gradecast.llm.near_dedup import (
+    TensoredBanding,
+    drop_near_duplicates,
+    near_duplicate_components,
+)
 from tests.llm import brute_force
 from tests.llm.support import (
     altered,

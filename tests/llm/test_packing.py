@@ -53,7 +53,8 @@ def test_each_chunk_went_to_the_tightest_compatible_bin(spark):
 def test_every_token_is_placed_once_whatever_the_partitioning(spark):
     rng = random.Random(6)
     items = [(n, rng.randint(1, 250), "hot" if n % 3 else None, n % 2 * n) for n in range(300)]
-    items += [(900, 0, "a", None), (901, None, "a", 5), (None, 100, None, None), (903, 50_001, "a", 7)]
+    items += [(900, 0, "a", None), (901, None, "a", 5), (None, 100, None, None)]
+    items += [(903, 50_001, "a", 7)]
     items += [(904, 10, "b", None)] * 150
     docs = with_clashes(local_table(spark, items, ITEMS))
     found, again = (pack_sequences(df, 100, 2, 64).collect() for df in (docs, docs.repartition(5)))

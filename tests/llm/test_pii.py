@@ -77,7 +77,7 @@ def test_a_surrogate_has_the_kind_format_and_script_of_its_entity(
 
 
 def test_clean_texts_stay_as_they_are(replaced):
-    assert [(replaced[text].text, replaced[text].edits) for text in CLEAN] == [(t, []) for t in CLEAN]
+    assert all(replaced[text].text == text and replaced[text].edits == [] for text in CLEAN)
 
 
 def test_a_card_keeps_its_network_and_a_valid_checksum(replaced):

@@ -48,5 +48,6 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_run_goes_on_when_a_stage_keeps_nothing(spark, tmp_path):
     docs = documents(spark, [(1, "too short"), (None, None)])
-    packed = corpus_pipeline.run(spark, source_folder(tmp_path, documents=docs, benchmark=benchmark(spark)))
+    folder = source_folder(tmp_path, documents=docs, benchmark=benchmark(spark))
+    packed = corpus_pipeline.run(spark, folder)
     assert "sequence_id" in packed.columns and packed.isEmpty()

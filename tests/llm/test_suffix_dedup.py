@@ -63,7 +63,8 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, as
         return "".join(rng.choices("abcdefgh", k=rng.randrange(30)))
 
     rows = [(n, f"{noise()}a very common phrase!!{noise()}") for n in range(150)]
-    rows += [(None, prose(20, "no id")), (0, prose(20, "same id")), *[(900, prose(20, "twice"))] * 2]
+    rows += [(None, prose(20, "no id")), (0, prose(20, "same id"))]
+    rows += [(900, prose(20, "twice"))] * 2
     found = remove_repeated_bytes(with_clashes(documents(spark, rows)), 24).collect()
     expected = brute_force.without_repeated_bytes([text for _, text in rows], 24)
     assert clashes_survive(found)

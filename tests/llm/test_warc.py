@@ -16,7 +16,8 @@ PAGES = "page_id long, url string, html string"
 def record(kind: str, name: str, *concurrent: str, block: bytes = b"") -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>"]
     lines += [f"WARC-Concurrent-To: <{other}>" for other in concurrent]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n" * 2
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    return b"\r\n\r\n".join([header, block, b""])
 
 
 def gzip_members(data: bytes):
@@ -67,7 +68,8 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path, as_if_large):
     for member in members:
         header, _, rest = member.partition(b"\r\n\r\n")
         assert header.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T07:08:09Z" in header
-        assert header.endswith(b"Content-Length: %d" % (len(rest) - 4)) and rest.endswith(b"\r\n" * 2)
+        assert header.endswith(b"Content-Length: %d" % (len(rest) - 4))
+        assert rest.endswith(b"\r\n\r\n")
 
     captures = assemble_captures(read_records(spark, f"{tmp_path}/out")).collect()
     [full] = [row for row in captures if row.response.record_type == "response"]
