@@ -4,8 +4,8 @@ A student can raise single scores and the clicks of single months, to whole numb
 are not theirs to set: they are worked out again from the advised values. A missing score counts as
 handed in at the mean that fills it.
 
-Every Pass leaf gets a *plan*, a value for each of the tree's numeric features. A plan stands only if
-the row that it describes meets all the rules of its leaf, and so would be routed there.
+Every Pass leaf gets a *plan*, a value for each of the tree's numeric features. A plan stands only
+if the row that it describes meets all the rules of its leaf, and so would be routed there.
 """
 
 from collections.abc import Callable, Sequence
@@ -124,8 +124,8 @@ def _stands(plan: Column) -> Column:
 def advise(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFrame:
     """For each routed row predicted to fail, the easiest Pass leaf that it can work its way to.
 
-    ``target_no`` is the leaf whose plan has the fewest ``changes``, then the lowest Fail share, then
-    the leftmost. It is null, with no changes, if no plan stands. The rows are not shuffled.
+    ``target_no`` is the leaf whose plan has the fewest ``changes``, then the lowest Fail share,
+    then the leftmost. It is null, with no changes, if no plan stands. The rows are not shuffled.
     """
     target = F.struct("fail_share", "leaf_no", "rules", _bounds("low"), _bounds("high"))
     passing = F.when(F.col("prediction") == PASS, target)

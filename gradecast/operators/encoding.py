@@ -96,7 +96,8 @@ class Vocabulary:
         codes = table.where(F.col("column_name").isin(*columns))
         size = F.sum(F.zeroifnull(F.octet_length("value")) + _BYTES_PER_CATEGORY)
         widths, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        for column, width, n_bytes in codes.groupBy("column_name").agg(F.count("*"), size).collect():
+        measured = codes.groupBy("column_name").agg(F.count("*"), size)
+        for column, width, n_bytes in measured.collect():
             widths[column], sizes[column] = width, n_bytes
         return cls(codes.select("column_name", "value", "code", "n"), widths, sizes)
 
@@ -145,7 +146,8 @@ class Vocabulary:
         column of the vocabulary is replaced by its codes.
         """
         for name, column in (codes or dict(zip(self.widths, self.widths))).items():
-            joined = df.join(self._categories(column), F.expr(f"{quoted(column)} <=> category"), "left")
+            same_value = F.expr(f"{quoted(column)} <=> category")
+            joined = df.join(self._categories(column), same_value, "left")
             code = F.expr(f"coalesce(category_code, {unseen})")
             df = joined.withColumn(name, code).drop("category", "category_code")
         return df
@@ -153,7 +155,8 @@ class Vocabulary:
     def with_values(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace these columns of codes by the categories that they stand for."""
         for column in columns:
-            joined = df.join(self._categories(column), F.col(column) == F.col("category_code"), "left")
+            same_code = F.expr(f"{quoted(column)} = category_code")
+            joined = df.join(self._categories(column), same_code, "left")
             df = joined.withColumn(column, F.col("category")).drop("category", "category_code")
         return df
 

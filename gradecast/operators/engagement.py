@@ -20,7 +20,7 @@ def activity_by_period(
         raise ValueError(f"Need at least one period of one day, but got {periods} of {days}.")
 
     def by_period(rows: DataFrame, day: str, *figures: str) -> DataFrame:
-        early = rows.where(F.col(day) < days * periods).withColumn("period", month_bucket(day, days))
+        early = rows.withColumn("period", month_bucket(day, days)).where(f"period <= {periods}")
         return early.groupBy(_KEY).agg(*map(F.expr, figures))
 
     clicked = by_period(

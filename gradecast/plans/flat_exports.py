@@ -78,7 +78,7 @@ def export_flat_horizon(
 
 
 def _read_flat(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, Mapping[str, str]]:
-    """A data set of at most ``width`` fields, and the column that each name of its header stands for.
+    """A data set of at most ``width`` fields, and the column for each name in its header.
 
     Beyond the key the columns are numbered, because names in a header may differ only in case.
     """
@@ -99,7 +99,8 @@ def _summarize_flat(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     def category_of(column: str):
         names = select_family(columns, indicator_prefix(column))
         flags = F.expr(f"CAST(array({', '.join(map(columns.get, names))}) AS ARRAY<DOUBLE>)")
-        return F.get(F.lit(names).cast("array<string>"), F.array_position(flags, 1.0).cast("int") - 1)
+        place = F.array_position(flags, 1.0).cast("int") - 1
+        return F.get(F.lit(names).cast("array<string>"), place)
 
     return rows.select(
         *ENROLMENT,

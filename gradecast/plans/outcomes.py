@@ -156,8 +156,8 @@ def predict_pending_outcomes(
     """Predict the final result of every student who has none yet, with a saved network.
 
     That is the one in ``model_dir``, which needs no known results. Without one, the network of
-    `network_outcomes` is trained and saved first; if nobody's result is known, nothing is predicted.
-    ``fail_risk`` is the probability of failing or withdrawing.
+    `network_outcomes` is trained and saved first; if nobody's result is known, nothing is
+    predicted. ``fail_risk`` is the probability of failing or withdrawing.
     """
     extended = derived.extended(SourceTables(spark, source_dir))
     pending = extended.where(encode_outcome().isNull())
@@ -172,7 +172,10 @@ def predict_pending_outcomes(
 
     encoder, network = load_network(folder)
     predictions = network.predict(encoder.encode(pending)).selectExpr(
-        *ENROLMENT, "prediction", "probabilities", "probabilities[0] + probabilities[1] AS fail_risk"
+        *ENROLMENT,
+        "prediction",
+        "probabilities",
+        "probabilities[0] + probabilities[1] AS fail_risk",
     )
     return output.write("predictions", predictions)
 

@@ -166,7 +166,8 @@ def _live_inputs(tables: SourceTables, usual_split: DataFrame) -> tuple[DataFram
     """
     info = tables["student_info"]
     vocabulary = Vocabulary.fit(info, STUDENT_CATEGORIES)
-    students = vocabulary.only(ORDINAL_CATEGORIES).with_codes(info.withColumn("label", encode_label()))
+    labelled = info.withColumn("label", encode_label())
+    students = vocabulary.only(ORDINAL_CATEGORIES).with_codes(labelled)
     # Course means must come from all students, not just those whose result is known by now.
     features = features_as_of_horizons(
         students, derived.click_totals(tables), derived.submissions(tables), tables["assessments"]

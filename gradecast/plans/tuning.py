@@ -18,9 +18,11 @@ from gradecast.schema import ENROLMENT, TREE
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
+_REPORTED = ["true_fail", "false_fail", "precision", "recall"]
+
 
 def choose_importances(scores: DataFrame, target_recall: float) -> DataFrame:
-    """Mark as ``chosen`` each horizon's smallest importance with enough recall, or with the most."""
+    """Mark as ``chosen`` each horizon's smallest importance with enough recall, or the most."""
     closeness = F.least("recall", F.lit(target_recall))
     preferred = Window.partitionBy("months").orderBy(closeness.desc(), "importance")
     return scores.withColumn("chosen", F.row_number().over(preferred) == 1)
@@ -42,7 +44,8 @@ def tune_fail_importance(
     importances = sorted(set(map(float, importances)))
     rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
     split = sampling.stratified_split(rows, "label", ENROLMENT)
-    train = materialize(sampling.stratified_folds(split.where(IS_TRAINING_ROW), "label", ENROLMENT, folds))
+    train = sampling.stratified_folds(split.where(IS_TRAINING_ROW), "label", ENROLMENT, folds)
+    train = materialize(train)
 
     def held_out_counts(fold: int) -> DataFrame:
         nodes = fit_tree_grid(tree_inputs(train.where(f"fold != {fold}")), vocabulary, importances)
@@ -50,7 +53,7 @@ def tune_fail_importance(
 
     counts = run_together(spark, *[partial(held_out_counts, fold) for fold in range(folds)])
     scores = metrics.pass_fail_scores(reduce(DataFrame.union, counts), TREE).selectExpr(
-        *TREE, "n", "true_fail + false_pass AS n_fail", "true_fail", "false_fail", "precision", "recall"
+        *TREE, "n", "true_fail + false_pass AS n_fail", *_REPORTED
     )
     scores = materialize(choose_importances(scores, target_recall))
 

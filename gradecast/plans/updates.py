@@ -188,7 +188,8 @@ def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[Source
         delivered = store.feeds["studentVle"]
         log.append(0, tables["student_vle"])
         for batch in delivered.batches():
-            log.append(batch, delivered.read([batch]).withColumn("loaded_at", F.current_timestamp()))
+            late = delivered.read([batch])
+            log.append(batch, late.withColumn("loaded_at", F.current_timestamp()))
         schema = derived.click_totals(tables).schema
         totals = KeyedTable(spark, output.path_of("monthly_clicks"), schema, ENROLMENT)
         for batch in totals.pending(log.batches()):
@@ -196,7 +197,11 @@ def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[Source
             totals.accumulate(batch, added, clicks.add_up_totals)
         return totals.read()
 
-    keys = {"student_info": ENROLMENT, "student_registration": ENROLMENT, "student_assessment": _SUBMISSION}
+    keys = {
+        "student_info": ENROLMENT,
+        "student_registration": ENROLMENT,
+        "student_assessment": _SUBMISSION,
+    }
     monthly, *copies = run_together(
         spark, click_totals, *[partial(corrected, *table) for table in keys.items()]
     )
@@ -209,9 +214,9 @@ def rescore_after_deliveries(
     """The nightly job: apply all delivered feeds, score again, and tell whose warning has changed.
 
     The first run saves the trees with the category codes and scores from before any delivery. Later
-    scores keep those codes, so a new category cannot shift anyone else's; it gets code 0. ``change``
-    is 'added', 'removed', 'flagged', 'cleared' or 'same', and all but the last are also written to
-    ``changed_warnings``.
+    scores keep those codes, so a new category cannot shift anyone else's; it gets code 0.
+    ``change`` is 'added', 'removed', 'flagged', 'cleared' or 'same', and all but the last are also
+    written to ``changed_warnings``.
     """
     tables = SourceTables(spark, source_dir)
     output = OutputFolder.for_job(spark, output_dir, "rescore_after_deliveries")
@@ -231,7 +236,8 @@ def rescore_after_deliveries(
             folders.write_marker(spark, marker)
         return output.read(name).toDF(*key, "old_prediction", "old_fail_share")
 
-    old, (updated, monthly) = run_together(spark, old_scores, partial(_apply_all_feeds, tables, output))
+    apply_feeds = partial(_apply_all_feeds, tables, output)
+    old, (updated, monthly) = run_together(spark, old_scores, apply_feeds)
     features = enrolments.extend(derived.own_features(updated, monthly))
     new = output.write("predictions", scores(enrolments.filter_graded(features)))
     change = (

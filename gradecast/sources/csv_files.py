@@ -73,7 +73,8 @@ def _whole_records(spark: SparkSession, path: str, files: Sequence[str]) -> Data
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The fields and ``modified`` of `_whole_records`, once each file's header has been checked."""
     options = {**DIALECT, "mode": "FAILFAST"}
-    names = F.from_csv("text", ", ".join(f"{quoted(name)} string" for name in schema.names), options)
+    all_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
+    names = F.from_csv("text", all_text, options)
     expected = F.struct(*[F.lit(name).alias(name) for name in schema.names])
     complaint = F.format_string(f"The header of %s should be {schema.names}.", "file")
     fields = F.when(F.col("number") > 0, F.from_csv("text", schema.toDDL(), options))

@@ -23,7 +23,9 @@ class RunningGrades:
     def __init__(self, output: OutputFolder):
         schema = f"{grades.SUMMARY_SCHEMA}, last_loaded_at timestamp"
         path = output.path_of("summaries")
-        self.table = KeyedTable(output.spark, path, schema, ENROLMENT, cluster_by=PRESENTATION_FIRST)
+        self.table = KeyedTable(
+            output.spark, path, schema, ENROLMENT, cluster_by=PRESENTATION_FIRST
+        )
 
     def add(self, submissions: DataFrame, batch: int) -> None:
         last_load = F.max("last_loaded_at").alias("last_loaded_at")

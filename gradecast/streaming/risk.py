@@ -41,7 +41,9 @@ class _RiskScores:
         self.nodes = trees.nodes(importance)
         self.saved_codes = trees.saved_codes()
         self.grades = RunningGrades(output)
-        self.clicks = table("monthly_clicks", _CLICKS_SCHEMA, ENROLMENT, cluster_by=PRESENTATION_FIRST)
+        self.clicks = table(
+            "monthly_clicks", _CLICKS_SCHEMA, ENROLMENT, cluster_by=PRESENTATION_FIRST
+        )
         self.categories = table("categories", _CATEGORIES_SCHEMA, COURSE)
         self.predictions = table("predictions", _PREDICTIONS_SCHEMA, COURSE)
 

@@ -9,7 +9,8 @@ from tests.support import defined, write_sources
 def leaf_of(tree: dict, row: dict) -> int:
     node = tree[0]
     while node.left_no >= 0:
-        is_own_region = node.feature == f"region__{'nan' if row['region'] is None else row['region']}"
+        region = "nan" if row["region"] is None else row["region"]
+        is_own_region = node.feature == f"region__{region}"
         goes_left = row.get(node.feature, is_own_region) <= node.threshold
         node = tree[node.left_no if goes_left else node.right_no]
     return node.node_no
@@ -32,7 +33,8 @@ def test_following_the_advice_leads_to_its_target(spark, medium):
 
     for one in advice:
         row, tree = inputs[one[:4]], trees[one.months]
-        assert leaf_of(tree, row) == one.leaf_no and bool(one.changes) == (one.target_no is not None)
+        assert leaf_of(tree, row) == one.leaf_no
+        assert bool(one.changes) == (one.target_no is not None)
         for feature, value, advised in one.changes:
             assert row[feature] == value < advised == int(advised)
             assert feature in CLICK_MONTHS or (feature in SCORE_SLOTS and advised <= 100)

@@ -200,6 +200,7 @@ def test_a_click_benchmark_too_large_for_a_double_is_exact(spark, tmp_path):
 
 def test_an_infinite_value_is_in_no_bin(spark, tmp_path):
     first, *others = CAMPUS["student_assessment"]
-    source = write_sources(tmp_path, student_assessment=[(*first[:4], float("inf"), first[5]), *others])
+    infinite = (*first[:4], float("inf"), first[5])
+    source = write_sources(tmp_path, student_assessment=[infinite, *others])
     bins = JOBS["source_histograms"](spark, source, {"student_assessment": {"score": 2}})
     assert rows_of(bins, "bin_low", "bin_high", "n") == [(40, 70, 2), (70, 100, 2)]

@@ -1,6 +1,7 @@
 import pytest
 
-from gradecast.operators.enrolments import features_from_histories
+from gradecast.jobs import JOBS
+from gradecast.operators.enrolments import extend, features_from_histories
 from gradecast.operators.horizons import TREE_INPUT_COLUMNS, tree_inputs
 from gradecast.plans import derived
 from gradecast.plans.features import (
@@ -86,6 +87,8 @@ def test_histories_and_logs_give_the_same_features(spark, awkward, tmp_path):
     prepared = prepare_enrolments(spark, awkward, str(tmp_path))
     from_logs = derived.own_features(SourceTables(spark, awkward))
     assert_same_table(features_from_histories(prepared), from_logs)
+    extended = JOBS["extend_features"](spark, "not read", prepared_dir=str(tmp_path))
+    assert_same_table(extended, extend(from_logs))
     reader = spark.read.options(header=True, multiLine=True, escape='"')
     exported = reader.csv(str(tmp_path / "prepared_csv"))
     assert (exported.columns, exported.count()) == (prepared.columns, prepared.count())

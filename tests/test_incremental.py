@@ -84,4 +84,5 @@ def test_the_files_of_a_clustered_snapshot_hold_separate_ranges(spark, tmp_path)
         table.upsert(0, spark.range(400).selectExpr("int(id) AS key", "id AS value").repartition(4))
     files = sorted(tmp_path.glob("snapshots/*/*.parquet"))
     assert len(files) > 1
-    assert [key for file in files for key in pq.read_table(file)["key"].to_pylist()] == [*range(400)]
+    keys = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
+    assert keys == list(range(400))

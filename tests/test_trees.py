@@ -184,7 +184,8 @@ def test_partitioning_does_not_change_a_tree_whose_thresholds_are_sampled(spark)
     rows = rows.selectExpr("*", "int(x + y + sin(7 * id) > 0.5) AS label")
     design, vocabulary = replace(TOY, max_bins=32), Vocabulary.fit(rows, ["shade"])
     first, second = (
-        rows_of(fit_trees(rows.repartition(n), vocabulary, [(3, 2)], design, ["id"])) for n in (1, 5)
+        rows_of(fit_trees(rows.repartition(n), vocabulary, [(3, 2)], design, ["id"]))
+        for n in (1, 5)
     )
     assert first == second
 

@@ -16,7 +16,7 @@ def test_folds_share_each_class_evenly_whatever_the_partitioning(spark):
 
 
 def test_the_smallest_importance_with_enough_or_else_the_most_recall_is_chosen(spark):
-    rows = [(1.0, 1, 0.7), (1.5, 1, 0.8), (2.0, 1, 0.9), (1.0, 2, 0.5), (1.5, 2, 0.6), (2.0, 2, 0.6)]
+    rows = zip([1.0, 1.5, 2.0] * 2, [1, 1, 1, 2, 2, 2], [0.7, 0.8, 0.9, 0.5, 0.6, 0.6])
     scores = local_table(spark, rows, "importance double, months int, recall double")
     assert rows_of(choose_importances(scores, 0.8).where("chosen"), *TREE) == [(1.5, 1), (1.5, 2)]
 
