@@ -62,3 +62,21 @@ def test_a_leaf_is_out_of_reach_if_the_advice_would_push_a_mean_too_high(spark,
         (*NEW, 3): [("vle_click_month_2", 0, 26)],
         (*NEW, 4): [],
     }
+
+
+def test_advice_asks_only_for_more_of_what_can_be_improved(spark, tmp_path):
+    # Gender code 0 always fails. The others pass with a mean score above 85.
+    tree = [
+        (1, 1, 0, 1, 2, "gender", 0.5, 2.0, 1.0),
+        (1, 1, 1, -1, -1, "", -2.0, 1.0, 0.0),
+        (1, 1, 2, 3, 4, "average_score", 85.0, 1.0, 1.0),
+        (1, 1, 3, -1, -1, "", -2.0, 1.0, 0.0),
+        (1, 1, 4, -1, -1, "", -2.0, 0.0, 1.0),
+    ]
+    advice = actionable_advice(spark, write_sources(tmp_path, **{**CAMPUS, "stored_trees": tree}))
+    assert {row[1:4]: (row.target_no, *map(tuple, row.changes)) for row in advice.collect()} == {
+        (*OLD, 1): (None,),
+        (*OLD, 2): (4, ("assessment_1_score", 80, 86)),
+        (*NEW, 1): (None,),
+        (*NEW, 3): (4, ("assessment_1_score", 40, 86)),
+    }
