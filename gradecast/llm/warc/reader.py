@@ -76,13 +76,18 @@ def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _file_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The ``content`` of each ``file`` in order, within one task, cut where `_DELIMITER` was.
 
-    Compressed files stream through Spark's text reader, which never splits them. It would split
-    plain files at places that may lie inside a record, so those are read whole.
+    Spark's text reader never splits a compressed file. It splits a plain one at places that may lie
+    inside a record, so those pieces are put back in order by a sort, which can spill to disk.
     """
-    compressed = spark.read.text(path, lineSep=_DELIMITER, pathGlobFilter="*.warc.gz")
-    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(path)
-    pieces = compressed.select("_metadata.file_path", F.col("value").cast("binary"))
-    return pieces.union(plain.select("path", "content")).toDF("file", "content")
+
+    def pieces(pattern: str, *more: Column) -> DataFrame:
+        cut = spark.read.text(path, lineSep=_DELIMITER, pathGlobFilter=pattern)
+        file, content = F.col("_metadata.file_path"), F.col("value").cast("binary")
+        return cut.select(file.alias("file"), content.alias("content"), *more)
+
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    plain = pieces("*.warc", place).repartition("file").sortWithinPartitions("file", "place")
+    return pieces("*.warc.gz").union(plain.drop("place"))
 
 
 def field_values(header: Column, name: str) -> Column:
@@ -103,7 +108,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``payload_bytes`` and the hex ``payload_sha1`` are measured, not taken from the header.
 
     A record that is cut short, or has no length, is returned as ``damaged``. Bytes between records
-    are skipped. A file is read by one task; a plain one must fit in memory and be below 2 GB.
+    are skipped. Files are streamed, so only a record has to fit in memory.
     """
     schema = "file string, header string, http_header string, payload binary, damaged boolean"
     records = _file_pieces(spark, path).mapInArrow(_split_records, schema)

@@ -5,9 +5,12 @@ import hashlib
 import zlib
 from datetime import UTC, datetime
 
+import pytest
+
 from gradecast.llm import jobs
 from gradecast.llm.warc import assemble_captures, read_records, write_archives
 from gradecast.runtime import local_table
+from gradecast.session import settings
 from tests.llm.support import bag, prose, source_folder, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -114,3 +117,21 @@ def test_captures_are_assembled_across_files_and_link_directions(spark, tmp_path
         ("<r2>", (b"", False), ["<q2>"], ["<both>", "<m2>"]),
         ("<r3>", (b"\xff\x00", False), [], []),
     ]
+
+
+@pytest.mark.parametrize("split_bytes", [3, 7, 100])
+def test_plain_files_are_read_in_pieces_wherever_they_are_split(spark, tmp_path, split_bytes):
+    nested = b"\n" + record("response", "inner", block=b"abc") * 2
+    blocks = [b"\xff\x00\r", nested, b"", b"\nWARC/\nWARC/\n\nWAR", b"end\nWARC/"]
+    expected = []
+    for file, own in [("a", blocks), ("b", blocks[::-2])]:
+        named = [(f"{file}{number}", block) for number, block in enumerate(own)]
+        records = [record("resource", name, block=block) for name, block in named]
+        (tmp_path / f"{file}.warc").write_bytes(b"".join(records))
+        expected += [(f"<{name}>", block, False) for name, block in named]
+    (tmp_path / "empty.warc").touch()
+
+    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"]
+    with settings(spark, dict.fromkeys(limits, str(split_bytes))):
+        found = read_records(spark, str(tmp_path)).select("record_id", "payload", "damaged")
+        assert bag(found.collect()) == bag(expected)
