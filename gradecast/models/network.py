@@ -6,18 +6,19 @@ own copy for a few epochs; the copies are averaged; and the next pass starts fro
 parameter vectors leave the executors. The shards depend on the rows alone, so the size of the
 cluster does not change the result.
 
-Examples have ``inputs`` (an array of numbers), an ``outcome`` and a ``split``.
+Examples have ``inputs`` (an array of numbers), an ``outcome`` and a ``split``. If indicators follow
+the numbers, they are not spelled out: ``ones`` has the place of each category's 1, or -1 for none.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import share
@@ -33,6 +34,10 @@ cloudpickle.register_pickle_by_value(tasks)
 _FAN_IN = 64
 
 
+def _ones(examples: DataFrame) -> Column:
+    return (F.col("ones") if "ones" in examples.columns else F.array()).cast("array<int>")
+
+
 @dataclass(frozen=True)
 class NetworkSettings:
     hidden_units: int = 128
@@ -66,10 +71,11 @@ class Network:
         apply = partial(tasks.probabilities, self.shape, self.parameters)
 
         @F.arrow_udf("array<double>")
-        def probabilities(inputs: pa.Array) -> pa.Array:
-            return apply(inputs)
+        def probabilities(numbers: pa.Array, ones: pa.Array) -> pa.Array:
+            return apply(numbers, ones)
 
-        return examples.withColumn("probabilities", probabilities("inputs")).withColumn(
+        scored = examples.withColumn("probabilities", probabilities("inputs", _ones(examples)))
+        return scored.withColumn(
             "prediction", F.expr("int(array_position(probabilities, array_max(probabilities)) - 1)")
         )
 
@@ -77,20 +83,22 @@ class Network:
 @dataclass(frozen=True)
 class _Shards:
     table: DataFrame
+    width: int
     count: int
 
     @classmethod
     def pack(
         cls, examples: DataFrame, keys: Sequence[str], width: int, count: int, seed: int
     ) -> "_Shards":
-        rows = examples.selectExpr(*keys, "inputs", "outcome", "split = 'train' AS is_train")
-        pack = partial(tasks.pack_shard, width)
-        packed = deal(rows, keys, count, seed).mapInArrow(pack, tasks.SHARD_SCHEMA)
-        return cls(checkpoint(packed), count)
+        is_train = F.expr("split = 'train' AS is_train")
+        rows = examples.select(*keys, "inputs", _ones(examples).alias("ones"), "outcome", is_train)
+        packed = deal(rows, keys, count, seed).mapInArrow(tasks.pack_shard, tasks.SHARD_SCHEMA)
+        return cls(checkpoint(packed), width, count)
 
     def total(self, measure: Callable[[tasks.Shard], np.ndarray]) -> np.ndarray:
         """Compute an array on every shard and add them up in a tree. The result is flat."""
-        parts = self.table.mapInArrow(partial(tasks.measure_shards, measure), tasks.TOTAL_SCHEMA)
+        on_shards = partial(tasks.measure_shards, self.width, measure)
+        parts = self.table.mapInArrow(on_shards, tasks.TOTAL_SCHEMA)
         remaining = self.count
         while remaining > _FAN_IN:
             remaining = math.ceil(remaining / _FAN_IN)
@@ -147,9 +155,13 @@ def train_network(
     keys: Sequence[str],
     width: int,
     settings: NetworkSettings = NetworkSettings(),
+    sizes: Mapping[int, int] | None = None,
 ) -> Training:
-    """Train on the 'train' examples, which have ``width`` inputs each and unique ``keys``."""
-    sizes = class_sizes(examples.where("split = 'train'"), "outcome")
+    """Train on the 'train' examples, which have ``width`` inputs each and unique ``keys``.
+
+    ``sizes`` may supply their number for each outcome, if it is known already.
+    """
+    sizes = sizes or class_sizes(examples.where("split = 'train'"), "outcome")
     n_train = sum(sizes.values())
     weights = balanced_weights(sizes) if settings.balance_classes else {}
     class_weights = np.array([weights.get(code, 1) for code in range(len(OUTCOMES))], np.float32)

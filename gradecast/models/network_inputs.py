@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gradecast.functions.outcomes import encode_outcome
 from gradecast.models.network import Network
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.horizons import fit_encoders
 from gradecast.operators.scaling import MinMaxBounds, column_mean, fill_numbers
 from gradecast.runtime import run_together
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES, STUDENT_CATEGORIES
@@ -26,9 +25,17 @@ class NetworkEncoder:
 
     @classmethod
     def fit(cls, extended: DataFrame) -> "NetworkEncoder":
-        mean_grade = column_mean(extended, "average_score")
-        filled = fill_numbers(extended, NUMERIC_FEATURES, average_score=mean_grade)
-        return cls(mean_grade, *fit_encoders(filled, STUDENT_CATEGORIES))
+        def fit_numbers() -> tuple[float, MinMaxBounds]:
+            mean = column_mean(extended, "average_score")
+            filled = fill_numbers(extended, NUMERIC_FEATURES, average_score=mean)
+            return mean, MinMaxBounds.fit(filled, NUMERIC_FEATURES)
+
+        (mean_grade, bounds), vocabulary = run_together(
+            extended.sparkSession,
+            fit_numbers,
+            partial(Vocabulary.fit, extended, STUDENT_CATEGORIES),
+        )
+        return cls(mean_grade, vocabulary, bounds)
 
     @property
     def width(self) -> int:
@@ -36,9 +43,11 @@ class NetworkEncoder:
 
     def encode(self, extended: DataFrame) -> DataFrame:
         filled = fill_numbers(extended, NUMERIC_FEATURES, average_score=self.mean_grade)
-        inputs = F.concat(F.array(NUMERIC_FEATURES), self.vocabulary.one_hot())
         return self.bounds.scale(self.vocabulary.with_codes(filled)).select(
-            *ENROLMENT, encode_outcome().alias("outcome"), inputs.alias("inputs")
+            *ENROLMENT,
+            encode_outcome().alias("outcome"),
+            F.array(NUMERIC_FEATURES).alias("inputs"),
+            self.vocabulary.one_hot_places(len(NUMERIC_FEATURES)).alias("ones"),
         )
 
 

@@ -1,14 +1,19 @@
 """What one task does for `gradecast.models.network`: NumPy on a single shard of rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SHARD_SCHEMA = "seed bigint, inputs binary, outcomes binary, is_train binary"
+SHARD_SCHEMA = "seed bigint, numbers binary, ones binary, outcomes binary, is_train binary"
 TOTAL_SCHEMA = "total binary"
 
+# Rows are scored in blocks of about this many input values.
+_BLOCK_VALUES = 1_000_000
+
 
 class Shape(NamedTuple):
     """The layer sizes of a network, whose parameters travel as one flat vector."""
@@ -25,25 +30,50 @@ class Shape(NamedTuple):
         return [first, first_bias, second, second_bias]
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """Rows of ``width`` inputs, kept as their leading ``numbers`` and the places of their ``ones``.
+
+    Only the rows that are indexed get their zeros, so a shard does not grow with the categories.
+    """
+
+    numbers: np.ndarray
+    ones: np.ndarray
+    width: int
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
+        numbers = self.numbers[rows]
+        # A place of -1 stands for none, and lands in a spare last column.
+        full = np.zeros((len(numbers), self.width + 1), numbers.dtype)
+        full[:, : numbers.shape[1]] = numbers
+        full[np.arange(len(numbers))[:, None], self.ones[rows]] = 1
+        return full[:, :-1]
+
+
 class Shard(NamedTuple):
     seed: int
-    inputs: np.ndarray
+    inputs: Inputs | np.ndarray
     outcomes: np.ndarray
     is_train: np.ndarray
 
 
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def pack_shard(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition into one row of dense buffers, which later passes use without decoding."""
+def pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition into one row of flat buffers, which later passes use without decoding."""
     batches = list(batches)
     if batches:
         rows = pa.concat_batches(batches)
         shard = {
             "seed": rows["draw"][0].as_py() % 2**32,
-            "inputs": as_matrix(rows["inputs"], width).astype(np.float32).tobytes(),
+            "numbers": as_matrix(rows["inputs"]).astype(np.float32).tobytes(),
+            "ones": as_matrix(rows["ones"]).astype(np.int32).tobytes(),
             "outcomes": rows["outcome"].to_numpy().astype(np.int8).tobytes(),
             "is_train": rows["is_train"].to_numpy(zero_copy_only=False).tobytes(),
         }
@@ -55,12 +85,14 @@ def _as_total(values: np.ndarray) -> pa.RecordBatch:
 
 
 def measure_shards(
-    measure: Callable[[Shard], np.ndarray], batches: Iterable[pa.RecordBatch]
+    width: int, measure: Callable[[Shard], np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             outcomes = np.frombuffer(row["outcomes"], np.int8)
-            inputs = np.frombuffer(row["inputs"], np.float32).reshape(len(outcomes), -1)
+            numbers = np.frombuffer(row["numbers"], np.float32).reshape(len(outcomes), -1)
+            ones = np.frombuffer(row["ones"], np.int32).reshape(len(outcomes), -1)
+            inputs = Inputs(numbers, ones, width)
             is_train = np.frombuffer(row["is_train"], np.bool_)
             yield _as_total(measure(Shard(row["seed"], inputs, outcomes, is_train)))
 
@@ -84,11 +116,21 @@ def _forward(
     return hidden, _log_softmax(multiply(hidden, second) + second_bias)
 
 
-def probabilities(shape: Shape, parameters: np.ndarray, inputs: pa.Array) -> pa.Array:
+def _log_probabilities(
+    layers: Sequence[np.ndarray], inputs: Inputs | np.ndarray, multiply: Callable = np.matmul
+) -> np.ndarray:
+    step = max(_BLOCK_VALUES // len(layers[0]), 1)
+    blocks = (inputs[first : first + step] for first in range(0, max(len(inputs), 1), step))
+    return np.concatenate([_forward(layers, block, multiply)[1] for block in blocks])
+
+
+def probabilities(
+    shape: Shape, parameters: np.ndarray, numbers: pa.Array, ones: pa.Array
+) -> pa.Array:
     """Each row's class probabilities. Unlike BLAS, einsum treats all rows of a batch alike."""
     layers = shape.layers(parameters.astype(np.float64))
-    matrix = as_matrix(inputs, shape.inputs)
-    _, logs = _forward(layers, matrix, lambda left, right: np.einsum("ij,jk->ik", left, right))
+    inputs = Inputs(as_matrix(numbers), as_matrix(ones), shape.inputs)
+    logs = _log_probabilities(layers, inputs, partial(np.einsum, "ij,jk->ik"))
     lists = pa.FixedSizeListArray.from_arrays(np.exp(logs).ravel(), shape.outputs)
     return lists.cast(pa.list_(pa.float64()))
 
@@ -146,7 +188,7 @@ def loss_sums(
     members = np.stack([shard.is_train, ~shard.is_train]).astype(np.float64)
     sums = []
     for parameters in history:
-        _, logs = _forward(shape.layers(parameters), shard.inputs)
+        logs = _log_probabilities(shape.layers(parameters), shard.inputs)
         losses = -weights * logs[np.arange(len(logs)), shard.outcomes]
         hits = logs.argmax(axis=1) == shard.outcomes
         sums.append(members @ np.column_stack([np.ones_like(weights), weights, losses, hits]))

@@ -173,6 +173,14 @@ class Vocabulary:
             parts.append(f"slice({lone_one}, {width + 1} - {quoted(column)}, {width})")
         return F.expr(f"concat({', '.join(parts)})")
 
+    def one_hot_places(self, start: int = 0) -> Column:
+        """Where `one_hot` has each column's 1, counted from ``start``. Unseen is -1."""
+        places = [
+            f"if({quoted(name)} < 0, -1, {quoted(name)} + {start + self.first_indicator(name)})"
+            for name in self.widths
+        ]
+        return F.expr(f"array({', '.join(places)})")
+
     def code_from_one_hot(self, indicators: str, column: str) -> Column:
         """Collapse one column's part of a `one_hot` array to its code, or -1 if unseen."""
         start, width = self.first_indicator(column) + 1, self.widths[column]

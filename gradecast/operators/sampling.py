@@ -28,6 +28,12 @@ def class_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
     return quotas
 
 
+def training_sizes(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
+    """The sizes of the classes that `stratified_split` leaves for training."""
+    quotas = class_quotas(sizes, test_share)
+    return {label: size - quotas[label] for label, size in sizes.items() if size > quotas[label]}
+
+
 def _per_class(label: str, values: Mapping[int, Column | int]) -> Column:
     pairs = [F.lit(part) for pair in values.items() for part in pair]
     return F.try_element_at(F.create_map(pairs), F.col(label))
@@ -62,6 +68,7 @@ def stratified_split(
     keys: Sequence[str],
     test_share: float = 0.1,
     seed: int = SPLIT_SEED,
+    sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """The rows with an integer ``label``, marked 'train' or 'test' in a ``split`` column.
 
@@ -70,11 +77,12 @@ def stratified_split(
 
     The table is neither sorted nor shuffled. Two narrow scans find the last draw that each class
     admits, and the split is a comparison with it. Materialize an input that is costly to compute.
+    ``sizes`` may supply the `class_sizes` of the labelled rows, which spares the first scan.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must be between 0 and 1, not {test_share}.")
     labelled = df.where(F.col(label).isNotNull())
-    sizes = class_sizes(labelled, label)
+    sizes = sizes or class_sizes(labelled, label)
     quotas = {value: quota for value, quota in class_quotas(sizes, test_share).items() if quota}
     if not quotas:
         return labelled.withColumn("split", F.lit("train"))

@@ -16,7 +16,7 @@ from gradecast.models.network import NetworkSettings, Training, train_network
 from gradecast.models.network_inputs import NetworkEncoder, load_network, save_network
 from gradecast.operators.metrics import outcome_scores
 from gradecast.operators.profiling import stack_tables
-from gradecast.operators.sampling import stratified_split
+from gradecast.operators.sampling import class_sizes, stratified_split, training_sizes
 from gradecast.operators.scaling import column_mean, fill_numbers
 from gradecast.plans import derived
 from gradecast.plans.encoding import ORDINAL_CODES, with_ordinal_codes
@@ -87,13 +87,20 @@ class _Experiment:
     test_share: float
     settings: NetworkSettings
 
-    def examples(self, extended: DataFrame, encoder: NetworkEncoder) -> DataFrame:
-        encoded = materialize(encoder.encode(extended))
-        return stratified_split(encoded, "outcome", ENROLMENT, self.test_share)
+    def split(self, extended: DataFrame, encoder: NetworkEncoder) -> tuple[DataFrame, dict]:
+        """The examples, and how many of each outcome are for training."""
+        outcomes = extended.select(encode_outcome().alias("outcome")).dropna()
+        encoded, sizes = run_together(
+            extended.sparkSession,
+            lambda: materialize(encoder.encode(extended)),
+            partial(class_sizes, outcomes, "outcome"),
+        )
+        examples = stratified_split(encoded, "outcome", ENROLMENT, self.test_share, sizes=sizes)
+        return examples, training_sizes(sizes, self.test_share)
 
     def train(self, extended: DataFrame, encoder: NetworkEncoder) -> tuple[DataFrame, Training]:
-        examples = self.examples(extended, encoder)
-        return examples, train_network(examples, ENROLMENT, encoder.width, self.settings)
+        examples, sizes = self.split(extended, encoder)
+        return examples, train_network(examples, ENROLMENT, encoder.width, self.settings, sizes)
 
     def predict(
         self, extended: DataFrame, output: OutputFolder, model_dir: str | None
@@ -106,7 +113,7 @@ class _Experiment:
             save_network(encoder, network, output.subfolder("network"))
         else:
             encoder, network = load_network(OutputFolder(output.spark, model_dir))
-            examples = self.examples(extended, encoder)
+            examples, _ = self.split(extended, encoder)
         return network.predict(examples).select(*_PREDICTION_COLUMNS, "probabilities")
 
 

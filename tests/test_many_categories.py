@@ -49,3 +49,5 @@ def test_the_encoder_takes_any_number_of_categories(spark, crowd):
     vocabulary = Vocabulary.fit(info, ["gender", "region"])
     last = vocabulary.with_codes(info.where(f"id_student = {N - 1}"))
     assert last.select(vocabulary.one_hot()).first()[0] == [1, *[0] * (N - 1), 1]
+    unseen_gender = last.selectExpr("-1 AS gender", "region")
+    assert unseen_gender.select(vocabulary.one_hot_places(20)).first()[0] == [-1, 20 + N]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradecast.models import network, network_tasks
 from gradecast.models.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from gradecast.models.network import NetworkSettings, train_network
+from gradecast.operators.sampling import class_sizes, stratified_split, training_sizes
 from gradecast.plans import outcomes
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES, STUDENT_CATEGORIES
@@ -93,6 +94,25 @@ def test_training_ignores_test_labels_partitioning_and_how_copies_are_added(corn
     assert found == pytest.approx(expected, abs=1e-5)
 
 
+def test_places_of_ones_give_the_same_network_as_spelled_out_indicators(corners, monkeypatch):
+    monkeypatch.setattr(network_tasks, "_BLOCK_VALUES", 250)
+    places = corners.withColumn("ones", F.expr("array(2 + id % 2, if(id % 3 = 0, -1, 3 + id % 3))"))
+    indicators = F.expr("transform(sequence(2, 5), place -> double(array_contains(ones, place)))")
+    spelled_out = places.withColumn("inputs", F.concat("inputs", indicators)).drop("ones")
+
+    def probabilities(examples):
+        scored = train_network(examples, ["id"], 6, QUICK).network.predict(examples)
+        return np.stack(scored.toPandas().sort_values("id").probabilities)
+
+    assert probabilities(places) == pytest.approx(probabilities(spelled_out), abs=1e-5)
+
+
+def test_training_sizes_follow_from_the_quotas(spark):
+    rows = local_table(spark, enumerate([0] * 6 + [2] + [3] * 3), "id int, outcome int")
+    train = stratified_split(rows, "outcome", ["id"], 0.7).where("split = 'train'")
+    assert training_sizes({0: 6, 2: 1, 3: 3}, 0.7) == class_sizes(train, "outcome") == {0: 2, 3: 1}
+
+
 @pytest.fixture(scope="module")
 def network_inputs(large):
     numbers = defined("impute_column_mean", large).to_pandas().set_index(ENROLMENT)
