@@ -1,6 +1,6 @@
 """From the feature table to the numbers that models take."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,23 +44,25 @@ def category_vocabulary(
     return output.write("vocabulary", Vocabulary.fit(graded, ENCODED_CATEGORIES).to_table())
 
 
-def encode_variants(graded: DataFrame) -> tuple[dict[str, DataFrame], Vocabulary]:
+def encode_variants(
+    graded: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[dict[str, DataFrame], Vocabulary]:
     """The unscaled and the scaled feature table, and the vocabulary of their indicators.
 
-    The rows are joined and encoded once and stored. Both variants are plain scans of that.
+    The rows are joined and encoded once and kept by ``store``. Both variants are scans of that.
     """
     vocabulary, bounds = horizons.fit_encoders(graded, ENCODED_CATEGORIES)
-    unscaled = materialize(horizons.encode_features(graded, vocabulary))
+    unscaled = store(horizons.encode_features(graded, vocabulary))
     return {UNSCALED: unscaled, SCALED: bounds.scale(unscaled)}, vocabulary
 
 
 def write_normalized(graded: DataFrame, output: OutputFolder) -> DataFrame:
     """Store both variants with their vocabulary, and return the scaled one."""
-    variants, vocabulary = encode_variants(graded)
     folder = output.subfolder("normalized")
+    variants, vocabulary = encode_variants(graded, partial(folder.write, UNSCALED))
     scaled, *_ = run_together(
         output.spark,
-        *[partial(folder.write, name, variants[name]) for name in (SCALED, UNSCALED)],
+        partial(folder.write, SCALED, variants[SCALED]),
         *[partial(folder.write_csv, f"{name}_csv", table) for name, table in variants.items()],
         partial(folder.write, "vocabulary", vocabulary.to_table()),
     )
