@@ -1,9 +1,10 @@
 """Storing intermediate tables, and joining them to rows whose keys may be very uneven."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.runtime import is_small, materialize
@@ -21,6 +22,13 @@ _WHILE_RUNNING = {
 }
 
 
+@contextmanager
+def working(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python in small batches, and free a block's tables and shuffles at its end."""
+    with folders.scratch_scope(spark), settings(spark, _WHILE_RUNNING):
+        yield
+
+
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once, and return its result from shared storage.
 
@@ -31,7 +39,7 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(df: DataFrame, *args, **options) -> DataFrame:
         spark = df.sparkSession
         path = folders.new_scratch_folder(spark)
-        with folders.scratch_scope(spark), settings(spark, _WHILE_RUNNING):
+        with working(spark):
             result = compute(df, *args, **options)
             result.write.mode("append").parquet(path)
         return spark.read.schema(result.schema).parquet(path)

@@ -93,3 +93,36 @@ SELECT doc_id, count(number) AS n_lines, count(gone) AS n_lines_removed,
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i : i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS words
+          FROM pieces, range(1, 5) AS sizes(k))
+    GROUP BY ALL),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE f >= 30 AND len(words) > 1),
+weakest AS (
+    SELECT c.lang, c.words, a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
+inner_parts AS (
+    SELECT lang, a AS longer,
+           unnest([words[i : i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS part
+    FROM candidates, range(2, 4) AS sizes(k) WHERE k < len(words)),
+standing AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM weakest
+    ANTI JOIN inner_parts
+      ON inner_parts.lang = weakest.lang AND part = words AND 100 * longer >= 80 * a)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

@@ -1,15 +1,18 @@
 """Each corpus operator as a job over a source folder, with a per-row report as its result.
 
-The folder holds ``documents``, ``benchmark`` and ``pages`` as Parquet files or folders.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet files or folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.llm import decontamination, pii, warc
+from gradecast.llm.collocations import mine_collocations
 from gradecast.llm.common import spans
 from gradecast.llm.common.documents import with_findings
+from gradecast.llm.common.tables import stored
 from gradecast.llm.common.tokens import load_tokenizer, token_count
+from gradecast.llm.compression_classifier import CompressionClassifier
 from gradecast.llm.line_dedup import remove_repeated_lines
 from gradecast.llm.near_dedup import near_duplicate_components
 from gradecast.llm.packing import MAX_PER_SOURCE, SEQUENCE_TOKENS, pack_sequences
@@ -186,3 +189,21 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeated_passages(counted).select(
         "doc_id", "n_words", n_removed.alias("n_words_removed"), changed.alias("changed"), "text"
     )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a classifier fitted to ``labels``.
+
+    A third of the ids are ``held_out``: their labels are not learned, and can test the scores.
+    """
+    docs, labels = _documents(spark, source_dir), read_corpus_table(spark, source_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    score = CompressionClassifier.fit(docs, labels.where(~held_out)).score(F.col("text"))
+    columns = ["doc_id", held_out.alias("held_out"), score.alias("score")]
+    scored = stored(lambda rows: rows.select(columns))(docs)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return mine_collocations(_documents(spark, source_dir))

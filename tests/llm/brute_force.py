@@ -1,5 +1,6 @@
 """What the corpus operators should return, worked out in the plainest way on one machine."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
@@ -107,3 +108,85 @@ def without_repeated_passages(texts: dict[int, str | None], min_words: int) -> d
         kept = [word + gap for at, (word, gap) in enumerate(zip(words, gaps)) if at not in removed]
         results[doc] = None if texts[doc] is None else lead + "".join(kept)
     return results
+
+
+def phrase_counts(rows: list[tuple], max_words: int = 4) -> Counter:
+    """Occurrences by language and phrase, from languages and texts. No words stand for all."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text or "")):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            counts[lang, ()] += len(words)
+            for size in range(1, max_words + 1):
+                counts.update((lang, phrase) for phrase in windows(words, size))
+    return +counts
+
+
+def collocations(rows: list[tuple], min_count: int, per_language: int) -> list[tuple]:
+    counts = phrase_counts(rows)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    subsumed = {
+        (lang, part)
+        for (lang, words), longer in candidates.items()
+        for size in range(2, len(words))
+        for part in windows(words, size)
+        if 100 * longer >= 80 * counts[lang, part]
+    }
+    scored = defaultdict(list)
+    for (lang, words), a in candidates.items():
+        cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        cut = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+        if (lang, words) not in subsumed:
+            score = 2_000_000 * a // sum(cut)
+            scored[lang].append((" ".join(words), a, *cut, counts[lang, ()], score))
+    return [
+        (lang, rank, *row)
+        for lang, own in scored.items()
+        for rank, row in enumerate(sorted(own, key=lambda r: (-r[-1], -r[1], r[0].encode())), 1)
+        if rank <= per_language
+    ]
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(row: dict) -> str:
+    values = [row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256(*["-" if at is None else f"{len(str(at).encode())}:{at}" for at in values])
+
+
+def _hash_tree(nodes: list[str]) -> tuple[str, list[list[tuple]]]:
+    """The top of a tree, and for each leaf its left and right siblings at every level."""
+    paths, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, place in zip(paths, places):
+            start = place - place % 8
+            path.append(("".join(nodes[start:place]), "".join(nodes[place + 1 : start + 8])))
+        nodes = [sha256(*nodes[start : start + 8]) for start in range(0, len(nodes), 8)]
+        places = [place // 8 for place in places]
+    return nodes[0], paths
+
+
+def merkle_proofs(rows: list[dict]) -> list[tuple]:
+    """In the order of the manifest: each row, its leaf, subroot and root, and its siblings."""
+
+    def order(row: dict) -> tuple:
+        lang, doc_id = row["lang"], row["doc_id"]
+        return lang is not None, (lang or "").encode(), doc_id is not None, doc_id, leaf_of(row)
+
+    groups = [list(own) for _, own in groupby(sorted(rows, key=order), lambda row: row["lang"])]
+    trees = [_hash_tree([leaf_of(row) for row in own]) for own in groups]
+    root, upper_paths = _hash_tree([subroot for subroot, _ in trees])
+    return [
+        (row, leaf_of(row), subroot, root, path + upper)
+        for own, (subroot, paths), upper in zip(groups, trees, upper_paths)
+        for row, path in zip(own, paths)
+    ]
+
+
+def folded(digest: str, path: list[tuple]) -> str:
+    for left, right in path:
+        digest = sha256(left, digest, right)
+    return digest

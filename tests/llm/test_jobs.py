@@ -10,6 +10,7 @@ DEFINED = [
     (jobs.near_duplicates, definitions.NEAR_DUPLICATES),
     (jobs.archived_pages, definitions.ARCHIVED_PAGES),
     (jobs.repeated_lines, definitions.REPEATED_LINES),
+    (jobs.collocations, definitions.COLLOCATIONS),
 ]
 OTHERS = [
     jobs.quality_verdicts,
@@ -18,6 +19,7 @@ OTHERS = [
     jobs.pseudonymised_texts,
     jobs.packed_sequences,
     jobs.repeated_passages,
+    jobs.quality_scores,
 ]
 
 
@@ -35,9 +37,10 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = source_folder(
         tmp_path,
         documents=documents(spark, []),
+        labels=local_table(spark, [], "doc_id long, quality int"),
         benchmark=local_table(spark, [], "item_id long, text string"),
         pages=local_table(spark, [], "page_id long, url string, html string"),
     )
     every = [*dict(DEFINED), *OTHERS]
     counts = run_together(spark, *[lambda job=job: job(spark, folder).collect() for job in every])
-    assert counts == [[]] * 10
+    assert counts == [[]] * 12
