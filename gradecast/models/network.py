@@ -1,182 +1,208 @@
-"""A network with one hidden layer for the four outcomes, trained in parallel on shards of rows.
+"""A network with one hidden layer for the four outcomes, trained in parallel on shards of examples.
 
 Spark ML's perceptron takes no class weights and reports no held-out loss, so training here follows
-local SGD (Stich, 2019). Rows are dealt by hash into shards of bounded size; every shard trains its
-own copy for a few epochs; the copies are averaged; and the next pass starts from the average. Only
-parameter vectors leave the executors. The shards depend on the rows alone, so the size of the
-cluster does not change the result.
+local SGD (Stich, 2019). Examples are dealt by hash into shards of bounded size; every shard trains
+its own copy for a few epochs; the copies are averaged; and the next pass starts from the average.
+The shards depend on the examples alone, so the size of the cluster does not change the result.
+
+The weights are a table with a row for each input, and are never collected. A shard is sent only the
+rows of the categories that it holds, and a row is averaged over the shards that trained it. So
+neither the driver nor any task grows with the number of categories.
 
 Examples have ``inputs`` (an array of numbers), an ``outcome`` and a ``split``. If indicators follow
 the numbers, they are not spelled out: ``ones`` has the place of each category's 1, or -1 for none.
+They are read in every pass, so materialize examples that are costly to compute.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import share
-from gradecast.functions.outcomes import OUTCOMES
 from gradecast.models import network_tasks as tasks
-from gradecast.operators.sampling import balanced_weights, class_sizes, deal
-from gradecast.runtime import checkpoint, local_table
+from gradecast.operators.sampling import balanced_weights, class_sizes
+from gradecast.runtime import broadcast_if_small, materialize, run_together
 
 # The task code travels with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(tasks)
 
-# No task and no collect receives more parameter vectors than this.
-_FAN_IN = 64
-
-
-def _ones(examples: DataFrame) -> Column:
-    return (F.col("ones") if "ones" in examples.columns else F.array()).cast("array<int>")
+# A task averages one block of rows at a time, and no more copies of it than this.
+_BLOCK_ROWS, _FAN_IN = 512, 64
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """Unless ``keep_every_epoch`` is set, only the last epoch of each pass is averaged and kept."""
+
     hidden_units: int = 128
     epochs: int = 50
     balance_classes: bool = False
     epochs_per_pass: int = 10
+    keep_every_epoch: bool = False
     batch_size: int = 64
     learning_rate: float = 0.003
     rows_per_shard: int = 100_000
     min_shards: int = 8
     seed: int = 43
 
+    def __post_init__(self):
+        if self.epochs < 1 or self.hidden_units < tasks.N_OUTPUTS:
+            raise ValueError(f"Need an epoch, and a hidden unit for each outcome: {self}.")
+
+    def passes(self, class_weights: np.ndarray) -> list[tasks.Pass]:
+        """The rate falls towards 0, so that the copies have settled when they are last averaged."""
+        rates = [(n + 1, self.learning_rate * (1 - n / self.epochs)) for n in range(self.epochs)]
+        shared = self.keep_every_epoch, class_weights, self.hidden_units, self.batch_size, self.seed
+        return [
+            tasks.Pass(dict(rates[done : done + self.epochs_per_pass]), *shared)
+            for done in range(0, self.epochs, self.epochs_per_pass)
+        ]
+
 
-@dataclass(frozen=True)
-class Network:
-    shape: tasks.Shape
-    parameters: np.ndarray
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Network":
-        """Load the single row that `to_table` made."""
-        row = table.first()
-        return cls(tasks.Shape(*row.layer_sizes), np.array(row.parameters, np.float32))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        row = (list(self.shape), self.parameters)
-        return local_table(spark, [row], "layer_sizes array<int>, parameters array<float>")
-
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add the ``probabilities`` of the outcomes, and the likeliest as ``prediction``."""
-        apply = partial(tasks.probabilities, self.shape, self.parameters)
-
-        @F.arrow_udf("array<double>")
-        def probabilities(numbers: pa.Array, ones: pa.Array) -> pa.Array:
-            return apply(numbers, ones)
-
-        scored = examples.withColumn("probabilities", probabilities("inputs", _ones(examples)))
-        return scored.withColumn(
-            "prediction", F.expr("int(array_position(probabilities, array_max(probabilities)) - 1)")
+class _Shards:
+    """Examples dealt into ``count`` shards by the seeded hash of their keys."""
+
+    def __init__(self, examples: DataFrame, keys: Sequence[str], count: int, seed: int):
+        self.count = count
+        self._columns = examples.columns
+        ones = F.col("ones") if "ones" in examples.columns else F.array()
+        added = {"ones": ones.cast("array<int>"), "draw": F.xxhash64(F.lit(seed), *keys)}
+        self._examples = examples.withColumns(added)
+        self._shard = F.pmod("draw", F.lit(count)).cast("int").alias("shard")
+
+    @cached_property
+    def rows_used(self) -> DataFrame:
+        """Which ``shard`` uses which ``row`` of the network."""
+        used = F.explode(F.array_append("ones", -1)).alias("one")
+        fixed = f"sequence({tasks.FIRST_ROW}, n_numbers - 1)"
+        return materialize(
+            self._examples.select(self._shard, F.size("inputs").alias("n_numbers"), used)
+            .distinct()
+            .selectExpr("shard", f"explode(if(one < 0, {fixed}, array(one))) AS row")
+        )
+
+    def run(
+        self,
+        work: Callable,
+        weights: DataFrame | None,
+        schema: str,
+        columns: Sequence[str] = ("draw", "outcome", "split"),
+    ) -> DataFrame:
+        """Give each shard a task, with its examples and its rows of the stored ``weights``."""
+        example = F.struct(*dict.fromkeys([*columns, "inputs", "ones"])).alias("example")
+        rows = self._examples.select(self._shard, F.lit(0).alias("epoch"), example)
+        schema = schema.format(example=rows.select("example").schema.toDDL())
+        if weights is not None:
+            sent = self.rows_used.join(broadcast_if_small(weights), "row")
+            rows = rows.unionByName(sent, allowMissingColumns=True)
+        together = rows.repartitionById(self.count, "shard").sortWithinPartitions("epoch")
+        return together.mapInArrow(partial(tasks.on_shard, work), schema)
+
+    def train(self, one_pass: tasks.Pass, weights: DataFrame | None) -> DataFrame:
+        """Run a pass and average the shards' copies, block by block and in a tree."""
+        copies, n_parts = self.run(one_pass.train, weights, tasks.COPY_SCHEMA), self.count
+        block, merged = F.floor(F.col("row") / _BLOCK_ROWS), F.expr(f"part div {_FAN_IN}")
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / _FAN_IN)
+            groups = copies.groupBy("epoch", block.alias("block"), merged.alias("merged"))
+            copies = groups.applyInArrow(tasks.average_copies, tasks.COPY_SCHEMA)
+        return materialize(copies.select("epoch", "row", F.col("weights").cast("array<float>")))
+
+    def predict(self, weights: DataFrame) -> DataFrame:
+        schema = "{example}, probabilities array<double>"
+        likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)) - 1)")
+        return (
+            self.run(tasks.probabilities, weights, schema, self._columns)
+            .select("example.*", "probabilities")
+            .select(*self._columns, "probabilities", likeliest.alias("prediction"))
         )
 
 
 @dataclass(frozen=True)
-class _Shards:
-    table: DataFrame
-    width: int
-    count: int
-
-    @classmethod
-    def pack(
-        cls, examples: DataFrame, keys: Sequence[str], width: int, count: int, seed: int
-    ) -> "_Shards":
-        is_train = F.expr("split = 'train' AS is_train")
-        rows = examples.select(*keys, "inputs", _ones(examples).alias("ones"), "outcome", is_train)
-        packed = deal(rows, keys, count, seed).mapInArrow(tasks.pack_shard, tasks.SHARD_SCHEMA)
-        return cls(checkpoint(packed), width, count)
-
-    def total(self, measure: Callable[[tasks.Shard], np.ndarray]) -> np.ndarray:
-        """Compute an array on every shard and add them up in a tree. The result is flat."""
-        on_shards = partial(tasks.measure_shards, self.width, measure)
-        parts = self.table.mapInArrow(on_shards, tasks.TOTAL_SCHEMA)
-        remaining = self.count
-        while remaining > _FAN_IN:
-            remaining = math.ceil(remaining / _FAN_IN)
-            parts = parts.repartition(remaining).mapInArrow(tasks.add_totals, tasks.TOTAL_SCHEMA)
-        return sum(np.frombuffer(row.total) for row in parts.collect())
+class Network:
+    """A stored table of the ``weights`` in each ``row``, as they were after some ``epoch``."""
+
+    weights: DataFrame
+
+    def predict(self, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``probabilities`` of the outcomes, and the likeliest as ``prediction``.
+
+        A category that training never met counts like none. ``keys`` only spread the examples.
+        """
+        count = 1 + examples.count() // NetworkSettings.rows_per_shard
+        return _Shards(examples, keys, count, NetworkSettings.seed).predict(self.weights)
 
 
 @dataclass(frozen=True)
 class Training:
-    """A finished training run, which remembers the averaged parameters after every epoch."""
+    """A finished training run, with the stored weights of each pass."""
 
-    shape: tasks.Shape
-    history: np.ndarray
+    history: list[DataFrame]
+    last_epoch: int
     class_weights: np.ndarray
     shards: _Shards
 
     @property
     def network(self) -> Network:
-        return Network(self.shape, self.history[-1])
+        return Network(self.history[-1].where(F.col("epoch") == self.last_epoch))
+
+    def predictions(self) -> DataFrame:
+        """`Network.predict` for all the examples, which are dealt into shards already."""
+        return self.shards.predict(self.network.weights)
 
     def loss_curve(self) -> DataFrame:
-        """Per epoch, the cross-entropy and accuracy on training and held-out rows, in one pass."""
-        measure = partial(tasks.loss_sums, self.shape, self.history, self.class_weights)
-        sums = np.zeros(len(self.history) * 8) + self.shards.total(measure)
-        names = [
-            f"{split}_{figure} double"
+        """Per kept epoch, the cross-entropy and accuracy on training and held-out examples.
+
+        Without any training example there are no epochs.
+        """
+        measure = partial(tasks.losses, self.class_weights)
+        sums = self.shards.run(measure, reduce(DataFrame.union, self.history), tasks.LOSS_SCHEMA)
+        totals = [
+            F.expr(f"sum(if(split = '{split}', {figure}, 0)) AS {figure}_{split}")
             for split in ("train", "test")
-            for figure in ("rows", "weight", "loss", "hits")
+            for figure in ("n", "weight", "loss", "hits")
         ]
-        rows = [(epoch, *row) for epoch, row in enumerate(sums.reshape(-1, 8).tolist(), start=1)]
-        table = local_table(self.shards.table.sparkSession, rows, f"epoch int, {', '.join(names)}")
-        return table.select(
+        by_epoch = sums.groupBy("epoch").agg(*totals)
+        return by_epoch.select(
             "epoch",
-            F.expr("bigint(train_rows) AS n_train"),
-            F.expr("bigint(test_rows) AS n_test"),
-            F.try_divide("train_loss", "train_weight").alias("train_loss"),
-            F.try_divide("test_loss", "test_weight").alias("test_loss"),
-            share("train_hits", "train_rows").alias("train_accuracy"),
-            share("test_hits", "test_rows").alias("test_accuracy"),
+            "n_train",
+            "n_test",
+            F.try_divide("loss_train", "weight_train").alias("train_loss"),
+            F.try_divide("loss_test", "weight_test").alias("test_loss"),
+            share("hits_train", "n_train").alias("train_accuracy"),
+            share("hits_test", "n_test").alias("test_accuracy"),
         )
 
 
-def _starting_parameters(shape: tasks.Shape, seed: int) -> np.ndarray:
-    """Zero biases, and random weights scaled to their layer's width (He et al., 2015)."""
-    random = np.random.default_rng(seed)
-    parts = []
-    for n_in, n_out in zip(shape, shape[1:]):
-        parts += [random.normal(0, math.sqrt(2 / n_in), n_in * n_out), np.zeros(n_out)]
-    return np.concatenate(parts).astype(np.float32)
-
-
 def train_network(
     examples: DataFrame,
     keys: Sequence[str],
-    width: int,
     settings: NetworkSettings = NetworkSettings(),
     sizes: Mapping[int, int] | None = None,
 ) -> Training:
-    """Train on the 'train' examples, which have ``width`` inputs each and unique ``keys``.
+    """Train on the 'train' examples, which have unique ``keys``.
 
-    ``sizes`` may supply their number for each outcome, if it is known already.
+    ``sizes`` may supply their number for each outcome, if it is known already. Without any, the
+    network finds all outcomes equally likely.
     """
     sizes = sizes or class_sizes(examples.where("split = 'train'"), "outcome")
-    n_train = sum(sizes.values())
     weights = balanced_weights(sizes) if settings.balance_classes else {}
-    class_weights = np.array([weights.get(code, 1) for code in range(len(OUTCOMES))], np.float32)
-
-    n_shards = max(settings.min_shards, math.ceil(n_train / settings.rows_per_shard))
-    shards = _Shards.pack(examples, keys, width, n_shards, settings.seed)
-    shape = tasks.Shape(width, settings.hidden_units, len(OUTCOMES))
-    history = np.tile(_starting_parameters(shape, settings.seed), (settings.epochs + 1, 1))
-    for done in range(0, settings.epochs if n_train else 0, settings.epochs_per_pass):
-        epochs = range(done, min(done + settings.epochs_per_pass, settings.epochs))
-        # The rate falls towards 0, so that the copies have settled when they are last averaged.
-        rates = {epoch: settings.learning_rate * (1 - epoch / settings.epochs) for epoch in epochs}
-        train = partial(
-            tasks.train_replica, shape, history[done], class_weights, rates, settings.batch_size
-        )
-        averages = shards.total(train).reshape(len(epochs), -1) / n_train
-        history[done + 1 : epochs.stop + 1] = averages
-    return Training(shape, history[1:], class_weights, shards)
+    class_weights = np.array([weights.get(code, 1) for code in range(tasks.N_OUTPUTS)], np.float32)
+
+    n_shards = max(settings.min_shards, math.ceil(sum(sizes.values()) / settings.rows_per_shard))
+    shards = _Shards(examples, keys, n_shards, settings.seed)
+    first, *later = settings.passes(class_weights)
+    started, _ = run_together(
+        examples.sparkSession, partial(shards.train, first, None), lambda: shards.rows_used
+    )
+    history = [started]
+    for one_pass in later:
+        latest = history[-1].where(F.col("epoch") == min(one_pass.rates) - 1)
+        history.append(shards.train(one_pass, latest))
+    return Training(history, settings.epochs, class_weights, shards)

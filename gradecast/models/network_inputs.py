@@ -10,7 +10,7 @@ from gradecast.functions.outcomes import encode_outcome
 from gradecast.models.network import Network
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.scaling import MinMaxBounds, column_mean, fill_numbers
-from gradecast.runtime import run_together
+from gradecast.runtime import local_table, run_together
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES, STUDENT_CATEGORIES
 from gradecast.sources.outputs import OutputFolder
 
@@ -37,10 +37,6 @@ class NetworkEncoder:
         )
         return cls(mean_grade, vocabulary, bounds)
 
-    @property
-    def width(self) -> int:
-        return len(NUMERIC_FEATURES) + sum(self.vocabulary.widths.values())
-
     def encode(self, extended: DataFrame) -> DataFrame:
         filled = fill_numbers(extended, NUMERIC_FEATURES, average_score=self.mean_grade)
         return self.bounds.scale(self.vocabulary.with_codes(filled)).select(
@@ -54,20 +50,20 @@ class NetworkEncoder:
 def save_network(encoder: NetworkEncoder, network: Network, folder: OutputFolder) -> None:
     """Save a network together with its encoder, without which its weights mean nothing."""
     spark = folder.spark
-    weights = network.to_table(spark).withColumn("mean_grade", F.lit(encoder.mean_grade))
+    fill = local_table(spark, [(encoder.mean_grade,)], "mean_grade double")
     run_together(
         spark,
-        partial(folder.write, "weights", weights),
+        partial(folder.write, "weights", network.weights),
+        partial(folder.write, "fill", fill),
         partial(folder.write, "vocabulary", encoder.vocabulary.to_table()),
         partial(folder.write, "bounds", encoder.bounds.to_table(spark)),
     )
 
 
 def load_network(folder: OutputFolder) -> tuple[NetworkEncoder, Network]:
-    weights = folder.read("weights")
     encoder = NetworkEncoder(
-        weights.first().mean_grade,
+        folder.read("fill").first().mean_grade,
         Vocabulary.from_table(folder.read("vocabulary"), STUDENT_CATEGORIES),
         MinMaxBounds.from_table(folder.read("bounds")),
     )
-    return encoder, Network.from_table(weights)
+    return encoder, Network(folder.read("weights"))

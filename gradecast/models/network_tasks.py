@@ -1,63 +1,33 @@
-"""What one task does for `gradecast.models.network`: NumPy on a single shard of rows."""
+"""What one task does for `gradecast.models.network`: NumPy on a single shard of examples.
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+A network is a matrix with a column for each hidden unit. Row i holds the weights of input i. Before
+row 0 come the weights of each output, a row that begins with their biases, and the hidden biases.
+A task holds only the rows that its own examples use.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SHARD_SCHEMA = "seed bigint, numbers binary, ones binary, outcomes binary, is_train binary"
-TOTAL_SCHEMA = "total binary"
-
-# Rows are scored in blocks of about this many input values.
-_BLOCK_VALUES = 1_000_000
-
-
-class Shape(NamedTuple):
-    """The layer sizes of a network, whose parameters travel as one flat vector."""
-
-    inputs: int
-    hidden: int
-    outputs: int
-
-    def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
-        """Views of the hidden weights, hidden biases, output weights and output biases."""
-        ends = np.cumsum([self.inputs * self.hidden, self.hidden, self.hidden * self.outputs])
-        first, first_bias, second, second_bias = np.split(parameters, ends)
-        first, second = first.reshape(-1, self.hidden), second.reshape(self.hidden, -1)
-        return [first, first_bias, second, second_bias]
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """Rows of ``width`` inputs, kept as their leading ``numbers`` and the places of their ``ones``.
-
-    Only the rows that are indexed get their zeros, so a shard does not grow with the categories.
-    """
-
-    numbers: np.ndarray
-    ones: np.ndarray
-    width: int
+N_OUTPUTS = 4
+FIRST_ROW = -N_OUTPUTS - 2
 
-    def __len__(self) -> int:
-        return len(self.numbers)
+COPY_SCHEMA = "epoch int, row int, part int, n bigint, weights array<double>"
+LOSS_SCHEMA = "epoch int, split string, n bigint, weight double, loss double, hits bigint"
 
-    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
-        numbers = self.numbers[rows]
-        # A place of -1 stands for none, and lands in a spare last column.
-        full = np.zeros((len(numbers), self.width + 1), numbers.dtype)
-        full[:, : numbers.shape[1]] = numbers
-        full[np.arange(len(numbers))[:, None], self.ones[rows]] = 1
-        return full[:, :-1]
+_OUTPUT_BIASES, _HIDDEN_BIASES = N_OUTPUTS, N_OUTPUTS + 1
 
+# A shard's most used indicators are updated in every step, and the others only when they occur.
+_COMMON_INDICATORS = 64
+_SCORED_AT_ONCE = 4096
 
-class Shard(NamedTuple):
-    seed: int
-    inputs: Inputs | np.ndarray
-    outcomes: np.ndarray
-    is_train: np.ndarray
+Batches = Iterable[pa.RecordBatch]
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -65,131 +35,216 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition into one row of flat buffers, which later passes use without decoding."""
-    batches = list(batches)
-    if batches:
-        rows = pa.concat_batches(batches)
-        shard = {
-            "seed": rows["draw"][0].as_py() % 2**32,
-            "numbers": as_matrix(rows["inputs"]).astype(np.float32).tobytes(),
-            "ones": as_matrix(rows["ones"]).astype(np.int32).tobytes(),
-            "outcomes": rows["outcome"].to_numpy().astype(np.int8).tobytes(),
-            "is_train": rows["is_train"].to_numpy(zero_copy_only=False).tobytes(),
-        }
-        yield pa.RecordBatch.from_pylist([shard])
-
-
-def _as_total(values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"total": values.astype(np.float64).tobytes()}])
-
-
-def measure_shards(
-    width: int, measure: Callable[[Shard], np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            outcomes = np.frombuffer(row["outcomes"], np.int8)
-            numbers = np.frombuffer(row["numbers"], np.float32).reshape(len(outcomes), -1)
-            ones = np.frombuffer(row["ones"], np.int32).reshape(len(outcomes), -1)
-            inputs = Inputs(numbers, ones, width)
-            is_train = np.frombuffer(row["is_train"], np.bool_)
-            yield _as_total(measure(Shard(row["seed"], inputs, outcomes, is_train)))
-
-
-def add_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.frombuffer(total) for batch in batches for total in batch["total"].to_pylist()]
-    if parts:
-        yield _as_total(sum(parts))
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    lists = pa.FixedSizeListArray.from_arrays(matrix.astype(np.float64).ravel(), matrix.shape[1])
+    return lists.cast(pa.list_(pa.float64()))
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _log_softmax(matrix: np.ndarray, hidden: np.ndarray, multiply: Callable) -> np.ndarray:
+    logits = multiply(hidden, matrix[:N_OUTPUTS].T) + matrix[_OUTPUT_BIASES, :N_OUTPUTS]
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def _forward(
-    layers: Sequence[np.ndarray], inputs: np.ndarray, multiply: Callable = np.matmul
-) -> tuple[np.ndarray, np.ndarray]:
-    first, first_bias, second, second_bias = layers
-    hidden = np.maximum(multiply(inputs, first) + first_bias, 0)
-    return hidden, _log_softmax(multiply(hidden, second) + second_bias)
+@dataclass(frozen=True)
+class Inputs:
+    """The inputs of some examples, and the network ``rows`` that they use, the rarest last.
 
+    ``numbers`` begin with a 1 for the biases. ``ones`` are places among those rows, or -1 for none.
+    """
 
-def _log_probabilities(
-    layers: Sequence[np.ndarray], inputs: Inputs | np.ndarray, multiply: Callable = np.matmul
-) -> np.ndarray:
-    step = max(_BLOCK_VALUES // len(layers[0]), 1)
-    blocks = (inputs[first : first + step] for first in range(0, max(len(inputs), 1), step))
-    return np.concatenate([_forward(layers, block, multiply)[1] for block in blocks])
-
-
-def probabilities(
-    shape: Shape, parameters: np.ndarray, numbers: pa.Array, ones: pa.Array
-) -> pa.Array:
-    """Each row's class probabilities. Unlike BLAS, einsum treats all rows of a batch alike."""
-    layers = shape.layers(parameters.astype(np.float64))
-    inputs = Inputs(as_matrix(numbers), as_matrix(ones), shape.inputs)
-    logs = _log_probabilities(layers, inputs, partial(np.einsum, "ij,jk->ik"))
-    lists = pa.FixedSizeListArray.from_arrays(np.exp(logs).ravel(), shape.outputs)
-    return lists.cast(pa.list_(pa.float64()))
+    rows: np.ndarray
+    numbers: np.ndarray
+    ones: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.StructArray) -> "Inputs":
+        numbers, indicators = (as_matrix(examples.field(name)) for name in ("inputs", "ones"))
+        fixed = np.arange(FIRST_ROW, numbers.shape[1])
+        used, counts = np.unique(indicators[indicators >= 0], return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        places = np.append(len(fixed) + np.argsort(order), -1)
+        return cls(
+            np.concatenate([fixed, used[order]]).astype(np.int32),
+            np.column_stack([np.ones(len(numbers)), numbers]),
+            places[np.where(indicators >= 0, np.searchsorted(used, indicators), -1)],
+        )
+
+    def matrix(self, weights: pa.RecordBatch | None) -> np.ndarray:
+        """These rows of a network. A row that was never trained is all zeros."""
+        if weights is None:
+            return np.zeros((len(self.rows), N_OUTPUTS))
+        places = pc.index_in(self.rows, weights["row"]).fill_null(-1).to_numpy()
+        return np.pad(as_matrix(weights["weights"]), [(0, 1), (0, 0)])[places]
+
+    def log_probabilities(self, matrix: np.ndarray, multiply: Callable = np.matmul) -> np.ndarray:
+        padded = np.pad(matrix.astype(np.float64), [(0, 1), (0, 0)])
+        dense, logs = padded[_HIDDEN_BIASES:][: self.numbers.shape[1]], []
+        for first in range(0, len(self.numbers), _SCORED_AT_ONCE):
+            block = slice(first, first + _SCORED_AT_ONCE)
+            hidden = sum(padded[self.ones[block].T], multiply(self.numbers[block], dense))
+            logs.append(_log_softmax(padded, np.maximum(hidden, 0), multiply))
+        return np.concatenate(logs)
+
+
+def _by_epoch(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A shard's examples, which have epoch 0, and then its weights for one epoch at a time."""
+    pieces = (
+        (epoch, batch.filter(pc.equal(batch["epoch"], epoch)))
+        for batch in batches
+        for epoch in batch["epoch"].unique()
+    )
+    for _, own in groupby(pieces, itemgetter(0)):
+        yield pa.concat_batches(list(map(itemgetter(1), own)))
+
+
+def on_shard(work: Callable[..., Batches], batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Call ``work`` with a shard's number, its examples and the weights of each epoch."""
+    tables = _by_epoch(batches)
+    if first := next(tables, None):
+        yield from work(first["shard"][0].as_py(), first["example"], tables)
 
 
 def loss_gradient(
-    layers: Sequence[np.ndarray], inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
+    matrix: np.ndarray, inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The gradient of the mean weighted cross-entropy of some rows."""
-    hidden, logs = _forward(layers, inputs)
-    error = np.exp(logs)
+    """The gradient of the mean weighted cross-entropy. ``inputs`` begin with a 1 for the biases."""
+    hidden = np.maximum(inputs @ matrix[_HIDDEN_BIASES:], 0)
+    error = np.exp(_log_softmax(matrix, hidden, np.matmul))
     error[np.arange(len(outcomes)), outcomes] -= 1
     error *= (weights / len(outcomes))[:, None]
-    hidden_error = (error @ layers[2].T) * (hidden > 0)
-    parts = [inputs.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-    return np.concatenate([part.ravel() for part in parts])
-
-
-def train_replica(
-    shape: Shape,
-    start: np.ndarray,
-    class_weights: np.ndarray,
-    learning_rates: dict[int, float],
-    batch_size: int,
-    shard: Shard,
-) -> np.ndarray:
-    """Run some epochs of Adam on a shard's training rows.
+    gradient = np.zeros_like(matrix)
+    gradient[:N_OUTPUTS] = error.T @ hidden
+    gradient[_OUTPUT_BIASES, :N_OUTPUTS] = error.sum(axis=0)
+    gradient[_HIDDEN_BIASES:] = inputs.T @ ((error @ matrix[:N_OUTPUTS]) * (hidden > 0))
+    return gradient
+
+
+class _Adam:
+    """Adam (Kingma and Ba, 2015) in which a step costs the same for any number of indicators."""
+
+    def __init__(self, inputs: Inputs, matrix: np.ndarray):
+        self._state = np.stack([matrix, *np.zeros((2, *matrix.shape))]).astype(np.float32)
+        self._steps = 0
+        n_examples, n_numbers = inputs.numbers.shape
+        n_common = min(_HIDDEN_BIASES + n_numbers + _COMMON_INDICATORS, len(inputs.rows))
+        self._common, self._ones = np.arange(n_common), inputs.ones
+        # Rare and missing indicators land in a spare last column.
+        spelled = np.zeros((n_examples, n_common + 1), np.float32)
+        spelled[np.arange(n_examples)[:, None], np.minimum(inputs.ones, n_common)] = 1
+        self._spelled = spelled[:, _HIDDEN_BIASES:-1]
+        self._spelled[:, :n_numbers] = inputs.numbers
+
+    @property
+    def matrix(self) -> np.ndarray:
+        return self._state[0]
+
+    def _narrowed(self, batch: np.ndarray) -> tuple[slice | np.ndarray, np.ndarray]:
+        """The rows that a step on some examples changes, and the examples' inputs to just those."""
+        if len(self._common) == len(self.matrix):
+            return slice(None), self._spelled[batch]
+        ones = self._ones[batch]
+        rare = np.unique(ones[ones >= len(self._common)])
+        inputs = np.hstack([self._spelled[batch], (ones[:, :, None] == rare).any(axis=1)])
+        return np.concatenate([self._common, rare]), inputs
+
+    def step(self, batch: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, rate: float):
+        rows, inputs = self._narrowed(batch)
+        matrix, momentum, scale = state = self._state[:, rows]
+        gradient = loss_gradient(matrix, inputs, outcomes, weights)
+        self._steps += 1
+        momentum += 0.1 * (gradient - momentum)
+        scale += 0.001 * (gradient * gradient - scale)
+        unbiased_rate = rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        matrix -= unbiased_rate * momentum / (np.sqrt(scale) + 1e-8)
+        self._state[:, rows] = state
 
-    Returns the parameters after each epoch times the number of rows, ready to be averaged.
-    """
-    rows = np.flatnonzero(shard.is_train)
-    parameters = start.copy()
-    layers = shape.layers(parameters)
-    momentum, scale, step = np.zeros_like(parameters), np.zeros_like(parameters), 0
-    after_epoch = []
-    for epoch, rate in learning_rates.items():
-        order = np.random.default_rng([shard.seed, epoch]).permutation(rows)
-        for first in range(0, len(order), batch_size):
-            batch = order[first : first + batch_size]
-            outcomes = shard.outcomes[batch]
-            gradient = loss_gradient(layers, shard.inputs[batch], outcomes, class_weights[outcomes])
-            step += 1
-            momentum += 0.1 * (gradient - momentum)
-            scale += 0.001 * (gradient * gradient - scale)
-            unbiased_rate = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            parameters -= unbiased_rate * momentum / (np.sqrt(scale) + 1e-8)
-        after_epoch.append(parameters.astype(np.float64) * len(rows))
-    return np.stack(after_epoch)
-
-
-def loss_sums(
-    shape: Shape, history: np.ndarray, class_weights: np.ndarray, shard: Shard
-) -> np.ndarray:
-    """Per set of parameters, for training and held-out rows: rows, weight, loss and hits."""
-    weights = class_weights[shard.outcomes].astype(np.float64)
-    members = np.stack([shard.is_train, ~shard.is_train]).astype(np.float64)
-    sums = []
-    for parameters in history:
-        logs = _log_probabilities(shape.layers(parameters), shard.inputs)
-        losses = -weights * logs[np.arange(len(logs)), shard.outcomes]
-        hits = logs.argmax(axis=1) == shard.outcomes
-        sums.append(members @ np.column_stack([np.ones_like(weights), weights, losses, hits]))
-    return np.stack(sums)
+
+@dataclass(frozen=True)
+class Pass:
+    """Some epochs, each with its learning rate, that every shard runs on its own copy."""
+
+    rates: Mapping[int, float]
+    keep_every_epoch: bool
+    class_weights: np.ndarray
+    hidden_units: int
+    batch_size: int
+    seed: int
+
+    def _starting_matrix(self, rows: np.ndarray) -> np.ndarray:
+        """Zero biases, and weights scaled as by He et al. (2015), the same in every shard."""
+        spread = (2 / self.hidden_units) ** 0.5
+        pool = np.random.default_rng(self.seed).normal(0, spread, (1024, self.hidden_units))
+        matrix = pool[rows % len(pool)]
+        matrix[[_OUTPUT_BIASES, _HIDDEN_BIASES]] = 0
+        return matrix
+
+    def train(self, shard: int, examples: pa.StructArray, earlier: Batches) -> Batches:
+        """The rows that the shard's training examples use, as they are after the kept epochs."""
+        earlier = list(earlier)
+        examples = examples.filter(pc.equal(examples.field("split"), "train"))
+        if not len(examples):
+            return
+        examples = examples.sort(by="draw")
+        inputs, outcomes = Inputs.of(examples), examples.field("outcome").to_numpy()
+        start = inputs.matrix(*earlier) if earlier else self._starting_matrix(inputs.rows)
+        adam, weights = _Adam(inputs, start), self.class_weights[outcomes]
+        for epoch, rate in self.rates.items():
+            order = np.random.default_rng([self.seed, shard, epoch]).permutation(len(examples))
+            for batch in np.split(order, range(self.batch_size, len(order), self.batch_size)):
+                adam.step(batch, outcomes[batch], weights[batch], rate)
+            if self.keep_every_epoch or epoch == max(self.rates):
+                yield _copies(epoch, inputs.rows, shard, len(examples), adam.matrix)
+
+
+def _copies(epoch: int, rows: np.ndarray, part: int, n, matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "epoch": np.full(len(rows), epoch, np.int32),
+            "row": rows,
+            "part": np.full(len(rows), part, np.int32),
+            "n": np.full(len(rows), n, np.int64),
+            "weights": _as_lists(matrix),
+        }
+    )
+
+
+def average_copies(key: tuple[pa.Scalar, ...], copies: pa.Table) -> pa.Table:
+    """Merge the copies of each row of a block, weighted by the examples of their shards."""
+    epoch, _, part = (value.as_py() for value in key)
+    order = np.lexsort([copies["part"], copies["row"]])
+    copies = pa.concat_batches(copies.take(order).to_batches())
+    rows, starts = np.unique(copies["row"], return_index=True)
+    n = copies["n"].to_numpy()
+    sums = np.add.reduceat(as_matrix(copies["weights"]) * n[:, None], starts)
+    totals = np.add.reduceat(n, starts)
+    return pa.table(_copies(epoch, rows, part, totals, sums / totals[:, None]))
+
+
+def probabilities(_: int, examples: pa.StructArray, networks: Batches) -> Batches:
+    """Each example's class probabilities. Unlike BLAS, einsum treats all examples alike."""
+    inputs, [weights] = Inputs.of(examples), list(networks) or [None]
+    logs = inputs.log_probabilities(inputs.matrix(weights), partial(np.einsum, "ij,jk->ik"))
+    yield pa.record_batch({"example": examples, "probabilities": _as_lists(np.exp(logs))})
+
+
+def losses(
+    class_weights: np.ndarray, _: int, examples: pa.StructArray, networks: Batches
+) -> Batches:
+    """Per epoch and split: the examples, their weight and weighted loss, and the right guesses."""
+    inputs, outcomes = Inputs.of(examples), examples.field("outcome").to_numpy()
+    splits = examples.field("split").dictionary_encode()
+    total = partial(np.bincount, splits.indices.to_numpy())
+    weights = class_weights[outcomes]
+    for network in networks:
+        logs = inputs.log_probabilities(inputs.matrix(network))
+        yield pa.record_batch(
+            {
+                "epoch": pa.repeat(network["epoch"][0], len(splits.dictionary)),
+                "split": splits.dictionary,
+                "n": total(),
+                "weight": total(weights),
+                "loss": total(-weights * logs[np.arange(len(logs)), outcomes]),
+                "hits": total(logs.argmax(axis=1) == outcomes).astype(np.int64),
+            }
+        )

@@ -1,6 +1,6 @@
 """Models of all four final results: naive Bayes and the network."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,7 +100,7 @@ class _Experiment:
 
     def train(self, extended: DataFrame, encoder: NetworkEncoder) -> tuple[DataFrame, Training]:
         examples, sizes = self.split(extended, encoder)
-        return examples, train_network(examples, ENROLMENT, encoder.width, self.settings, sizes)
+        return examples, train_network(examples, ENROLMENT, self.settings, sizes)
 
     def predict(
         self, extended: DataFrame, output: OutputFolder, model_dir: str | None
@@ -109,12 +109,12 @@ class _Experiment:
         if model_dir is None:
             encoder = NetworkEncoder.fit(extended)
             examples, training = self.train(extended, encoder)
-            network = training.network
-            save_network(encoder, network, output.subfolder("network"))
+            save_network(encoder, training.network, output.subfolder("network"))
+            predictions = training.predictions()
         else:
             encoder, network = load_network(OutputFolder(output.spark, model_dir))
-            examples, _ = self.split(extended, encoder)
-        return network.predict(examples).select(*_PREDICTION_COLUMNS, "probabilities")
+            predictions = network.predict(self.split(extended, encoder)[0], ENROLMENT)
+        return predictions.select(*_PREDICTION_COLUMNS, "probabilities")
 
 
 _PLAIN = _Experiment(0.2, NetworkSettings(epochs=50))
@@ -178,7 +178,7 @@ def predict_pending_outcomes(
             pending = pending.limit(0)
 
     encoder, network = load_network(folder)
-    predictions = network.predict(encoder.encode(pending)).selectExpr(
+    predictions = network.predict(materialize(encoder.encode(pending)), ENROLMENT).selectExpr(
         *ENROLMENT,
         "prediction",
         "probabilities",
@@ -193,7 +193,8 @@ def network_training_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     A test loss that rises while the training loss still falls shows overfitting.
     """
     extended = derived.extended(SourceTables(spark, source_dir))
-    _, training = _PLAIN.train(extended, NetworkEncoder.fit(extended))
+    watched = replace(_PLAIN, settings=replace(_PLAIN.settings, keep_every_epoch=True))
+    _, training = watched.train(extended, NetworkEncoder.fit(extended))
     return training.loss_curve()
 
 
@@ -203,8 +204,8 @@ def compare_outcome_models(spark: SparkSession, source_dir: str) -> DataFrame:
     encoder = NetworkEncoder.fit(extended)
 
     def network_predictions(experiment: _Experiment) -> DataFrame:
-        examples, training = experiment.train(extended, encoder)
-        return training.network.predict(examples)
+        _, training = experiment.train(extended, encoder)
+        return training.predictions()
 
     models = {
         "naive_bayes_outcomes": partial(_bayes_predictions, extended),

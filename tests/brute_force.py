@@ -16,7 +16,7 @@ def _best_split(inputs: np.ndarray, masses: np.ndarray) -> tuple[int, float] | N
         cuts = np.flatnonzero(ordered[1:] > ordered[:-1])
         left = masses[order].cumsum(axis=0)[cuts]
         right = masses.sum(axis=0) - left
-        costs = left.prod(axis=1) / left.sum(axis=1) + right.prod(axis=1) / right.sum(axis=1)
+        costs = -sum((side**2).sum(axis=1) / side.sum(axis=1) for side in (left, right))
         if len(cuts) and costs.min() < lowest_cost:
             cut, lowest_cost = cuts[costs.argmin()], costs.min()
             best = feature, ordered[cut : cut + 2].mean()
@@ -27,7 +27,7 @@ def greedy_tree(
     inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, new: np.ndarray, depth: int = 5
 ) -> np.ndarray:
     """Predict new rows with a Gini tree that tries every threshold and splits 50 rows or more."""
-    masses = np.eye(2)[labels] * weights[:, None]
+    masses = np.eye(labels.max() + 1)[labels] * weights[:, None]
     may_split = depth and len(labels) >= 50 and labels.min() < labels.max()
     split = _best_split(inputs, masses) if may_split else None
     predictions = np.full(len(new), masses.sum(axis=0).argmax())
@@ -42,18 +42,21 @@ def greedy_tree(
     return predictions
 
 
-def logistic_regression(
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def logistic_chances(
     inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, new: np.ndarray
 ) -> np.ndarray:
-    """Predict new rows with a barely penalized multinomial model, solved by Newton's method."""
+    """New rows' class probabilities under a barely penalized multinomial regression."""
     inputs, new = (np.column_stack([table, np.ones(len(table))]) for table in (inputs, new))
     classes = range(labels.max() + 1)
     coefficients = np.zeros((len(classes), inputs.shape[1]))
     penalty = 1e-3
     for _ in range(15):
-        logits = inputs @ coefficients.T
-        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
+        chances = _softmax(inputs @ coefficients.T)
         errors = (chances - np.eye(len(classes))[labels]) * weights[:, None]
         gradient = errors.T @ inputs + penalty * coefficients
         weighted = chances * weights[:, None]
@@ -63,7 +66,7 @@ def logistic_regression(
         ]
         hessian = np.block(curvature) + penalty * np.eye(gradient.size)
         coefficients -= np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape)
-    return (new @ coefficients.T).argmax(axis=1)
+    return _softmax(new @ coefficients.T)
 
 
 def naive_bayes_scores(inputs: np.ndarray, labels: np.ndarray, new: np.ndarray) -> np.ndarray:

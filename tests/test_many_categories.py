@@ -12,19 +12,21 @@ from tests.support import rows_of, write_sources
 N = 50_100
 
 
-@pytest.fixture(scope="module")
-def crowd(tmp_path_factory):
-    info = [
-        (*OLD, n, "F", f"{n:06}", "e", "i", "a", 0, 60, "N", "Pass" if n % 2 else "Fail")
-        for n in range(N)
-    ]
+def write_crowd(folder, n_pending: int = 0) -> str:
+    results = [None if n < n_pending else "Pass" if n % 2 else "Fail" for n in range(N)]
+    info = [(*OLD, n, "F", f"{n:06}", "e", "i", "a", 0, 60, "N", results[n]) for n in range(N)]
     tables = {
         "student_info": info,
         "student_registration": [(*OLD, n, 0, None) for n in range(N)],
         "student_assessment": [(1, n, 5, 0, 30.0 + 40 * (n % 2), EARLY) for n in range(N)],
         "student_vle": [(*OLD, n, 1, 0, n % 20, EARLY) for n in range(N)],
     }
-    return write_sources(tmp_path_factory.mktemp("crowd"), **{**CAMPUS, **tables})
+    return write_sources(folder, **{**CAMPUS, **tables})
+
+
+@pytest.fixture(scope="module")
+def crowd(tmp_path_factory):
+    return write_crowd(tmp_path_factory.mktemp("crowd"))
 
 
 @pytest.mark.parametrize(
@@ -38,12 +40,24 @@ def crowd(tmp_path_factory):
         ("describe_feature_table", f"count_if(column_name LIKE 'region__%' AND n = {N})", N),
         ("scores_by_student_group", "count_if(n = 1)", 3 * N),
         ("stream_risk_scores", "count_if(prediction = 0)", N),
+        ("network_outcomes", "count_if(prediction = outcome)", N),
+        ("weighted_network_outcomes", "count_if(prediction = outcome)", N),
+        ("network_training_loss", f"count_if(n_train + n_test = {N} AND test_accuracy = 1)", 50),
+        ("compare_outcome_models", "sum(if(accuracy = 1, n, 0))", 3 * N),
     ],
 )
 def test_jobs_take_any_number_of_categories(spark, crowd, name, figure, expected):
     assert rows_of(JOBS[name](spark, crowd).selectExpr(figure)) == [(expected,)]
 
 
+def test_a_saved_network_has_a_row_for_each_category_that_it_learned(spark, tmp_path):
+    source, output = write_crowd(tmp_path / "source", n_pending=100), str(tmp_path / "output")
+    predictions = JOBS["predict_pending_outcomes"](spark, source, output)
+    assert rows_of(predictions, "id_student", "prediction") == [(n, n % 2 * 2) for n in range(100)]
+    # The regions of the training students, five other categories, 20 numbers and 6 fixed rows.
+    assert spark.read.parquet(f"{output}/network/weights").count() == 40_000 + 5 + 20 + 6
+
+
 def test_the_encoder_takes_any_number_of_categories(spark, crowd):
     info = read_table(spark, crowd, "student_info")
     vocabulary = Vocabulary.fit(info, ["gender", "region"])

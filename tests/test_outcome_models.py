@@ -10,7 +10,7 @@ from gradecast.operators.sampling import class_sizes, stratified_split, training
 from gradecast.plans import outcomes
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, NUMERIC_FEATURES, STUDENT_CATEGORIES
-from tests.brute_force import balanced, logistic_regression, naive_bayes_scores
+from tests.brute_force import balanced, logistic_chances, naive_bayes_scores
 from tests.campus import CAMPUS
 from tests.support import assert_same_table, defined, rows_of, write_sources
 
@@ -48,19 +48,22 @@ def test_naive_bayes_ties_and_missing_training(spark):
 
 
 def test_the_gradient_is_the_slope_of_the_weighted_loss():
-    random, shape = np.random.default_rng(0), network_tasks.Shape(3, 5, 4)
-    parameters, class_weights = random.normal(size=44), np.array([0.5, 1, 2, 4])
-    labels = random.integers(4, size=20)
-    shard = network_tasks.Shard(0, random.normal(size=(20, 3)), labels, np.ones(20, bool))
+    random = np.random.default_rng(0)
+    matrix, labels = random.normal(size=(9, 5)), random.integers(4, size=20)
+    weights = np.array([0.5, 1, 2, 4])[labels]
+    numbers = np.column_stack([np.ones(20), random.normal(size=(20, 3))])
+    inputs = network_tasks.Inputs(np.arange(-6, 3), numbers, np.zeros((20, 0), int))
 
-    def losses(history):
-        return network_tasks.loss_sums(shape, history, class_weights, shard)[:, 0, 2] / 20
+    def loss(nudge):
+        return -np.mean(weights * inputs.log_probabilities(matrix + nudge)[np.arange(20), labels])
 
-    nudges = 1e-6 * np.eye(44)
-    slopes = (losses(parameters + nudges) - losses(parameters - nudges)) / 2e-6
-    layers = shape.layers(parameters)
-    gradient = network_tasks.loss_gradient(layers, shard.inputs, labels, class_weights[labels])
-    assert gradient == pytest.approx(slopes, abs=1e-6)
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(45).reshape(-1, 9, 5)]
+    gradient = network_tasks.loss_gradient(matrix, numbers, labels, weights)
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
+
+
+def matrix_of(training) -> np.ndarray:
+    return np.array([weights for _, weights in rows_of(training.network.weights, "row", "weights")])
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +78,8 @@ def corners(spark):
 
 
 def test_the_network_learns_what_a_linear_model_cannot(corners):
-    training = train_network(corners, ["id"], 2, QUICK)
-    test = training.network.predict(corners.where("split = 'test'")).toPandas()
+    training = train_network(corners, ["id"], QUICK)
+    test = training.network.predict(corners.where("split = 'test'"), ["id"]).toPandas()
     accuracy = (test.prediction == test.outcome).mean()
     assert accuracy > 0.9
 
@@ -87,26 +90,51 @@ def test_the_network_learns_what_a_linear_model_cannot(corners):
 
 
 def test_training_ignores_test_labels_partitioning_and_how_copies_are_added(corners, monkeypatch):
-    expected = train_network(corners, ["id"], 2, QUICK).network.parameters
+    expected = matrix_of(train_network(corners, ["id"], QUICK))
     changed = corners.withColumn("outcome", F.expr("if(split = 'test', 1, outcome)"))
     monkeypatch.setattr(network, "_FAN_IN", 2)
-    found = train_network(changed.repartition(3), ["id"], 2, QUICK).network.parameters
+    monkeypatch.setattr(network, "_BLOCK_ROWS", 3)
+    found = matrix_of(train_network(changed.repartition(3), ["id"], QUICK))
     assert found == pytest.approx(expected, abs=1e-5)
 
 
 def test_places_of_ones_give_the_same_network_as_spelled_out_indicators(corners, monkeypatch):
-    monkeypatch.setattr(network_tasks, "_BLOCK_VALUES", 250)
+    monkeypatch.setattr(network_tasks, "_SCORED_AT_ONCE", 40)
     places = corners.withColumn("ones", F.expr("array(2 + id % 2, if(id % 3 = 0, -1, 3 + id % 3))"))
     indicators = F.expr("transform(sequence(2, 5), place -> double(array_contains(ones, place)))")
     spelled_out = places.withColumn("inputs", F.concat("inputs", indicators)).drop("ones")
 
     def probabilities(examples):
-        scored = train_network(examples, ["id"], 6, QUICK).network.predict(examples)
+        scored = train_network(examples, ["id"], QUICK).predictions()
         return np.stack(scored.toPandas().sort_values("id").probabilities)
 
     assert probabilities(places) == pytest.approx(probabilities(spelled_out), abs=1e-5)
 
 
+def test_rare_categories_are_learned_and_sent_only_to_the_shards_that_hold_them(spark):
+    examples = spark.range(8000).selectExpr(
+        "id",
+        "array(1D) AS inputs",
+        "array(int(1 + id % 2000)) AS ones",
+        "int(pmod(xxhash64(id % 2000), 4)) AS outcome",
+        "if(id < 6000, 'train', 'test') AS split",
+    )
+    training = train_network(examples, ["id"], QUICK)
+    # Each category has three training examples, and guessing would get 500 right.
+    assert training.predictions().where("split = 'test' AND prediction = outcome").count() > 1700
+    assert training.shards.rows_used.where("row > 0").count() <= 8000
+
+    new = examples.where("id < 2").withColumn("ones", F.expr("array(if(id = 0, -1, 9999))"))
+    none, unknown = rows_of(training.network.predict(new, ["id"]), "probabilities")
+    assert none == unknown
+
+
+def test_a_network_without_training_examples_is_undecided(corners):
+    training = train_network(corners.where("split = 'test'"), ["id"], QUICK)
+    assert rows_of(training.predictions(), "probabilities", "prediction") == [([0.25] * 4, 0)] * 300
+    assert training.loss_curve().isEmpty()
+
+
 def test_training_sizes_follow_from_the_quotas(spark):
     rows = local_table(spark, enumerate([0] * 6 + [2] + [3] * 3), "id int, outcome int")
     train = stratified_split(rows, "outcome", ["id"], 0.7).where("split = 'train'")
@@ -130,10 +158,10 @@ def scores_beside_logistic_regression(result, inputs, weigh):
 
     values, labels = inputs.loc[result.index].to_numpy(), result.outcome.to_numpy()
     test = (result.split == "test").to_numpy()
-    linear = logistic_regression(values[~test], labels[~test], weigh(labels[~test]), values[test])
+    linear = logistic_chances(values[~test], labels[~test], weigh(labels[~test]), values[test])
     return [
         np.average(guess == labels[test], weights=weigh(labels[test]))
-        for guess in (result.prediction[test], linear)
+        for guess in (result.prediction[test], linear.argmax(axis=1))
     ]
 
 
@@ -146,6 +174,17 @@ def test_the_network_keeps_up_with_logistic_regression(spark, large, network_inp
     assert reported.n["test"] == -(-reported.n.sum() // 5)
 
 
+def test_pending_students_get_about_the_risks_of_logistic_regression(spark, large, network_inputs):
+    pending = outcomes.predict_pending_outcomes(spark, large).toPandas().set_index(ENROLMENT)
+    known = spark.createDataFrame(defined("ordinal_codes", large).select([*ENROLMENT, "outcome"]))
+    train = stratified_split(known, "outcome", ENROLMENT, 0.2).where("split = 'train'").toPandas()
+    train = train.set_index(ENROLMENT)
+    values, new = (network_inputs.loc[rows.index].to_numpy() for rows in (train, pending))
+    linear = logistic_chances(values, train.outcome.to_numpy(), np.ones(len(train)), new)
+    assert len(train) >= 10_000 and len(pending) >= 100
+    assert np.abs(pending.fail_risk - linear[:, :2].sum(axis=1)).mean() <= 0.2
+
+
 def test_the_weighted_network_keeps_up_too_and_can_be_reloaded(
     spark, large, network_inputs, tmp_path, monkeypatch
 ):
