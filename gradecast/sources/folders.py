@@ -5,11 +5,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 _scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
 
+# The applications and folders for which `require_shared` has succeeded.
+_known_shared: set[tuple[str, str]] = set()
+
+
+class FolderNotShared(OSError):
+    """The machines of a cluster would each write to their own disk, and results would be lost."""
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -77,13 +85,51 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _may_differ_by_machine(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on the local file system of a cluster that has several machines."""
+    if spark.sparkContext.master.startswith("local"):
+        return False
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return (urlparse(path).scheme or urlparse(default).scheme) == "file"
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless what executors write to a folder arrives there for the driver too.
+
+    A ``file:`` path may be a network mount, or a different disk on each machine. In the second case
+    Spark reports success and keeps only the files of the driver's own machine. So such a folder is
+    tried once, with a tiny file from every task slot, before any result is entrusted to it.
+    """
+    context = spark.sparkContext
+    key = context.applicationId, folder
+    if key in _known_shared or not _may_differ_by_machine(spark, folder):
+        return
+    trial, n_tasks = f"{folder}/_trial-{uuid.uuid4().hex}", 2 * context.defaultParallelism
+    file_system, location = _locate(spark, trial)
+    try:
+        spark.range(n_tasks, numPartitions=n_tasks).write.csv(trial)
+        names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    finally:
+        file_system.delete(location, True)
+    n_arrived = sum(name.startswith("part-") for name in names)
+    if n_arrived < n_tasks:
+        raise FolderNotShared(
+            f"Only {n_arrived} of {n_tasks} files that executors wrote to {folder} arrived. Use a"
+            " folder that all machines share, such as one on HDFS or in an object store."
+        )
+    _known_shared.add(key)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return root.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not named and root.endswith("spark-warehouse") and _may_differ_by_machine(spark, root):
+        raise FolderNotShared(
+            f"Set spark.checkpoint.dir to a folder that all machines of {spark.sparkContext.master}"
+            f" share. Spark's default warehouse, {root}, is on the driver's own disk."
+        )
+    require_shared(spark, root)
+    return root
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:

@@ -27,6 +27,8 @@ class OutputFolder:
     @classmethod
     def for_job(cls, spark: SparkSession, path: str | None, job: str) -> "OutputFolder":
         """The given folder or, without one, a new folder on the cluster's shared storage."""
+        if path:
+            folders.require_shared(spark, path)
         folder = cls(spark, path or folders.new_shared_folder(spark, job))
         logger.info("%s writes to %s", job, folder.path)
         return folder
