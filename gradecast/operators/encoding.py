@@ -1,15 +1,16 @@
 """Categories as codes and indicators. Fitting and applying are separate, for later cohorts."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import quoted
-from gradecast.operators.ordering import running_totals
+from gradecast.functions.sql import quoted, text_literal
+from gradecast.operators.ordering import sorted_slices
 from gradecast.operators.profiling import count_values
 from gradecast.runtime import broadcast_if_small, materialize
 
@@ -53,6 +54,10 @@ def _given_rank(orders: Orders) -> Column:
     return F.coalesce(*ranks, F.lit(None).cast("int"))
 
 
+def _broadcast_bytes() -> Column:
+    return F.sum(F.zeroifnull(F.octet_length("value")) + _BYTES_PER_CATEGORY)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The categories of some columns, as a stored table of their codes and frequencies.
@@ -86,17 +91,29 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Give codes to the value counts of these columns."""
         in_order = [_given_rank(orders or {}).asc_nulls_last(), F.asc_nulls_last("value")]
-        numbered = running_totals(counts, ["column_name"], in_order, {"rows": F.lit(1)})
-        codes = numbered.selectExpr("column_name", "value", "int(rows_before) AS code", "n")
-        return cls.from_table(materialize(codes), columns)
+        sliced = sorted_slices(counts, ["column_name", *in_order])
+        measured = sliced.groupBy("column_name", "slice").agg(F.count("*"), _broadcast_bytes())
+        widths, sizes, slices = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0), Counter()
+        for column, number, width, n_bytes in measured.collect():
+            widths[column] += width
+            sizes[column] += n_bytes
+            slices[number] += width
+
+        # A code is a category's position among all, less that of its column's first category.
+        starts = accumulate((slices[number] for number in range(max(slices, default=0))), initial=0)
+        names = sorted(columns)
+        firsts = zip(map(text_literal, names), accumulate(map(widths.get, names), initial=0))
+        position = f"array({', '.join(map(str, starts))})[slice] + place"
+        first = f"map({', '.join(f'{name}, {at}' for name, at in firsts)})[column_name]"
+        codes = sliced.selectExpr("column_name", "value", f"int({position} - {first}) AS code", "n")
+        return cls(codes, widths, sizes)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """The vocabulary of these columns in a stored copy of `to_table`."""
         codes = table.where(F.col("column_name").isin(*columns))
-        size = F.sum(F.zeroifnull(F.octet_length("value")) + _BYTES_PER_CATEGORY)
         widths, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        measured = codes.groupBy("column_name").agg(F.count("*"), size)
+        measured = codes.groupBy("column_name").agg(F.count("*"), _broadcast_bytes())
         for column, width, n_bytes in measured.collect():
             widths[column], sizes[column] = width, n_bytes
         return cls(codes.select("column_name", "value", "code", "n"), widths, sizes)

@@ -15,13 +15,40 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(order).limit(n).select(place.alias("place"), "*")
 
 
+def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Store the rows in ascending slices of similar size, with their ``slice`` and ``place`` there.
+
+    A row's position in the whole order is its place plus the sizes of the earlier slices. Rows that
+    tie are in the same slice.
+    """
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % 2**33
+    return materialize(ordered.withColumns({"slice": F.spark_partition_id(), "place": place}))
+
+
 def row_at(df: DataFrame, order_by: Sequence[str], index: int) -> DataFrame:
-    """The row at a 0-based position, or no row if there are too few."""
+    """The row at a 0-based position, nulls first, or no row if there are too few.
+
+    Only the ``order_by`` columns are sorted. The row is then fetched by its key, a filter that
+    reaches the scan. If several rows have that key, any one of them is returned.
+    """
     if index < 0:
         raise ValueError(f"A position cannot be negative: {index}.")
-    one_group = df.withColumn("everything", F.lit(True))
-    numbered = running_totals(one_group, ["everything"], order_by, {"rows": F.lit(1)})
-    return numbered.where(F.col("rows_before") == index).select(df.columns)
+    keys = sorted_slices(df.select(F.struct(*order_by).alias("key")), ["key"])
+    for number, size in sorted(keys.groupBy("slice").count().collect()):
+        if index < size:
+            break
+        index -= size
+    else:
+        return df.limit(0)
+
+    around = keys.where(f"slice = {number} AND place BETWEEN {index - 1} AND {index + 1}")
+    neighbours = dict(around.select("place", "key").collect())
+    key = neighbours.pop(index)
+    for column, value in zip(order_by, key):
+        df = df.where(F.col(column).eqNullSafe(value))
+    return df.limit(1) if key in neighbours.values() else df
 
 
 def running_totals(

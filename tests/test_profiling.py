@@ -3,15 +3,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gradecast.operators import profiling
+from gradecast.operators import ordering, profiling
 from gradecast.operators.feature_analysis import best_cutoffs
 from gradecast.operators.ordering import row_at, running_totals
 from gradecast.plans import estimates
 from gradecast.plans.feature_reports import best_single_cutoffs
 from gradecast.plans.profiling import profile_source_tables
-from gradecast.runtime import local_table
+from gradecast.runtime import local_table, materialize
 from gradecast.schema import COURSE, SOURCE_TABLES
-from tests.support import defined, rows_of, settings
+from tests.support import defined, plan_of, rows_of, settings
 
 MANY_SLICES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -71,6 +71,30 @@ def test_row_at_a_position(spark):
     assert rows_of(row_at(table, ["x"], 3)) == []
 
 
+def test_row_at_every_position_among_slices_nulls_and_ties(spark):
+    keys = [(None, None), (None, 5), ("A", 1), ("a", None), *[("a", 2)] * 3, ("b", 0), ("é", -1)]
+    table = local_table(spark, keys[::-1], "name string, slice int").repartition(3)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = [rows_of(row_at(table, table.columns, index)) for index in range(len(keys) + 1)]
+    assert found == [*[[key] for key in keys], []]
+    assert row_at(table.limit(0), ["name"], 0).isEmpty()
+
+
+def test_row_at_neither_shuffles_nor_stores_other_columns(spark, monkeypatch):
+    table = materialize(spark.range(1000).selectExpr("-id AS id", "string(id) AS feature"))
+    plans = []
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(ordering, "materialize", recording)
+    found = row_at(table, ["id"], 990)
+    assert rows_of(found) == [(-9, "9")]
+    assert len(plans) == 1 and "feature" not in plans[0]
+    assert "Exchange" not in plan_of(found) and "EqualNullSafe(id,-9)" in plan_of(found)
+
+
 def test_the_profile_report_is_complete(spark, medium, tmp_path):
     profile_source_tables(spark, medium, str(tmp_path))
     for name in SOURCE_TABLES:
