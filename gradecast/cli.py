@@ -14,6 +14,14 @@ from gradecast.session import build_session, size_shuffles
 from gradecast.streaming.runner import Pace
 
 
+def number(text: str) -> float:
+    """Digits alone give an integer, so that whole importances keep their column's type."""
+    return int(text) if text.isdecimal() else float(text)
+
+
+_PARSERS = {datetime: datetime.fromisoformat, float: number}
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer one of a job's parameters, parsed according to its annotation."""
     kind = parameter.annotation
@@ -24,11 +32,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
             _add_option(parser, setting)
         return
     if get_origin(kind) is Sequence:
-        parsing = {"type": get_args(kind)[0], "nargs": "+"}
+        (kind,) = get_args(kind)
+        parsing = {"type": _PARSERS.get(kind, kind), "nargs": "+"}
     elif get_origin(kind) is Mapping:
         parsing = {"type": json.loads, "metavar": "JSON"}
     else:
-        parsing = {"type": datetime.fromisoformat if kind is datetime else kind}
+        parsing = {"type": _PARSERS.get(kind, kind)}
     flag = "--" + parameter.name.replace("_", "-")
     parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 

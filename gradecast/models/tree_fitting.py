@@ -71,6 +71,11 @@ class _Node:
             self.feature, self.threshold, self.children = NO_FEATURE, NO_THRESHOLD, ()
 
 
+def importance_type(importances: Iterable[float]) -> str:
+    """The type of a column that holds these importances."""
+    return "int" if all(isinstance(importance, int) for importance in importances) else "double"
+
+
 def _read_tree(described: Iterator[tuple[str, str]]) -> _Node:
     index, threshold = next(described)
     if not index:
@@ -112,7 +117,7 @@ def _node_table(
             impurity = 2 * fail_share * (1 - fail_share)
             split = (*key, number, *children, node.feature, node.threshold)
             rows.append((*split, node.n_fail + node.n_pass, fail_mass, pass_mass, impurity))
-    kind = "int" if all(isinstance(importance, int) for importance, _ in trees) else "double"
+    kind = importance_type(importance for importance, _ in trees)
     return local_table(spark, rows, f"importance {kind}, {_NODE_SCHEMA}")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,16 +58,23 @@ def outcome_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def score_pivot(scores: DataFrame, metrics: Sequence[str], importances: Sequence[int]) -> DataFrame:
+def importance_column(importance: float) -> str:
+    """A name that needs no quoting: ``importance_2`` for 2 or 2.0, ``importance_1_5`` for 1.5."""
+    return f"importance_{np.format_float_positional(importance, trim='-').replace('.', '_')}"
+
+
+def score_pivot(
+    scores: DataFrame, metrics: Sequence[str], importances: Sequence[float], horizon: str = "months"
+) -> DataFrame:
     """Per metric and horizon, a column for each importance, and the importance that scores best."""
     cells = [
-        F.expr(f"max(if(importance = {importance}, value, NULL)) AS importance_{importance}")
-        for importance in importances
+        F.max(F.when(F.col("importance") == value, F.col("value"))).alias(importance_column(value))
+        for value in dict.fromkeys(importances)
     ]
     rank = F.when(F.col("importance").isin(*importances), F.expr("struct(-value, importance)"))
     return (
-        melt(scores, metrics, "double", keep=TREE, label="metric")
-        .groupBy("metric", "months")
+        melt(scores, metrics, "double", keep=["importance", horizon], label="metric")
+        .groupBy("metric", horizon)
         .agg(*cells, F.min_by("importance", rank).alias("best_importance"))
     )
 

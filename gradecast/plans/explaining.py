@@ -26,7 +26,7 @@ _RULE_COLUMNS = ["low", "high", "value", "wording", "sentence"]
 
 def _route_students(
     trees: StoredTrees,
-    importance: int,
+    importance: float,
     horizons: Sequence[int] = HORIZONS,
     index: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +43,7 @@ def _route_students(
 
 
 def decision_paths(
-    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
 ) -> DataFrame:
     """Per student and horizon, the splits from root to leaf as sentences, with their values."""
     routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
@@ -53,7 +53,7 @@ def decision_paths(
 
 
 def contrastive_rules(
-    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
 ) -> DataFrame:
     """The rules that each student would have to meet for the nearest leaf of the other outcome."""
     routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
@@ -62,7 +62,7 @@ def contrastive_rules(
 
 
 def supporting_rules(
-    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
 ) -> DataFrame:
     """The further rules behind each student's verdict, which the contrast does not state."""
     routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)
@@ -71,7 +71,7 @@ def supporting_rules(
 
 
 def actionable_advice(
-    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
 ) -> DataFrame:
     """Per flagged student and horizon, the fewest scores or clicks to raise for a Pass prediction.
 
@@ -86,7 +86,7 @@ def explain_predictions(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    importance: int = 1,
+    importance: float = 1,
     months: int = 6,
     trees_dir: str | None = None,
 ) -> DataFrame:
@@ -107,7 +107,7 @@ def explain_one_sample(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    importance: int = 1,
+    importance: float = 1,
     months: int = 6,
     index: int = 5,
     trees_dir: str | None = None,
@@ -123,7 +123,7 @@ def explain_one_sample(
 
 
 def common_fail_reasons(
-    spark: SparkSession, source_dir: str, importance: int = 1, trees_dir: str | None = None
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
 ) -> DataFrame:
     """Per course and month, the features that most often keep flagged students from a Pass."""
     routed, book = _route_students(StoredTrees(spark, source_dir, trees_dir), importance)

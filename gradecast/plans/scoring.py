@@ -31,7 +31,7 @@ from gradecast.sources.outputs import OutputFolder
 _METRICS = ["accuracy", "precision", "recall"]
 
 
-def _predictions(trees: StoredTrees, *keep: str, importance: int | None = None) -> DataFrame:
+def _predictions(trees: StoredTrees, *keep: str, importance: float | None = None) -> DataFrame:
     return predict(tree_inputs(trees.students()), trees.nodes(importance), [*ENROLMENT, *keep])
 
 
@@ -63,7 +63,7 @@ def score_stored_trees(
 def score_pivot(
     spark: SparkSession,
     source_dir: str,
-    importances: Sequence[int] = IMPORTANCES,
+    importances: Sequence[float] = IMPORTANCES,
     trees_dir: str | None = None,
 ) -> DataFrame:
     """Each metric as months by importance, for choosing how heavily Fail should weigh."""
@@ -184,7 +184,7 @@ def first_flagged_month(
 def course_watch_list(
     spark: SparkSession,
     source_dir: str,
-    importance: int = 1,
+    importance: float = 1,
     length: int = 20,
     trees_dir: str | None = None,
 ) -> DataFrame:

@@ -42,7 +42,7 @@ class StoredTrees:
         self.tables = SourceTables(spark, source_dir)
         self._saved = OutputFolder(spark, trees_dir) if trees_dir else None
 
-    def nodes(self, importance: int | None = None) -> DataFrame:
+    def nodes(self, importance: float | None = None) -> DataFrame:
         """The node table of all trees, or of those with one importance."""
         if self._saved:
             nodes = self._saved.read("nodes").select(TABLE_SCHEMAS["stored_trees"].names)

@@ -65,7 +65,7 @@ class _Study:
         return filter_graded(self.output.read("extended", EXTENDED_SCHEMA))
 
     def _trees(self) -> DataFrame:
-        return self.output.read("trees/nodes", TABLE_SCHEMAS["stored_trees"])
+        return self.output.read("trees/nodes").select(TABLE_SCHEMAS["stored_trees"].names)
 
     @cached_property
     def _vocabulary(self) -> Vocabulary:
@@ -88,16 +88,16 @@ class _Study:
     def cut(self) -> None:
         encoding.write_horizons(*encoding.read_normalized(self.output), self.output)
 
-    def fit(self, importances: Sequence[int]) -> None:
+    def fit(self, importances: Sequence[float]) -> None:
         train = tree_inputs(self._split.where(training.IS_TRAINING_ROW))
         nodes = fit_tree_grid(train, self._vocabulary, importances)
         save_trees(nodes, self._vocabulary, self.output)
 
-    def score(self, importances: Sequence[int]) -> None:
+    def score(self, importances: Sequence[float]) -> None:
         scores = training.score_grid(tree_inputs(self._split), self._trees())
         training.write_scores(scores, importances, self.output)
 
-    def explain(self, importance: int, months: int, index: int) -> None:
+    def explain(self, importance: float, months: int, index: int) -> None:
         nodes = self._trees().where(f"importance = {importance} AND months = {months}")
         keep = [*ENROLMENT, "label", "split"]
         routed = route(tree_inputs(self._split, [months]), nodes, keep)
@@ -110,8 +110,8 @@ def run_risk_study(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    importances: Sequence[int] = IMPORTANCES,
-    importance: int | None = None,
+    importances: Sequence[float] = IMPORTANCES,
+    importance: float | None = None,
     months: int = 6,
     index: int = 5,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import encode_label
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
-from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid
+from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid, importance_type
 from gradecast.models.tree_scoring import predict
 from gradecast.operators import metrics, sampling
 from gradecast.operators.encoding import Vocabulary
@@ -44,7 +44,7 @@ def stratified_split(
 
 
 def class_weights(
-    spark: SparkSession, source_dir: str, importances: Sequence[int] = IMPORTANCES
+    spark: SparkSession, source_dir: str, importances: Sequence[float] = IMPORTANCES
 ) -> DataFrame:
     """The weights that balance the training classes, with Fail's multiplied by its importance."""
     train = stratified_split(spark, source_dir).where(IS_TRAINING_ROW)
@@ -54,7 +54,8 @@ def class_weights(
         for importance in importances
         for label, weight in sampling.balanced_weights(sizes, importance).items()
     ]
-    return local_table(spark, rows, "importance int, label int, n_rows bigint, weight double")
+    schema = f"importance {importance_type(importances)}, label int, n_rows bigint, weight double"
+    return local_table(spark, rows, schema)
 
 
 def score_grid(
@@ -82,23 +83,25 @@ def score_grid(
     return nodes.where("node_no = 0").join(scores, TREE, "left").groupBy(TREE).agg(*columns)
 
 
-def write_scores(scores: DataFrame, importances: Sequence[int], output: OutputFolder) -> DataFrame:
+def write_scores(
+    scores: DataFrame, importances: Sequence[float], output: OutputFolder, horizon: str = "months"
+) -> DataFrame:
     """Store the result of `score_grid`, also as CSV, by metric and by importance."""
-    results = output.subfolder("results")
-    stored = results.write("scores", scores.orderBy(TREE))
-    pivots = metrics.score_pivot(stored, ["train_accuracy", *_TEST_METRICS], importances)
-    curves = stored.select(*TREE, *_TEST_METRICS)
+    results, tree = output.subfolder("results"), ["importance", horizon]
+    stored = results.write("scores", scores.orderBy(tree))
+    pivots = metrics.score_pivot(stored, ["train_accuracy", *_TEST_METRICS], importances, horizon)
+    curves = stored.select(*tree, *_TEST_METRICS)
     run_together(
         output.spark,
         partial(results.write_csv, "scores_csv", stored),
-        partial(results.write_csv, "pivots", pivots.orderBy("metric", "months"), ["metric"]),
-        partial(results.write_csv, "curves", curves.orderBy(TREE), ["importance"]),
+        partial(results.write_csv, "pivots", pivots.orderBy("metric", horizon), ["metric"]),
+        partial(results.write_csv, "curves", curves.orderBy(tree), ["importance"]),
     )
     return stored
 
 
 def _fit_on_split(
-    tables: SourceTables, importances: Sequence[int]
+    tables: SourceTables, importances: Sequence[float]
 ) -> tuple[DataFrame, DataFrame, Vocabulary]:
     rows, vocabulary = derived.tree_rows(tables)
     inputs = tree_inputs(sampling.stratified_split(rows, "label", ENROLMENT))
@@ -109,7 +112,7 @@ def train_tree_grid(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    importances: Sequence[int] = IMPORTANCES,
+    importances: Sequence[float] = IMPORTANCES,
 ) -> DataFrame:
     """Fit a tree per Fail importance and horizon, and score each on held-out students.
 
@@ -125,7 +128,7 @@ def export_fitted_trees(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    importances: Sequence[int] = IMPORTANCES,
+    importances: Sequence[float] = IMPORTANCES,
 ) -> DataFrame:
     """Fit the tree grid and save it as a node table, which can serve as ``stored_trees``.
 
@@ -146,7 +149,7 @@ def export_fitted_trees(
 
 
 def score_new_cohort(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: float = 1
 ) -> DataFrame:
     """Fit trees to the earlier presentations, save them, and predict the newest at each horizon."""
     rows, vocabulary = derived.tree_rows(SourceTables(spark, source_dir))
@@ -182,7 +185,7 @@ def _live_inputs(tables: SourceTables, usual_split: DataFrame) -> tuple[DataFram
 
 
 def point_in_time_tree_scores(
-    spark: SparkSession, source_dir: str, importances: Sequence[int] = IMPORTANCES
+    spark: SparkSession, source_dir: str, importances: Sequence[float] = IMPORTANCES
 ) -> DataFrame:
     """The scores of `train_tree_grid` as they would be in live use, without any hindsight.
 

@@ -209,7 +209,7 @@ def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[Source
 
 
 def rescore_after_deliveries(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, importance: float = 1
 ) -> DataFrame:
     """The nightly job: apply all delivered feeds, score again, and tell whose warning has changed.
 

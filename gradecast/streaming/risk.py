@@ -32,7 +32,7 @@ class _RiskScores:
     do the codes shift, and then all courses are. Trees with saved codes never need that.
     """
 
-    def __init__(self, trees: StoredTrees, output: OutputFolder, importance: int):
+    def __init__(self, trees: StoredTrees, output: OutputFolder, importance: float):
         def table(name: str, schema: str, keys: list[str], **layout) -> KeyedTable:
             return KeyedTable(output.spark, output.path_of(name), schema, keys, **layout)
 
@@ -91,7 +91,7 @@ def stream_risk_scores(
     source_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    importance: int = 1,
+    importance: float = 1,
     trees_dir: str | None = None,
 ) -> DataFrame:
     """Keep each student's predictions at all horizons current as clicks and submissions arrive.

@@ -8,6 +8,8 @@ def test_options_are_parsed_by_the_types_of_the_job():
     parse = build_parser().parse_args
     study = parse(["run_risk_study", "in", "--importances", "1", "5", "--months", "3"])
     assert (study.importances, study.months, study.output_dir) == ([1, 5], 3, None)
+    importances = parse(["train_tree_grid", "in", "--importances", "1", "1.5"]).importances
+    assert list(map(repr, importances)) == ["1", "1.5"]
     refresh = parse(["refresh_changed_courses", "in", "--cutoff", "2025-02-01"])
     assert refresh.cutoff == datetime(2025, 2, 1)
     histograms = parse(["source_histograms", "in", "--bins", '{"vle": {"week_to": 4}}'])
