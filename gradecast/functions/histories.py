@@ -35,12 +35,12 @@ def total_clicks(clicks: Column) -> Column:
     return _array_sum(clicks["sum_click"], "bigint")
 
 
-def clicks_in_month(clicks: Column, month: int) -> Column:
-    """The clicks of one month. Days before the start count in the first month."""
+def clicks_in_month(clicks: Column, month: int, days: int = DAYS_PER_MONTH) -> Column:
+    """The clicks of one month of so many days. Days before the start count in the first month."""
 
     def counted(day: Column, amount: Column) -> Column:
-        first_day = (month - 1) * DAYS_PER_MONTH
-        is_inside = day < first_day + DAYS_PER_MONTH
+        first_day = (month - 1) * days
+        is_inside = day < first_day + days
         if month > 1:
             is_inside &= day >= first_day
         return F.when(is_inside, amount).otherwise(0)

@@ -14,11 +14,14 @@ from gradecast.plans import (
     features,
     flat_exports,
     loading,
+    outcome_trees,
     outcomes,
     profiling,
+    promotion,
     quality,
     scoring,
     study,
+    timing,
     training,
     tree_reports,
     tuning,
@@ -37,7 +40,10 @@ _MODULES = (
     flat_exports,
     training,
     tuning,
+    timing,
+    promotion,
     outcomes,
+    outcome_trees,
     scoring,
     tree_reports,
     explaining,

@@ -23,8 +23,16 @@ from gradecast.functions.rules import (
 )
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_scoring import feature_value
-from gradecast.models.tree_structure import LEAF, leaves_with_paths, merge_rules, with_foils
+from gradecast.models.tree_structure import (
+    IS_LEAF,
+    LEAF,
+    leaves_with_paths,
+    merge_rules,
+    with_foils,
+    with_paths,
+)
 from gradecast.runtime import lookup_table
+from gradecast.schema import TREE
 
 
 def _ready_to_apply(rules: Column | str, design: TreeDesign, *fields: str) -> Column:
@@ -71,6 +79,36 @@ def rule_book(nodes: DataFrame, design: TreeDesign = STANDARD_TREES) -> DataFram
     return lookup_table(book.drop("own_steps", "foil_steps"))
 
 
+def _in_letters(steps: Column) -> Column:
+    return F.array_join(F.transform(steps["side"], lambda side: F.upper(side.substr(1, 1))), "")
+
+
+def outcome_book(nodes: DataFrame, design: TreeDesign) -> DataFrame:
+    """The rule book of trees with any number of classes, which has a list of ``foils`` per leaf.
+
+    A leaf predicts its heaviest class, the first on a tie. Paths are spelled in letters L and R.
+    """
+    masses = f"array({', '.join(design.masses)})"
+    heaviest = f"int(array_position({masses}, array_max({masses})) - 1) AS prediction"
+    leaves = with_paths(nodes, design.max_depth).where(IS_LEAF)
+    leaves = leaves.selectExpr(*TREE, "node_no AS leaf_no", "depth", "path", heaviest)
+    above_fork = F.slice("path", 1, F.col("depth") - F.size("own_steps"))
+    foil = F.struct(
+        F.col("foil_class").alias("outcome"),
+        _in_letters(F.concat(above_fork, "foil_steps")).alias("path"),
+        "distance",
+        _ready_to_apply(merge_rules(F.col("foil_steps")), design).alias("contrastive"),
+    )
+    foils = F.sort_array(F.collect_list(F.when(F.col("foil_no").isNotNull(), foil))).alias("foils")
+    return lookup_table(
+        with_foils(leaves, len(design.masses))
+        .groupBy(*LEAF, "prediction", "path")
+        .agg(foils)
+        .withColumn("rules", _ready_to_apply(merge_rules(F.col("path")), design))
+        .withColumn("path", _in_letters(F.col("path")))
+    )
+
+
 def _row_per_rule(routed: DataFrame, book: DataFrame, rules: str) -> DataFrame:
     """One row per routed row and rule in a list of the book, with the row's ``value``."""
     return (
@@ -151,6 +189,22 @@ def explain(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFram
     )
 
 
+def explain_against_all(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per routed row, its rules in an `outcome_book`, and those of each foil that it breaks."""
+
+    def contrast(foil: Column) -> Column:
+        broken = F.filter(_with_values(foil["contrastive"]), _is_broken)
+        return foil.withField("contrastive", broken)
+
+    return routed.join(book, LEAF).select(
+        *keep,
+        "path",
+        "prediction",
+        _with_values("rules").alias("rules"),
+        F.transform("foils", contrast).alias("foils"),
+    )
+
+
 def report_text(subject: Column) -> Column:
     """A row of `explain` as a few paragraphs for a tutor to read."""
 

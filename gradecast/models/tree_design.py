@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.functions.outcomes import OUTCOMES
 from gradecast.functions.sql import text_literal
 from gradecast.models.tree_structure import MAX_DEPTH
 from gradecast.operators.encoding import (
@@ -24,6 +25,7 @@ class TreeDesign:
 
     ``columns_at`` names the numeric input columns of a horizon, a shorter horizon's list being the
     beginning of a longer one's. Each value of the text column ``category`` is a 0/1 feature too.
+    Horizons count from 1. ``masses`` names the node table's column for each label, from 0.
     """
 
     columns_at: Callable[[int], list[str]] = tree_columns
@@ -32,10 +34,20 @@ class TreeDesign:
     min_rows_to_split: int = 50
     max_bins: int = 256
     seed: int = 43
+    n_horizons: int = len(HORIZONS)
+    masses: tuple[str, ...] = ("fail_mass", "pass_mass")
 
-    def values(self, months: int = HORIZONS[-1]) -> Column:
+    @property
+    def horizons(self) -> range:
+        return range(1, self.n_horizons + 1)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.columns_at(self.n_horizons)
+
+    def values(self) -> Column:
         """A row's numeric features as one array."""
-        return F.expr(f"array({', '.join(f'double({name})' for name in self.columns_at(months))})")
+        return F.expr(f"array({', '.join(f'double({name})' for name in self.columns)})")
 
     def indicators(self, vocabulary: Vocabulary) -> DataFrame:
         """The categories that are features. One spelled like the missing one has no name to use."""
@@ -50,7 +62,7 @@ class TreeDesign:
 
     def slot(self, feature: Column) -> Column:
         """A named feature's 1-based place in `values`, or 0 for an indicator."""
-        names = F.expr(f"array({', '.join(map(text_literal, self.columns_at(HORIZONS[-1])))})")
+        names = F.expr(f"array({', '.join(map(text_literal, self.columns))})")
         slot = F.array_position(names, feature).cast("int")
         is_known = (slot > 0) | feature.startswith(indicator_prefix(self.category))
         unknown = F.raise_error(F.concat(F.lit("A tree splits on the unknown feature "), feature))
@@ -58,3 +70,4 @@ class TreeDesign:
 
 
 STANDARD_TREES = TreeDesign()
+OUTCOME_TREES = TreeDesign(masses=tuple(f"mass_of_{name.lower()}" for name in OUTCOMES))

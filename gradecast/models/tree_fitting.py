@@ -1,35 +1,34 @@
 """Fitting class-weighted decision trees with Spark ML, and turning them into a node table."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
 from itertools import product
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.outcomes import FAIL, PASS
 from gradecast.functions.sql import fenced
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF, NO_CHILD, NO_FEATURE, NO_THRESHOLD
 from gradecast.operators.encoding import Vocabulary
-from gradecast.operators.metrics import count_labels
 from gradecast.operators.sampling import balanced_weights, deal
 from gradecast.runtime import checkpoint, local_table, run_together
-from gradecast.schema import ENROLMENT, HORIZONS
+from gradecast.schema import ENROLMENT
 from gradecast.sources import folders
 
 IMPORTANCES = (1, 2, 3)
 
 _NODE_SCHEMA = (
     "months int, node_no bigint, left_no bigint, right_no bigint, feature string,"
-    " threshold double, n_rows bigint, fail_mass double, pass_mass double, impurity double"
+    " threshold double, n_rows bigint"
 )
 
 # A model's description lists its nodes in pre-order, each as a split or a prediction.
@@ -51,8 +50,7 @@ class _Node:
     feature: int | str = NO_FEATURE
     threshold: float = NO_THRESHOLD
     children: tuple["_Node", ...] = ()
-    n_fail: int = 0
-    n_pass: int = 0
+    rows_by_label: Counter[int] = field(default_factory=Counter)
 
     def in_pre_order(self) -> list["_Node"]:
         return [self, *(node for child in self.children for node in child.in_pre_order())]
@@ -65,9 +63,8 @@ class _Node:
         """
         for child in self.children:
             child.settle(min_rows_to_split)
-            self.n_fail += child.n_fail
-            self.n_pass += child.n_pass
-        if self.n_fail + self.n_pass < min_rows_to_split:
+            self.rows_by_label += child.rows_by_label
+        if self.rows_by_label.total() < min_rows_to_split:
             self.feature, self.threshold, self.children = NO_FEATURE, NO_THRESHOLD, ()
 
 
@@ -89,36 +86,39 @@ def _grow(vectors: DataFrame, weights: _Weights, design: TreeDesign) -> _Node:
 
     The variance of a 0/1 label is half its Gini index, so the regressor picks the same splits as
     the classifier. But it keeps sibling leaves of one class, which the classifier merges, and their
-    different Fail shares are what ranks students by risk.
+    different Fail shares are what ranks students by risk. More than two labels need the classifier.
     """
     if len(weights) < 2:
         return _Node()
-    steps = {label: max(round(weight / _WEIGHT_STEP), 1) for label, weight in weights.items()}
-    weight = F.expr(f"if(label = {FAIL}, {steps[FAIL]}, {steps[PASS]}) * {_WEIGHT_STEP}D")
-    learner = DecisionTreeRegressor(
+    labels = range(len(design.masses))
+    steps = ", ".join(f"{max(round(weights.get(label, 0) / _WEIGHT_STEP), 1)}L" for label in labels)
+    weight = F.expr(f"array({steps})[label] * {_WEIGHT_STEP}D")
+    learner = DecisionTreeRegressor if len(labels) == 2 else DecisionTreeClassifier
+    model = learner(
         maxDepth=design.max_depth, maxBins=design.max_bins, seed=design.seed, weightCol="weight"
-    )
-    model = learner.fit(vectors.withColumn("weight", weight))
+    ).fit(vectors.withColumn("weight", weight))
     return _read_tree(iter(_DESCRIBED_NODE.findall(model.toDebugString)))
 
 
 def _node_table(
-    spark: SparkSession, trees: Mapping[_TreeKey, _Node], weights: Mapping[_TreeKey, _Weights]
+    spark: SparkSession,
+    trees: Mapping[_TreeKey, _Node],
+    weights: Mapping[_TreeKey, _Weights],
+    design: TreeDesign,
 ) -> DataFrame:
-    rows = []
+    rows, labels = [], range(len(design.masses))
     for key, root in trees.items():
         for number, node in enumerate(root.in_pre_order()):
             children = [NO_CHILD, NO_CHILD]
             if node.children:
                 children = [number + 1, number + 1 + len(node.children[0].in_pre_order())]
-            fail_mass = float(node.n_fail * weights[key].get(FAIL, 0))
-            pass_mass = float(node.n_pass * weights[key].get(PASS, 0))
-            fail_share = fail_mass / (fail_mass + pass_mass) if fail_mass else 0.0
-            impurity = 2 * fail_share * (1 - fail_share)
+            masses = [node.rows_by_label[label] * weights[key].get(label, 0) for label in labels]
+            impurity = 1 - sum((mass / sum(masses)) ** 2 for mass in masses) if any(masses) else 0
             split = (*key, number, *children, node.feature, node.threshold)
-            rows.append((*split, node.n_fail + node.n_pass, fail_mass, pass_mass, impurity))
+            rows.append((*split, node.rows_by_label.total(), *map(float, [*masses, impurity])))
     kind = importance_type(importance for importance, _ in trees)
-    return local_table(spark, rows, f"importance {kind}, {_NODE_SCHEMA}")
+    doubles = ", ".join(f"{name} double" for name in (*design.masses, "impurity"))
+    return local_table(spark, rows, f"importance {kind}, {_NODE_SCHEMA}, {doubles}")
 
 
 def assemble_features(
@@ -129,7 +129,7 @@ def assemble_features(
     A vector has the horizon's numeric columns and then a slot for each category, of which a row
     stores only its own. It is written as the struct that Spark ML keeps its vectors in.
     """
-    counts = ", ".join(str(len(design.columns_at(months))) for months in HORIZONS)
+    counts = ", ".join(str(len(design.columns_at(months))) for months in design.horizons)
     coded = vocabulary.with_codes(rows, {"own_code": design.category}).select(
         "months",
         *keep,
@@ -176,7 +176,7 @@ def fit_tree_grid(
     design: TreeDesign = STANDARD_TREES,
 ) -> DataFrame:
     """`fit_trees` for each Fail importance at every horizon."""
-    return fit_trees(train, vocabulary, product(importances, HORIZONS), design)
+    return fit_trees(train, vocabulary, product(importances, design.horizons), design)
 
 
 def fit_trees(
@@ -215,11 +215,10 @@ def fit_trees(
     trees = dict(zip(weights, run_together(spark, *[partial(fit, *key) for key in weights])))
     _name_features(trees, vocabulary, design)
 
-    routed = route(train, _node_table(spark, trees, weights), ["label"], design)
+    routed = route(train, _node_table(spark, trees, weights, design), ["label"], design)
     numbered = {key: root.in_pre_order() for key, root in trees.items()}
-    for row in count_labels(routed, LEAF).collect():
-        leaf = numbered[row.importance, row.months][row.leaf_no]
-        leaf.n_fail, leaf.n_pass = row.n_fail, row.n_pass
+    for importance, months, leaf_no, label, n in routed.groupBy(*LEAF, "label").count().collect():
+        numbered[importance, months][leaf_no].rows_by_label[label] = n
     for root in trees.values():
         root.settle(design.min_rows_to_split)
-    return _node_table(spark, trees, weights)
+    return _node_table(spark, trees, weights, design)

@@ -7,7 +7,7 @@ one tree or a thousand, where nested conditions would outgrow what the JVM compi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradecast.functions.sql import fenced
@@ -15,7 +15,7 @@ from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_structure import IS_LEAF, LEAF, leaves, too_deep
 from gradecast.operators.metrics import count_labels
 from gradecast.runtime import broadcast_if_small
-from gradecast.schema import TREE
+from gradecast.schema import ENROLMENT, TREE
 
 
 def feature_value(feature: Column, slot: Column) -> Column:
@@ -73,6 +73,11 @@ def predict(
     )
 
 
+def prediction_checksum(inputs: DataFrame, nodes: DataFrame) -> Row:
+    """Two numbers that change if any enrolment's prediction under any tree does."""
+    return predict(inputs, nodes, ENROLMENT).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+
+
 def leaf_counts(
     inputs: DataFrame, nodes: DataFrame, design: TreeDesign = STANDARD_TREES
 ) -> DataFrame:

@@ -85,34 +85,37 @@ def merge_rules(steps: Column) -> Column:
     return F.transform(F.sort_array(F.array_distinct(steps["feature"])), tightest)
 
 
-def with_foils(leaf_paths: DataFrame) -> DataFrame:
-    """Add each leaf's *foil*: the nearest leaf of the other class, the leftmost on a tie.
+def with_foils(leaf_paths: DataFrame, n_classes: int = 2) -> DataFrame:
+    """Per leaf and other class, the *foil*: that class's nearest leaf, the leftmost on a tie.
 
     ``fork_no`` is the split where their paths part, and ``distance`` the number of splits between
-    them. ``own_steps`` and ``foil_steps`` lead down from the fork. In a tree that predicts only one
-    class, all of these are null.
+    them. ``own_steps`` and ``foil_steps`` lead down from the fork. If no leaf of the tree predicts
+    the ``foil_class``, all of these are null.
 
-    Leaves are not compared in pairs. Each split finds the shallowest leaf of either class below
-    it, and each leaf takes the best of what its few ancestors found.
+    Leaves are not compared in pairs. Each split finds the shallowest leaf of every class below it,
+    and each leaf takes the best of what its few ancestors found.
     """
     below_fork = Window.partitionBy(*TREE, "fork_no")
-    shallowest = {
-        label: F.expr(f"min(if(prediction = {label}, struct(depth, leaf_no, path), NULL))")
-        for label in (FAIL, PASS)
-    }
-    foil = F.when(F.col("prediction") == FAIL, shallowest[PASS].over(below_fork)).otherwise(
-        shallowest[FAIL].over(below_fork)
+    leaf = F.struct("depth", "leaf_no", "path")
+    shallowest = [
+        F.min(F.when(F.col("prediction") == label, leaf)).over(below_fork)
+        for label in range(n_classes)
+    ]
+    nearest_first = Window.partitionBy(*LEAF, "foil_class").orderBy(
+        F.asc_nulls_last("distance"), "foil.leaf_no"
     )
-    nearest_first = Window.partitionBy(LEAF).orderBy(F.asc_nulls_last("distance"), "foil.leaf_no")
     return (
         leaf_paths.repartition(*TREE)
         .selectExpr("*", "posexplode_outer(path.node_no) AS (fork_depth, fork_no)")
-        .withColumn("foil", foil)
+        .withColumn("shallowest", F.array(shallowest))
+        .selectExpr("*", "posexplode(shallowest) AS (foil_class, foil)")
+        .where("foil_class != prediction")
         .withColumn("distance", F.expr("depth + foil.depth - 2 * fork_depth - 1"))
         .withColumn("choice", F.row_number().over(nearest_first))
         .where("choice = 1")
         .selectExpr(
             *leaf_paths.columns,
+            "foil_class",
             "foil.leaf_no AS foil_no",
             "if(foil IS NULL, NULL, fork_no) AS fork_no",
             "distance",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.periods import month_bucket
 from gradecast.runtime import broadcast_if_small
-from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, STUDENT_FIRST
+from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, MONTHLY, STUDENT_FIRST, FeatureLayout
 
 CLICK_TOTALS = [*CLICK_MONTHS, "sum_clicks"]
 
@@ -41,14 +41,16 @@ def daily_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def monthly_clicks(counted: DataFrame, *extras: Column) -> DataFrame:
-    """Per enrolment, a column of clicks for each month, the total of all time and ``extras``."""
+def monthly_clicks(
+    counted: DataFrame, *extras: Column, layout: FeatureLayout = MONTHLY
+) -> DataFrame:
+    """Per enrolment, a column of clicks for each period, the total of all time and ``extras``."""
     months = [
         F.expr(f"sum(if(month = {month}, sum_click, 0)) AS {column}")
-        for month, column in enumerate(CLICK_MONTHS, start=1)
+        for month, column in enumerate(layout.click_periods, start=1)
     ]
     return (
-        counted.withColumn("month", month_bucket("date"))
+        counted.withColumn("month", month_bucket("date", layout.days))
         .groupBy(ENROLMENT)
         .agg(*months, F.expr("sum(sum_click) AS sum_clicks"), *extras)
     )

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from gradecast.functions import histories
 from gradecast.operators.grades import score_slots
 from gradecast.runtime import broadcast_if_small, lookup_table
-from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, EXTENDED_SCHEMA
+from gradecast.schema import COURSE, ENROLMENT, MONTHLY, FeatureLayout
 
-# What an enrolment's own rows determine: all but the course mean, and the weight handed in.
-OWN_FEATURE_COLUMNS = [
-    *(column for column in EXTENDED_SCHEMA.names if column != "course_difficulty"),
-    "total_weight",
-]
+
+def _own_columns(layout: FeatureLayout) -> list[str]:
+    """What an enrolment's own rows determine: all but the course mean, and the weight handed in."""
+    return [*(column for column in layout.columns if column != "course_difficulty"), "total_weight"]
 
 
 def join_registration(info: DataFrame, registration: DataFrame) -> DataFrame:
@@ -38,19 +37,28 @@ def join_activity(students: DataFrame, *activity: DataFrame, how: str = "inner")
 
 
 def features_from_totals(
-    students: DataFrame, monthly: DataFrame, summaries: DataFrame
+    students: DataFrame,
+    monthly: DataFrame,
+    summaries: DataFrame,
+    layout: FeatureLayout = MONTHLY,
+    with_slot_days: bool = False,
 ) -> DataFrame:
-    """Each active enrolment's own features, from its monthly clicks and submission summary."""
-    active = join_activity(students, monthly, summaries)
-    return active.withColumns(score_slots("earliest")).selectExpr(*OWN_FEATURE_COLUMNS)
+    """Each active enrolment's own features, from its monthly clicks and submission summary.
+
+    ``slot_days``, if wanted, lists the day on which each slot's work was handed in.
+    """
+    slots = score_slots("earliest", layout)
+    active = join_activity(students, monthly, summaries).withColumns(slots)
+    extras = ["earliest.date_submitted AS slot_days"] if with_slot_days else []
+    return active.selectExpr(*_own_columns(layout), *extras)
 
 
-def features_from_histories(prepared: DataFrame) -> DataFrame:
+def features_from_histories(prepared: DataFrame, layout: FeatureLayout = MONTHLY) -> DataFrame:
     """The same table as `features_from_totals`, from nested histories and without a shuffle."""
     clicks, submissions = F.col("vles"), F.col("assessments")
     months = {
-        column: histories.clicks_in_month(clicks, month)
-        for month, column in enumerate(CLICK_MONTHS, start=1)
+        column: histories.clicks_in_month(clicks, month, layout.days)
+        for month, column in enumerate(layout.click_periods, start=1)
     }
     return prepared.withColumns(
         {
@@ -58,10 +66,10 @@ def features_from_histories(prepared: DataFrame) -> DataFrame:
             "average_score": histories.weighted_score(submissions),
             "sum_clicks": histories.total_clicks(clicks),
             "total_weight": histories.total_weight(submissions),
-            **score_slots("assessments"),
+            **score_slots("assessments", layout),
             **months,
         }
-    ).selectExpr(*OWN_FEATURE_COLUMNS)
+    ).selectExpr(*_own_columns(layout))
 
 
 def with_group_mean(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
@@ -78,9 +86,9 @@ def with_course_difficulty(features: DataFrame) -> DataFrame:
     return with_group_mean(features, COURSE, "average_score", "course_difficulty")
 
 
-def extend(own_features: DataFrame) -> DataFrame:
+def extend(own_features: DataFrame, layout: FeatureLayout = MONTHLY) -> DataFrame:
     """Finish the feature table. The input is read twice."""
-    return with_course_difficulty(own_features).selectExpr(*EXTENDED_SCHEMA.names)
+    return with_course_difficulty(own_features).selectExpr(*layout.columns)
 
 
 def filter_graded(features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.numbers import weighted_mean
 from gradecast.runtime import broadcast_if_small
-from gradecast.schema import ENROLMENT, ENROLMENT_DDL, SCORE_SLOTS
+from gradecast.schema import ENROLMENT, ENROLMENT_DDL, MONTHLY, SCORE_SLOTS, FeatureLayout
 
 # Sums from which every kind of grade follows. They can be added up across batches.
 _GRADE_SUMS = {
@@ -66,17 +66,18 @@ def first_submissions(submissions: DataFrame, n: int = len(SCORE_SLOTS)) -> Data
     )
 
 
-def score_slots(history: str) -> dict[str, Column]:
+def score_slots(history: str, layout: FeatureLayout = MONTHLY) -> dict[str, Column]:
     """The first scores of a sorted list of submissions as columns; unused slots are null."""
-    return {
-        column: F.expr(f"get({history}.score, {index})") for index, column in enumerate(SCORE_SLOTS)
-    }
+    slots = enumerate(layout.score_slots)
+    return {column: F.expr(f"get({history}.score, {index})") for index, column in slots}
 
 
-def summarize_submissions(submissions: DataFrame, *extras: Column) -> DataFrame:
+def summarize_submissions(
+    submissions: DataFrame, *extras: Column, layout: FeatureLayout = MONTHLY
+) -> DataFrame:
     """The sums, grade and first submissions of each enrolment: a summary of fixed size."""
     sums = grade_sums(submissions, *extras).withColumn("average_score", weighted_grade())
-    return sums.join(first_submissions(submissions), ENROLMENT)
+    return sums.join(first_submissions(submissions, layout.slots), ENROLMENT)
 
 
 def merge_summaries(summaries: DataFrame, *extras: Column) -> DataFrame:

@@ -32,7 +32,7 @@ from gradecast.schema import (
 # Trees see these categories as ordinal codes. Regions have no order, so each is a 0/1 feature.
 ORDINAL_CATEGORIES = ["gender", "highest_education", "imd_band", "age_band", "disability"]
 
-_ROW_MEANS = ["average_score", "vle_click_average"]
+ROW_MEANS = ["average_score", "vle_click_average"]
 
 IS_STILL_REGISTERED = f"coalesce(date_unregistration >= {DAYS_PER_MONTH} * months, true)"
 
@@ -49,14 +49,14 @@ TREE_INPUT_COLUMNS = [
     *CONTEXT_FEATURES,
     *SCORE_SLOTS,
     *CLICK_MONTHS,
-    *_ROW_MEANS,
+    *ROW_MEANS,
     "label",
 ]
 
 
 def progress_features(months: int = HORIZONS[-1]) -> list[str]:
     """The columns that tell how a student is doing after so many months."""
-    return [*_ROW_MEANS, *chain(*zip(SCORE_SLOTS[:months], CLICK_MONTHS))]
+    return [*ROW_MEANS, *chain(*zip(SCORE_SLOTS[:months], CLICK_MONTHS))]
 
 
 def tree_columns(months: int = HORIZONS[-1]) -> list[str]:

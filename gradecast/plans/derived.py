@@ -6,7 +6,7 @@ from gradecast.operators import clicks, enrolments, grades
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import encode_for_trees
 from gradecast.runtime import materialize, run_together
-from gradecast.schema import STUDENT_CATEGORIES
+from gradecast.schema import MONTHLY, STUDENT_CATEGORIES, FeatureLayout
 from gradecast.sources.tables import SourceTables
 
 
@@ -14,8 +14,8 @@ def counted_clicks(tables: SourceTables) -> DataFrame:
     return clicks.join_click_sites(tables["student_vle"], tables["vle"])
 
 
-def click_totals(tables: SourceTables) -> DataFrame:
-    return clicks.monthly_clicks(counted_clicks(tables))
+def click_totals(tables: SourceTables, layout: FeatureLayout = MONTHLY) -> DataFrame:
+    return clicks.monthly_clicks(counted_clicks(tables), layout=layout)
 
 
 def submissions(tables: SourceTables) -> DataFrame:
@@ -35,14 +35,20 @@ def active_enrolments(tables: SourceTables) -> DataFrame:
     return active.withColumn("average_score", grades.weighted_grade())
 
 
-def own_features(tables: SourceTables, monthly: DataFrame | None = None) -> DataFrame:
+def own_features(
+    tables: SourceTables,
+    monthly: DataFrame | None = None,
+    layout: FeatureLayout = MONTHLY,
+    with_slot_days: bool = False,
+) -> DataFrame:
     """Each active enrolment's own features, materialized so that the logs are not read again.
 
     ``monthly`` may supply the `click_totals` if they are stored already.
     """
-    monthly = click_totals(tables) if monthly is None else monthly
-    summaries = grades.summarize_submissions(submissions(tables))
-    return materialize(enrolments.features_from_totals(students(tables), monthly, summaries))
+    monthly = click_totals(tables, layout) if monthly is None else monthly
+    summaries = grades.summarize_submissions(submissions(tables), layout=layout)
+    parts = students(tables), monthly, summaries
+    return materialize(enrolments.features_from_totals(*parts, layout, with_slot_days))
 
 
 def extended(tables: SourceTables) -> DataFrame:

@@ -12,6 +12,7 @@ from gradecast.functions.outcomes import FAIL
 from gradecast.functions.rules import rule_gap
 from gradecast.models import explanations
 from gradecast.models.advice import advise
+from gradecast.models.contributions import shapley_contributions
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators.horizons import tree_inputs
@@ -82,6 +83,19 @@ def actionable_advice(
     return advise(routed, book, ["months", *ENROLMENT])
 
 
+def risk_contributions(
+    spark: SparkSession, source_dir: str, importance: float = 1, trees_dir: str | None = None
+) -> DataFrame:
+    """Split each student's Fail share into a base share and one part per feature of the tree.
+
+    A rule says that a feature mattered; its contribution, the exact Shapley value, says by how much
+    it raises or lowers the student's risk.
+    """
+    trees = StoredTrees(spark, source_dir, trees_dir)
+    parts = shapley_contributions(tree_inputs(trees.students()), trees.nodes(importance), ENROLMENT)
+    return parts.drop("importance")
+
+
 def explain_predictions(
     spark: SparkSession,
     source_dir: str,

@@ -7,7 +7,7 @@ from gradecast.operators.point_in_time import features_as_of_horizons
 from gradecast.operators.profiling import describe_numeric
 from gradecast.plans import derived
 from gradecast.runtime import materialize, run_together
-from gradecast.schema import ENROLMENT
+from gradecast.schema import ENROLMENT, MONTHLY, FeatureLayout
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
@@ -56,11 +56,13 @@ def prepare_enrolments(
     return write_prepared(SourceTables(spark, source_dir), output)
 
 
-def write_extended(own_features: DataFrame, output: OutputFolder) -> DataFrame:
+def write_extended(
+    own_features: DataFrame, output: OutputFolder, layout: FeatureLayout = MONTHLY
+) -> DataFrame:
     """Store the finished feature table and its reports, from materialized own features."""
     extended, *_ = run_together(
         output.spark,
-        lambda: output.write("extended", enrolments.extend(own_features)),
+        lambda: output.write("extended", enrolments.extend(own_features, layout)),
         lambda: output.write_csv(
             "reports/assessments_amount", describe_numeric(own_features, ["assessments_amount"])
         ),
@@ -76,17 +78,24 @@ def extend_features(
     source_dir: str,
     output_dir: str | None = None,
     prepared_dir: str | None = None,
+    days: int = MONTHLY.days,
+    periods: int = MONTHLY.periods,
+    slots: int = MONTHLY.slots,
 ) -> DataFrame:
     """Each active enrolment's grade, course mean, first seven scores and clicks per month.
 
     The logs are summed directly, unless ``prepared_dir`` names an output of `prepare_enrolments`
     whose histories are to be used. Beside the table, two reports tell how much work is handed in.
+    ``days``, ``periods`` and ``slots`` give the table another `FeatureLayout`.
     """
+    layout = FeatureLayout(days, periods, slots)
     output = OutputFolder.for_job(spark, output_dir, "extend_features")
     if prepared_dir is None:
-        return write_extended(derived.own_features(SourceTables(spark, source_dir)), output)
-    prepared = OutputFolder(spark, prepared_dir).read("prepared")
-    return write_extended(materialize(enrolments.features_from_histories(prepared)), output)
+        own = derived.own_features(SourceTables(spark, source_dir), layout=layout)
+    else:
+        prepared = OutputFolder(spark, prepared_dir).read("prepared")
+        own = materialize(enrolments.features_from_histories(prepared, layout))
+    return write_extended(own, output, layout)
 
 
 def max_course_weight(spark: SparkSession, source_dir: str) -> DataFrame:

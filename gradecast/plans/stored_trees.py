@@ -2,7 +2,8 @@
 
 By default they are the source folder's ``stored_trees``. Those come without their category codes,
 so the codes are taken from the students at hand. With a ``trees_dir``, the ``trees`` folder that a
-training job wrote, both the trees and the codes come from there.
+training job wrote, both the trees and the codes come from there. It may also be the output of
+`promote_refitted_trees`, whose current version is then used.
 """
 
 from functools import partial
@@ -18,6 +19,7 @@ from gradecast.runtime import local_table, run_together
 from gradecast.schema import HORIZONS, STUDENT_CATEGORIES, TABLE_SCHEMAS
 from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
+from gradecast.sources.versions import Versions
 
 
 def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -> DataFrame:
@@ -35,12 +37,17 @@ def save_trees(nodes: DataFrame, vocabulary: Vocabulary, output: OutputFolder) -
     return reloaded
 
 
+def _trees_folder(spark: SparkSession, trees_dir: str) -> OutputFolder:
+    version = Versions(spark, trees_dir).current()
+    return version.subfolder("trees") if version else OutputFolder(spark, trees_dir)
+
+
 class StoredTrees:
     """Trees, and the students of a source folder encoded for them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, trees_dir: str | None = None):
         self.tables = SourceTables(spark, source_dir)
-        self._saved = OutputFolder(spark, trees_dir) if trees_dir else None
+        self._saved = _trees_folder(spark, trees_dir) if trees_dir else None
 
     def nodes(self, importance: float | None = None) -> DataFrame:
         """The node table of all trees, or of those with one importance."""

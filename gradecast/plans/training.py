@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import encode_label
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_fitting import IMPORTANCES, fit_tree_grid, importance_type
-from gradecast.models.tree_scoring import predict
+from gradecast.models.tree_scoring import predict, prediction_checksum
 from gradecast.operators import metrics, sampling
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.enrolments import filter_graded, join_registration
@@ -137,12 +137,8 @@ def export_fitted_trees(
     inputs, fitted, vocabulary = _fit_on_split(SourceTables(spark, source_dir), importances)
     output = OutputFolder.for_job(spark, output_dir, "export_fitted_trees")
     reloaded = save_trees(fitted, vocabulary, output)
-
-    def checksum(nodes: DataFrame) -> Row:
-        predictions = predict(inputs, nodes, ENROLMENT)
-        return predictions.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-
-    before, after = run_together(spark, partial(checksum, fitted), partial(checksum, reloaded))
+    checksums = [partial(prediction_checksum, inputs, nodes) for nodes in (fitted, reloaded)]
+    before, after = run_together(spark, *checksums)
     if before != after:
         raise RuntimeError(f"The trees saved in {output.path} predict differently once reloaded.")
     return reloaded

@@ -37,9 +37,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the size of a table's files shows that it may be broadcast."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(df: DataFrame, size: int | None = None) -> bool:
+    """Whether a table's measured ``size``, or that of its files, allows broadcasting it."""
+    if size is None:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size <= MAX_BROADCAST_BYTES
 
 
@@ -49,8 +50,7 @@ def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
     A larger table, or one of unknown size, is joined by shuffle, where adaptive execution splits
     the hot keys.
     """
-    small = is_small(df) if size is None else size <= MAX_BROADCAST_BYTES
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, size) else df
 
 
 def lookup_table(df: DataFrame) -> DataFrame:

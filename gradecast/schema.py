@@ -5,6 +5,8 @@ A *course* is one presentation of a module, and an *enrolment* is one student in
 number of months of a course that a model is allowed to see.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -32,8 +34,37 @@ ENROLMENT_DDL = f"{COURSE_DDL}, id_student bigint"
 DAYS_PER_MONTH = 30
 HORIZONS = (1, 2, 3, 4, 5, 6, 7)
 
-SCORE_SLOTS = [f"assessment_{slot}_score" for slot in HORIZONS]
-CLICK_MONTHS = [f"vle_click_month_{month}" for month in HORIZONS]
+
+@dataclass(frozen=True)
+class FeatureLayout:
+    """A feature table with so many score ``slots``, and clicks for ``periods`` of so many days."""
+
+    days: int = DAYS_PER_MONTH
+    periods: int = len(HORIZONS)
+    slots: int = len(HORIZONS)
+
+    def __post_init__(self):
+        if min(self.days, self.periods, self.slots) < 1:
+            raise ValueError(f"Need at least one day, period and slot: {self}.")
+
+    @property
+    def score_slots(self) -> list[str]:
+        return [f"assessment_{slot + 1}_score" for slot in range(self.slots)]
+
+    @property
+    def click_periods(self) -> list[str]:
+        unit = "month" if self.days == DAYS_PER_MONTH else "period"
+        return [f"vle_click_{unit}_{period + 1}" for period in range(self.periods)]
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns of the feature table."""
+        fixed = EXTENDED_SCHEMA.names[: EXTENDED_SCHEMA.names.index(SCORE_SLOTS[0])]
+        return [*fixed, *self.score_slots, *self.click_periods]
+
+
+MONTHLY = FeatureLayout()
+SCORE_SLOTS, CLICK_MONTHS = MONTHLY.score_slots, MONTHLY.click_periods
 
 # Numbers that are the same at every horizon.
 CONTEXT_FEATURES = [
