@@ -13,6 +13,44 @@ LATER_MONTHS = (0,) * 5
 
 # For each job, the rows to look at and what they should be, in ascending order.
 EXPECTED = {
+    "leaf_paths": (
+        ALL,
+        (1, 1, 1, 1, 0, "average_score", 50, "left"),
+        (1, 1, 2, 1, 0, "average_score", 50, "right"),
+        (1, 2, 1, 1, 0, "vle_click_month_1", 9, "left"),
+        (1, 2, 2, 1, 0, "vle_click_month_1", 9, "right"),
+    ),
+    "leaf_summary": (
+        "importance + months = 3",
+        (1, 2, 1, 1, 0, 4, 1, 0.8, 0.32),
+        (1, 2, 2, 1, 1, 0, 3, 0, 0),
+        (2, 1, 0, 0, 0, 1, 1, 0.5, 0.5),
+    ),
+    "leaf_rules": (
+        "months = 1",
+        (1, 1, 1, "average_score", None, 50, "at_most", "smaller or equal to 50.0"),
+        (1, 1, 2, "average_score", 50, None, "larger", "larger than 50.0"),
+    ),
+    "nearest_foils": ("months = 1", (1, 1, 1, 0, 2, 0, 1), (1, 1, 2, 1, 1, 0, 1)),
+    "decision_paths": (
+        "id_student = 4",
+        (
+            *(1, *NEW, 4, 1, 0, "average_score", 50, 100),
+            "The average score was larger than 50.0 for the sample, namely 100.0.",
+        ),
+        (
+            *(2, *NEW, 4, 1, 0, "vle_click_month_1", 9, 8),
+            "The vle click month 1 was smaller or equal to 9.0 for the sample, namely 8.0.",
+        ),
+    ),
+    "stream_effort_before_submission": (
+        ALL,
+        (1, 1, 12, *OLD, 30, 0, 0),
+        (1, 2, 10, *OLD, 80, 10, 1),
+        (2, 9, 1, *OLD, None, 0, 0),
+        (3, 1, 5, *NEW, 40, 30, 1),
+        (3, 3, 11, *NEW, 40, 0, 0),
+    ),
     "course_outcome_summary": (
         ALL,
         (*OLD, "Fail", 1, 1, 30, 5, 5, 0, *LATER_MONTHS),
@@ -190,6 +228,38 @@ def test_job_gives_the_values_worked_out_by_hand(spark, campus, name):
     assert rows_of(JOBS[name](spark, campus).where(condition)) == list(map(pytest.approx, expected))
 
 
+def test_the_new_cohort_is_encoded_with_what_the_old_one_had(spark, campus):
+    [row] = JOBS["encode_new_cohort"](spark, campus).where("id_student = 4").collect()
+    # The old cohort has grades of 30 and 80, 5 and 30 clicks, a course mean of 55 and no region N.
+    assert row[3:10] == pytest.approx((0, 0, 0, 70 / 50, 3 / 25, 60 - 55, 70 / 50))
+    assert (row.assessment_2_score, row.vle_click_month_1, row.vle_click_month_2) == (None, 0.6, 0)
+    assert (row.indicators, row.n_unseen) == ([0, 1, 0, 0, 1, 1, 1, 1], 1)
+
+
+def test_a_rule_below_the_fork_supports_the_verdict(spark, tmp_path):
+    tree = [
+        (1, 1, 0, 1, 4, "average_score", 50.0, 4.0, 4.0),
+        (1, 1, 1, 2, 3, "vle_click_month_1", 9.25, 4.0, 0.0),
+        *[(1, 1, number, -1, -1, "", -2.0, 2.0, 0.0) for number in (2, 3)],
+        (1, 1, 4, -1, -1, "", -2.0, 0.0, 4.0),
+    ]
+    source = write_sources(tmp_path, **{**CAMPUS, "stored_trees": tree})
+    found = JOBS["supporting_rules"](spark, source)
+    assert rows_of(found, "code_presentation", "id_student", "low", "high", "value", "wording") == [
+        ("2023J", 1, None, 9.25, 5, "smaller or equal to 9.2"),
+        ("2024J", 1, 9.25, None, 30, "larger than 9.2"),
+        ("2024J", 3, None, 9.25, 0, "smaller or equal to 9.2"),
+    ]
+
+
+def test_streamed_lines_are_tallied_by_file(spark, tmp_path):
+    texts = ["the header", "A,2024J,7,0,", "", "A,2024J,x,0,", '"A",2024J,8,,', "A,2024J"]
+    lines = [(n, "studentRegistration", "a.csv", n, text) for n, text in enumerate(texts, 1)]
+    source = write_sources(tmp_path, csv_lines=[*lines, (9, "studentVle", "A.csv", 1, "header")])
+    tally = JOBS["stream_csv_deliveries"](spark, source)
+    assert rows_of(tally) == [("A.csv", 1, 0, 1, 0, None), ("a.csv", 6, 2, 2, 2, 4)]
+
+
 def test_a_click_benchmark_too_large_for_a_double_is_exact(spark, tmp_path):
     huge = 2**53 + 1
     row = (*CAMPUS["student_vle"][0][:5], huge, CAMPUS["student_vle"][0][6])

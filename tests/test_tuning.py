@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from gradecast.operators.sampling import stratified_folds
@@ -5,7 +6,9 @@ from gradecast.plans import scoring, training
 from gradecast.plans.tuning import choose_importances, tune_fail_importance
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, TREE
-from tests.support import rows_of
+from tests.brute_force import balanced, greedy_tree
+from tests.support import defined, rows_of
+from tests.test_trees import feature_table
 
 
 def test_folds_share_each_class_evenly_whatever_the_partitioning(spark):
@@ -36,3 +39,20 @@ def test_the_saved_trees_are_the_chosen_and_give_the_test_scores(spark, medium,
     caught = 1 - test[test.label == 0].groupby(TREE).prediction.mean()
     chosen = result[result.chosen].set_index(TREE)
     assert len(chosen) == 7 and chosen.test_recall.to_dict() == pytest.approx(caught.to_dict())
+
+
+def test_the_folds_are_predicted_about_as_well_as_by_exact_trees(spark, large):
+    result = tune_fail_importance(spark, large, importances=[1.5], folds=2).toPandas()
+    train = training.stratified_split(spark, large).where("split = 'train'")
+    folds = stratified_folds(train, "label", ENROLMENT, 2).select(*ENROLMENT, "fold").toPandas()
+    inputs = defined("build_tree_inputs", large).to_pandas().merge(folds)
+    for found in result.itertuples():
+        rows, values = inputs[inputs.months == found.months], feature_table(inputs, found.months)
+        labels, guesses = rows.label.to_numpy(int), np.zeros(len(rows))
+        for held_out in (rows.fold.to_numpy() == fold for fold in (0, 1)):
+            known, old, new = labels[~held_out], values[~held_out], values[held_out]
+            weights = balanced(known) * np.where(known == 0, 1.5, 1)
+            guesses[held_out] = greedy_tree(old.to_numpy(), known, weights, new.to_numpy())
+        exact = 0.6 * (guesses == 0)[labels == 0].mean() + 0.4 * (guesses == 1)[labels == 1].mean()
+        own = 0.6 * found.recall + 0.4 * (1 - found.false_fail / (found.n - found.n_fail))
+        assert found.n >= 10_000 and own >= exact - 0.03
