@@ -1,18 +1,16 @@
 """Find the mentions of personal data in texts, and tell which of them mean the same entity."""
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.llm.common.spans import let
-from gradecast.llm.pii.lexicon import ABBREVIATED_TITLES, GIVEN_NAMES, TITLES
-
-ALL_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
+from gradecast.llm.pii.names import WORD_END, WORD_START
+from gradecast.runtime import lookup_table
 
 # The issuer's mark at the start of well-known access keys.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sr]k_live_|xox[abp]-)"
-COUNTRY_CODE = r"\+\d{1,3}(?=[ .(-])"
+# The calling codes of one and of two digits. All others have three.
+_COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SHAPES = {
@@ -23,7 +21,7 @@ _SHAPES = {
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}"
-    r"|\+\d(?:[ .-]?\d){8,14}|\d{3}[.-]\d{3}[.-]\d{4}",
+    r"|\+(?:\d{1,3} ?\(0\) ?)?\d(?:[ .-]?\d){8,14}|\d{3}[.-]\d{3}[.-]\d{4}",
 }
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 # After a bare colon there must be a digit, or else "the secret: patience" would be one.
@@ -32,15 +30,10 @@ _SECRET = (
     rf"""|(?<=[=:"']|[=:] )(?<={_ASSIGNED})(?:(?<=[="']|= )|(?=\S*\d))[^\s"']{{5,}}[^\s"'.,;)]"""
 )
 
-_START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 # One look at the first characters spares an ordinary word the attempts at every kind of number.
 _NUMBERS = "|".join(shape for kind, shape in _SHAPES.items() if kind != "email")
 _ANY_SHAPE = rf"{_SHAPES['email']}|(?=[\d+(]|\p{{XDigit}}{{1,4}}+:)(?:{_NUMBERS})|{_SECRET}"
 
-_NAME_WORD = r"\p{Lu}(?:\p{Ll}+|'\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)?"
-_NAME_CUES = "|".join([rf"(?:{'|'.join(ABBREVIATED_TITLES)})\.?", *TITLES, *ALL_GIVEN_NAMES])
-_FULL_NAME = rf"(?=[\p{{Lu}}г]){_START}(?:{_NAME_CUES})(?: {_NAME_WORD}){{1,3}}{_END}"
-
 DIGIT_KINDS = ("card", "ssn", "phone")
 
 
@@ -55,63 +48,77 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)
 
 
-def _name_words(text: Column) -> Column:
-    """The words of the names that a title or a known given name announces anywhere in a text."""
-    full_names = F.regexp_extract_all(text, F.lit(_FULL_NAME), 0)
-    words = F.flatten(F.transform(full_names, lambda name: F.split(name, r"\.? ")))
-    return F.array_except(words, F.lit(ABBREVIATED_TITLES + TITLES))
+def _search_pattern() -> Column:
+    """What to look for in a text that has the ``spaced`` and ``unspaced`` names, if any."""
+
+    def choices(names: str, form: str) -> Column:
+        # In descending order a double-barrelled name is tried before its first half.
+        listed = F.array_join(F.sort_array(names, asc=False), "|")
+        return F.when(F.size(names) > 0, F.format_string(form, listed))
+
+    words = F.concat_ws("|", F.lit(_ANY_SHAPE), choices("spaced", r"(?!\p{Ll})(?iu:%s)"))
+    whole_words = F.concat(F.lit(f"{WORD_START}(?:"), words, F.lit(f"){WORD_END}"))
+    return F.concat_ws("|", whole_words, choices("unspaced", "%s"))
 
 
 def _mentions(text: Column) -> Column:
     """Each ``mention`` of a text, with the length of the ``gap`` before it."""
 
-    def pattern(names: Column) -> Column:
-        # In descending order a double-barrelled name is tried before its first half.
-        choices = F.concat_ws("|", F.lit(_ANY_SHAPE), F.sort_array(names, asc=False))
-        return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
-
-    def with_gap(mention: Column, gap: Column) -> Column:
-        return F.struct(mention.alias("mention"), F.length(gap).alias("gap"))
+    def described(mention: Column, gap: Column) -> Column:
+        is_name = F.array_contains("entities", F.lower(mention)).alias("is_name")
+        return F.struct(mention.alias("mention"), F.length(gap).alias("gap"), is_name)
 
     def search(regex: Column) -> Column:
         def with_gaps(found: Column) -> Column:
             gaps = F.slice(F.split(text, regex, F.lit(-1)), 1, F.size(found))
-            return F.when(F.size(found) > 0, F.zip_with(found, gaps, with_gap))
+            return F.when(F.size(found) > 0, F.zip_with(found, gaps, described))
 
         return let(F.regexp_extract_all(text, regex, 0), with_gaps)
 
-    return let(pattern(_name_words(text)), search)
+    return let(_search_pattern(), search)
 
 
 def _kind(mention: Column) -> Column:
-    shapes = {**_SHAPES, "given_name": "|".join(ALL_GIVEN_NAMES), "family_name": _NAME_WORD}
-    kinds = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items()]
-    return F.coalesce(*kinds, F.lit("secret"))
+    kinds = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in _SHAPES.items()]
+    return F.coalesce(F.when(F.col("is_name"), "name"), *kinds, F.lit("secret"))
+
+
+def dialling_prefix(mention: Column, kind: Column) -> Column:
+    """The country code and leading zero of a phone number, which tell only how it is dialled."""
+    prefix = F.regexp_extract(mention, rf"^(?:{_COUNTRY_CODE})?\D*0?", 0)
+    return F.when(kind == "phone", prefix).otherwise("")
 
 
 def _entity(mention: Column, kind: Column) -> Column:
     """The form that all mentions of an entity share, whatever their case or punctuation."""
+    number = F.substr(mention, F.length(dialling_prefix(mention, kind)) + 1)
     return (
-        F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(mention, rf"^{COUNTRY_CODE}|\D", ""))
-        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(number, r"\D", ""))
+        .when(kind.isin("email", "ipv6", "name"), F.lower(mention))
         .otherwise(mention)
     )
 
 
-def find_mentions(texts: DataFrame) -> DataFrame:
+def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Rows of ``doc``, 0-based ``start``, ``mention``, ``kind`` and ``entity``.
 
-    A name counts once a title or a known given name announces it, and then its words count
-    everywhere in that text. A card number must have a valid checksum.
+    A word that `find_names` lists for a text counts wherever that text capitalises it. A card
+    number must have a valid checksum.
     """
-    mention, kind = F.col("mention"), F.col("kind")
-    listed = texts.select("doc", F.posexplode(_mentions(F.col("text"))).alias("number", "found"))
+    own_names = names.groupBy("doc").agg(
+        F.expr("collect_set(pattern) FILTER (WHERE role != 'full_name') AS spaced"),
+        F.expr("collect_set(pattern) FILTER (WHERE role = 'full_name') AS unspaced"),
+        F.expr("collect_set(entity) AS entities"),
+    )
+    searched = texts.join(lookup_table(own_names), "doc", "left")
+    listed = searched.select("doc", F.posexplode(_mentions(F.col("text"))).alias("number", "found"))
     # Repeated rows are one document.
     mentions = listed.select("doc", "number", "found.*").distinct()
+    mention, kind = F.col("mention"), F.col("kind")
     end = F.sum(F.col("gap") + F.length(mention)).over(Window.partitionBy("doc").orderBy("number"))
+    start = (end - F.length(mention)).cast("int").alias("start")
     return (
-        mentions.select("doc", (end - F.length(mention)).cast("int").alias("start"), "mention")
-        .withColumn("kind", _kind(mention))
+        mentions.select("doc", start, "mention", _kind(mention).alias("kind"))
         .withColumn("entity", _entity(mention, kind))
         .where(F.when(kind == "card", luhn_sum(F.col("entity")) % 10 == 0).otherwise(True))
     )

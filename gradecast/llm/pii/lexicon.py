@@ -14,11 +14,72 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
+    ("arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم ياسمين".split(),
+    ("arabic", "male"): "إبراهيم أحمد حسين خالد محمد محمود مصطفى يوسف".split(),
+    ("han", "female"): list("丽娜娟婷敏燕玲秀芳英莉静"),
+    ("han", "male"): list("伟军刚勇强斌杰浩涛磊辉鹏"),
 }
 
-# Titles that announce a name. The abbreviated ones may have a full stop.
-ABBREVIATED_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
-TITLES = "Frau Herr Madame Miss Monsieur Señor Señora господин госпожа".split()
+# Once those names are used up, others are made of syllables like these, with these endings.
+SYLLABLES = {"latin": "ta", "cyrillic": "та", "greek": "τα", "arabic": "بت"}
+GIVEN_ENDINGS = {
+    ("latin", "female"): "a",
+    ("latin", "male"): "o",
+    ("cyrillic", "female"): "а",
+    ("greek", "female"): "α",
+    ("greek", "male"): "ος",
+    ("arabic", "female"): "ة",
+}
+
+# Any stem and ending make a plausible family name in Latin script.
+FAMILY_STEMS = (
+    "ald ash bar brad brook carl clay cran dun fair gar hal hart kings lang mar nor oak pem red "
+    "sher stan thorn wake war whit win"
+).split()
+FAMILY_ENDINGS = "bury by combe croft dale den field ford ham ley more ton well wick wood".split()
+
+# Common surnames of one character, which come first in a name.
+SURNAMES = {
+    "han": "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何林罗羅高郑鄭梁谢謝宋唐韩韓冯邓曹彭",
+    "hangul": "김이박최정강조윤장임한오서신권황안송",
+}
+
+# Titles before a name, and honorifics after one, by the gender that they show.
+TITLES = {
+    "female": (
+        "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta госпожа الدكتورة السيدة גברת श्रीमती"
+    ).split(),
+    "male": "Herr Monsieur Mr Señor Sr господин الدكتور السيد מר श्री".split(),
+    None: "Dr Prof Professor".split(),
+}
+ABBREVIATIONS = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
+HONORIFICS = {"female": ["女士", "小姐"], "male": ["先生"], None: ["博士", "教授", "医生", "老师"]}
+
+# Chinese phrases after which a name follows.
+INTRODUCTIONS = ["我叫", "他叫", "她叫", "名叫", "名字是", "姓名："]
+
+# Lower-case words inside a name.
+PARTICLES = "al bin da de del der di du ibn la van von بن بنت".split()
+
+# Words that are often capitalised, for corpora too small to show that they are no names.
+FUNCTION_WORDS = (
+    "about after all also an and as ask at because before but by call contact dear for from he "
+    "hello her here hi his how however if in it its later meet my no not now of on once or our "
+    "please she since so some thanks that the their then there these they this those to today "
+    "tomorrow we what when where which while who why with yes yesterday you your "
+    "monday tuesday wednesday thursday friday saturday sunday "
+    "aber das der die ein eine er es ich liebe lieber mit sie und wir "
+    "avec cher chère dans elle et il je la le les mais nous pour un une "
+    "con el ella en las los para pero por una "
+    "أن إلى على عن في قال قالت كان مع من"
+).split()
+
+# Words that end the name of a place, organisation or document.
+THINGS = (
+    "airport avenue city county island lake river road square station street "
+    "association bank college company corporation foundation gmbh hospital inc institute ltd "
+    "school society university act agreement copyright licence license version"
+).split()
 
 # Endings by which a family name shows gender.
 GENDERED_ENDINGS = "dóttir ová ska ski son ев ева ин ина ов ова ская ский ης ος ου".split()
@@ -39,5 +100,8 @@ ALPHABETS = {
     r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
     r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
     r"\p{IsHangul}": "가나다라마바사아자차카타파하",
-    r"\p{L}": "bcdfghjklmnpqrstvwxyz",
+    r"\p{L}": "bcdfghjklmnprstvwz",
 }
+
+# In a secret, the other characters are replaced too.
+SECRET_SYMBOLS = {"[-_]": "-_", "(?s).": "!#$%&*+?@^~"}

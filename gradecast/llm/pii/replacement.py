@@ -7,7 +7,9 @@ from gradecast.llm.common import spans
 from gradecast.llm.common.documents import keyed_texts, with_findings
 from gradecast.llm.common.tables import group_sizes, lookup, stored
 from gradecast.llm.pii.detection import find_mentions
-from gradecast.llm.pii.surrogates import assign_surrogates, in_style_of
+from gradecast.llm.pii.names import find_names
+from gradecast.llm.pii.shapes import in_style_of
+from gradecast.llm.pii.surrogates import assign_surrogates
 from gradecast.runtime import materialize
 
 
@@ -24,14 +26,20 @@ def find_replacements(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     An edit has ``start`` and ``end`` in characters from 0, ``replacement`` and ``kind``. The tables
     that hold real values are deleted before this returns.
     """
-    mentions = materialize(find_mentions(keyed_texts(docs)))
-    entities = materialize(group_sizes(mentions, ["kind", "entity"]))
+    texts = keyed_texts(docs)
+    names = find_names(texts)
+    mentions = materialize(find_mentions(texts, names))
+    traits = names.groupBy(F.lit("name").alias("kind"), "entity").agg(
+        F.min("role").alias("role"), F.min("gender").alias("gender")
+    )
+    entities = group_sizes(mentions, ["kind", "entity"]).join(traits, ["kind", "entity"], "left")
+    entities = materialize(entities)
     surrogates = materialize(assign_surrogates(entities, key or _key_from(entities)))
     edit = F.struct(
         "start",
         (F.col("start") + F.length("mention")).alias("end"),
         in_style_of(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("replacement"),
-        "kind",
+        F.coalesce("role", "kind").alias("kind"),
     )
     replaced = lookup(mentions, surrogates, ["kind", "entity"]).select("doc", edit.alias("edit"))
     return replaced.groupBy("doc").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
@@ -57,8 +65,12 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
     It covers names, e-mail and IP addresses, phone, card and social security numbers, passwords
     and access keys. A surrogate has the kind, format and script of its entity, and a name's has its
-    gender. All mentions of an entity get the same one, in any document, and different entities get
-    different ones. Everything else in a text stays as it is, and a null text stays null.
+    gender where that is known. All mentions of an entity get the same one, in any document, and
+    different entities get different ones. Everything else in a text stays as it is, and a null text
+    stays null. A text is searched in one piece, and editing it takes about 60 bytes per character.
+
+    `gradecast.llm.pii.names` tells how names are found. It misses those in lower case and single
+    words without a title, and takes some names of places and products for people's.
 
     Surrogates depend on ``key``, so runs with one key agree, except where a draw collides. Without
     a key, one is derived from all the entities found, which is safe only if they are too many to

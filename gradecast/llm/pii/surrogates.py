@@ -1,150 +1,98 @@
 """Give each entity a surrogate of its own kind and shape that depends on a secret key."""
 
-import hashlib
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.common.spans import let
-from gradecast.llm.pii.detection import COUNTRY_CODE, DIGIT_KINDS, KEY_PREFIX, luhn_sum
-from gradecast.llm.pii.lexicon import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
-from gradecast.runtime import broadcast_if_small, lookup_table, materialize
+from gradecast.llm.common.tables import group_sizes, lookup
+from gradecast.llm.pii import shapes
+from gradecast.operators.ordering import running_totals
+from gradecast.runtime import materialize
 
-# An entity whose draws collide this often has a crowded shape, and its next ones grow longer.
-DRAWS_OF_SAME_LENGTH = 4
+_ENTITY, _SHAPE = ["kind", "entity"], ["kind", "shape"]
 
+# An entity that finds no free value draws this many times as often in the next round.
+_MORE_DRAWS = 8
+_VALUES_PER_BLOCK = 4096
 
-def keyed_hash(key: bytes, message: Column) -> Column:
-    """HMAC-SHA-256 of a text, under the SHA-256 of ``key``."""
-    block = hashlib.sha256(key).digest().ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
-    return F.unhex(F.sha2(F.concat(outer, digest), 256))
 
+def _drawn(entities: DataFrame, taken: DataFrame) -> DataFrame:
+    """Offer each entity the first free value among its random draws."""
+    draws = entities.withColumn("draw", F.expr("explode(sequence(n_draws, 2 * n_draws - 1))"))
+    value = shapes.random_value(F.col("shape"), F.xxhash64("seed", "draw"))
+    return (
+        draws.select(*_ENTITY, "draw", shapes.completed(value, F.col("kind")).alias("surrogate"))
+        .join(taken, "surrogate", "left_anti")
+        .groupBy(_ENTITY)
+        .agg(F.min_by("surrogate", "draw").alias("surrogate"))
+    )
 
-def _with_case_of(model: Column, char: Column) -> Column:
-    return F.when(model != F.lower(model), F.upper(char)).otherwise(char)
-
-
-def _scramble(text: Column, seed: Column) -> Column:
-    """Replace each letter and digit by a random one of its script and class. Hex stays hex."""
-
-    def scrambled(given: Column) -> Column:
-        def replace(char: Column, place: Column) -> Column:
-            lower = F.lower(char)
-            alphabet = F.coalesce(
-                F.when(given["is_hex"] & lower.rlike("[a-f]"), "abcdef"),
-                *[F.when(lower.rlike(members), letters) for members, letters in ALPHABETS.items()],
-            )
-
-            def pick(letters: Column) -> Column:
-                index = F.pmod(F.xxhash64(given["seed"], place), F.length(letters)).cast("int")
-                return F.substring(letters, index + 1, 1)
-
-            return F.coalesce(_with_case_of(char, let(alphabet, pick)), char)
-
-        return F.array_join(F.transform(F.split(text, ""), replace), "")
-
-    is_hex = text.rlike(r"^(?=.*\d)[\p{XDigit}:-]+$")
-    return let(F.struct(seed.alias("seed"), is_hex.alias("is_hex")), scrambled)
-
-
-def _address(entity: Column, seed: Column, crowded: bool) -> Column:
-    """An IPv4 address whose numbers have as many digits as the entity's, or else an IPv6 one."""
-    if crowded:
-        groups = F.regexp_extract_all(F.lower(F.hex(F.substring(seed, 1, 12))), F.lit("...."), 0)
-        return F.concat_ws(":", F.lit("2001:db8"), groups)
-
-    def number(original: Column, place: Column) -> Column:
-        digits = F.length(original) - 1
-        lowest, choices = F.lit([1, 10, 100])[digits], F.lit([9, 90, 155])[digits]
-        return (lowest + F.pmod(F.xxhash64(seed, place), choices)).cast("string")
-
-    return F.array_join(F.transform(F.split(entity, r"\."), number), ".")
 
+def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return running_totals(rows, _SHAPE, order, {"rows": F.lit(1)}).drop("rows_total")
 
-def _draw(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
-    """Add each entity's candidate for this attempt as ``surrogate``.
 
-    The parts that name a type rather than a person stay: a card's network, a key's issuer, a
-    top-level domain and a gendered ending. The addresses of one domain, and the forms of one family
-    name, also resemble each other afterwards.
-    """
-    kind, entity = F.col("kind"), F.col("entity")
-    growth = max(attempt - DRAWS_OF_SAME_LENGTH + 1, 0)
-
-    def part(**patterns: str) -> Column:
-        found = [F.when(kind == of, F.regexp_extract(entity, at, 0)) for of, at in patterns.items()]
-        return F.coalesce(*found, F.lit(""))
-
-    parts = entities.withColumns(
-        {
-            "head": part(card=r"^\d", secret=f"^{KEY_PREFIX}(?=.{{16}})"),
-            "domain": part(email=r"@.*(?=\.)"),
-            "tail": part(email=r"\.[^.]*$", family_name=f"(?<=...)({'|'.join(GENDERED_ENDINGS)})$"),
-        }
+def _dealt(entities: DataFrame, crowded: DataFrame, taken: DataFrame, key: bytes) -> DataFrame:
+    """Offer the free values of crowded shapes in a keyed permutation, for as long as they last."""
+    last, size = "bigint(n_values) - 1", _VALUES_PER_BLOCK
+    numbers = F.expr(f"explode(sequence(first, least(first + {size - 1}, {last})))")
+    value = shapes.completed(shapes.nth_value(F.col("shape"), F.col("number")), F.col("kind"))
+    free = materialize(
+        crowded.withColumn("first", F.expr(f"explode(sequence(0L, {last}, {size}L))"))
+        .repartition(*_SHAPE, "first")
+        .withColumn("number", numbers)
+        .select(*_SHAPE, value.alias("surrogate"))
+        .join(taken, "surrogate", "left_anti")
     )
-    head, domain, tail, body = map(F.col, ["head", "domain", "tail", "body"])
-    n_chars = F.length(entity) - F.length(F.concat(head, domain, tail))
-    parts = parts.withColumn("body", F.substring(entity, F.length(head) + 1, n_chars))
-
-    seed = keyed_hash(key, F.concat_ws(":", kind, F.lit(attempt), F.concat(head, body, domain)))
-    material = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\p{Nd}]+")), F.lit("0"))
-    longer = F.rpad(body, F.length(body) + growth, F.lower(material))
-    new_domain = _scramble(domain, keyed_hash(key, domain))
-    drawn = F.concat(head, _scramble(longer, seed), new_domain, tail)
-
-    def with_check_digit(digits: Column) -> Column:
-        stem = F.left(digits, F.length(digits) - 1)
-        return F.concat(stem, F.pmod(-luhn_sum(F.concat(stem, F.lit("0"))), 10).cast("string"))
-
-    surrogate = F.when(kind == "ipv4", _address(entity, seed, growth > 0)).otherwise(
-        let(drawn, lambda text: F.when(kind == "card", with_check_digit(text)).otherwise(text))
+    shuffled = _ranked(free, shapes.keyed_hash(key, F.col("surrogate")))
+    matched = _ranked(entities, "seed", "entity").join(shuffled, [*_SHAPE, "rows_before"])
+    return matched.select(*_ENTITY, "surrogate")
+
+
+def _one_round(pending: DataFrame, taken: DataFrame, key: bytes) -> DataFrame:
+    """Add a ``surrogate``, or else null and whether the entity's shape ``is_exhausted``."""
+    shaped = materialize(shapes.with_shapes(pending, key))
+    # Listing a shape's values costs no more than drawing, once there would be as many draws.
+    crowded = materialize(
+        group_sizes(shaped.where("n_draws > 1"), _SHAPE, F.sum("n_draws").alias("all_draws"))
+        .withColumn("n_values", shapes.n_values(F.col("shape")))
+        .where("all_draws >= n_values")
+    )
+    marked = lookup(shaped, crowded, _SHAPE, "left", group_sizes(shaped, _SHAPE))
+    is_crowded = F.col("n_values").isNotNull()
+    offers = _drawn(marked.where(~is_crowded), taken)
+    if not crowded.isEmpty():
+        offers = offers.union(_dealt(marked.where(is_crowded), crowded, taken, key))
+    offers = materialize(offers.where(~F.col("surrogate").contains(F.lower("entity"))))
+
+    winners = offers.groupBy("surrogate").agg(F.min(F.struct(_ENTITY)).alias("first"))
+    return materialize(
+        marked.join(offers.selectExpr(*_ENTITY, "true AS has_offer"), _ENTITY, "left")
+        .join(winners.select("first.*", "surrogate"), _ENTITY, "left")
+        .withColumn("is_exhausted", is_crowded & F.col("has_offer").isNull())
+        .select(*pending.columns, "surrogate", "is_exhausted")
     )
-    return parts.select(*entities.columns, surrogate.alias("surrogate"))
-
-
-def _given_name_cycle(spark: SparkSession, key: bytes) -> DataFrame:
-    """Map each given name to the next of its script and gender, in an order that the key sets."""
-    groups = F.posexplode(F.array(*map(F.lit, GIVEN_NAMES.values()))).alias("group", "names")
-    names = spark.range(0, 1, 1, 1).select(groups).withColumn("entity", F.explode("names"))
-    order = Window.partitionBy("group").orderBy(keyed_hash(key, F.col("entity")))
-    following = F.coalesce(F.lead("entity").over(order), F.first("entity").over(order))
-    return names.select("entity", following.alias("surrogate"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """Add ``surrogate`` to a stored table with one row per ``kind`` and ``entity``.
+    """Add ``surrogate`` to a stored table of ``kind`` and ``entity``, with ``role`` and ``gender``.
 
-    No two entities get the same surrogate. Given names are exchanged among the known ones. Every
-    other surrogate also differs from all real entities: a draw that equals one of those, an earlier
-    draw or another entity's draw is void, and its entity draws again.
+    No surrogate equals another, equals any real entity, or contains its own. Nearly all entities
+    keep their first draw, which depends on the key and on themselves alone. The others draw more
+    and more often, until it is as cheap to deal out all free values of their shape. So an entity
+    leaves its shape only when that has no value left for it.
     """
-    is_given_name = F.col("kind") == "given_name"
-    cycle = _given_name_cycle(entities.sparkSession, key)
-    settled = [entities.where(is_given_name).join(F.broadcast(cycle), "entity")]
-    taken = entities.select("entity").union(cycle.select("entity")).toDF("surrogate")
-
-    pending = entities.where(~is_given_name)
-    for attempt in count():
-        drawn = materialize(_draw(pending, key, attempt))
-        taken = taken.union(drawn.select("surrogate"))
-        claims = taken.join(broadcast_if_small(drawn), "surrogate", "left_semi")
-        void = lookup_table(claims.groupBy("surrogate").count().where("count > 1"))
-        if void.isEmpty():
-            return reduce(DataFrame.unionByName, [*settled, drawn])
-        settled.append(drawn.join(void, "surrogate", "left_anti"))
-        pending = drawn.join(void, "surrogate", "left_semi").drop("surrogate")
-
-
-def in_style_of(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """An entity's surrogate with the country code, punctuation and case of one of its mentions."""
-    country = F.regexp_extract(mention, f"^{COUNTRY_CODE}", 0)
-    marks = F.split(F.substr(mention, F.length(country) + 1), r"\d")
-    chars = F.split(surrogate, "")
-    punctuated = F.zip_with(marks, chars, lambda mark, digit: F.concat_ws("", mark, digit))
-    cased = F.zip_with(F.split(mention, ""), chars, _with_case_of)
-    is_number = kind.isin(*DIGIT_KINDS)
-    return F.when(is_number, F.concat_ws("", country, punctuated)).otherwise(F.concat_ws("", cased))
+    taken = entities.select(F.lower("entity").alias("surrogate"))
+    pending, settled = entities.selectExpr("*", "0 AS level", "1L AS n_draws"), []
+    while True:
+        result = _one_round(pending, taken, key)
+        settled.append(result.where("surrogate IS NOT NULL").select(*entities.columns, "surrogate"))
+        taken = taken.union(settled[-1].select("surrogate"))
+        pending = result.where("surrogate IS NULL").selectExpr(
+            *entities.columns,
+            "level + int(is_exhausted) AS level",
+            f"if(is_exhausted, 1, n_draws) * {_MORE_DRAWS} AS n_draws",
+        )
+        if pending.isEmpty():
+            return reduce(DataFrame.union, settled)

@@ -2,16 +2,19 @@
 
 import hashlib
 import hmac
+import random
 import re
+from ipaddress import IPv4Address
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from gradecast.llm import jobs
 from gradecast.llm.pii import replace_personal_data
-from gradecast.llm.pii.lexicon import GIVEN_NAMES
-from gradecast.llm.pii.surrogates import keyed_hash
-from tests.llm.support import clashes_survive, documents, prose, with_clashes
+from gradecast.llm.pii.lexicon import FAMILY_STEMS, GIVEN_NAMES
+from gradecast.llm.pii.shapes import keyed_hash
+from tests.llm.support import clashes_survive, documents, prose, with_clashes, words
 
 MENTIONS = [
     ("email", "write to ", "Jo.Doe42@mail.example.com", "."),
@@ -32,12 +35,33 @@ CLEAN = [
     "",
     "Version 2.0.1.5.7 of 2024-01-15 costs 1,234.56; order 4111111111111112 at 999.1.1.1.",
     "The secret: patience. Maria smiled. Pi is 3.141592653589793, as a::b says.",
+    "The Apache License applies. However, Maria left Johns Hopkins University for NASA JPL.",
     prose(50_000, "long"),
 ]
 PEOPLE = "Maria Keller met Mr. O'Neil and Peter Keller. Mrs Keller left; Maria did too."
 RUSSIANS = "Анна Петрова и Иван Петров"
 VARIANTS = "JO.DOE42@MAIL.EXAMPLE.COM al@mail.example.com 4111-1111-1111-1111 202-555-0143"
 
+# Texts, and patterns for what becomes of them. No group may match a word of the text itself.
+STORIES = {
+    "Priya Sharma met Kevin Brown.": r"(\w+) (\w+) met (\w+) (\w+)\.",
+    "JOHN SMITH": r"([A-ZÀ-Ý]+) ([A-Z]+)",
+    "Smith, John": r"(\w+), (\w+)",
+    "SHARMA, or Sharma, Priya": r"([A-Z]+), or (\w+), (\w+)",
+    "John A. Miller": r"(\w+) A\. (\w+)",
+    "as J. Okafor and Ludo van Dijk say": r"as J\. (\w+) and (\w+) van (\w+) say",
+    "Mrs Priya Sharma": r"Mrs (\w+) (\w+)",
+    "Dear John Smith The parcel came. The end.": r"Dear (\w+) (\w+) The parcel came\. The end\.",
+    "Dr He came. He left.": r"Dr (\w+) came\. He left\.",
+    "ask Nkechi: nkechi.obi@mail.example.com": r"ask (\w+): (\w+)\.(\w+)@\w+\.\w+\.com",
+    "昨天王伟见了李娜女士。王先生说国王来了。": r"昨天(.)(.)见了(.)(.)女士。\1先生说国王来了。",
+    "وصل السيد طارق الحداد إلى فاطمة النجار": r"وصل السيد (\w+) (\w+) إلى (\w+) (\w+)",
+    "오늘 김민준 씨가 왔다": r"오늘 ([가-힣]{3}) 씨가 왔다",
+    'password="!@#$%^&*"': r'password="([^\w"]{8})"',
+    "+493055501234 or +49 30 55501234": r"\+49(\d\d)(\d{8}) or \+49 \1 \2",
+    "(030) 5550 1234, +49 (0)30 55501234": r"\(0(\d\d)\) (\d{4}) (\d{4}), \+49 \(0\)\1 \2\3",
+}
+
 
 def shape(text: str) -> str:
     for members, mark in [("[0-9]", "9"), ("[a-z]", "a"), ("[A-Z]", "A"), ("[а-я]", "я")]:
@@ -53,6 +77,7 @@ def has_valid_checksum(number: str) -> bool:
 @pytest.fixture(scope="module")
 def replaced(spark) -> dict:
     texts = [*["".join(parts) for _, *parts in MENTIONS], *CLEAN, PEOPLE, RUSSIANS, VARIANTS]
+    texts += STORIES
     rows = [*enumerate(texts), (0, texts[0]), (None, f"{CLEAN[-1]} 192.0.2.17")]
     docs = with_clashes(documents(spark, rows)).withColumn("before", F.col("text"))
     found = replace_personal_data(docs, b"made-up key").collect()
@@ -106,6 +131,62 @@ def test_names_keep_gender_script_and_who_is_who(replaced):
     assert couple[3] in GIVEN_NAMES["cyrillic", "male"]
 
 
+def story(replaced: dict, text: str) -> tuple[str, ...]:
+    told = re.fullmatch(STORIES[text], replaced[text].text)
+    assert told, replaced[text].text
+    return told.groups()
+
+
+@pytest.mark.parametrize("text", STORIES)
+def test_names_and_numbers_are_found_in_any_style(replaced, text):
+    assert not [part for part in story(replaced, text) if len(part) > 2 and part in text]
+    assert all(text[edit.start : edit.end] not in edit.replacement for edit in replaced[text].edits)
+
+
+def test_unknown_names_get_names_of_their_gender_in_every_spelling(replaced):
+    given, family = story(replaced, "Mrs Priya Sharma")
+    assert given in GIVEN_NAMES["latin", "female"]
+    assert family.lower().startswith(tuple(FAMILY_STEMS))
+    assert story(replaced, "Priya Sharma met Kevin Brown.")[:2] == (given, family)
+    assert story(replaced, "SHARMA, or Sharma, Priya") == (family.upper(), family, given)
+    assert replaced["JOHN SMITH"].text == " ".join(story(replaced, "Smith, John")[::-1]).upper()
+
+    han, arabic = (story(replaced, text) for text in list(STORIES)[10:12])
+    assert han[1] in GIVEN_NAMES["han", "male"] and han[3] in GIVEN_NAMES["han", "female"]
+    assert arabic[0] in GIVEN_NAMES["arabic", "male"]
+    assert arabic[2] in GIVEN_NAMES["arabic", "female"]
+
+
+def test_the_corpus_tells_planted_names_from_its_ordinary_words(spark):
+    rng, ordinary = random.Random(11), [f"{word}q" for word in words(300, "ordinary")]
+    given, family = ([(word + end).title() for word in words(150, end)] for end in ("ia", "er"))
+    forms = ["{0} {1}"] * 5 + ["Ms {0} {1}", "{0} K. {1}", "{1}, {0}", "{2} {3}", "{0} {4}"]
+    rows, planted = [], []
+    for number in range(600):
+        first, last, common = rng.choice(given), rng.choice(family), rng.choice(ordinary).title()
+        planted.append(rng.choice(forms).format(first, last, first.upper(), last.upper(), common))
+        heading = " ".join(rng.sample(sorted(set(ordinary) - {common.lower()}), 3)).title()
+        rows.append((number, f"{heading}\n{' '.join(rng.choices(ordinary, k=60))}|{planted[-1]}"))
+    found = replace_personal_data(documents(spark, rows), b"k").orderBy("doc_id").collect()
+
+    assert [row.text.split("|")[0] for row in found] == [text.split("|")[0] for _, text in rows]
+    surrogates = [row.text.split("|")[1] for row in found]
+    pairs = zip(*(re.findall(r"\w{3,}", " ".join(at).lower()) for at in (planted, surrogates)))
+    renamed = {(word, surrogate) for word, surrogate in pairs if word != surrogate}
+    assert sum(len(row.edits) == 2 for row in found) >= 0.95 * len(found)
+    assert len(renamed) == len(dict(renamed)) == len({surrogate for _, surrogate in renamed})
+
+
+def test_a_shape_is_kept_until_its_last_free_value_is_gone(spark):
+    # Of the 6,561 addresses with one digit in each place, 3,300 are real and 3,261 free.
+    addresses = [".".join(digits) for digits in product("123456789", repeat=4)][:3300]
+    found = replace_personal_data(documents(spark, enumerate(addresses)), b"k").collect()
+    surrogates = {row.text for row in found}
+    assert len(surrogates - set(addresses)) == 3300
+    assert sum(len(address) == 7 for address in surrogates) == 3261
+    assert all(IPv4Address(address) for address in surrogates)
+
+
 def test_collisions_are_redrawn_until_all_surrogates_differ(spark, as_if_large):
     # Every name of this shape is a real one, and a fifth of all addresses of this shape.
     names = [first + second for first in "BCDFGHJKLMNPQRSTVWXYZ" for second in "aeiou"]
@@ -133,8 +214,13 @@ def test_keyed_hash_is_an_hmac(spark):
 def test_job_leaves_no_value_of_the_sample_behind(spark, medium, sample_texts, without_python):
     value = re.compile(r"[\w.]+@[\w.]+\w|\d{16}|\d+(?:\.\d+){3}|\(\d{3}\) \d{3}-\d{4}|[0-9a-f]{40}")
     found = {row.doc_id: row for row in jobs.pseudonymised_texts(spark, medium).collect()}
+    # The sample has no names, but a few of its invented words stand where only a name would.
+    named = {doc_id for doc_id, row in found.items() if "family_name" in row.kinds}
+    assert len(named) < 0.005 * len(found)
     for doc_id, text in sample_texts:
         values = [at for at in value.findall(text) if not at.isdigit() or has_valid_checksum(at)]
-        assert found[doc_id].n_replaced == len(values)
-        assert value.sub("", found[doc_id].text) == value.sub("", text)
+        before, after = (value.sub("", at).split(" ") for at in (text, found[doc_id].text))
+        changed = [old for old, new in zip(before, after, strict=True) if old != new]
+        assert found[doc_id].n_replaced == len(values) + len(changed)
+        assert all(doc_id in named and word != word.lower() for word in changed)
         assert not [one for one in values if one in found[doc_id].text]
