@@ -4,7 +4,9 @@ Operators work on narrow tables in which a struct ``doc`` stands for a document.
 joined to the findings at the end, and do not move at all if the findings are small.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from gradecast.llm.common import spans
 from gradecast.llm.common.tables import sharing_a_key
 from gradecast.runtime import is_small
+from gradecast.sources import folders
 
 
 def document_key() -> Column:
@@ -24,10 +27,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def _unused_name(docs: DataFrame, name: str) -> str:
+    return "_" * max(map(len, docs.columns)) + name
+
+
 def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join stored findings as one struct, under a name that no column of ``docs`` can have."""
-    unused = "_" * max(map(len, docs.columns))
-    key, found = f"{unused}key", f"{unused}found"
+    key, found = _unused_name(docs, "key"), _unused_name(docs, "found")
     packed = findings.select(F.col("doc").alias(key), F.struct("*").alias(found))
     if is_small(findings):
         packed = F.broadcast(packed)
@@ -58,6 +64,54 @@ def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _join(docs, listed, "left_anti")[0]
 
 
+class Corpus:
+    """Documents that several tables of findings are joined to, at the cost of one shuffle at most.
+
+    Small findings are broadcast. For the first that are not, the documents are stored in buckets by
+    ``doc``, which later joins read in place. That copy lasts as long as the results do.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self.sparkSession = docs.sparkSession
+        self.texts = keyed_texts(docs)
+        self._docs = docs
+        self._folder = folders.new_scratch_folder(self.sparkSession)
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        spark, name = self.sparkSession, f"gradecast_corpus_{uuid.uuid4().hex}"
+        count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = self._docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+        writer = rows.repartition(count, "doc").write.bucketBy(count, "doc")
+        writer.saveAsTable(name, "parquet", path=f"{self._folder}/rows")
+        try:
+            return spark.table(name)
+        finally:
+            # The catalog is needed only to tell the reader about the buckets. The files stay.
+            spark.sql(f"DROP TABLE {name}")
+
+    def texts_with(self, *findings: tuple[DataFrame, str]) -> DataFrame:
+        """``doc`` and ``text``, joined to each stored table in the way that is named with it."""
+        texts = self.texts
+        if not all(is_small(table) for table, _ in findings):
+            texts = self._bucketed.select("doc", F.coalesce("row.text", F.lit("")).alias("text"))
+        for table, how in findings:
+            hinted = table.hint("broadcast" if is_small(table) else "shuffle_hash")
+            texts = texts.join(hinted, "doc", how)
+        return texts
+
+    def with_findings(
+        self, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+    ) -> DataFrame:
+        """What the function `with_findings` returns for these documents."""
+        if is_small(findings):
+            return with_findings(self._docs, findings, columns)
+        found = _unused_name(self._docs, "found")
+        packed = findings.select("doc", F.struct("*").alias(found)).hint("shuffle_hash")
+        joined = self._bucketed.join(packed, "doc", "left").select("row.*", found)
+        return joined.withColumns(dict(columns(F.col(found)))).drop(found)
+
+
 def wide_hash(*parts: Column) -> list[Column]:
     """128 bits of hash, as ``high`` and ``low``. In a large corpus 64 bits would collide."""
     return [F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low")]

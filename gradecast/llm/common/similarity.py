@@ -10,13 +10,16 @@ near copies or with unrelated texts that share a passage, so the search has thre
    (prefix filtering; Xiao et al., 2008) and parts texts that only share a passage. These buckets
    are compared with their pivots too.
 3. What is left are pairs of one such bucket that are still in different groups, and whose sizes and
-   shingle positions allow a link. All of them are compared.
+   shingle positions allow a link. They are compared in rounds. Each text outside its bucket's
+   largest group meets a few partners, the groups are merged, and whoever is still outside meets
+   many more. So a family that hangs together is settled by a few comparisons per text. Only a text
+   that links with none of its partners has to meet them all.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,16 @@ from gradecast.runtime import broadcast_if_small, lookup_table, materialize
 _PIVOTS_TRIED = 3
 _BATCH_BYTES = 512 * 1024
 
+# Texts are compared in tiles, each of which has the pairs between two blocks of about this size.
+_BLOCK_BYTES = 512 * 1024
+_COMPARED_BYTES_PER_TASK = 8 * 1024 * 1024
+_FIRST_PARTNERS = 8
+# A bucket may always make this many pairs per member, which finishes most in the first round.
+_PAIRS_PER_MEMBER = 4
+_PAIRS_PER_TASK = 2_000_000
+
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -90,27 +103,48 @@ def _sketches(units: DataFrame, banding: Banding, width: int) -> DataFrame:
     return materialize(numbered)
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add ``linked`` to stored pairs of ``node`` and ``pivot``, from the words of both texts."""
-    (share, whole), width = likeness.ratio, likeness.width
+def _part_of(node: str, n_parts: Column | int) -> Column:
+    """Deal nodes into parts by ranges of their hash, so that neighbours tend to stay together."""
+    return F.floor(F.shiftrightunsigned(F.xxhash64(node), 32) / 2**32 * n_parts)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot_set = lru_cache(maxsize=1)(partial(shingle_set, width=width))
 
-        def linked(text: pa.Scalar, pivot_text: pa.Scalar) -> bool:
-            own, other = shingle_set(text.as_py(), width), pivot_set(pivot_text.as_py())
-            common = len(own & other)
-            return whole * common >= share * (len(own) + len(other) - common)
+def _compare(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add ``linked`` to stored pairs of ``node`` and ``pivot``, from the words of both texts.
 
-        for batch in batches:
-            verdicts = pa.array(map(linked, batch["text"], batch["pivot_text"]), pa.bool_())
-            yield batch.drop_columns(["text", "pivot_text"]).append_column("linked", verdicts)
+    A text is sent to a tile and split into shingles once, however many pairs it has there.
+    """
+    (share, whole), width, columns = likeness.ratio, likeness.width, pairs.columns
 
-    pivot_texts = texts.withColumnsRenamed({"node": "pivot", "text": "pivot_text"})
-    with_own = lookup(pairs, texts, ["node"])
-    with_both = lookup(with_own, pivot_texts, ["pivot"], sizes=group_sizes(pairs, ["pivot"]))
-    ordered = with_both.select(*pairs.columns, "text", "pivot_text")
-    return materialize(ordered.mapInArrow(judge, f"{pairs.schema.toDDL()}, linked boolean"))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sets = None, {}
+        for batch in batches:
+            verdicts = []
+            rows = batch.select(["tile", "node", "pivot", "text"]).to_pydict()
+            for tile, node, pivot, text in zip(*rows.values()):
+                if tile != current:
+                    current, sets = tile, {}
+                if pivot is None:
+                    sets[node] = shingle_set(text, width)
+                    continue
+                common, total = len(sets[node] & sets[pivot]), len(sets[node]) + len(sets[pivot])
+                verdicts.append(whole * common >= share * (total - common))
+            judged = batch.select(columns).filter(batch["pivot"].is_valid())
+            yield judged.append_column("linked", pa.array(verdicts, pa.bool_()))
+
+    n_bytes, n_texts = texts.selectExpr("zeroifnull(sum(n_bytes))", "greatest(count(*), 1)").first()
+    n_blocks = 1 + n_bytes // _BLOCK_BYTES
+    # Similar texts compress too well for Spark to size these tasks by their shuffled bytes.
+    n_tasks = min(1 + pairs.count() * n_bytes // n_texts // _COMPARED_BYTES_PER_TASK, n_blocks**2)
+    tile = _part_of("node", n_blocks) * n_blocks + _part_of("pivot", n_blocks)
+    tiled = pairs.withColumn("tile", tile)
+    ends = tiled.select("tile", F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    rows = (
+        lookup(ends, texts.select("node", "text"), ["node"], n_bytes=n_bytes)
+        .unionByName(tiled, allowMissingColumns=True)
+        .repartition(n_tasks, "tile")
+        .sortWithinPartitions("tile", F.asc_nulls_first("pivot"))
+    )
+    return materialize(rows.mapInArrow(judge, f"{rows[columns].schema.toDDL()}, linked boolean"))
 
 
 def _links(compared: DataFrame) -> DataFrame:
@@ -147,33 +181,88 @@ def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _pairs_within_reach(rows: DataFrame, other: Column) -> DataFrame:
     """Pairs of a rare-shingle row and another one, given as a struct, that might be linked."""
     possible = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
-    pairs = rows.where(possible).select("node", other["node"].alias("pivot"))
+    ends = [F.col("node"), other["node"]]
+    pairs = rows.where(possible).select(F.greatest(*ends), F.least(*ends)).toDF("node", "pivot")
     return pairs.where("node != pivot").distinct()
 
 
-def _pairs_across_groups(rare: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs that share a rare shingle, are within reach, and are not yet in one group."""
-    group = F.coalesce("root", "node")
-    rows = rare.join(broadcast_if_small(roots), "node", "left").withColumn("group", group)
-    rows = sharing_a_key(
-        rows,
-        ["shingle"],
-        F.min(F.struct("rarer", "size", "group"))["group"].alias("main_group"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    ).where("reach >= least_size AND size <= most_reach")
-
-    # Each such pair has an end outside the bucket's main group, so those inside are never paired.
-    # And its smaller set has its own size within reach, so sets that do not are never paired.
+def _contested(rare: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of the rare shingles whose holders might still link two groups, with ``roles``.
+
+    Pairs are made by *visitors* meeting *hosts*. Each pair that matters has an end outside the
+    shingle's largest group, so only those visit. And its smaller set is *plain*: it has its own
+    size within reach. So all outsiders visit the plain holders, and the plain outsiders also visit
+    the other insiders. No other pair is ever formed.
+    """
+    holders = rare.select("shingle", "node", "size", "reach")
+    rows = holders.join(broadcast_if_small(roots), "node", "left").selectExpr(
+        *holders.columns, "coalesce(root, node) AS group", "size <= reach AS is_plain"
+    )
+    groups = rows.groupBy("shingle", "group").agg(
+        F.expr("count(*) AS n"),
+        F.expr("count_if(is_plain) AS n_plain"),
+        F.expr("min(size) AS size"),
+        F.expr("max(reach) AS reach"),
+        F.expr("bit_xor(xxhash64(node)) AS nodes"),
+    )
+    shingles = groups.groupBy("shingle").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(n_plain) AS n_plain"),
+        F.expr("max(struct(n, n_plain, group)) AS main"),
+        F.expr("min(size) AS least_size"),
+        F.expr("max(reach) AS most_reach"),
+        F.expr("bit_xor(nodes) AS nodes"),
+    )
+    # Of the shingles with the same holders, the rarest allows all the pairs that any does.
+    rarest = materialize(
+        shingles.where("n_rows > main.n AND n_plain > 0")
+        .groupBy("nodes", "n_rows")
+        .agg(F.max_by(F.struct(shingles.columns), "most_reach").alias("one"))
+        .selectExpr("one.*", "n_rows AS n_holders")
+    )
+    roles = """array(
+        struct(group != main.group AS visits, is_plain AS hosts,
+               n_holders - main.n AS n_visitors, n_plain AS n_hosts),
+        struct(group != main.group AND is_plain AS visits,
+               group = main.group AND NOT is_plain AS hosts,
+               n_plain - main.n_plain AS n_visitors, main.n - main.n_plain AS n_hosts)) AS roles"""
+    useful = lookup(rows, rarest, ["shingle"]).where("reach >= least_size AND size <= most_reach")
+    return materialize(useful.selectExpr(*holders.columns, "group", "n_holders", roles))
+
+
+def _quota(role: Column, partners: int) -> Column:
+    """How many hosts each visitor of a shingle meets in a round."""
+    always = F.floor(F.try_divide(_PAIRS_PER_MEMBER * F.col("n_holders"), role["n_visitors"]))
+    return F.least(F.greatest(always, F.lit(partners)), role["n_hosts"])
+
+
+def _meetings(contested: DataFrame, partners: int) -> DataFrame:
+    """A round's pairs of holders that are within reach and in different groups.
+
+    A shingle's hosts are dealt into small cells, and a visitor goes to a row of them that starts at
+    its own hash. Tasks and join keys are thus sized by the pairs that they make.
+    """
+    cell_size = math.isqrt(partners)
+    rows = contested.select("*", F.posexplode("roles").alias("lane", "role")).withColumns(
+        {
+            "n_cells": F.ceil(F.col("role.n_hosts") / cell_size),
+            "n_visits": F.ceil(_quota(F.col("role"), partners) / cell_size),
+        }
+    )
+    rows = rows.where("role.n_visitors > 0 AND n_cells > 0")
+    own_cell = _part_of("node", F.col("n_cells"))
     other = F.struct("node", "size", "reach", "group").alias("other")
-    is_outside, reaches_itself = F.expr("group != main_group"), F.expr("size <= reach")
-    outsiders = rows.where(is_outside).select("shingle", reaches_itself.alias("kind"), other)
-    kinds = F.array_distinct(F.array(F.lit(True), ~reaches_itself))
-    seekers = rows.select("shingle", F.explode(kinds).alias("kind"), other).select("*", "other.*")
-    met = lookup(seekers.drop("other"), materialize(outsiders), ["shingle", "kind"])
-    pairs = _pairs_within_reach(met.where("group != other.group"), F.col("other"))
-    ends = ["node", "pivot"]
-    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("pivot")).distinct()
+    hosts = rows.where("role.hosts").select("shingle", "lane", own_cell.alias("cell"), other)
+
+    visitors = rows.where("role.visits")
+    n_pairs = (visitors.agg(F.sum("n_visits")).first()[0] or 0) * cell_size
+    visits = (
+        visitors.repartition(1 + n_pairs // _PAIRS_PER_TASK, "node")
+        .withColumn("step", F.expr("explode(sequence(0, n_visits - 1))"))
+        .withColumn("cell", (own_cell + F.col("step")) % F.col("n_cells"))
+    )
+    met = lookup(visits, materialize(hosts), ["shingle", "lane", "cell"])
+    return _pairs_within_reach(met.where("group != other.group"), F.col("other"))
 
 
 def _settle(texts: DataFrame, compared: DataFrame, likeness: Likeness) -> DataFrame:
@@ -190,13 +279,23 @@ def _settle(texts: DataFrame, compared: DataFrame, likeness: Likeness) -> DataFr
     compared = compared.unionByName(compare_new(pairs, compared))
     roots = connected_components(_links(compared))
 
-    last_links = _links(compare_new(_pairs_across_groups(rare, roots), compared))
-    return roots if last_links.isEmpty() else connected_components(roots.union(last_links))
-
-
-def _roots(
-    buckets: DataFrame, units: DataFrame, sketches: DataFrame, likeness: Likeness
-) -> DataFrame:
+    contested, partners = _contested(rare, roots), _FIRST_PARTNERS
+    while not contested.isEmpty():
+        new = compare_new(_meetings(contested, partners), compared)
+        compared = compared.unionByName(new)
+        is_unfinished = F.exists("roles", lambda role: _quota(role, partners) < role["n_hosts"])
+        contested = contested.where(is_unfinished)
+        if _links(new).isEmpty():
+            # Links are evidently scarce here, so that small rounds would only add overhead.
+            partners *= _FIRST_PARTNERS**2
+            continue
+        roots = connected_components(roots.union(_links(new)))
+        if not contested.isEmpty():
+            contested, partners = _contested(contested, roots), partners * _FIRST_PARTNERS
+    return roots
+
+
+def _roots(buckets: DataFrame, fetch: Fetch, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the links within buckets, as rows of ``node`` and ``root``."""
     crowded = (F.count("*") > 2).alias("crowded")
     members = sharing_a_key(buckets, ["bucket"], F.min("node").alias("pivot"), crowded)
@@ -206,9 +305,9 @@ def _roots(
     pairs = materialize(pairs.withColumn("tried", is_tried))
 
     nodes = pairs.select("node").union(pairs.select("pivot")).distinct()
-    wanted = lookup_table(sketches.select("node", "place").join(nodes, "node", "left_semi"))
-    texts = units.join(wanted, "place").select("node", F.col("text").cast("binary"))
-    texts = materialize(texts.dropDuplicates(["node"]))
+    wanted = sketches.select("node", "place").join(nodes, "node", "left_semi")
+    texts = fetch(wanted).select("node", F.col("text").cast("binary")).dropDuplicates(["node"])
+    texts = materialize(texts.withColumn("n_bytes", F.length("text")))
     compared, untried = _compare(pairs.where("tried"), texts, likeness), pairs.where("NOT tried")
 
     # A failed comparison settles a bucket too, if it has no third member.
@@ -222,13 +321,19 @@ def _roots(
     return _settle(texts.join(open_nodes, "node", "left_semi"), known, likeness)
 
 
-def similar_groups(units: DataFrame, banding: Banding, likeness: Likeness) -> DataFrame:
+def similar_groups(
+    units: DataFrame, banding: Banding, likeness: Likeness, fetch: Fetch | None = None
+) -> DataFrame:
     """Group rows of ``place`` and a non-null ``text``. Equal places must have equal texts.
 
     Returns ``place``, ``n_words``, ``n_shingles`` and an arbitrary id ``group`` for every row.
     Exact copies join the group of one of them, and only that one is put into buckets. A text
     without words is in a group of its own.
+
+    ``fetch`` may be a cheaper way than a join with ``units`` to add ``text`` to rows of ``node``
+    and ``place``.
     """
+    fetch = fetch or (lambda wanted: units.join(lookup_table(wanted), "place"))
     sketches = _sketches(units, banding, likeness.width)
     with_words = sketches.where("n_words > 0").select("node", "high", "low")
     equal = sharing_a_key(with_words, ["high", "low"], F.min("node").alias("original"))
@@ -236,7 +341,7 @@ def similar_groups(units: DataFrame, banding: Banding, likeness: Likeness) -> Da
 
     originals = sketches.join(copies, "node", "left_anti")
     buckets = banding.buckets(originals.select("node", F.explode("keys").alias("key")))
-    roots = _roots(buckets, units, sketches, likeness)
+    roots = _roots(buckets, fetch, sketches, likeness)
 
     described = ["place", "n_words", "n_shingles"]
     stand_in = F.coalesce("original", "node").alias("node")

@@ -58,6 +58,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join a stored table to rows of which any share may have the same key.
 
@@ -66,11 +67,12 @@ def lookup(
     most frequent ones holds too small a share of the rows to matter.
 
     Frequencies are read from ``n_rows`` in ``sizes`` or in the table, or else counted here.
+    ``n_bytes`` may give the size of a table whose files are compressed too well to tell it.
     """
     keys = list(keys)
     if sizes is None:
         sizes = table if "n_rows" in table.columns else group_sizes(rows, keys)
-    small, table = is_small(table), table.drop("n_rows")
+    small, table = is_small(table, n_bytes), table.drop("n_rows")
     if small:
         return rows.join(F.broadcast(table), keys, how)
 

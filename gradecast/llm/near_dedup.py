@@ -5,7 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.common.documents import keyed_texts, only_documents, without_documents
+from gradecast.llm.common.documents import (
+    keyed_texts,
+    only_documents,
+    with_findings,
+    without_documents,
+)
 from gradecast.llm.common.similarity import Banding, Likeness, similar_groups
 from gradecast.llm.common.tables import group_sizes, lookup, sharing_a_key, stored
 from gradecast.runtime import materialize
@@ -50,7 +55,8 @@ def near_duplicate_components(
     """Per row: ``doc``, ``n_shingles``, and the smallest id that links reach as ``component_id``.
 
     A null or wordless text is linked with nothing. A row without an id is linked like any other,
-    and its ``component_id`` is null only if no row of its component has an id.
+    and its ``component_id`` is null only if no row of its component has an id. A long text that is
+    compared with another takes about 40 times its size in memory.
     """
     groups = _groups(docs, likeness, banding)
     smallest = group_sizes(groups, ["group"], F.min("doc.doc_id").alias("smallest"))
@@ -59,6 +65,15 @@ def near_duplicate_components(
     return labelled.select("doc", "n_shingles", component)
 
 
+def with_duplicate_clusters(
+    docs: DataFrame, likeness: Likeness = Likeness(), banding: Banding = TensoredBanding()
+) -> DataFrame:
+    """Add each row's component as ``cluster``, for keeping near copies apart instead of out."""
+    components = near_duplicate_components(docs, likeness, banding).select("doc", "component_id")
+    findings = materialize(components.distinct())
+    return with_findings(docs, findings, lambda found: {"cluster": found["component_id"]})
+
+
 @stored
 def _surplus(docs: DataFrame, likeness: Likeness, banding: Banding) -> DataFrame:
     """The documents that are not the first of their group, or are but have several rows."""

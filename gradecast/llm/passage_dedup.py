@@ -1,5 +1,6 @@
 """Remove passages that have occurred before, also with small changes, by paragraph MinHash."""
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -7,16 +8,11 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.common import spans
 from gradecast.llm.common.anchors import suspect_windows
-from gradecast.llm.common.documents import (
-    keyed_texts,
-    later_occurrences,
-    wide_hash,
-    with_findings,
-)
+from gradecast.llm.common.documents import Corpus, later_occurrences, wide_hash
 from gradecast.llm.common.shingles import word_hashes
 from gradecast.llm.common.similarity import Banding, Likeness, similar_groups
 from gradecast.llm.common.tables import sharing_a_key, stored
-from gradecast.runtime import broadcast_if_small, materialize
+from gradecast.runtime import materialize
 
 MIN_WORDS = 50
 RECALL = 0.999
@@ -57,30 +53,43 @@ def _long_runs(paragraphs: Column, min_words: int) -> Column:
     return spans.let(F.sort_array(paragraphs), runs)
 
 
+def _fetch_paragraphs(corpus: Corpus, wanted: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted ``node``. Only their documents are split into lines."""
+    listed = F.collect_list(F.struct("node", "place.line")).alias("wanted")
+    texts = corpus.texts_with((materialize(wanted.groupBy("place.doc").agg(listed)), "inner"))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: F.struct(one["node"], lines[one["line"]]))
+
+    return texts.select(F.inline(spans.let(F.split("text", "\n"), picked))).toDF("node", "text")
+
+
 @stored
 def _repeated_paragraphs(
-    texts: DataFrame, min_words: int, likeness: Likeness, banding: Banding
+    corpus: Corpus, min_words: int, likeness: Likeness, banding: Banding
 ) -> DataFrame:
     """Per affected ``doc``, the ``lines`` of long runs of paragraphs that are not first."""
     lines = F.transform(
         F.split("text", "\n"), lambda text, line: F.struct(line.alias("line"), text.alias("text"))
     )
     paragraphs = F.filter(lines, lambda line: line["text"].rlike(spans.NOT_BLANK))
-    units = texts.select("doc", F.posexplode(paragraphs).alias("index", "paragraph")).select(
-        F.struct("doc", "index", "paragraph.line").alias("place"), "paragraph.text"
-    )
-    groups = similar_groups(units, banding, likeness)
+    numbered = corpus.texts.select("doc", F.posexplode(paragraphs).alias("index", "paragraph"))
+    place = F.struct("doc", "index", "paragraph.line").alias("place")
+    units = numbered.select(place, "paragraph.text")
+    groups = similar_groups(units, banding, likeness, partial(_fetch_paragraphs, corpus))
     later = sharing_a_key(groups, ["group"], F.min("place").alias("first")).where("place != first")
     listed = F.collect_set(F.struct("place.index", "place.line", "n_words"))
     runs = later.groupBy("place.doc").agg(_long_runs(listed, min_words).alias("lines"))
     return runs.where(F.size("lines") > 0)
 
 
-def _embedded_repeats(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per affected ``doc``, the ``words`` in runs of ``min_words`` that have occurred before."""
+def _embedded_repeats(corpus: Corpus, paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """Per affected ``doc``, the ``words`` of the other lines in runs that have occurred before."""
+    rest = spans.without_lines(F.col("text"), F.col("lines"))
+    texts = corpus.texts_with((paragraphs, "left")).select("doc", rest.alias("text"))
     suspects = suspect_windows(texts, word_hashes, min_words, max(min_words // 3, 1))
-    words = spans.split_words(F.col("text"))
-    hashed = texts.join(broadcast_if_small(suspects), "doc").select(
+    words = spans.split_words(rest)
+    hashed = corpus.texts_with((suspects, "inner"), (paragraphs, "left")).select(
         "doc", "starts", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
     )
     start = F.col("first")
@@ -98,21 +107,12 @@ def _embedded_repeats(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 @stored
-def find_repeated_passages(
-    docs: DataFrame,
-    min_words: int = MIN_WORDS,
-    likeness: Likeness = Likeness(),
-    banding: Banding | None = None,
+def _repeated_passages(
+    corpus: Corpus, min_words: int, likeness: Likeness, banding: Banding
 ) -> DataFrame:
     """Per affected ``doc``, spans of the ``lines`` to remove, and of ``words`` in what is left."""
-    if min_words < 1:
-        raise ValueError(f"A passage needs at least one word: {min_words}.")
-    texts = keyed_texts(docs)
-    banding = banding or tune_banding(likeness.threshold)
-    paragraphs = _repeated_paragraphs(texts, min_words, likeness, banding)
-    shortened = spans.without_lines(F.col("text"), F.col("lines")).alias("text")
-    left = texts.join(broadcast_if_small(paragraphs), "doc", "left").select("doc", shortened)
-    return paragraphs.join(_embedded_repeats(left, min_words), "doc", "full")
+    paragraphs = _repeated_paragraphs(corpus, min_words, likeness, banding)
+    return paragraphs.join(_embedded_repeats(corpus, paragraphs, min_words), "doc", "full")
 
 
 def remove_repeated_passages(
@@ -132,8 +132,10 @@ def remove_repeated_passages(
     Earlier occurrences may be in the same document. A null text stays null.
 
     Adds the line numbers that went as ``paragraph_spans``, and as ``word_spans`` the numbers of the
-    words that then went from the rest.
+    words that then went from the rest. A long text takes about 40 times its size in memory.
     """
+    if min_words < 1:
+        raise ValueError(f"A passage needs at least one word: {min_words}.")
 
     def result(found: Column) -> dict[str, Column]:
         lines, words = spans.or_empty(found["lines"]), spans.or_empty(found["words"])
@@ -144,4 +146,5 @@ def remove_repeated_passages(
             "word_spans": words,
         }
 
-    return with_findings(docs, find_repeated_passages(docs, min_words, likeness, banding), result)
+    corpus, banding = Corpus(docs), banding or tune_banding(likeness.threshold)
+    return corpus.with_findings(_repeated_passages(corpus, min_words, likeness, banding), result)

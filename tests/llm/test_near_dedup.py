@@ -59,24 +59,64 @@ def test_report_matches_brute_force(spark, tmp_path, sample_texts):
     )
 
 
-def test_a_huge_bucket_loses_no_link_and_is_not_paired_up(spark, monkeypatch):
+@pytest.fixture
+def n_compared(monkeypatch) -> list[int]:
+    """How many pairs each step has compared."""
+    compare, counts = similarity._compare, []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_compare", counting)
+    return counts
+
+
+def filled_forms(count: int, n_slots: int, n_choices: int) -> tuple[list[tuple], dict]:
+    """Copies of a text of 400 words with a choice in each slot, and their true components."""
+    choices = np.random.default_rng(1).integers(0, n_choices, (count, n_slots))
+    form, rows = words(400, "form"), []
+    for number, own in enumerate(choices):
+        form[8 : 8 + 8 * n_slots : 8] = [f"slot{slot}is{choice}" for slot, choice in enumerate(own)]
+        rows.append((number, " ".join(form)))
+    # Each slot in which two texts differ takes five of their 396 shingles from the intersection.
+    lost = 5 * sum(column[:, None] != column for column in choices.T)
+    links = np.argwhere(np.triu(4 * (396 - lost) >= 3 * (396 + lost))).tolist()
+    return rows, brute_force.components(range(count), links)
+
+
+def test_comparisons_grow_in_proportion_on_templated_text(spark, n_compared):
+    totals = []
+    for count in (2000, 4000):
+        rows, expected = filled_forms(count, 33, 2)
+        found = near_duplicate_components(documents(spark, rows)).collect()
+        assert {row.doc.doc_id: row.component_id for row in found} == expected
+        totals.append(sum(n_compared) - sum(totals))
+    assert totals[1] <= 2.5 * totals[0] and totals[1] < 100 * 4000
+
+
+def test_the_rare_links_of_a_family_just_below_the_threshold_are_all_found(
+    spark, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(similarity, "_BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 50_000)
+    rows, expected = filled_forms(300, 30, 3)
+    assert 200 < len(set(expected.values())) < 290
+    found = near_duplicate_components(documents(spark, rows)).collect()
+    assert {row.doc.doc_id: row.component_id for row in found} == expected
+
+
+def test_a_huge_bucket_loses_no_link_and_is_not_paired_up(spark, n_compared):
     rng, passage, base = random.Random(7), prose(100, "passage"), prose(120, "base")
     sharers = [f"{passage} {prose(rng.randint(18, 60), n)}" for n in range(300)]
     near_copies = [altered(base, rng.sample(range(120), rng.randint(1, 6)), n) for n in range(300)]
     drifting = [excerpt("drift", rng.randrange(300), rng.randint(60, 120)) for _ in range(60)]
     rows = list(enumerate([prose(50, "unrelated"), *sharers, *near_copies, base, *drifting]))
 
-    compare, n_compared = similarity._compare, []
-
-    def counting(pairs, *others):
-        n_compared.append(pairs.count())
-        return compare(pairs, *others)
-
-    monkeypatch.setattr(similarity, "_compare", counting)
     found = near_duplicate_components(documents(spark, rows), banding=OneBucket(1, 1)).collect()
     expected = brute_force.near_duplicate_groups(dict(rows))
     assert {row.doc.doc_id: row.component_id for row in found} == expected
-    assert len(n_compared) == 3 and sum(n_compared) < 5 * len(rows)
+    assert len(n_compared) >= 3 and sum(n_compared) < 5 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark, as_if_large):

@@ -1,10 +1,21 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gradecast.llm import jobs
 from gradecast.llm.common.similarity import Banding
 from gradecast.llm.passage_dedup import remove_repeated_passages, tune_banding
 from tests.llm import brute_force
-from tests.llm.support import altered, bag, clashes_survive, documents, prose, with_clashes
+from tests.llm.support import (
+    altered,
+    bag,
+    clashes_survive,
+    documents,
+    executed_plan,
+    prose,
+    with_clashes,
+)
 
 
 def test_tuning_takes_the_longest_bands_that_reach_the_recall():
@@ -15,7 +26,14 @@ def test_tuning_takes_the_longest_bands_that_reach_the_recall():
         tune_banding(0.01)
 
 
-def test_passages_go_by_hand(spark, as_if_large):
+def test_passages_go_by_hand(spark, as_if_large, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        plans.append(executed_plan(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     passage, footer, long_text = prose(100, "passage"), prose(12, "footer"), prose(30_000, "long")
     verses = "\n\n".join(prose(20, f"verse {n}") for n in range(3))
     once, twice = altered(passage, [20, 40]), altered(passage, [20, 40, 60, 80])
@@ -37,11 +55,19 @@ def test_passages_go_by_hand(spark, as_if_large):
         (10, f"{long_text}\n{altered(long_text, [5])}", long_text),
     ]
     docs = with_clashes(documents(spark, [case[:2] for case in cases]))
-    found = remove_repeated_passages(docs).collect()
+    cleaned = remove_repeated_passages(docs)
+    plans.append(executed_plan(cleaned))
+    found = cleaned.collect()
     assert clashes_survive(found)
     assert bag(row[:2] for row in found) == bag((case[0], case[-1]) for case in cases)
     assert [row.doc_id for row in found if row.word_spans] == [5]
 
+    # All four joins read the texts from their buckets, with no shuffle between scan and join.
+    stretch = r"ShuffledHashJoin((?:(?!Join|FileScan).)*)FileScan parquet \S*gradecast_corpus"
+    below_joins = re.findall(stretch, "".join(plans), re.DOTALL)
+    assert len(below_joins) == 4 and not any("Exchange" in steps for steps in below_joins)
+    assert spark.catalog.listTables() == []
+
 
 def test_job_matches_brute_force(spark, medium, sample_texts):
     expected = brute_force.without_repeated_passages(dict(sample_texts), 50)
@@ -51,3 +77,5 @@ def test_job_matches_brute_force(spark, medium, sample_texts):
         (n, len(text.split()), len(text.split()) - len(expected[n].split()), text != expected[n])
         for n, text in sample_texts
     )
+    assert all(0 <= row.n_words_embedded <= row.n_words_removed for row in found)
+    assert sum(row.n_words_in_paragraphs - row.n_words_embedded for row in found) > 0
