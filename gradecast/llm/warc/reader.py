@@ -1,5 +1,7 @@
 """Read the records of WARC files."""
 
+import base64
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -10,12 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.llm.common.arrays import bounded_batches
+from gradecast.llm.warc.writer import UNFINISHED_MARKER
+from gradecast.sources import folders
 
 _DELIMITER = "\nWARC/"
 _BATCH_BYTES = 4 * 1024 * 1024
 _MAX_HEADER_BYTES = 1024 * 1024
-
-_HEADER = re.compile(rb"WARC/\d\.\d+\r\n((?:[^\r\n]++\r\n)*+)\r\n")
+# No value in Spark can be longer, so a larger length is not worth waiting for.
+_MAX_BLOCK_BYTES = 2**31
+_CLOSING = b"\r\n\r\n"
+
+_VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+_HEADER = re.compile(_VERSION.pattern + rb"((?:[^\r\n]++\r\n)*+)\r\n")
+_TYPE = re.compile(rb"^warc-type:", re.IGNORECASE | re.MULTILINE)
+_DIGEST = re.compile(rb"^warc-(block|payload)-digest:\s*sha1:(\w+)", re.IGNORECASE | re.MULTILINE)
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _IS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 
@@ -30,25 +40,74 @@ _FRAMED = pa.schema(
 )
 
 
-def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
-    """The header and block of each record in a file, and whether the record is damaged.
+def _split_message(header: bytes, block: bytes) -> tuple[bytes | None, bytes]:
+    """The HTTP header of a block, if it has one, and its payload."""
+    if _IS_HTTP.search(header):
+        head, _, payload = block.partition(_CLOSING)
+        return head, payload
+    return None, block
+
+
+def _digests_agree(header: bytes, block: bytes) -> bool:
+    for part, stated in _DIGEST.findall(header):
+        content = block if part.lower() == b"block" else _split_message(header, block)[1]
+        digest = hashlib.sha1(content).digest()
+        if stated.upper() not in (base64.b16encode(digest), base64.b32encode(digest)):
+            return False
+    return True
 
-    Only a record's declared length tells where it ends: a block may itself contain a WARC file.
+
+def _first_record(data: bytearray, is_all: bool) -> tuple[bytes, bytes, bool, int] | None:
+    """The header and block of the first record, whether it is damaged, and where to read on.
+
+    Returns None if there is no record, or if only more of the file can tell where it ends.
     """
+    if not (header := _HEADER.search(data)):
+        return None
+    fields, start = header[1], header.end()
+    # A header that is cut short runs into the next one.
+    if (intruder := _VERSION.search(fields)) and _TYPE.search(fields, intruder.end()):
+        return fields[: intruder.start()], b"", True, header.start(1) + intruder.start()
+
+    length = _LENGTH.search(fields)
+    if length and int(length[1]) < _MAX_BLOCK_BYTES:
+        end, expected = start + int(length[1]), _CLOSING + b"WARC/"
+        after = data[end : end + len(expected)]
+        if len(after) < len(expected) and not is_all:
+            return None
+        block = bytes(data[start:end])
+        # A record inside a block is either archived content or was swallowed after a cut.
+        if after.startswith(_CLOSING) and (
+            not _VERSION.search(data, start, end + len(_CLOSING))
+            or (expected.startswith(after) and _digests_agree(fields, block))
+        ):
+            return fields, block, False, end
+    else:
+        end = len(data)
+
+    following = _VERSION.search(data, start)
+    if not following and not is_all:
+        return None
+    end = min(end, following.start() if following else len(data))
+    return fields, bytes(data[start:end]), True, end
+
+
+def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
+    """The header and block of each record in a file, and whether the record is damaged."""
     pending = bytearray()
-    for number, piece in enumerate(pieces):
-        pending += _DELIMITER.encode() + piece if number else piece
-        while header := _HEADER.search(pending):
-            length = _LENGTH.search(header[1])
-            end = header.end() + (int(length[1]) if length else 0)
-            if end > len(pending):
-                break
-            yield header[1], bytes(pending[header.end() : end]), length is None
+
+    def complete_records(is_all: bool) -> Iterator[tuple[bytes, bytes, bool]]:
+        while found := _first_record(pending, is_all):
+            *record, end = found
             del pending[:end]
-        else:
+            yield tuple(record)
+        if not _HEADER.search(pending):
             del pending[:-_MAX_HEADER_BYTES]
-    if header := _HEADER.search(pending):
-        yield header[1], bytes(pending[header.end() :]), True
+
+    for number, piece in enumerate(pieces):
+        pending += _DELIMITER.encode() + piece if number else piece
+        yield from complete_records(is_all=False)
+    yield from complete_records(is_all=True)
 
 
 def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,10 +119,8 @@ def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows, n_bytes = [], 0
     for file, of_file in groupby(pieces, itemgetter(0)):
         for header, block, damaged in _frames(map(itemgetter(1), of_file)):
-            http_header, payload = None, block
-            if _IS_HTTP.search(header):
-                head, _, payload = block.partition(b"\r\n\r\n")
-                http_header = head.decode(errors="replace")
+            head, payload = _split_message(header, block)
+            http_header = None if head is None else head.decode(errors="replace")
             rows.append((file, header.decode(errors="replace"), http_header, payload, damaged))
             n_bytes += len(header) + len(block)
             if n_bytes >= _BATCH_BYTES:
@@ -107,9 +164,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     is ``payload``, without the ``http_header`` if it is an HTTP message. It is not decoded.
     ``payload_bytes`` and the hex ``payload_sha1`` are measured, not taken from the header.
 
-    A record that is cut short, or has no length, is returned as ``damaged``. Bytes between records
-    are skipped. Files are streamed, so only a record has to fit in memory.
+    A record without a length, or whose closing blank lines are not where its length says, is
+    returned as ``damaged`` with the bytes before the next record. No later record is lost. A block
+    may hold whole records of another archive; these are told from swallowed ones by what follows
+    the block, and by its SHA-1 digest if it has one. Bytes between records are skipped.
+
+    Files are streamed, so only a record has to fit in memory. A broken gzip stream fails the job,
+    and so does a folder that `write_archives` did not finish.
     """
+    if folders.matching(spark, f"{path}/{UNFINISHED_MARKER}"):
+        raise OSError(f"The archives in {path} are incomplete: their writer was stopped.")
     schema = "file string, header string, http_header string, payload binary, damaged boolean"
     records = _file_pieces(spark, path).mapInArrow(_split_records, schema)
     header = F.col("header")

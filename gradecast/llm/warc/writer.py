@@ -1,6 +1,8 @@
 """Write web pages as WARC 1.1 files."""
 
 import gzip
+import posixpath
+import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
@@ -17,6 +19,7 @@ from gradecast.sources import folders
 MIN_REVISIT_BYTES = 1000
 PAGES_PER_FILE = 20_000
 PAGE_ID_FIELD = "page-id"
+UNFINISHED_MARKER = "_UNFINISHED"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 * 1024 * 1024
@@ -127,16 +130,26 @@ def write_archives(
 
     A null html is empty, a null or empty url is ``about:blank``, and a null id is the smallest and
     is not written. Repeated rows repeat their records, ids included. Other columns are ignored.
-    Files are written by Spark, so they appear only once every task has succeeded.
+
+    The files are written and named in a hidden folder beside the wanted one, which is then renamed.
+    An object store does that file by file, so until the end a marker keeps readers away.
     """
-    spark = pages.sparkSession
+    spark, folder = pages.sparkSession, folder.rstrip("/")
+    if folders.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already.")
+    staging = posixpath.join(posixpath.dirname(folder), f"_staging-{uuid.uuid4().hex}")
+    folders.write_marker(spark, f"{staging}/{UNFINISHED_MARKER}")
+
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     records = _records(_captures(pages, date, min_revisit_bytes), date)
     rows = records.mapInArrow(_compress, "members binary").select(F.col("members").cast("string"))
-    rows.write.option("maxRecordsPerFile", PAGES_PER_FILE).text(folder, "none", lineSep="\0")
+    writer = rows.write.mode("append").option("maxRecordsPerFile", PAGES_PER_FILE)
+    writer.text(staging, "none", lineSep="\0")
 
     def name_as_archive(path: str) -> None:
         folders.rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
 
-    written = folders.matching(spark, f"{folder}/part-*.txt")
+    written = folders.matching(spark, f"{staging}/part-*.txt")
     run_together(spark, *[partial(name_as_archive, path) for path in written])
+    folders.rename(spark, staging, folder)
+    folders.rename(spark, f"{folder}/{UNFINISHED_MARKER}", f"{folder}/_FINISHED")

@@ -2,15 +2,17 @@
 
 import gzip
 import hashlib
+import re
 import zlib
 from datetime import UTC, datetime
 
 import pytest
 
 from gradecast.llm import jobs
-from gradecast.llm.warc import assemble_captures, read_records, write_archives
+from gradecast.llm.warc import assemble_captures, read_records, reader, write_archives
 from gradecast.runtime import local_table
 from gradecast.session import settings
+from gradecast.sources import folders
 from tests.llm.support import bag, prose, source_folder, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -135,3 +137,58 @@ def test_plain_files_are_read_in_pieces_wherever_they_are_split(spark, tmp_path,
     with settings(spark, dict.fromkeys(limits, str(split_bytes))):
         found = read_records(spark, str(tmp_path)).select("record_id", "payload", "damaged")
         assert bag(found.collect()) == bag(expected)
+
+
+def frames(data: bytes) -> dict[bytes, tuple[bytes, bool]]:
+    found = reader._frames(data.split(b"\nWARC/"))
+    return {b"".join(re.findall(b"<(.*)>", head)): tuple(rest) for head, *rest in found}
+
+
+def test_a_cut_at_any_byte_loses_no_later_record():
+    blocks = {b"a": prose(90, "a").encode(), b"b": b"head\r\n\r\nbody", b"c": b"", b"d": b"x" * 600}
+    first, *later = (record("resource", name.decode(), block=at) for name, at in blocks.items())
+    digest = hashlib.sha1(blocks[b"a"]).hexdigest().encode()
+    first = first.replace(b"Content-", b"WARC-Block-Digest: sha1:%s\r\nContent-" % digest)
+    start = first.index(blocks[b"a"])
+    for cut in range(len(first) + 1):
+        found = frames(b"".join([first[:cut], *later]))
+        assert all(found[name] == (blocks[name], False) for name in (b"b", b"c", b"d")), cut
+        if cut >= start:
+            assert found[b"a"] == (blocks[b"a"][: cut - start], cut < len(first)), cut
+
+
+@pytest.mark.parametrize("length, block", [(b"2", b"ab"), (b"9" * 15, None), (b"?", None)])
+def test_a_wrong_length_damages_only_its_own_record(length, block):
+    first = record("resource", "a", block=b"abcde").replace(b"Length: 5", b"Length: " + length)
+    found = frames(first + record("resource", "b", block=b"fine"))
+    assert found == {b"a": (block or b"abcde\r\n\r\n", True), b"b": (b"fine", False)}
+
+
+def test_a_record_cut_in_the_middle_of_a_file_is_marked(spark, tmp_path):
+    a, b, c = (record("response", name, block=name.encode() * 99) for name in "abc")
+    (tmp_path / "plain.warc").write_bytes(a[:-60] + b + c)
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, [a[:-60], b, c])))
+    found = read_records(spark, str(tmp_path)).select("record_id", "payload_bytes", "damaged")
+    expected = [("<a>", 43, True), ("<b>", 99, False), ("<c>", 99, False)]
+    assert bag(found.collect()) == bag(expected * 2)
+
+
+@pytest.mark.parametrize("stop_at", [".txt", "_UNFINISHED"])
+def test_a_stopped_writer_leaves_nothing_that_reads_as_complete(
+    spark, tmp_path, monkeypatch, stop_at
+):
+    rename = folders.rename
+
+    def stopping(spark, path, new_path):
+        if path.endswith(stop_at) and "part-00000" not in path:
+            raise InterruptedError
+        rename(spark, path, new_path)
+
+    monkeypatch.setattr(folders, "rename", stopping)
+    pages = local_table(spark, [(n, "http://a.example/", "x") for n in range(9)], PAGES)
+    with pytest.raises(InterruptedError):
+        write_archives(pages.repartition(3), f"{tmp_path}/out")
+    [left] = tmp_path.iterdir()
+    assert (left.name == "out") == (stop_at == "_UNFINISHED")
+    with pytest.raises(OSError, match="incomplete"):
+        read_records(spark, str(left))
