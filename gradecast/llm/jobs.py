@@ -14,8 +14,8 @@ from gradecast.llm.common.tables import stored
 from gradecast.llm.common.tokens import load_tokenizer, token_count
 from gradecast.llm.compression_classifier import CompressionClassifier
 from gradecast.llm.line_dedup import remove_repeated_lines
-from gradecast.llm.near_dedup import near_duplicate_components
-from gradecast.llm.packing import MAX_PER_SOURCE, SEQUENCE_TOKENS, pack_sequences
+from gradecast.llm.near_dedup import near_duplicate_components, with_duplicate_clusters
+from gradecast.llm.packing import BY_SHARE, SEQUENCE_TOKENS, SourceLimit, pack_sequences
 from gradecast.llm.passage_dedup import remove_repeated_passages
 from gradecast.llm.quality import assess_quality
 from gradecast.llm.suffix_dedup import remove_repeated_bytes
@@ -116,24 +116,37 @@ def pack_documents(
     docs: DataFrame,
     vocabulary: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
-    max_per_source: int | None = MAX_PER_SOURCE,
+    max_per_source: SourceLimit = BY_SHARE,
+    cluster: str | None = "cluster",
 ) -> DataFrame:
     """Apply `pack_sequences` to documents, each followed by one end-of-text token.
 
-    Documents with the same text form a duplicate cluster. Null and empty texts are in none.
+    Duplicate clusters come from the column that ``cluster`` names, such as the one that
+    `with_duplicate_clusters` adds. Without such a column, documents with the same text form one,
+    and null and empty texts are in none. A long text takes about 20 times its size in memory.
     """
     text = F.col("text")
     n_tokens = token_count(text, load_tokenizer(docs.sparkSession, vocabulary)) + 1
-    cluster = F.when(text != "", F.xxhash64(text))
-    described = docs.withColumns({"cluster": cluster, "n_tokens": n_tokens})
+    clusters = F.col(cluster) if cluster in docs.columns else F.when(text != "", F.xxhash64(text))
+    described = docs.withColumns({"cluster": clusters, "n_tokens": n_tokens})
     return pack_sequences(described, capacity, max_per_source)
 
 
 def packed_sequences(
-    spark: SparkSession, source_dir: str, vocabulary: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    vocabulary: str | None = None,
+    max_per_source: SourceLimit = BY_SHARE,
+    part_near_copies: bool = False,
 ) -> DataFrame:
-    """Where in which training sequence each chunk of each document goes."""
-    return pack_documents(_documents(spark, source_dir), vocabulary)
+    """Where in which training sequence each chunk of each document goes.
+
+    Exact copies never share a sequence. With ``part_near_copies`` near ones do not either, at the
+    cost of a search for them.
+    """
+    docs = _documents(spark, source_dir).select("doc_id", "source", "text")
+    clustered = with_duplicate_clusters(docs) if part_near_copies else docs
+    return pack_documents(clustered, vocabulary, max_per_source=max_per_source)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,12 +195,24 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the passages that have occurred before, exactly or nearly."""
+    """Each document without the passages that have occurred before, exactly or nearly.
+
+    Of the words removed, ``n_words_in_paragraphs`` went with a whole paragraph of a MinHash cluster
+    and ``n_words_embedded`` as an exact repeat inside another paragraph.
+    """
     counted = _documents(spark, source_dir).withColumn("n_words", _n_words("text"))
     changed = F.size("paragraph_spans") + F.size("word_spans") > 0
     n_removed = F.when(changed, F.col("n_words") - _n_words("text")).otherwise(0)
-    return remove_repeated_passages(counted).select(
-        "doc_id", "n_words", n_removed.alias("n_words_removed"), changed.alias("changed"), "text"
+    n_embedded = spans.total_length(F.col("word_spans"))
+    cleaned = remove_repeated_passages(counted).withColumn("n_words_removed", n_removed)
+    return cleaned.select(
+        "doc_id",
+        "n_words",
+        "n_words_removed",
+        changed.alias("changed"),
+        "text",
+        (F.col("n_words_removed") - n_embedded).alias("n_words_in_paragraphs"),
+        n_embedded.alias("n_words_embedded"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,12 @@ SEQUENCE_TOKENS = 2048
 MAX_PER_SOURCE = 2
 SHARD_DOCUMENTS = 4096
 
+# By default a source gets `MAX_PER_SOURCE` chunks, and more until it has twice its usual share.
+BY_SHARE = "by_share"
+_SHARE_FACTOR = 2
+
+SourceLimit = int | Literal["by_share"] | None
+
 _DESCRIPTION = ["doc_id", "n_tokens", "source", "cluster"]
 
 
@@ -26,7 +33,7 @@ class _Bin:
     number: int
     full_sources: int = 0
     clusters: int = 0
-    sources: list[int] = field(default_factory=list)
+    chunks_and_tokens: dict[int, tuple[int, int]] = field(default_factory=dict)
 
 
 class _OpenBins:
@@ -55,31 +62,52 @@ class _OpenBins:
         return None
 
 
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
+def _allowances(sizes: np.ndarray, sources: pa.ChunkedArray, capacity: int) -> np.ndarray:
+    """For each chunk, the tokens that its source may have in a sequence by its share of them all.
+
+    Full chunks have sequences of their own, and do not count.
+    """
+    codes, shared = _codes(sources) + 1, sizes % capacity
+    return _SHARE_FACTOR * capacity * np.bincount(codes, shared)[codes] / max(shared.sum(), 1)
+
+
 def _conflict_bits(values: pa.ChunkedArray, allowed: int) -> list[int]:
     """For each value a bit of its own, or 0 if it is null or too rare to break the limit."""
-    codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    codes = _codes(values)
     contested = np.flatnonzero(np.bincount(codes[codes >= 0]) > allowed)
     bits = {code: 1 << place for place, code in enumerate(contested.tolist())}
     return [bits.get(code, 0) for code in codes.tolist()]
 
 
 def _best_fit(
-    sizes: np.ndarray, chunks: pa.Table, capacity: int, max_per_source: int
+    sizes: np.ndarray, chunks: pa.Table, capacity: int, limit: SourceLimit
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each chunk and its offset there, placing the largest chunks first."""
-    sources = _conflict_bits(chunks["source"], max_per_source)
+    turns = np.arange(len(sizes))
+    if limit == BY_SHARE:
+        max_chunks, allowances = MAX_PER_SOURCE, _allowances(sizes, chunks["source"], capacity)
+        # Otherwise the source with the last ids would find no others left to share bins with.
+        turns = np.random.RandomState(0).permutation(turns)
+    else:
+        max_chunks, allowances = limit or len(sizes), np.zeros(len(sizes))
+    sources = _conflict_bits(chunks["source"], max_chunks)
     clusters = _conflict_bits(chunks["cluster"], 1)
     numbers, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
     open_bins, n_bins = _OpenBins(), 0
-    for chunk in np.argsort(-sizes, kind="stable").tolist():
+    for chunk in np.lexsort([turns, -sizes]).tolist():
         size, source, cluster = int(sizes[chunk]), sources[chunk], clusters[chunk]
         chosen, room = open_bins.take_tightest(size, source, cluster) or (_Bin(n_bins), capacity)
         n_bins = max(n_bins, chosen.number + 1)
         numbers[chunk], offsets[chunk] = chosen.number, capacity - room
 
         chosen.clusters |= cluster
-        chosen.sources.append(source)
-        if source and chosen.sources.count(source) == max_per_source:
+        n_chunks, n_tokens = chosen.chunks_and_tokens.get(source, (0, 0))
+        chosen.chunks_and_tokens[source] = n_chunks + 1, n_tokens + size
+        if n_chunks + 1 >= max_chunks and n_tokens + size >= allowances[chunk]:
             chosen.full_sources |= source
         open_bins.put(chosen, room - size)
     return numbers, offsets
@@ -89,24 +117,30 @@ def _best_fit(
 def pack_sequences(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
-    max_per_source: int | None = MAX_PER_SOURCE,
+    max_per_source: SourceLimit = BY_SHARE,
     shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Place every token of rows with ``doc_id``, ``n_tokens``, ``source`` and ``cluster`` once.
 
     Only a document longer than ``capacity`` is cut, into full chunks and a rest. A sequence never
-    has two chunks of one duplicate cluster, nor more than ``max_per_source`` of one source; set
-    that to None for a corpus with few sources. Null sources and clusters conflict with nothing. A
-    null or negative count is 0, and gives one empty chunk. Each of several repeated rows is placed.
+    has two chunks of one duplicate cluster. Null sources and clusters conflict with nothing. A null
+    or negative count is 0, and gives one empty chunk. Each of several repeated rows is placed.
+
+    By default a sequence takes no more of a source once it has two chunks of it and twice the
+    source's share of all tokens. That mixes sources as far as the corpus allows, and costs a corpus
+    with a single source nothing. A number as ``max_per_source`` is a strict limit on the chunks
+    instead, and None lifts it.
 
     Documents are dealt by hash into shards of about ``shard_documents``, which are packed on their
     own. Each thus gets its share of even the largest source or cluster, and the result does not
-    depend on how the input is partitioned. Ties go to the smaller id.
+    depend on how the input is partitioned.
+    Ties go to the smaller id, or by default by a fixed lot.
 
     Returns a row per chunk: ``doc_id``, ``source``, ``cluster``, its ``token_start`` in the
     document, its ``n_tokens``, and its ``offset`` in the sequence ``sequence_id``.
     """
-    if min(capacity, shard_documents, 1 if max_per_source is None else max_per_source) < 1:
+    strict = [] if max_per_source in (None, BY_SHARE) else [max_per_source]
+    if min(capacity, shard_documents, *strict) < 1:
         raise ValueError("The capacity, the limit per source and the shard size must be positive.")
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -115,7 +149,7 @@ def pack_sequences(
         n_chunks = np.maximum(-(-shard["n_tokens"].to_numpy()[rows] // capacity), 1)
         chunks, starts = shard.take(np.repeat(rows, n_chunks)), ramp(n_chunks) * capacity
         sizes = np.minimum(chunks["n_tokens"].to_numpy() - starts, capacity)
-        numbers, offsets = _best_fit(sizes, chunks, capacity, max_per_source or len(chunks))
+        numbers, offsets = _best_fit(sizes, chunks, capacity, max_per_source)
         return pa.table(
             {
                 **{name: chunks[name] for name in ("doc_id", "source", "cluster")},

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from gradecast.llm import jobs
 from gradecast.llm.packing import MAX_PER_SOURCE, SEQUENCE_TOKENS, pack_sequences
 from gradecast.runtime import local_table
-from tests.llm.support import bag, with_clashes
+from tests.llm.support import altered, bag, documents, prose, source_folder, with_clashes
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster long"
 
@@ -75,8 +75,36 @@ def test_one_source_fills_sequences_without_a_limit(spark):
 
 
 def test_job_wastes_little_room(spark, medium, sample_texts, tokenizer):
-    found = jobs.packed_sequences(spark, medium).collect()
+    found = jobs.packed_sequences(spark, medium, max_per_source=MAX_PER_SOURCE).collect()
     assert_valid(found, SEQUENCE_TOKENS, MAX_PER_SOURCE)
     total = sum(len(tokenizer.value.encode_ordinary(text)) + 1 for _, text in sample_texts)
     assert sum(row.n_tokens for row in found) == total
     assert total / (len(sequences_of(found)) * SEQUENCE_TOKENS) > 0.98
+
+
+def test_by_default_sources_are_mixed_as_far_as_their_shares_allow(spark):
+    def packed(sources: str) -> list[list]:
+        items = [(n, 100, sources[n % len(sources)], None) for n in range(2000)]
+        return sequences_of(pack_sequences(local_table(spark, items, ITEMS)).collect())
+
+    assert len(packed("a")) == 100
+    # In order of id, the documents of a source come in long runs.
+    mixed = packed("a" * 600 + "".join(letter * 100 for letter in "bcdefghijklmno"))
+    most = Counter()
+    for chunks in mixed:
+        most |= Counter(chunk.source for chunk in chunks)
+    assert most.pop("a") == 13 and set(most.values()) == {3}
+    assert 2000 * 100 / (len(mixed) * SEQUENCE_TOKENS) > 0.95
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rows = [(10 * n + copy, altered(prose(100, n), [copy])) for n in range(5) for copy in range(4)]
+    folder = source_folder(tmp_path, documents=documents(spark, rows))
+
+    def families(**options) -> list[list[int]]:
+        found = jobs.packed_sequences(spark, folder, max_per_source=None, **options).collect()
+        return [[chunk.doc_id // 10 for chunk in chunks] for chunks in sequences_of(found)]
+
+    assert any(len(set(one)) < len(one) for one in families())
+    parted = families(part_near_copies=True)
+    assert all(len(set(one)) == len(one) for one in parted) and sum(map(len, parted)) == 20
