@@ -12,6 +12,7 @@ from gradecast.llm.decontamination import drop_contaminated
 from gradecast.llm.jobs import pack_documents, read_corpus_table
 from gradecast.llm.line_dedup import drop_repeated_lines
 from gradecast.llm.near_dedup import drop_near_duplicates
+from gradecast.llm.packing import BY_SHARE, SourceLimit
 from gradecast.llm.quality import drop_low_quality
 
 
@@ -35,9 +36,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_per_source: SourceLimit = BY_SHARE
+) -> DataFrame:
     """Place every row in a training sequence. A null or empty text is just its end token."""
-    return pack_documents(docs)
+    return pack_documents(docs, max_per_source=max_per_source, cluster=None)
 
 
 STAGES = [
@@ -49,10 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, **options: dict) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    Options go to the stage that they name, as in ``packing={"max_per_source": 2}``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    run_stage = stored(lambda given, stage: stage(spark, given, sf_dir))
-    for _, stage in STAGES:
-        docs = run_stage(docs, stage)
+    run_stage = stored(lambda given, stage, **own: stage(spark, given, sf_dir, **own))
+    for name, stage in STAGES:
+        docs = run_stage(docs, stage, **options.get(name, {}))
     return docs
