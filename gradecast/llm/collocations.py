@@ -80,7 +80,7 @@ def mine_collocations(
     """
     scored = score_phrases(frequent_phrases(docs, min_count, max_words))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    best = scored.withColumn("rank", F.row_number().over(order)).where(f"rank <= {per_language}")
     # Each task then keeps only its own best rows, so that no language's phrases meet in one.
     early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
     with settings(docs.sparkSession, early_cut):

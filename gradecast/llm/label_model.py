@@ -1,15 +1,18 @@
 """Learn how accurate voting rules are without any labels (Dawid and Skene, 1979)."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.runtime import materialize
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-MAX_RULES = 12
+MAX_COLLECTED_PATTERNS = 20_000
 _MAX_STEPS = 200
 _TOLERANCE = 1e-7
 
@@ -19,6 +22,8 @@ _PRIOR_SHARE_GOOD, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.99, 0.3
 _PRIOR_WEIGHT = 20
 
 Pattern = tuple[Sequence[int], int]
+# The expected number of texts by their true class, a rule, and that rule's vote.
+Tallies = Counter[tuple[int, int, int]]
 
 
 def _estimate(hits: float, trials: float, prior: float) -> float:
@@ -41,14 +46,18 @@ class LabelModel:
         """Fit by expectation-maximisation to an array column with one vote per rule.
 
         All that the fit needs of the corpus is how often each pattern of votes occurs. Spark counts
-        that in one pass, and there are at most 3 ** ``n_rules`` patterns for any number of rows.
+        that in one pass. A few rules make so few patterns that these are collected. Otherwise they
+        stay in a table, and Spark works out the same sums in each step.
         """
-        if not 1 <= n_rules <= MAX_RULES:
-            raise ValueError(f"Need between 1 and {MAX_RULES} rules, but got {n_rules}.")
-        patterns = sorted(map(tuple, voted.groupBy(column).count().collect()))
+        if n_rules < 1:
+            raise ValueError("Need at least one rule.")
+        table = materialize(voted.groupBy(F.col(column).alias("votes")).count())
+        patterns = sorted(map(tuple, table.take(MAX_COLLECTED_PATTERNS + 1)))
+        has_all = len(patterns) <= MAX_COLLECTED_PATTERNS
         model = cls(_PRIOR_SHARE_GOOD, (_PRIOR_ON_GOOD,) * n_rules, (_PRIOR_ON_BAD,) * n_rules)
         for _ in range(_MAX_STEPS):
-            previous, model = model, model._improved(patterns)
+            tallies = model._tally(patterns) if has_all else model._tally_table(table)
+            previous, model = model, cls._from_tallies(tallies, n_rules)
             if math.dist(previous._parameters(), model._parameters()) < _TOLERANCE:
                 break
         return model
@@ -78,28 +87,42 @@ class LabelModel:
             for on_good, on_bad in zip(self.accuracy_on_good, self.accuracy_on_bad)
         ]
 
-    def _improved(self, patterns: Sequence[Pattern]) -> "LabelModel":
-        """Divide each pattern's texts into good and bad ones, and estimate again from that."""
-        weights = self._vote_weights()
-        good, bad = [], []
+    def _tally(self, patterns: Sequence[Pattern]) -> Tallies:
+        """Divide each pattern's texts into good and bad ones, by their posterior probability."""
+        weights, tallies = self._vote_weights(), Counter()
         for votes, count in patterns:
             log_odds = self._prior_log_odds() + sum(of[vote] for of, vote in zip(weights, votes))
-            good.append((votes, count / (1 + math.exp(-log_odds))))
-            bad.append((votes, count / (1 + math.exp(log_odds))))
+            n_good = count * (1 + math.tanh(log_odds / 2)) / 2
+            for rule, vote in enumerate(votes):
+                tallies[GOOD, rule, vote] += n_good
+                tallies[BAD, rule, vote] += count - n_good
+        return tallies
+
+    def _tally_table(self, patterns: DataFrame) -> Tallies:
+        good = (F.col("count") * self.probability(F.col("votes"))).alias("good")
+        cast = patterns.select("*", good).select("*", F.posexplode("votes").alias("rule", "vote"))
+        sums, tallies = cast.groupBy("rule", "vote").sum("good", "count"), Counter()
+        for rule, vote, n_good, count in sums.collect():
+            tallies[GOOD, rule, vote], tallies[BAD, rule, vote] = n_good, count - n_good
+        return tallies
 
-        def accuracies(texts: list, right: int, prior: float) -> tuple[float, ...]:
+    @classmethod
+    def _from_tallies(cls, tallies: Tallies, n_rules: int) -> "LabelModel":
+        def accuracies(truth: int, prior: float) -> tuple[float, ...]:
             return tuple(
                 _estimate(
-                    sum(count for votes, count in texts if votes[rule] == right),
-                    sum(count for votes, count in texts if votes[rule] != ABSTAIN),
+                    tallies[truth, rule, truth],
+                    tallies[truth, rule, GOOD] + tallies[truth, rule, BAD],
                     prior,
                 )
-                for rule in range(len(weights))
+                for rule in range(n_rules)
             )
 
-        n_good, n_texts = (sum(count for _, count in texts) for texts in (good, patterns))
-        return LabelModel(
-            _estimate(n_good, n_texts, _PRIOR_SHARE_GOOD),
-            accuracies(good, GOOD, _PRIOR_ON_GOOD),
-            accuracies(bad, BAD, _PRIOR_ON_BAD),
+        n_good, n_bad = (
+            sum(tallies[truth, 0, vote] for vote in (GOOD, ABSTAIN, BAD)) for truth in (GOOD, BAD)
+        )
+        return cls(
+            _estimate(n_good, n_good + n_bad, _PRIOR_SHARE_GOOD),
+            accuracies(GOOD, _PRIOR_ON_GOOD),
+            accuracies(BAD, _PRIOR_ON_BAD),
         )

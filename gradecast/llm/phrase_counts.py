@@ -92,7 +92,8 @@ def _parse(
         spaced = [b" ".join(text.replace(b".", b" . ").split() + closing) for text in texts]
         tokens = _Tokens(pa.array(spaced, pa.large_binary()))
         at, rows = tokens.owned(overlap)
-        opens = (tokens.hashes(overlap)[at] % words_per_chunk == 0) | (at == tokens.row_starts[rows])
+        is_trigger = tokens.hashes(overlap)[at] % words_per_chunk == 0
+        opens = is_trigger | (at == tokens.row_starts[rows])
         at, rows = at[opens], rows[opens]
         following = np.append(at, tokens.row_starts[-1])[1:]
         ends = np.minimum(following + overlap, tokens.row_starts[rows + 1])

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -190,3 +192,53 @@ def folded(digest: str, path: list[tuple]) -> str:
     for left, right in path:
         digest = sha256(left, digest, right)
     return digest
+
+
+def posteriors(votes: list[list[int]]) -> list[float]:
+    """Each text's probability of being good, by expectation-maximisation over all the rows."""
+    says_good, says_bad = np.equal(votes, 1), np.equal(votes, -1)
+    share, on_good, on_bad = 0.8, 0.99, 0.3
+    for _ in range(500):
+        support = np.maximum(on_good / (1 - on_bad), 1) ** says_good
+        doubt = np.minimum((1 - on_good) / on_bad, 1) ** says_bad
+        odds = share / (1 - share) * (support * doubt).prod(axis=1)
+        good, bad = odds / (1 + odds), 1 / (1 + odds)
+        share = (good.sum() + 20 * 0.8) / (len(votes) + 20)
+        on_good = (good @ says_good + 20 * 0.99) / (good @ (says_good | says_bad) + 20)
+        on_bad = (bad @ says_bad + 20 * 0.3) / (bad @ (says_good | says_bad) + 20)
+    return good.tolist()
+
+
+def benchmark_overlaps(texts: list[tuple], items: list[tuple]) -> list[tuple]:
+    def words(text: str | None) -> tuple:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text or "")))
+
+    owners, rows = defaultdict(set), []
+    for item_id, text in items:
+        for window in filter(None, windows(words(text), min(len(words(text)), 10))):
+            owners[window].add(str(item_id))
+    sizes = set(map(len, owners))
+    for doc_id, text in texts:
+        own, hit, found = words(text), set(), set()
+        for size in sizes:
+            for start, window in enumerate(windows(own, size)):
+                if window in owners:
+                    hit.update(range(start, start + size))
+                    found |= owners[window]
+        digest = sha256(",".join(sorted(found)))
+        rows.append((doc_id, len(own), len(hit), len(found), digest, bool(hit)))
+    return rows
+
+
+def without_repeated_lines(texts: dict[int, str]) -> dict:
+    seen, results = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        lines, gone = text.split("\n"), set()
+        trimmed = [line.strip(" \t\v\f\r") for line in lines]
+        for numbers in windows([number for number, line in enumerate(trimmed) if line], 3):
+            window = tuple(trimmed[number] for number in numbers)
+            if window in seen:
+                gone.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(window)
+        results[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+    return results

@@ -1,9 +1,11 @@
 import hashlib
+import random
 import re
 
 from gradecast.llm import decontamination, jobs
 from gradecast.llm.decontamination import drop_contaminated, mark_contamination
 from gradecast.runtime import local_table
+from tests.llm import brute_force
 from tests.llm.support import bag, clashes_survive, documents, prose, source_folder, with_clashes
 
 QUESTION = "one two three four five six seven eight nine ten eleven twelve"
@@ -66,3 +68,18 @@ def test_windows_are_not_shuffled_before_the_hash_set_filters_them(spark, medium
     [scan] = [plan for plan in without_python if "LeftSemi" in plan]
     probe_side = re.search(r"BroadcastHashJoin.*?FileScan", scan, re.DOTALL)[0]
     assert "Generate" in probe_side and "Exchange" not in probe_side
+
+
+def test_random_texts_match_brute_force(spark, tmp_path):
+    rng = random.Random(10)
+
+    def text(n_words: int) -> str:
+        gaps = rng.choices([" ", ", ", "_", "\n"], k=n_words)
+        return "".join(rng.choice("aAé") + gap for gap in gaps)
+
+    items = [(n, text(n)) for n in (0, 6, 8, 9, 10, 11, 14)]
+    texts = [(n, text(rng.randrange(60))) for n in range(200)]
+    tables = {"documents": documents(spark, texts), "benchmark": benchmark(spark, items)}
+    found = jobs.benchmark_overlap(spark, source_folder(tmp_path, **tables)).collect()
+    assert bag(found) == bag(brute_force.benchmark_overlaps(texts, items))
+    assert 20 < sum(row.contaminated for row in found) < 180

@@ -1,4 +1,7 @@
+import random
+
 from gradecast.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from tests.llm import brute_force
 from tests.llm.support import bag, clashes_survive, documents, with_clashes
 
 LONG = "\n".join(f"line {number}" for number in range(50_000))
@@ -44,3 +47,10 @@ def test_emptied_documents_go_and_lengths_follow(spark, as_if_large):
     assert bag((row.doc_id, row.text, row.n_chars) for row in kept) == bag(
         (n, rest, len(rest) if rest else None) for n, _, rest, _ in cases if n != 6
     )
+
+
+def test_random_texts_match_brute_force(spark):
+    rng, lines = random.Random(9), [*"abcdefghijk", "A", " a", "b\r", "", "\t"]
+    texts = {n: "\n".join(rng.choices(lines, k=rng.randrange(25))) for n in range(200, 0, -1)}
+    found = remove_repeated_lines(documents(spark, texts.items())).select("doc_id", "text")
+    assert dict(found.collect()) == brute_force.without_repeated_lines(texts) != texts

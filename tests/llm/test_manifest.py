@@ -73,6 +73,7 @@ def test_a_stored_manifest_proves_a_few_rows_without_the_others(spark, tmp_path)
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_the_smallest_tables(spark, n_rows):
     lone = row(1, None)
-    [found] = verify_rows(table(spark, [lone]), build_manifest(table(spark, [lone] * n_rows))).take(2)
+    pages = build_manifest(table(spark, [lone] * n_rows))
+    [found] = verify_rows(table(spark, [lone]), pages).collect()
     root = brute_force.leaf_of(lone) if n_rows else None
     assert (found.leaf, found.root, found.folded_root, found.verified) == (root, root, root, n_rows)

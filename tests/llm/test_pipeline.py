@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from gradecast.runtime import local_table, materialize
 from tests.llm.support import (
@@ -18,7 +20,7 @@ def benchmark(spark):
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     banner = "\n".join(prose(8, f"banner {n}") for n in range(3))
-    clean = {n: prose(200, n) for n in range(10, 30)}
+    clean = {n: prose(200, n) for n in range(10, 30)} | {30: prose(150_000, "long")}
     # Made-up documents, each with the flaw that one stage removes.
     flawed = {
         1: " ".join(f"{word}$$$" for word in prose(100, "junk").split()),
@@ -43,11 +45,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
     assert {row.doc_id: row.text for row in rows} == {**clean, 3: flawed[3], 4: prose(100, 4)}
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert sorted(row.doc_id for row in packed) == remaining
+    assert sorted(row.doc_id for row in packed if row.token_start == 0) == remaining
+    assert sum(row.n_tokens for row in packed if row.doc_id == 30) > 150_000
 
 
-def test_run_goes_on_when_a_stage_keeps_nothing(spark, tmp_path):
-    docs = documents(spark, [(1, "too short"), (None, None)])
+@pytest.mark.parametrize("rows", [[(1, "too short"), (None, None)], []])
+def test_run_goes_on_when_a_stage_gets_nothing(spark, tmp_path, rows):
+    docs = documents(spark, rows)
     folder = source_folder(tmp_path, documents=docs, benchmark=benchmark(spark))
-    packed = corpus_pipeline.run(spark, folder)
+    packed = corpus_pipeline.run(spark, folder, packing={"max_per_source": 2})
     assert "sequence_id" in packed.columns and packed.isEmpty()

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gradecast.llm import jobs
+from gradecast.llm import jobs, label_model
 from gradecast.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from gradecast.llm.quality import assess_quality, drop_low_quality
 from gradecast.runtime import local_table
@@ -38,6 +38,18 @@ def test_base_counts_match_brute_force(spark, tmp_path, sample_texts, without_py
         (doc_id, *brute_force.base_counts(text)) for doc_id, text in rows
     )
     assert all(row.kept == (not row.base_failed and row.p_good >= 0.5) for row in found)
+    posteriors = brute_force.posteriors([row.votes for row in found])
+    assert [row.p_good for row in found] == pytest.approx(posteriors, abs=1e-4)
+
+
+def test_twenty_rules_are_fitted_without_collecting_their_patterns(spark, monkeypatch):
+    monkeypatch.setattr(label_model, "MAX_COLLECTED_PATTERNS", 100)
+    rng = random.Random(8)
+    truths = rng.choices([GOOD, BAD], [7, 3], k=3000)
+    votes = [rng.choices([truth, ABSTAIN, -truth], [7, 2, 1], k=20) for truth in truths]
+    table = local_table(spark, [(own,) for own in votes], "votes array<int>")
+    found = table.select(LabelModel.fit(table, "votes", 20).probability(F.col("votes"))).collect()
+    assert [row[0] for row in found] == pytest.approx(brute_force.posteriors(votes), abs=1e-4)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, large):
