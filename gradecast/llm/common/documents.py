@@ -4,7 +4,6 @@ Operators work on narrow tables in which a struct ``doc`` stands for a document.
 joined to the findings at the end, and do not move at all if the findings are small.
 """
 
-import uuid
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.common import spans
-from gradecast.llm.common.tables import sharing_a_key
+from gradecast.llm.common.tables import bucketed, sharing_a_key
 from gradecast.runtime import is_small
 from gradecast.sources import folders
 
@@ -79,16 +78,8 @@ class Corpus:
 
     @cached_property
     def _bucketed(self) -> DataFrame:
-        spark, name = self.sparkSession, f"gradecast_corpus_{uuid.uuid4().hex}"
-        count = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = self._docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-        writer = rows.repartition(count, "doc").write.bucketBy(count, "doc")
-        writer.saveAsTable(name, "parquet", path=f"{self._folder}/rows")
-        try:
-            return spark.table(name)
-        finally:
-            # The catalog is needed only to tell the reader about the buckets. The files stay.
-            spark.sql(f"DROP TABLE {name}")
+        return bucketed(rows, "doc", self._folder)
 
     def texts_with(self, *findings: tuple[DataFrame, str]) -> DataFrame:
         """``doc`` and ``text``, joined to each stored table in the way that is named with it."""

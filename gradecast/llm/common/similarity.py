@@ -20,18 +20,21 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradecast.llm.common import tables
 from gradecast.llm.common.arrays import bounded_batches
 from gradecast.llm.common.components import connected_components
 from gradecast.llm.common.documents import wide_hash
 from gradecast.llm.common.shingles import minhash_bands, shingle_hashes, shingle_set, word_hashes
 from gradecast.llm.common.tables import group_sizes, lookup, sharing_a_key
-from gradecast.runtime import broadcast_if_small, lookup_table, materialize
+from gradecast.runtime import broadcast_if_small, is_small, lookup_table, materialize
+from gradecast.sources import folders
 
 # A text with more pivots than this is in a crowd, which the exact search sorts out more cheaply.
 _PIVOTS_TRIED = 3
@@ -103,12 +106,36 @@ def _sketches(units: DataFrame, banding: Banding, width: int) -> DataFrame:
     return materialize(numbered)
 
 
+class _Texts:
+    """The stored ``text`` of each candidate ``node``. Requests come to it, so it never moves."""
+
+    def __init__(self, texts: DataFrame):
+        table = materialize(texts.withColumn("n_bytes", F.length("text")))
+        sizes = table.selectExpr("zeroifnull(sum(n_bytes))", "zeroifnull(ceil(avg(n_bytes)))")
+        self.n_bytes, self.mean_bytes = sizes.first()
+        self._table = table.drop("n_bytes")
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        folder = folders.new_scratch_folder(self._table.sparkSession)
+        return tables.bucketed(self._table, "node", folder)
+
+    def of(self, requests: DataFrame) -> DataFrame:
+        """Add ``text`` to stored rows with a ``node``. Any share of them may ask for the same."""
+        if is_small(requests):
+            return self._table.join(F.broadcast(requests), "node")
+        frequent = group_sizes(requests, ["node"]).where(F.col("n_rows") > tables.ROWS_PER_SALT)
+        popular = materialize(self._bucketed.join(frequent.hint("shuffle_hash"), "node"))
+        others = lookup(requests, popular, ["node"], "left_anti").hint("shuffle_hash")
+        return self._bucketed.join(others, "node").unionByName(lookup(requests, popular, ["node"]))
+
+
 def _part_of(node: str, n_parts: Column | int) -> Column:
     """Deal nodes into parts by ranges of their hash, so that neighbours tend to stay together."""
     return F.floor(F.shiftrightunsigned(F.xxhash64(node), 32) / 2**32 * n_parts)
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _compare(pairs: DataFrame, texts: _Texts, likeness: Likeness) -> DataFrame:
     """Add ``linked`` to stored pairs of ``node`` and ``pivot``, from the words of both texts.
 
     A text is sent to a tile and split into shingles once, however many pairs it has there.
@@ -131,15 +158,14 @@ def _compare(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             judged = batch.select(columns).filter(batch["pivot"].is_valid())
             yield judged.append_column("linked", pa.array(verdicts, pa.bool_()))
 
-    n_bytes, n_texts = texts.selectExpr("zeroifnull(sum(n_bytes))", "greatest(count(*), 1)").first()
-    n_blocks = 1 + n_bytes // _BLOCK_BYTES
+    n_blocks = 1 + texts.n_bytes // _BLOCK_BYTES
     # Similar texts compress too well for Spark to size these tasks by their shuffled bytes.
-    n_tasks = min(1 + pairs.count() * n_bytes // n_texts // _COMPARED_BYTES_PER_TASK, n_blocks**2)
+    n_tasks = min(1 + pairs.count() * texts.mean_bytes // _COMPARED_BYTES_PER_TASK, n_blocks**2)
     tile = _part_of("node", n_blocks) * n_blocks + _part_of("pivot", n_blocks)
     tiled = pairs.withColumn("tile", tile)
     ends = tiled.select("tile", F.explode(F.array("node", "pivot")).alias("node")).distinct()
     rows = (
-        lookup(ends, texts.select("node", "text"), ["node"], n_bytes=n_bytes)
+        texts.of(materialize(ends))
         .unionByName(tiled, allowMissingColumns=True)
         .repartition(n_tasks, "tile")
         .sortWithinPartitions("tile", F.asc_nulls_first("pivot"))
@@ -265,14 +291,14 @@ def _meetings(contested: DataFrame, partners: int) -> DataFrame:
     return _pairs_within_reach(met.where("group != other.group"), F.col("other"))
 
 
-def _settle(texts: DataFrame, compared: DataFrame, likeness: Likeness) -> DataFrame:
-    """The components of the links found so far, together with every link among ``texts``."""
+def _settle(nodes: DataFrame, texts: _Texts, compared: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components of the links found so far, and of every link among stored ``nodes``."""
 
     def compare_new(pairs: DataFrame, known: DataFrame) -> DataFrame:
         new = materialize(pairs.join(known, ["node", "pivot"], "left_anti"))
         return known.limit(0) if new.isEmpty() else _compare(new, texts, likeness)
 
-    rare = _rare_shingles(texts, likeness)
+    rare = _rare_shingles(texts.of(nodes), likeness)
     # The member with the fewest rarer shingles is the one that the others are most likely to match.
     plainest = F.min(F.struct("rarer", "size", "node", "reach")).alias("plainest")
     pairs = _pairs_within_reach(sharing_a_key(rare, ["shingle"], plainest), F.col("plainest"))
@@ -306,8 +332,8 @@ def _roots(buckets: DataFrame, fetch: Fetch, sketches: DataFrame, likeness: Like
 
     nodes = pairs.select("node").union(pairs.select("pivot")).distinct()
     wanted = sketches.select("node", "place").join(nodes, "node", "left_semi")
-    texts = fetch(wanted).select("node", F.col("text").cast("binary")).dropDuplicates(["node"])
-    texts = materialize(texts.withColumn("n_bytes", F.length("text")))
+    fetched = fetch(wanted).select("node", F.col("text").cast("binary"))
+    texts = _Texts(fetched.dropDuplicates(["node"]))
     compared, untried = _compare(pairs.where("tried"), texts, likeness), pairs.where("NOT tried")
 
     # A failed comparison settles a bucket too, if it has no third member.
@@ -318,7 +344,7 @@ def _roots(buckets: DataFrame, fetch: Fetch, sketches: DataFrame, likeness: Like
     beside = lookup(compared, doubtful, ["pivot"], "left_semi")
     open_nodes = untried.select("node").union(beside.select("node")).union(doubtful).distinct()
     known = compared.select("node", "pivot", "linked")
-    return _settle(texts.join(open_nodes, "node", "left_semi"), known, likeness)
+    return _settle(materialize(open_nodes), texts, known, likeness)
 
 
 def similar_groups(

@@ -1,5 +1,6 @@
 """Storing intermediate tables, and joining them to rows whose keys may be very uneven."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
@@ -47,6 +48,19 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def bucketed(rows: DataFrame, key: str, scratch_folder: str) -> DataFrame:
+    """Store rows in buckets, so that joins on a key shuffle only their other side."""
+    spark, name = rows.sparkSession, f"gradecast_by_{key}_{uuid.uuid4().hex}"
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(count, key).write.bucketBy(count, key)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        # The catalog is needed only to tell the reader about the buckets. The files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, with ``n_rows`` and the given aggregates."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
@@ -58,7 +72,6 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
-    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join a stored table to rows of which any share may have the same key.
 
@@ -67,12 +80,11 @@ def lookup(
     most frequent ones holds too small a share of the rows to matter.
 
     Frequencies are read from ``n_rows`` in ``sizes`` or in the table, or else counted here.
-    ``n_bytes`` may give the size of a table whose files are compressed too well to tell it.
     """
     keys = list(keys)
     if sizes is None:
         sizes = table if "n_rows" in table.columns else group_sizes(rows, keys)
-    small, table = is_small(table, n_bytes), table.drop("n_rows")
+    small, table = is_small(table), table.drop("n_rows")
     if small:
         return rows.join(F.broadcast(table), keys, how)
 

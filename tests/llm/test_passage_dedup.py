@@ -63,7 +63,7 @@ def test_passages_go_by_hand(spark, as_if_large, monkeypatch):
     assert [row.doc_id for row in found if row.word_spans] == [5]
 
     # All four joins read the texts from their buckets, with no shuffle between scan and join.
-    stretch = r"ShuffledHashJoin((?:(?!Join|FileScan).)*)FileScan parquet \S*gradecast_corpus"
+    stretch = r"ShuffledHashJoin((?:(?!Join|FileScan).)*)FileScan parquet \S*gradecast_by_doc"
     below_joins = re.findall(stretch, "".join(plans), re.DOTALL)
     assert len(below_joins) == 4 and not any("Exchange" in steps for steps in below_joins)
     assert spark.catalog.listTables() == []
