@@ -37,3 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         lower = F.coalesce("root_parent", "root")
         links = _downward(joined.select(upper.alias("upper"), lower.alias("lower")))
     return links
+
+
+def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Update `connected_components` for further links. Only the roots that they join take part."""
+    for _ in links.columns:
+        ends = lookup(links.toDF("node", "other"), roots, ["node"], "left")
+        links = ends.select("other", F.coalesce("root", "node").alias("node"))
+    merged = connected_components(links)
+    moved = lookup(roots, merged.toDF("root", "new_root"), ["root"], "left")
+    return materialize(merged.union(moved.select("node", F.coalesce("new_root", "root"))))

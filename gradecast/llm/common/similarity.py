@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.common import tables
 from gradecast.llm.common.arrays import bounded_batches
-from gradecast.llm.common.components import connected_components
+from gradecast.llm.common.components import connected_components, with_links
 from gradecast.llm.common.documents import wide_hash
 from gradecast.llm.common.shingles import minhash_bands, shingle_hashes, shingle_set, word_hashes
 from gradecast.llm.common.tables import group_sizes, lookup, sharing_a_key
@@ -43,7 +43,8 @@ _BATCH_BYTES = 512 * 1024
 # Texts are compared in tiles, each of which has the pairs between two blocks of about this size.
 _BLOCK_BYTES = 512 * 1024
 _COMPARED_BYTES_PER_TASK = 8 * 1024 * 1024
-_FIRST_PARTNERS = 8
+# A round costs many jobs, so the few texts that two rounds leave go on in larger steps.
+_FIRST_PARTNERS, _GROWTH = 8, 64
 # A bucket may always make this many pairs per member, which finishes most in the first round.
 _PAIRS_PER_MEMBER = 4
 _PAIRS_PER_TASK = 2_000_000
@@ -311,13 +312,10 @@ def _settle(nodes: DataFrame, texts: _Texts, compared: DataFrame, likeness: Like
         compared = compared.unionByName(new)
         is_unfinished = F.exists("roles", lambda role: _quota(role, partners) < role["n_hosts"])
         contested = contested.where(is_unfinished)
-        if _links(new).isEmpty():
-            # Links are evidently scarce here, so that small rounds would only add overhead.
-            partners *= _FIRST_PARTNERS**2
-            continue
-        roots = connected_components(roots.union(_links(new)))
-        if not contested.isEmpty():
-            contested, partners = _contested(contested, roots), partners * _FIRST_PARTNERS
+        if not _links(new).isEmpty():
+            roots = with_links(roots, _links(new))
+            contested = contested if contested.isEmpty() else _contested(contested, roots)
+        partners = _GROWTH if partners < _GROWTH else partners * _GROWTH
     return roots
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.common import anchors, spans
 from gradecast.llm.common.arrays import flat_bytes
-from gradecast.llm.common.components import connected_components
+from gradecast.llm.common.components import connected_components, with_links
 from gradecast.llm.common.tables import group_sizes, lookup, stored
 from gradecast.runtime import local_table, materialize
 from gradecast.session import settings
@@ -44,6 +44,9 @@ def test_components_match_union_find(spark):
     found = connected_components(local_table(spark, links * 2, "a long, b long")).collect()
     assert bag(found) == bag((node, root) for node, root in expected.items() if node != root)
 
+    some, others = (local_table(spark, links[half::2], "a long, b long") for half in (0, 1))
+    assert bag(with_links(connected_components(some), others).collect()) == bag(found)
+
 
 def test_lookup_spreads_a_frequent_key_over_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
