@@ -223,6 +223,6 @@ class CompressionClassifier:
         """The probability that a text is good. It depends on the text alone, and needs no shuffle.
 
         A null or empty text gives no evidence, and scores like a typical labelled one. A long text
-        costs time in proportion to its size, and about three times its size in memory.
+        costs time in proportion to its size, and memory for a few copies of it.
         """
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.margin(text)))

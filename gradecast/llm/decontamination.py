@@ -104,7 +104,7 @@ def mark_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an
     item, or all the words of a shorter one. ASCII punctuation, spacing and the case of A to Z are
     ignored. Null texts have no words. Repeated items count once, and an item without an id marks
-    words but is not listed.
+    words but is not listed. A long text must fit in memory as a list of its words.
 
     Adds the numbers of the words as ``hit_spans``, the sorted ``item_ids``, and the text without
     those words as ``clean_text``.

@@ -123,7 +123,7 @@ def pack_documents(
 
     Duplicate clusters come from the column that ``cluster`` names, such as the one that
     `with_duplicate_clusters` adds. Without such a column, documents with the same text form one,
-    and null and empty texts are in none. A long text takes about 20 times its size in memory.
+    and null and empty texts are in none. A long text takes about 10 times its size in memory.
     """
     text = F.col("text")
     n_tokens = token_count(text, load_tokenizer(docs.sparkSession, vocabulary)) + 1

@@ -52,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     Windows overlap and are judged on the input, so a longer repeated run goes as a whole. The
     earlier occurrence may be in the same document. Lines are compared without the white space at
     their ends. Blank lines do not count, but go with a window that encloses them. A text with too
-    few lines, or a null one, stays as it is.
+    few lines, or a null one, stays as it is. A long text must fit in memory as a list of lines.
 
     Adds ``n_lines`` (0 for null), ``n_lines_removed`` and the line numbers as ``removed_spans``.
     """

@@ -56,7 +56,7 @@ def near_duplicate_components(
 
     A null or wordless text is linked with nothing. A row without an id is linked like any other,
     and its ``component_id`` is null only if no row of its component has an id. A long text that is
-    compared with another takes about 40 times its size in memory.
+    compared with another takes about 30 times its size in memory.
     """
     groups = _groups(docs, likeness, banding)
     smallest = group_sizes(groups, ["group"], F.min("doc.doc_id").alias("smallest"))

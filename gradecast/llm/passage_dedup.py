@@ -132,7 +132,7 @@ def remove_repeated_passages(
     Earlier occurrences may be in the same document. A null text stays null.
 
     Adds the line numbers that went as ``paragraph_spans``, and as ``word_spans`` the numbers of the
-    words that then went from the rest. A long text takes about 40 times its size in memory.
+    words that then went from the rest. A long text takes about 30 times its size in memory.
     """
     if min_words < 1:
         raise ValueError(f"A passage needs at least one word: {min_words}.")

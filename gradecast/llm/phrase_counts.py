@@ -167,7 +167,7 @@ def frequent_phrases(
     ``frequency`` counts its occurrences, overlapping ones too, and ``n_words`` its words. The empty
     phrase has the number of all the language's words. A null language is ``und``, a null text is
     empty, and every row counts, repeated or not. The result does not depend on ``words_per_chunk``.
-    A text is parsed in one piece, which takes about 40 times its size in memory.
+    A text is parsed in one piece, which takes about 25 times its size in memory.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("min_count must be at least 1, and max_words at least 2.")

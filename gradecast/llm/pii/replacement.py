@@ -67,7 +67,7 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     and access keys. A surrogate has the kind, format and script of its entity, and a name's has its
     gender where that is known. All mentions of an entity get the same one, in any document, and
     different entities get different ones. Everything else in a text stays as it is, and a null text
-    stays null. A text is searched in one piece, and editing it takes about 60 bytes per character.
+    stays null. A text is searched in one piece, and must fit in memory as a list of characters.
 
     `gradecast.llm.pii.names` tells how names are found. It misses those in lower case and single
     words without a title, and takes some names of places and products for people's.

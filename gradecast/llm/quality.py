@@ -126,6 +126,7 @@ def assess_quality(
     counts towards the model, repeated ones too, and equal texts always get the same verdict.
 
     The texts are read once and never shuffled: the counts are stored for the fit and the verdict.
+    A long text must fit in memory as a list of its five-word windows.
     """
     signals = text_signals(F.col("text"))
     measured = materialize(docs.select(document_key().alias("doc"), signals.alias("signals")))

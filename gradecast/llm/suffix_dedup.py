@@ -153,7 +153,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     or in a repeated row. Strings never span two texts, and are judged on the input.
 
     Adds the maximal removed runs as ``removed_spans``, and the rest as ``kept_bytes``. That is
-    binary, since a cut may fall inside a character, and empty for a null text.
+    binary, since a cut may fall inside a character, and empty for a null text. A long text must
+    fit in memory a few times over, but its suffixes are sorted in short segments.
     """
 
     def result(found: Column) -> dict[str, Column]:

@@ -124,7 +124,8 @@ def _revise(row: dict, encoding: tiktoken.Encoding) -> tuple[str, _SegmentTree,
 def build_token_trees(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Per row: ``doc``, ``n_tokens``, and the tree as ``char_sums`` and ``token_sums``.
 
-    ``tokenizer`` comes from `load_tokenizer`. A null text has no tokens.
+    ``tokenizer`` comes from `load_tokenizer`. A null text has no tokens, and a long one takes about
+    10 times its size in memory.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
