@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from gradecast.functions.numbers import nan_to_null
 from gradecast.functions.sql import fenced, quoted
-from gradecast.operators.ordering import running_totals
+from gradecast.runtime import lookup_table, materialize
 
 ROWS_PER_FILE = 5_000_000
 
@@ -50,24 +50,80 @@ def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
     return [row[0] for row in open_lines.select(_file()).distinct().collect()]
 
 
-def _whole_records(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
-    """The ``text`` of each record of these files, and its ``number`` there, from 0.
+def _effects_so_far(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each row's effect on quoting by the joint effect of all rows up to it.
 
-    A line ends a record if the file has an even number of quotes up to there. Running totals tell
-    that for every line, so even these files are split among tasks.
+    A stretch of text has ``opens`` 1 if, begun outside quotes, it ends inside them. If it
+    ``decides``, it ends that way however it begins. Otherwise a start inside quotes reverses that.
     """
+    turns = F.col("turns")
+    overruled = F.max(F.when(F.col("decides"), turns - F.col("opens"))).over(order)
+    joint = {"opens": (turns - F.zeroifnull(overruled)) % 2, "decides": overruled.isNotNull()}
+    return rows.withColumn("turns", F.sum("opens").over(order)).withColumns(joint).drop("turns")
+
+
+def _lines_by_split(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    """Store each ``line`` with two ``readings``: if its split begins outside quotes, or inside."""
+    line = F.col("value")
+    opens, stays_open = (text.rlike(_OPEN_FIELD) for text in (line, F.concat(F.lit('"'), line)))
     lines = spark.read.text(path, lineSep="\n").where(_file().isin(*files))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = lines.select(_file(), _modified(), place, "value")
-    lines = lines.toDF("file", "modified", "place", "line")
+    lines = lines.select(
+        _file().alias("file"),
+        _modified().alias("modified"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+        opens.cast("int").alias("opens"),
+        (opens == stays_open).alias("decides"),
+    )
+    order = Window.partitionBy("file", "split").orderBy("place")
+
+    def reading(begins_inside: int) -> Column:
+        ends_record = F.expr(f"1 - (opens + if(decides, 0, {begins_inside})) % 2")
+        begins_record = F.lag(ends_record, 1, 1 - begins_inside).over(order)
+        n_ended = F.sum(ends_record).over(order)
+        return F.struct(
+            n_ended.alias("n_ended"),
+            (n_ended - ends_record).alias("number"),
+            (begins_record + ends_record == 2).alias("is_whole"),
+        )
+
+    readings = F.array(reading(0), reading(1))
+    return materialize(_effects_so_far(lines, order).withColumn("readings", readings))
+
+
+def _split_beginnings(lines: DataFrame) -> DataFrame:
+    """Whether each split ``begins_inside`` quotes, and the number of its ``first`` record."""
+    last = F.max_by(F.struct("opens", "decides", "readings"), "place").alias("last")
+    splits = lines.groupBy("file", "split").agg(last).select("file", "split", "last.*")
+    order = Window.partitionBy("file").orderBy("split")
+    n_ended = F.expr("readings[begins_inside].n_ended")
+    first = (F.sum(n_ended).over(order) - n_ended).alias("first")
+    return (
+        _effects_so_far(splits, order)
+        .withColumn("begins_inside", F.lag("opens", 1, 0).over(order).cast("int"))
+        .select("file", "split", "begins_inside", first)
+    )
 
-    quotes = F.regexp_count("line", F.lit('"'))
-    lines = running_totals(lines, ["file"], ["place"], {"quotes": quotes})
-    ends_record = 1 - (F.col("quotes_before") + quotes) % 2
-    lines = running_totals(lines, ["file"], ["place"], {"records": ends_record})
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    records = lines.groupBy("file", "modified", F.col("records_before").alias("number"))
-    return records.agg(F.regexp_replace(text, r"\r\z", "").alias("text")).where("text != ''")
+
+def _whole_records(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    """The ``text`` of each record of these files, and its ``number`` there, from 0.
+
+    Even these files are split among tasks. Each split is read both ways, and the splits' last lines
+    then tell which reading is right. Only the records of several lines need a second shuffle.
+    """
+    lines = _lines_by_split(spark, path, files)
+    numbered = (
+        lines.join(lookup_table(_split_beginnings(lines)), ["file", "split"])
+        .withColumn("reading", F.expr("readings[begins_inside]"))
+        .withColumn("number", F.col("first") + F.col("reading.number"))
+    )
+    record, is_whole = ["file", "modified", "number"], F.col("reading.is_whole")
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    joined = numbered.where(~is_whole).groupBy(record).agg(F.array_join(parts, "\n"))
+    records = numbered.where(is_whole).select(*record, "line").union(joined)
+    text = F.regexp_replace("line", r"\r\z", "").alias("text")
+    return records.select(*record, text).where("text != ''")
 
 
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -93,7 +149,8 @@ def read_csv(
     not fit its type: nothing is turned into null silently. ``modified_as`` names a further column
     for the time at which a row's file was written.
 
-    One scan finds the files with quoted line breaks. Only their lines are joined up before parsing.
+    A quote within an unquoted field, as in ``5" disk``, is an ordinary character. One scan finds
+    the files with quoted line breaks, and only their lines are joined up before parsing.
     """
     header = spark.read.options(**DIALECT, header=True).csv(path).columns
     if sorted(header) != sorted(schema.names):
