@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from gradecast.llm.common import spans
 from gradecast.llm.common.anchors import anchored_runs, suspect_windows
 from gradecast.llm.common.arrays import bounded_batches, flat_bytes, offsets_of, ramp
-from gradecast.llm.common.documents import keyed_texts, with_findings
+from gradecast.llm.common.documents import Corpus
 from gradecast.llm.common.tables import group_sizes, lookup, stored
 from gradecast.llm.suffix_sort import adjacent_common_prefixes, sort_suffixes
-from gradecast.runtime import broadcast_if_small, materialize
+from gradecast.runtime import materialize
 
 MIN_BYTES = 200
 BUCKET_BYTES = 128 * 1024
@@ -117,7 +117,7 @@ def _unique_windows(segments: DataFrame, window: int) -> DataFrame:
 
 
 @stored
-def find_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def _repeated_spans(corpus: Corpus, min_bytes: int) -> DataFrame:
     """Per affected ``doc``, the ``spans`` of UTF-8 bytes that repeated strings cover.
 
     The suffix arrays report the windows that have no match, because those have exactly one place.
@@ -125,12 +125,14 @@ def find_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """
     if min_bytes < 1:
         raise ValueError(f"A repeated string needs at least one byte: {min_bytes}.")
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    utf8 = F.col("text").cast("binary").alias("text")
+    texts = corpus.texts.select("doc", utf8)
     suspects = suspect_windows(texts, flat_bytes, min_bytes, _anchor_lengths(min_bytes)[0])
 
     start, end = F.col("start"), F.col("end")
     pieces = (
-        texts.join(broadcast_if_small(suspects), "doc")
+        corpus.texts_with((suspects, "inner"))
+        .select("doc", utf8, "starts")
         .select("doc", "text", F.inline("starts"))
         .withColumn("content", F.substring("text", start + 1, end - start + min_bytes - 1))
         .withColumn("copies", F.lit(1).cast("long"))
@@ -171,4 +173,5 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
         data = F.coalesce("text", F.lit("")).cast("binary")
         return {"removed_spans": removed, "kept_bytes": spans.let(data, rest)}
 
-    return with_findings(docs, find_repeated_bytes(docs, min_bytes), result)
+    corpus = Corpus(docs)
+    return corpus.with_findings(_repeated_spans(corpus, min_bytes), result)

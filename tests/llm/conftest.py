@@ -30,8 +30,8 @@ def as_if_large(spark, monkeypatch):
 
 
 @pytest.fixture
-def without_python(monkeypatch):
-    """Fail if the plan of any table that the test has written runs Python on the executors."""
+def plans(monkeypatch) -> list[str]:
+    """The plans of all tables that the test writes."""
     write, plans = DataFrameWriter.parquet, []
 
     def recording(writer, *args, **options):
@@ -39,6 +39,12 @@ def without_python(monkeypatch):
         return write(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def without_python(plans):
+    """Fail if the plan of any table that the test has written runs Python on the executors."""
     yield plans
     assert plans
     assert not [plan for plan in plans if "Python" in plan or "InArrow" in plan or "Pandas" in plan]

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 import string
 from collections.abc import Iterable
 
@@ -68,3 +69,9 @@ def bag(rows: Iterable) -> list[tuple]:
 
 def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def count_joins_in_place(plans: Iterable[str]) -> int:
+    """How many joins read the texts from their buckets, with no shuffle between scan and join."""
+    stretch = r"ShuffledHashJoin((?:(?!Join|FileScan).)*)FileScan parquet \S*gradecast_by_doc"
+    return sum("Exchange" not in steps for steps in re.findall(stretch, "".join(plans), re.DOTALL))

@@ -1,7 +1,4 @@
-import re
-
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from gradecast.llm import jobs
 from gradecast.llm.common.similarity import Banding
@@ -11,6 +8,7 @@ from tests.llm.support import (
     altered,
     bag,
     clashes_survive,
+    count_joins_in_place,
     documents,
     executed_plan,
     prose,
@@ -26,14 +24,7 @@ def test_tuning_takes_the_longest_bands_that_reach_the_recall():
         tune_banding(0.01)
 
 
-def test_passages_go_by_hand(spark, as_if_large, monkeypatch):
-    write, plans = DataFrameWriter.parquet, []
-
-    def recording(writer, *args, **options):
-        plans.append(executed_plan(writer._df))
-        return write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+def test_passages_go_by_hand(spark, as_if_large, plans):
     passage, footer, long_text = prose(100, "passage"), prose(12, "footer"), prose(30_000, "long")
     verses = "\n\n".join(prose(20, f"verse {n}") for n in range(3))
     once, twice = altered(passage, [20, 40]), altered(passage, [20, 40, 60, 80])
@@ -61,11 +52,7 @@ def test_passages_go_by_hand(spark, as_if_large, monkeypatch):
     assert clashes_survive(found)
     assert bag(row[:2] for row in found) == bag((case[0], case[-1]) for case in cases)
     assert [row.doc_id for row in found if row.word_spans] == [5]
-
-    # All four joins read the texts from their buckets, with no shuffle between scan and join.
-    stretch = r"ShuffledHashJoin((?:(?!Join|FileScan).)*)FileScan parquet \S*gradecast_by_doc"
-    below_joins = re.findall(stretch, "".join(plans), re.DOTALL)
-    assert len(below_joins) == 4 and not any("Exchange" in steps for steps in below_joins)
+    assert count_joins_in_place(plans) == 4
     assert spark.catalog.listTables() == []
 
 

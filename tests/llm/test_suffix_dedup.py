@@ -9,7 +9,16 @@ from gradecast.llm import jobs, suffix_dedup
 from gradecast.llm.suffix_dedup import remove_repeated_bytes
 from gradecast.llm.suffix_sort import adjacent_common_prefixes, sort_suffixes
 from tests.llm import brute_force
-from tests.llm.support import bag, clashes_survive, documents, prose, source_folder, with_clashes
+from tests.llm.support import (
+    bag,
+    clashes_survive,
+    count_joins_in_place,
+    documents,
+    executed_plan,
+    prose,
+    source_folder,
+    with_clashes,
+)
 
 
 @given(st.lists(st.sampled_from([0, 1, 97, 255]), min_size=8, max_size=80), st.data())
@@ -55,7 +64,7 @@ def test_report_matches_brute_force(spark, tmp_path, sample_texts):
     assert bag(jobs.repeated_bytes(spark, folder).collect()) == bag(expected)
 
 
-def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, as_if_large):
+def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, as_if_large, plans):
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 300)
     rng = random.Random(4)
 
@@ -65,7 +74,9 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, as
     rows = [(n, f"{noise()}a very common phrase!!{noise()}") for n in range(150)]
     rows += [(None, prose(20, "no id")), (0, prose(20, "same id"))]
     rows += [(900, prose(20, "twice"))] * 2
-    found = remove_repeated_bytes(with_clashes(documents(spark, rows)), 24).collect()
+    cleaned = remove_repeated_bytes(with_clashes(documents(spark, rows)), 24)
+    assert count_joins_in_place([*plans, executed_plan(cleaned)]) == 2
+    found = cleaned.collect()
     expected = brute_force.without_repeated_bytes([text for _, text in rows], 24)
     assert clashes_survive(found)
     assert bag((row.doc_id, row.kept_bytes, len(row.removed_spans)) for row in found) == bag(
