@@ -242,3 +242,15 @@ def without_repeated_lines(texts: dict[int, str]) -> dict:
             seen.add(window)
         results[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
     return results
+
+
+def archived_pages(pages: list[tuple[int, str | None]]) -> list[tuple]:
+    """Per page: its id, its payload's size and digest, its kind of record, and what it revisits."""
+    payloads = [(page_id, (html or "").encode()) for page_id, html in pages]
+    report = []
+    for page_id, payload in payloads:
+        last = max(other_id for other_id, other in payloads if other == payload)
+        is_revisit = len(payload) >= 1000 and page_id != last
+        record = ("revisit", last) if is_revisit else ("response", None)
+        report.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    return report

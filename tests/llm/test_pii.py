@@ -177,6 +177,35 @@ def test_the_corpus_tells_planted_names_from_its_ordinary_words(spark):
     assert len(renamed) == len(dict(renamed)) == len({surrogate for _, surrogate in renamed})
 
 
+def test_edits_are_exactly_the_planted_values_and_map_them_one_to_one(spark):
+    rng = random.Random(5)
+    makers = {
+        "email": lambda: "{}.{}@{}.example.com".format(*words(3, rng.random())),
+        "ipv4": lambda: ".".join(str(rng.randrange(11, 99)) for _ in range(4)),
+        "phone": lambda: f"({rng.randrange(201, 990)}) 555-01{rng.randrange(10, 100)}",
+    }
+    pool = [(kind, make()) for kind, make in makers.items() for _ in range(150)]
+    texts, planted = {}, {}
+    for doc_id in range(300):
+        text, planted[doc_id] = "😀 ", []
+        for kind, value in rng.choices(pool, k=rng.randrange(7)):
+            planted[doc_id].append((len(text), len(text) + len(value), kind))
+            text += f"{value} {prose(rng.randrange(1, 9), rng.random())}" + rng.choice(" \n")
+        texts[doc_id] = text
+
+    pairs = set()
+    for row in replace_personal_data(documents(spark, texts.items()), b"key").collect():
+        assert [(edit.start, edit.end, edit.kind) for edit in row.edits] == planted.pop(row.doc_id)
+        text = texts[row.doc_id]
+        for edit in reversed(row.edits):
+            pairs.add((text[edit.start : edit.end], edit.replacement))
+            text = text[: edit.start] + edit.replacement + text[edit.end :]
+        assert row.text == text
+    values, surrogates = map(set, zip(*pairs))
+    assert not planted and not values & surrogates
+    assert len(values) == len(surrogates) == len(pairs)
+
+
 def test_a_shape_is_kept_until_its_last_free_value_is_gone(spark):
     # Of the 6,561 addresses with one digit in each place, 3,300 are real and 3,261 free.
     addresses = [".".join(digits) for digits in product("123456789", repeat=4)][:3300]

@@ -2,10 +2,12 @@
 
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from gradecast.llm import jobs
@@ -13,6 +15,7 @@ from gradecast.llm.warc import assemble_captures, read_records, reader, write_ar
 from gradecast.runtime import local_table
 from gradecast.session import settings
 from gradecast.sources import folders
+from tests.llm import brute_force
 from tests.llm.support import bag, prose, source_folder, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -63,6 +66,18 @@ def test_pages_come_back_with_revisits_of_the_last_copy(spark, tmp_path):
     assert by_id[9].request_line == "GET /nested HTTP/1.1"
 
 
+def test_report_matches_brute_force(spark, tmp_path, medium, as_if_large):
+    rng = random.Random(8)
+    sample = pq.read_table(f"{medium}/pages.parquet")["html"].to_pylist()
+    at_the_limit = ["x" * 999, "x" * 1000, "é" * 499 + "x", "é" * 500, "", None]
+    htmls = [*sample, *rng.choices(sample, k=200), *at_the_limit * 3]
+    htmls += [prose(400, "common")] * (len(htmls) // 2)
+    rows = list(zip(rng.sample(range(-1000, 10**12), len(htmls)), htmls))
+    pages = local_table(spark, [(n, f"http://a.example/{n}", html) for n, html in rows], PAGES)
+    found = jobs.archived_pages(spark, source_folder(tmp_path, pages=pages.repartition(3)))
+    assert bag(row[:5] for row in found.collect()) == bag(brute_force.archived_pages(rows))
+
+
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path, as_if_large):
     rows = [(n, f"https://user@site.example:81/p?n={n}#top", "<p>é</p>") for n in range(9)]
     when = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
