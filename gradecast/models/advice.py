@@ -8,6 +8,7 @@ Every Pass leaf gets a *plan*, a value for each of the tree's numeric features.
 if the row that it describes meets all the rules of its leaf, and so would be routed there.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from gradecast.runtime import lookup_table
 from gradecast.schema import CLICK_MONTHS, SCORE_SLOTS, TREE
 
 _FEATURES = tree_columns()
+# Clicks have no limit of their own. Up to here, a double holds every whole number.
+_MOST_CLICKS = 2.0**53
 
 
 class _Family(NamedTuple):
@@ -42,7 +45,7 @@ class _Family(NamedTuple):
 
 _FAMILIES = (
     _Family.of(SCORE_SLOTS, "average_score", 100.0),
-    _Family.of(CLICK_MONTHS, "vle_click_average", float("inf")),
+    _Family.of(CLICK_MONTHS, "vle_click_average", _MOST_CLICKS),
 )
 _RAISABLE = sorted(place for family in _FAMILIES for place in family.members)
 
@@ -70,22 +73,34 @@ def _meet_own_bounds(plan: Column) -> Column:
     return _replace(plan, lift)
 
 
-def _meet_mean(plan: Column, family: _Family) -> Column:
-    """If the mean is still too low, raise one member that has the room: the latest raised one."""
+def _raise_one(plan: Column, family: _Family) -> Column:
+    """If the mean is too low, raise one member as far as that takes, or as far as it may go.
+
+    A member that is raised already comes first, as it adds no change. Then comes the latest that
+    suffices alone, or else the one with the most room. So the fewest members change.
+    """
     values = plan["values"]
     lacking = plan["lows"][family.mean] * F.col("months") - family.total(values)
 
     def choice(at: Column) -> Column:
         needed = F.floor(values[at] + lacking) + 1.0
+        most = F.floor(F.least(plan["highs"][at], F.lit(family.ceiling)))
         is_raised = values[at] > F.col("feature_values")[at]
-        fits = needed <= F.least(plan["highs"][at], F.lit(family.ceiling))
-        return F.when(fits, F.struct(is_raised, at.alias("at"), needed.alias("needed")))
+        room = F.when(needed <= most, math.inf).otherwise(most - values[at])
+        step = F.struct(is_raised, room, at.alias("at"), F.least(needed, most).alias("advised"))
+        return F.when(most > values[at], step)
 
     def apply(best: Column) -> Column:
-        return _replace(plan, lambda _, at: F.when(at == best["at"], best["needed"]))
+        return _replace(plan, lambda _, at: F.when(at == best["at"], best["advised"]))
 
-    best = F.when(lacking >= 0, F.array_max(F.transform(F.lit(family.members), choice)))
-    return F.transform(F.array(best), apply)[0]
+    best = F.array_max(F.transform(F.lit(family.members), choice))
+    return F.when(lacking >= 0, F.transform(F.array(best), apply)[0]).otherwise(plan)
+
+
+def _meet_mean(plan: Column, family: _Family) -> Column:
+    """Raise members, one after another, until their mean is high enough or none has room."""
+    turns = F.sequence(F.lit(1), F.col("months"))
+    return F.aggregate(turns, plan, lambda so_far, _: _raise_one(so_far, family))
 
 
 def _with_new_means(plan: Column) -> Column:

@@ -80,3 +80,20 @@ def test_advice_asks_only_for_more_of_what_can_be_improved(spark, tmp_path):
         (*NEW, 1): (None,),
         (*NEW, 3): (4, ("assessment_1_score", 40, 86)),
     }
+
+
+def test_a_mean_that_no_single_value_can_lift_is_met_by_several(spark, tmp_path):
+    tree = [
+        (1, 3, 0, 1, 2, "average_score", 98.0, 1.0, 1.0),
+        (1, 3, 1, -1, -1, "", -2.0, 1.0, 0.0),
+        (1, 3, 2, -1, -1, "", -2.0, 0.0, 1.0),
+        # No scores of at most 100 have a mean above 100.
+        (1, 2, 0, 1, 2, "average_score", 100.0, 1.0, 1.0),
+        (1, 2, 1, -1, -1, "", -2.0, 1.0, 0.0),
+        (1, 2, 2, -1, -1, "", -2.0, 0.0, 1.0),
+    ]
+    advice = actionable_advice(spark, write_sources(tmp_path, **{**CAMPUS, "stored_trees": tree}))
+    assert {
+        (row.months, row.target_no, *sorted(change.advised for change in row.changes))
+        for row in advice.collect()
+    } == {(3, 2, 95, 100, 100), (2, None)}
