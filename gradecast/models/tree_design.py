@@ -26,6 +26,7 @@ class TreeDesign:
     ``columns_at`` names the numeric input columns of a horizon, a shorter horizon's list being the
     beginning of a longer one's. Each value of the text column ``category`` is a 0/1 feature too.
     Horizons count from 1. ``masses`` names the node table's column for each label, from 0.
+    Fitting starts with the ``first_categories`` commonest values, and adds those that prove better.
     """
 
     columns_at: Callable[[int], list[str]] = tree_columns
@@ -36,6 +37,7 @@ class TreeDesign:
     seed: int = 43
     n_horizons: int = len(HORIZONS)
     masses: tuple[str, ...] = ("fail_mass", "pass_mass")
+    first_categories: int = 128
 
     @property
     def horizons(self) -> range:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.sql import fenced
+from gradecast.models.tree_categories import Opening, better_splits, commonest_codes, gini_purity
 from gradecast.models.tree_design import STANDARD_TREES, TreeDesign
 from gradecast.models.tree_scoring import route
 from gradecast.models.tree_structure import LEAF, NO_CHILD, NO_FEATURE, NO_THRESHOLD
@@ -55,6 +56,13 @@ class _Node:
     def in_pre_order(self) -> list["_Node"]:
         return [self, *(node for child in self.children for node in child.in_pre_order())]
 
+    def depths(self) -> list[int]:
+        """How far below this node each of `in_pre_order` lies."""
+        return [0, *(depth + 1 for child in self.children for depth in child.depths())]
+
+    def purity(self, weights: _Weights) -> float:
+        return float(gini_purity([n * weights[label] for label, n in self.rows_by_label.items()]))
+
     def settle(self, min_rows_to_split: int) -> None:
         """Sum the leaves' counts upwards, and undo the splits of nodes with too few rows.
 
@@ -169,33 +177,14 @@ def _name_features(
         node.feature = columns[node.feature] if code < 0 else names[code]
 
 
-def fit_tree_grid(
+def _grow_all(
     train: DataFrame,
     vocabulary: Vocabulary,
-    importances: Sequence[float] = IMPORTANCES,
-    design: TreeDesign = STANDARD_TREES,
-) -> DataFrame:
-    """`fit_trees` for each Fail importance at every horizon."""
-    return fit_trees(train, vocabulary, product(importances, design.horizons), design)
-
-
-def fit_trees(
-    train: DataFrame,
-    vocabulary: Vocabulary,
-    wanted: Iterable[_TreeKey],
-    design: TreeDesign = STANDARD_TREES,
-    keys: Sequence[str] = ENROLMENT,
-) -> DataFrame:
-    """Fit a tree for each pair of Fail importance and horizon, as one node table.
-
-    ``train`` has ``months``, a ``label`` and the design's features, without gaps; ``keys`` are
-    unique within a horizon. A horizon's fits share its stored vectors, and all run side by side.
-    One more pass counts the rows in the leaves, from which every node's exact masses follow.
-    Without rows, a tree is one empty leaf that predicts Fail.
-    """
-    wanted = sorted(wanted)
-    if not wanted or not all(importance > 0 for importance, _ in wanted):
-        raise ValueError(f"Need trees with positive importances, but got {wanted}.")
+    wanted: Sequence[_TreeKey],
+    design: TreeDesign,
+    keys: Sequence[str],
+) -> tuple[dict[_TreeKey, _Node], dict[_TreeKey, _Weights]]:
+    """The trees that the categories of this vocabulary give, and the class weights of each."""
     spark = train.sparkSession
     stored = assemble_features(train, vocabulary, design, [*keys, "label"])
     sizes = defaultdict(dict)
@@ -221,4 +210,63 @@ def fit_trees(
         numbered[importance, months][leaf_no].rows_by_label[label] = n
     for root in trees.values():
         root.settle(design.min_rows_to_split)
+    return trees, weights
+
+
+def _openings(
+    trees: Mapping[_TreeKey, _Node], weights: Mapping[_TreeKey, _Weights], design: TreeDesign
+) -> list[Opening]:
+    """The nodes that lie high enough, and have rows enough, to be split."""
+    openings, labels = [], range(len(design.masses))
+    for key, root in trees.items():
+        per_row = [float(weights[key].get(label, 0)) for label in labels]
+        for number, (node, depth) in enumerate(zip(root.in_pre_order(), root.depths())):
+            sizes = [node.rows_by_label[label] for label in labels]
+            if depth < design.max_depth and sum(sizes) >= max(design.min_rows_to_split, 2):
+                last_no = number + len(node.in_pre_order()) - 1
+                purity = sum(part.purity(weights[key]) for part in node.children or [node])
+                openings.append(Opening(*key, number, last_no, sizes, per_row, purity))
+    return openings
+
+
+def fit_tree_grid(
+    train: DataFrame,
+    vocabulary: Vocabulary,
+    importances: Sequence[float] = IMPORTANCES,
+    design: TreeDesign = STANDARD_TREES,
+) -> DataFrame:
+    """`fit_trees` for each Fail importance at every horizon."""
+    return fit_trees(train, vocabulary, product(importances, design.horizons), design)
+
+
+def fit_trees(
+    train: DataFrame,
+    vocabulary: Vocabulary,
+    wanted: Iterable[_TreeKey],
+    design: TreeDesign = STANDARD_TREES,
+    keys: Sequence[str] = ENROLMENT,
+) -> DataFrame:
+    """Fit a tree for each pair of Fail importance and horizon, as one node table.
+
+    ``train`` has ``months``, a ``label`` and the design's features, without gaps; ``keys`` are
+    unique within a horizon. A horizon's fits share its stored vectors, and all run side by side.
+    One more pass counts the rows in the leaves, from which every node's exact masses follow.
+    Without rows, a tree is one empty leaf that predicts Fail. There may be any number of
+    categories; see `gradecast.models.tree_categories`.
+    """
+    wanted = sorted(wanted)
+    if not wanted or not all(importance > 0 for importance, _ in wanted):
+        raise ValueError(f"Need trees with positive importances, but got {wanted}.")
+    spark, shown = train.sparkSession, commonest_codes(vocabulary, design)
+    trees, weights = {}, {}
+    while wanted:
+        narrowed = vocabulary.narrowed(design.category, shown)
+        grown, own_weights = _grow_all(train, narrowed, wanted, design, keys)
+        trees, weights = trees | grown, weights | own_weights
+        if len(shown) == vocabulary.widths[design.category]:
+            break
+        nodes = _node_table(spark, grown, weights, design)
+        better = better_splits(train, nodes, _openings(grown, weights, design), vocabulary, design)
+        wanted = sorted({(one.importance, one.months) for one in better if one.code not in shown})
+        shown |= {one.code for one in better}
     return _node_table(spark, trees, weights, design)

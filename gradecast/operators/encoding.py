@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass, replace
 from itertools import accumulate, count
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradecast.functions.sql import quoted, text_literal
 from gradecast.operators.ordering import sorted_slices
 from gradecast.operators.profiling import count_values
-from gradecast.runtime import broadcast_if_small
+from gradecast.runtime import broadcast_if_small, materialize
 
 MISSING_CATEGORY = "nan"
 
@@ -122,6 +122,15 @@ class Vocabulary:
         codes = self.codes.where(F.col("column_name").isin(*columns))
         return replace(self, codes=codes, widths={name: self.widths[name] for name in columns})
 
+    def narrowed(self, column: str, codes: Set[int]) -> "Vocabulary":
+        """The few categories of one column that have these codes, numbered anew in their order."""
+        own = self.only([column])
+        if len(codes) == self.widths[column]:
+            return own
+        listed = f"CAST(array({', '.join(map(str, sorted(codes)))}) AS array<int>)"
+        recoded = own.codes.withColumn("code", F.expr(f"int(array_position({listed}, code)) - 1"))
+        return Vocabulary.from_table(materialize(recoded.where("code >= 0")), [column])
+
     def to_table(self) -> DataFrame:
         """Every category with its code and frequency, and its indicator's index and name."""
         column = F.col("column_name")

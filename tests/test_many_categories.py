@@ -40,6 +40,7 @@ def crowd(tmp_path_factory):
         ("describe_feature_table", f"count_if(column_name LIKE 'region__%' AND n = {N})", N),
         ("scores_by_student_group", "count_if(n = 1)", 3 * N),
         ("stream_risk_scores", "count_if(prediction = 0)", N),
+        ("train_tree_grid", f"count_if(n_train + n_test = {N} AND test_accuracy = 1)", 21),
         ("network_outcomes", "count_if(prediction = outcome)", N),
         ("weighted_network_outcomes", "count_if(prediction = outcome)", N),
         ("network_training_loss", f"count_if(n_train + n_test = {N} AND test_accuracy = 1)", 50),

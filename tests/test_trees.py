@@ -190,6 +190,23 @@ def test_partitioning_does_not_change_a_tree_whose_thresholds_are_sampled(spark)
     assert first == second
 
 
+def test_categories_that_are_not_shown_at_first_give_the_same_trees(spark):
+    # Shades 0 and 1 are common and tell nothing. Each of the 58 rare ones has a leaning of its own.
+    shade = "if(id % 2 = 0, id % 4 div 2, pmod(hash(id), 60))"
+    rows = spark.range(6000).selectExpr("1 AS months", "id", "id % 7 AS x", f"{shade} AS number")
+    rows = rows.selectExpr(
+        "*",
+        "0 AS y",
+        "CASE number WHEN 11 THEN NULL WHEN 33 THEN 'nan' ELSE string(number) END AS shade",
+        "int(x / 20 + if(number < 2, 0, sin(number)) + sin(1.7 * id) > 0.2) AS label",
+    )
+    vocabulary, wanted = Vocabulary.fit(rows, ["shade"]), [(1, 1), (2.5, 1)]
+    designs = [replace(TOY, max_depth=3, first_categories=n) for n in (2, 60)]
+    few, all_at_once = (fit_trees(rows, vocabulary, wanted, one, ["id"]) for one in designs)
+    assert rows_of(few) == rows_of(all_at_once)
+    assert len({row.feature for row in few.collect()} - {"", "x", "shade__0", "shade__1"}) >= 3
+
+
 def test_too_little_to_learn_from(toy):
     rows, vocabulary = toy
     no_rows = fit_trees(rows.where("id < 0"), vocabulary, [(1.5, 2)], TOY, ["id"])
