@@ -278,3 +278,18 @@ def verify_rows(
         .unionByName(placed.where("place IS NULL").select(ident, "digest"), True)
         .withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
     )
+
+
+def missing_leaves(
+    rows: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, key: str = "doc_id"
+) -> DataFrame:
+    """What a copy of the whole data set has lost, which `verify_rows` has no row to notice by.
+
+    Returns the id and ``leaf`` of each row that was removed or changed, and as ``n_missing`` how
+    many of its equal rows are gone. Null is an id like any other. Rows that the manifest lacks have
+    no effect, and an empty copy has lost everything. Only counts per digest are shuffled.
+    """
+    listed = manifest.select(F.inline(F.arrays_zip("ids", "nodes")), F.lit(1).alias("n"))
+    present = rows.select(key, row_digest(fields), F.lit(-1))
+    balance = listed.union(present).groupBy("ids", "nodes").agg(F.sum("n").alias("n"))
+    return balance.where("n > 0").toDF(key, "leaf", "n_missing")

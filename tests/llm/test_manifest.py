@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradecast.llm import manifest
-from gradecast.llm.manifest import Parent, build_manifest, verify_rows
+from gradecast.llm.manifest import Parent, build_manifest, missing_leaves, verify_rows
 from gradecast.runtime import local_table
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, bag, prose, with_clashes
@@ -70,6 +70,22 @@ def test_a_stored_manifest_proves_a_few_rows_without_the_others(spark, tmp_path)
     assert bag(found) == bag(expected_results(rows, presented))
 
 
+def test_rows_that_a_copy_has_lost_are_listed(spark):
+    kept, removed, changed = row(1, "en"), row(None, None, None), row(2, "de", "")
+    repeated = row(3, "de", prose(100_000, "long"))
+    pages = build_manifest(table(spark, [kept, removed, changed, *[repeated] * 3]))
+
+    def lost(*counts: tuple[dict, int]) -> list[tuple]:
+        return bag((one["doc_id"], brute_force.leaf_of(one), n) for one, n in counts)
+
+    copy = table(spark, [kept, kept, row(2, "de", None), repeated, row(4, "en")])
+    found = missing_leaves(copy, pages).collect()
+    assert bag(found) == lost((removed, 1), (changed, 1), (repeated, 2))
+    found = missing_leaves(table(spark, []), pages).collect()
+    assert bag(found) == lost((kept, 1), (removed, 1), (changed, 1), (repeated, 3))
+    assert missing_leaves(copy, pages.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_the_smallest_tables(spark, n_rows):
     lone = row(1, None)
