@@ -83,6 +83,17 @@ def near_duplicate_groups(texts: dict) -> dict:
     return components(sets, links)
 
 
+def similar_pairs(sets: list[frozenset]) -> list[tuple[int, int]]:
+    """All pairs at 0.75 or more. Such sets share a shingle among the rarest quarter of each."""
+    counts, holders = Counter(shingle for own in sets for shingle in own), defaultdict(list)
+    for number, own in enumerate(sets):
+        shared = sorted((counts[shingle], shingle) for shingle in own if counts[shingle] > 1)
+        for _, shingle in shared[: max(len(shared) - (3 * len(own) + 3) // 4 + 1, 0)]:
+            holders[shingle].append(number)
+    pairs = {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}
+    return [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+
+
 def without_repeated_passages(texts: dict[int, str | None], min_words: int) -> dict:
     lines = {doc: (text or "").split("\n") for doc, text in sorted(texts.items())}
     paragraphs = {

@@ -1,6 +1,9 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gradecast.llm import jobs
+from gradecast.llm.common.shingles import minhash_bands, shingle_hashes, word_hashes
 from gradecast.llm.common.similarity import Banding
 from gradecast.llm.passage_dedup import remove_repeated_passages, tune_banding
 from tests.llm import brute_force
@@ -24,6 +27,18 @@ def test_tuning_takes_the_longest_bands_that_reach_the_recall():
         tune_banding(0.01)
 
 
+def test_similar_paragraphs_of_the_sample_share_a_band(large):
+    texts = pq.read_table(f"{large}/documents.parquet")["text"].drop_null().to_pylist()
+    by_set = {brute_force.shingles(line): line for text in texts for line in text.split("\n")}
+    by_set.pop(frozenset(), None)
+    paragraphs, banding = pa.array(by_set.values()).cast(pa.binary()), tune_banding(0.75)
+    shingles = shingle_hashes(*word_hashes(paragraphs), 5)
+    keys = minhash_bands(*shingles, banding.bands, banding.rows).to_pylist()
+    pairs = brute_force.similar_pairs(list(by_set))
+    n_found = sum(not set(keys[a]).isdisjoint(keys[b]) for a, b in pairs)
+    assert len(pairs) > 100 and n_found >= 0.995 * len(pairs)
+
+
 def test_passages_go_by_hand(spark, as_if_large, plans):
     passage, footer, long_text = prose(100, "passage"), prose(12, "footer"), prose(30_000, "long")
     verses = "\n\n".join(prose(20, f"verse {n}") for n in range(3))
