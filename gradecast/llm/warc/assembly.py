@@ -24,9 +24,11 @@ def _memberships(companions: DataFrame, captures: DataFrame) -> DataFrame:
 
     targets = captures.select(F.col("record_id").alias("other_id"))
     direct = materialize(links.join(targets, "other_id", "left_semi"))
-    loose = links.join(direct, "record_id", "left_anti")
+    loose = materialize(links.join(direct, "record_id", "left_anti"))
     relays = direct.select(F.col("record_id").alias("other_id"), F.col("other_id").alias("target"))
-    relayed = loose.join(relays, "other_id").where("record_id != target")
+    # Any number of companions may be linked with the same one.
+    asked = materialize(group_sizes(loose, ["other_id"]).join(relays, "other_id").distinct())
+    relayed = lookup(loose, asked, ["other_id"]).where("record_id != target")
     both = direct.select("record_id", "other_id").union(relayed.select("record_id", "target"))
     return both.toDF("record_id", "capture_id").distinct()
 

@@ -16,7 +16,7 @@ from gradecast.runtime import local_table
 from gradecast.session import settings
 from gradecast.sources import folders
 from tests.llm import brute_force
-from tests.llm.support import bag, prose, source_folder, with_clashes
+from tests.llm.support import bag, executed_plan, prose, source_folder, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
@@ -136,6 +136,20 @@ def test_captures_are_assembled_across_files_and_link_directions(spark, tmp_path
     ]
 
 
+def test_many_records_linked_through_one_request_are_spread_over_salts(
+    spark, tmp_path, as_if_large
+):
+    notes = [f"m{number:02}" for number in range(20)]
+    records = [record("response", "r1"), record("response", "r2", "q")]
+    records += [record("request", "q", "r1", "r2"), *(record("metadata", m, "q") for m in notes)]
+    for part in range(3):
+        (tmp_path / f"{part}.warc").write_bytes(b"".join(records[part::3]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert "n_salts" in executed_plan(captures)
+    found = captures.select("capture_id", "metadata.record_id").collect()
+    assert bag(found) == [(name, [f"<{note}>" for note in notes]) for name in ("<r1>", "<r2>")]
+
+
 @pytest.mark.parametrize("split_bytes", [3, 7, 100])
 def test_plain_files_are_read_in_pieces_wherever_they_are_split(spark, tmp_path, split_bytes):
     nested = b"\n" + record("response", "inner", block=b"abc") * 2
