@@ -207,6 +207,17 @@ def test_categories_that_are_not_shown_at_first_give_the_same_trees(spark):
     assert len({row.feature for row in few.collect()} - {"", "x", "shade__0", "shade__1"}) >= 3
 
 
+def test_a_rare_category_is_found_with_more_than_two_labels(spark):
+    rows = spark.range(900).selectExpr(
+        "1 AS months", "id", "id % 2 AS x", "0 AS y", "string(if(id < 600, 0, id div 50)) AS shade"
+    )
+    rows = rows.selectExpr("*", "if(shade = '15', 2, int(x)) AS label")
+    design = replace(TOY, masses=("a", "b", "c", "d"), first_categories=1)
+    nodes = fit_trees(rows, Vocabulary.fit(rows, ["shade"]), [(1, 1)], design, ["id"])
+    splits = [("shade__15", 900), ("x", 850), ("", 425), ("", 425), ("", 50)]
+    assert [row[1:] for row in rows_of(nodes, "node_no", "feature", "n_rows")] == splits
+
+
 def test_too_little_to_learn_from(toy):
     rows, vocabulary = toy
     no_rows = fit_trees(rows.where("id < 0"), vocabulary, [(1.5, 2)], TOY, ["id"])
