@@ -60,10 +60,11 @@ def write_normalized(graded: DataFrame, output: OutputFolder) -> DataFrame:
     """Store both variants with their vocabulary, and return the scaled one."""
     folder = output.subfolder("normalized")
     variants, vocabulary = encode_variants(graded, partial(folder.write, UNSCALED))
+    export = partial(folder.write_csv, compress=True)
     scaled, *_ = run_together(
         output.spark,
         partial(folder.write, SCALED, variants[SCALED]),
-        *[partial(folder.write_csv, f"{name}_csv", table) for name, table in variants.items()],
+        *[partial(export, f"{name}_csv", table) for name, table in variants.items()],
         partial(folder.write, "vocabulary", vocabulary.to_table()),
     )
     return scaled
@@ -81,8 +82,8 @@ def normalize_features(
 ) -> DataFrame:
     """Keep the graded enrolments, one-hot encode their categories and scale their numbers to 0..1.
 
-    The table is stored both unscaled and scaled, typed and as CSV. The vocabulary beside them names
-    the elements of ``indicators``.
+    The table is stored both unscaled and scaled, typed and as gzipped CSV. The vocabulary beside
+    them names the elements of ``indicators``.
     """
     output = OutputFolder.for_job(spark, output_dir, "normalize_features")
     return write_normalized(derived.graded(SourceTables(spark, source_dir)), output)
@@ -99,7 +100,7 @@ def write_horizons(
         partial(folder.write, "vocabulary", vocabulary.to_table()),
     ]
     if csv:
-        writes.append(partial(folder.write_csv, "csv", stacked, layout))
+        writes.append(partial(folder.write_csv, "csv", stacked, layout, compress=True))
     return run_together(output.spark, *writes)[0]
 
 
@@ -112,7 +113,8 @@ def read_horizons(output: OutputFolder, variant: str, *months: int) -> DataFrame
 def cut_horizons(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first one to seven months of features, unscaled and scaled, typed and as CSV.
 
-    Each of the fourteen data sets is a folder of its own, ``variant=.../months=...``.
+    Each of the fourteen data sets is a folder of its own, ``variant=.../months=...``. The CSV files
+    are gzipped.
     """
     output = OutputFolder.for_job(spark, output_dir, "cut_horizons")
     return write_horizons(*encode_variants(derived.graded(SourceTables(spark, source_dir))), output)

@@ -40,7 +40,7 @@ def write_prepared(tables: SourceTables, output: OutputFolder) -> DataFrame:
     work_history = grades.nest_assessments(derived.submissions(tables))
     merged = enrolments.join_activity(derived.students(tables), click_history, work_history)
     prepared = output.write("prepared", merged)
-    output.write_csv("prepared_csv", prepared)
+    output.write_csv("prepared_csv", prepared, compress=True)
     return prepared
 
 
@@ -50,7 +50,7 @@ def prepare_enrolments(
     """Merge the seven tables into one row per enrolment, with its click and submission histories.
 
     Enrolments without a registration, a listed course, clicks or submissions are left out. The
-    table is stored typed, and as CSV with the histories in JSON.
+    table is stored typed, and as gzipped CSV with the histories in JSON.
     """
     output = OutputFolder.for_job(spark, output_dir, "prepare_enrolments")
     return write_prepared(SourceTables(spark, source_dir), output)

@@ -19,13 +19,21 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Higher levels take several times as long, and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 # A line that ends inside a quoted field: whole fields, then one whose quote is not closed.
 _QUOTED_START = r'"(?:[^"]++|"")*+'
 _OPEN_FIELD = rf'^(?:(?:{_QUOTED_START}"|[^",][^,]*+)?+,)*+{_QUOTED_START}\z'
 
 
-def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV with a header. Nested columns become JSON, and missing values empty fields."""
+def export_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), compress: bool = False
+) -> None:
+    """Write CSV with a header. Nested columns become JSON, and missing values empty fields.
+
+    ``compress`` gives ``.csv.gz`` files, for tables whose text is many times their typed size.
+    """
     as_text = {}
     for field in df.schema:
         if isinstance(field.dataType, (ArrayType, MapType, StructType)):
@@ -33,6 +41,8 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
         elif isinstance(field.dataType, DoubleType):
             as_text[field.name] = nan_to_null(field.name)
     writer = df.withColumns(as_text).write.partitionBy(*partition_by)
+    if compress:
+        writer = writer.options(**_GZIP)
     writer.options(**DIALECT, header=True, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 

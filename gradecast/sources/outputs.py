@@ -53,8 +53,10 @@ class OutputFolder:
         stored = self.read(name, df.schema)
         return stored.select(df.columns) if partition_by else stored
 
-    def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        export_csv(df, self._vacate(name), partition_by)
+    def write_csv(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), compress: bool = False
+    ) -> None:
+        export_csv(df, self._vacate(name), partition_by, compress)
 
     def write_text(self, name: str, lines: DataFrame) -> None:
         lines.write.text(self._vacate(name))
