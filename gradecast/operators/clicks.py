@@ -1,18 +1,22 @@
 """Reducing the click log, by far the largest table.
 
-Every operator here sums on the map side before it shuffles, so a busy page or an overactive student
-costs no more than any other.
+Totals are summed on the map side before they are shuffled, so a busy page or an overactive student
+costs no more than any other. Only for histories, which are nearly as long as the log itself, are an
+enrolment's rows brought together first.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.periods import month_bucket
-from gradecast.runtime import broadcast_if_small
+from gradecast.runtime import broadcast_if_small, partitions_for
 from gradecast.schema import CLICK_MONTHS, COURSE, ENROLMENT, MONTHLY, STUDENT_FIRST, FeatureLayout
 
 CLICK_TOTALS = [*CLICK_MONTHS, "sum_clicks"]
 
+# A task can sum and nest this many rows of the log without spilling them to disk.
+_NESTED_ROWS_PER_TASK = 500_000
+
 
 def join_click_sites(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     """The clicks that count, with their sites: those dated and on a site of their own course."""
@@ -27,16 +31,21 @@ def join_click_sites(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def daily_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
+def daily_clicks(clicks: DataFrame, sites: DataFrame, by_enrolment: bool = False) -> DataFrame:
     """The clicks that count, as one row per enrolment, site and day.
 
-    The site implies its course and activity type, so only numbers go through the shuffle.
+    The site implies its course and activity type, so only numbers go through the shuffle. With
+    ``by_enrolment`` the course goes along, and each enrolment ends up in one partition. Nesting the
+    rows and joining the lists to their students then takes no further shuffle of them.
     """
+    counted, owner = join_click_sites(clicks, sites), ["id_student"]
+    if by_enrolment:
+        counted = counted.repartition(partitions_for(clicks, _NESTED_ROWS_PER_TASK), *ENROLMENT)
+        owner = STUDENT_FIRST
     return (
-        join_click_sites(clicks, sites)
-        .groupBy("id_student", "id_site", "date")
+        counted.groupBy(*owner, "id_site", "date")
         .agg(F.expr("sum(sum_click) AS sum_click"))
-        .join(broadcast_if_small(sites), "id_site")
+        .join(broadcast_if_small(sites).drop(*owner), "id_site")
         .select(*ENROLMENT, "id_site", "date", "activity_type", "sum_click")
     )
 
@@ -62,17 +71,14 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy(ENROLMENT).agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
 
 
-def nest_clicks(daily: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each enrolment's daily clicks as the list ``vles``, by site and day.
+def nest_clicks(daily: DataFrame) -> DataFrame:
+    """Each enrolment's `daily_clicks` as the list ``vles``, by site and day.
 
-    The list cannot outgrow the course's sites times its days, however many rows the log had.
+    The list cannot outgrow the course's sites times its days, however many rows the log had. Rows
+    that were summed ``by_enrolment`` are nested where they are.
     """
     entry = F.struct("id_site", "date", "activity_type", "sum_click")
-    # Partial lists would not make the shuffle any smaller, so the plain rows are moved instead.
-    # The activity type can be long, and follows from the site afterwards.
-    types = broadcast_if_small(sites).select("id_site", "activity_type")
-    together = daily.drop("activity_type").repartition(*ENROLMENT).join(types, "id_site")
-    return together.groupBy(STUDENT_FIRST).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
+    return daily.groupBy(STUDENT_FIRST).agg(F.sort_array(F.collect_list(entry)).alias("vles"))
 
 
 def clicks_per_day(counted: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def weighted_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_prepared(tables: SourceTables, output: OutputFolder) -> DataFrame:
     """Nest both logs, attach them to the students, and store the result."""
-    daily = clicks.daily_clicks(tables["student_vle"], tables["vle"])
-    click_history = clicks.nest_clicks(daily, tables["vle"])
+    daily = clicks.daily_clicks(tables["student_vle"], tables["vle"], by_enrolment=True)
+    click_history = clicks.nest_clicks(daily)
     work_history = grades.nest_assessments(derived.submissions(tables))
     merged = enrolments.join_activity(derived.students(tables), click_history, work_history)
     prepared = output.write("prepared", merged)

@@ -1,5 +1,6 @@
 """How results are kept, collected, broadcast and computed side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -37,6 +38,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def partitions_for(df: DataFrame, rows_each: int) -> int:
+    """The session's number of shuffle partitions, or more if they would exceed ``rows_each``."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(df.count() / rows_each))
+
+
 def is_small(df: DataFrame, size: int | None = None) -> bool:
     """Whether a table's measured ``size``, or that of its files, allows broadcasting it."""
     if size is None:
