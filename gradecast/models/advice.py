@@ -8,168 +8,51 @@ Every Pass leaf gets a *plan*, a value for each of the tree's numeric features.
 if the row that it describes meets all the rules of its leaf, and so would be routed there.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions.outcomes import FAIL, PASS
-from gradecast.functions.rules import rule_holds
-from gradecast.models.tree_scoring import feature_value
+from gradecast.models import advice_tasks as tasks
 from gradecast.models.tree_structure import LEAF
 from gradecast.operators.horizons import tree_columns
-from gradecast.runtime import lookup_table
 from gradecast.schema import CLICK_MONTHS, SCORE_SLOTS, TREE
 
+# The task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(tasks)
+
 _FEATURES = tree_columns()
 # Clicks have no limit of their own. Up to here, a double holds every whole number.
 _MOST_CLICKS = 2.0**53
 
 
-class _Family(NamedTuple):
-    """The places of some features and of their mean, and the most that can be advised."""
-
-    members: list[int]
-    mean: int
-    ceiling: float
-
-    @classmethod
-    def of(cls, members: Sequence[str], mean: str, ceiling: float) -> "_Family":
-        return cls(list(map(_FEATURES.index, members)), _FEATURES.index(mean), ceiling)
-
-    def total(self, values: Column) -> Column:
-        return sum(F.zeroifnull(values[place]) for place in self.members)
-
-
-_FAMILIES = (
-    _Family.of(SCORE_SLOTS, "average_score", 100.0),
-    _Family.of(CLICK_MONTHS, "vle_click_average", _MOST_CLICKS),
-)
-_RAISABLE = sorted(place for family in _FAMILIES for place in family.members)
-
-
-def _bounds(side: str) -> Column:
-    """One side of a leaf's rules as an array like ``feature_values``, null where it is open."""
-
-    def of_slot(slot: Column) -> Column:
-        return F.get(F.filter("rules", lambda rule: rule["slot"] == slot), 0)[side]
-
-    return F.transform(F.sequence(F.lit(1), F.lit(len(_FEATURES))), of_slot).alias(f"{side}s")
-
-
-def _replace(plan: Column, change: Callable[[Column, Column], Column]) -> Column:
-    """A plan with other values wherever ``change`` of the value and its place is not null."""
-    values = F.transform(plan["values"], lambda value, at: F.coalesce(change(value, at), value))
-    return plan.withField("values", values)
-
-
-def _meet_own_bounds(plan: Column) -> Column:
-    def lift(value: Column, at: Column) -> Column:
-        low = plan["lows"][at]
-        return F.when(at.isin(_RAISABLE) & (value <= low), F.floor(low) + 1.0)
-
-    return _replace(plan, lift)
-
-
-def _raise_one(plan: Column, family: _Family) -> Column:
-    """If the mean is too low, raise one member as far as that takes, or as far as it may go.
+def _family(members: Sequence[str], mean: str, ceiling: float) -> tasks.Family:
+    return tasks.Family(list(map(_FEATURES.index, members)), _FEATURES.index(mean), ceiling)
 
-    A member that is raised already comes first, as it adds no change. Then comes the latest that
-    suffices alone, or else the one with the most room. So the fewest members change.
-    """
-    values = plan["values"]
-    lacking = plan["lows"][family.mean] * F.col("months") - family.total(values)
-
-    def choice(at: Column) -> Column:
-        needed = F.floor(values[at] + lacking) + 1.0
-        most = F.floor(F.least(plan["highs"][at], F.lit(family.ceiling)))
-        is_raised = values[at] > F.col("feature_values")[at]
-        room = F.when(needed <= most, math.inf).otherwise(most - values[at])
-        step = F.struct(is_raised, room, at.alias("at"), F.least(needed, most).alias("advised"))
-        return F.when(most > values[at], step)
-
-    def apply(best: Column) -> Column:
-        return _replace(plan, lambda _, at: F.when(at == best["at"], best["advised"]))
-
-    best = F.array_max(F.transform(F.lit(family.members), choice))
-    return F.when(lacking >= 0, F.transform(F.array(best), apply)[0]).otherwise(plan)
-
-
-def _meet_mean(plan: Column, family: _Family) -> Column:
-    """Raise members, one after another, until their mean is high enough or none has room."""
-    turns = F.sequence(F.lit(1), F.col("months"))
-    return F.aggregate(turns, plan, lambda so_far, _: _raise_one(so_far, family))
-
-
-def _with_new_means(plan: Column) -> Column:
-    def mean(_: Column, at: Column) -> Column:
-        totals = [F.when(at == family.mean, family.total(plan["values"])) for family in _FAMILIES]
-        return F.coalesce(*totals) / F.col("months")
-
-    return _replace(plan, mean)
 
-
-def _changes(plan: Column) -> Column:
-    def change(at: Column) -> Column:
-        return F.struct(
-            F.lit(_FEATURES)[at].alias("feature"),
-            F.col("feature_values")[at].alias("value"),
-            plan["values"][at].alias("advised"),
-        )
-
-    changes = F.transform(F.lit(_RAISABLE), change)
-    return F.filter(changes, lambda one: one["advised"] > one["value"])
-
-
-def _stands(plan: Column) -> Column:
-    def is_met(rule: Column) -> Column:
-        planned = F.get(plan["values"], rule["slot"] - 1)
-        value = F.coalesce(planned, feature_value(rule["feature"], rule["slot"]))
-        return rule_holds(value, rule["low"], rule["high"])
-
-    stands = F.forall(plan["rules"], is_met)
-    for at in (scores := _FAMILIES[0]).members:
-        most = F.greatest(F.col("feature_values")[at], F.lit(scores.ceiling))
-        stands &= F.coalesce(plan["values"][at] <= most, F.lit(True))
-    return stands
+_SCORES = _family(SCORE_SLOTS, "average_score", 100.0)
+_CLICKS = _family(CLICK_MONTHS, "vle_click_average", _MOST_CLICKS)
 
 
 def advise(routed: DataFrame, book: DataFrame, keep: Sequence[str]) -> DataFrame:
     """For each routed row predicted to fail, the easiest Pass leaf that it can work its way to.
 
     ``target_no`` is the leaf whose plan has the fewest ``changes``, then the lowest Fail share,
-    then the leftmost. It is null, with no changes, if no plan stands. The rows are not shuffled.
+    then the leftmost. It is null, with no changes, if no plan stands. The rows are not shuffled:
+    every task gets the trees' few Pass leaves, and plans for a whole batch of rows at once.
     """
-    target = F.struct("fail_share", "leaf_no", "rules", _bounds("low"), _bounds("high"))
-    passing = F.when(F.col("prediction") == PASS, target)
-    targets = lookup_table(book.groupBy(TREE).agg(F.collect_list(passing).alias("targets")))
-
-    plans = F.col("targets")
-    for step in (
-        lambda target: target.withField("values", F.col("feature_values")),
-        _meet_own_bounds,
-        lambda plan: _meet_mean(plan, _FAMILIES[0]),
-        lambda plan: _meet_mean(plan, _FAMILIES[1]),
-        _with_new_means,
-    ):
-        plans = F.transform(plans, step)
-
-    def by_effort(plan: Column) -> Column:
-        details = [plan[name].alias(name) for name in ("fail_share", "leaf_no")]
-        return F.struct(F.size(_changes(plan)), *details, _changes(plan).alias("changes"))
-
-    return (
-        routed.join(book.where(f"prediction = {FAIL}"), LEAF)
-        .join(targets, TREE)
-        .withColumn("best", F.array_min(F.transform(F.filter(plans, _stands), by_effort)))
-        .select(
-            *keep,
-            "leaf_no",
-            "fail_share",
-            F.col("best.leaf_no").alias("target_no"),
-            F.col("best.fail_share").alias("target_fail_share"),
-            F.coalesce("best.changes", F.array()).alias("changes"),
-        )
-    )
+    passing = book.where(f"prediction = {PASS}").select(*LEAF, "fail_share", "rules")
+    targets = defaultdict(list)
+    for leaf in sorted(passing.collect(), key=lambda leaf: (leaf.fail_share, leaf.leaf_no)):
+        targets[leaf.importance, leaf.months].append(leaf)
+    adviser = tasks.Adviser(_FEATURES, _SCORES, _CLICKS, targets)
+
+    kept = F.struct(*keep, "leaf_no", "fail_share").alias("kept")
+    flagged = routed.join(book.where(f"prediction = {FAIL}"), LEAF)
+    rows = flagged.select(kept, *TREE, "feature_values", "own_indicator")
+    schema = f"{rows.select('kept').schema.toDDL()}, {tasks.ADVICE_SCHEMA}"
+    advice = rows.mapInArrow(adviser.advise, schema)
+    return advice.select("kept.*", "target_no", "target_fail_share", "changes")

@@ -3,7 +3,7 @@ import pandas as pd
 from gradecast.plans.explaining import actionable_advice
 from gradecast.schema import CLICK_MONTHS, ENROLMENT, SCORE_SLOTS
 from tests.campus import CAMPUS, NEW, OLD
-from tests.support import defined, write_sources
+from tests.support import defined, plan_of, rows_of, settings, write_sources
 
 
 def leaf_of(tree: dict, row: dict) -> int:
@@ -97,3 +97,21 @@ def test_a_mean_that_no_single_value_can_lift_is_met_by_several(spark, tmp_path)
         (row.months, row.target_no, *sorted(change.advised for change in row.changes))
         for row in advice.collect()
     } == {(3, 2, 95, 100, 100), (2, None)}
+
+
+def test_advice_is_planned_by_the_batch_and_does_not_depend_on_its_size(spark, tmp_path):
+    # One more score leads to leaf 4, and one month of more clicks to leaf 3, which is safer.
+    tree = [
+        (1, 1, 0, 1, 4, "average_score", 99.0, 2.0, 5.0),
+        (1, 1, 1, 2, 3, "vle_click_average", 5000.0, 1.0, 2.0),
+        (1, 1, 2, -1, -1, "", -2.0, 1.0, 0.0),
+        (1, 1, 3, -1, -1, "", -2.0, 0.0, 2.0),
+        (1, 1, 4, -1, -1, "", -2.0, 1.0, 3.0),
+    ]
+    advice = actionable_advice(spark, write_sources(tmp_path, **{**CAMPUS, "stored_trees": tree}))
+    # Spark interprets lambda functions, once for every row, leaf and feature.
+    assert "lambdafunction" not in plan_of(advice)
+    together = rows_of(advice)
+    assert {(row[-3], *[one.advised for one in row[-1]]) for row in together} == {(3, 5001)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert rows_of(advice) == together
