@@ -2,13 +2,14 @@
 
 A network is a matrix with a column for each hidden unit. Row i holds the weights of input i. Before
 row 0 come the weights of each output, a row that begins with their biases, and the hidden biases.
-A task holds only the rows that its own examples use.
+A task holds only the rows that its own examples use. It keeps the examples once, in compact arrays,
+and anything wider only for a block of them.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -25,9 +26,10 @@ _OUTPUT_BIASES, _HIDDEN_BIASES = N_OUTPUTS, N_OUTPUTS + 1
 
 # A shard's most used indicators are updated in every step, and the others only when they occur.
 _COMMON_INDICATORS = 64
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE, _BATCHES_AT_ONCE = 256, 32
 
 Batches = Iterable[pa.RecordBatch]
+Examples = Iterable[pa.StructArray]
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -40,6 +42,25 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return lists.cast(pa.list_(pa.float64()))
 
 
+def _gather(examples: Examples, **types: type) -> list[np.ndarray]:
+    """The named fields as arrays of the given types, or no arrays if there are no examples."""
+
+    def read(values: pa.Array, kind: type) -> np.ndarray:
+        is_list = pa.types.is_nested(values.type)
+        return (as_matrix(values) if is_list else np.asarray(values)).astype(kind)
+
+    pieces = [
+        [read(piece.field(name), kind) for name, kind in types.items()]
+        for piece in examples
+        if len(piece)
+    ]
+    return [np.concatenate(field) for field in zip(*pieces)]
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
+
+
 def _log_softmax(matrix: np.ndarray, hidden: np.ndarray, multiply: Callable) -> np.ndarray:
     logits = multiply(hidden, matrix[:N_OUTPUTS].T) + matrix[_OUTPUT_BIASES, :N_OUTPUTS]
     shifted = logits - logits.max(axis=1, keepdims=True)
@@ -58,15 +79,14 @@ class Inputs:
     ones: np.ndarray
 
     @classmethod
-    def of(cls, examples: pa.StructArray) -> "Inputs":
-        numbers, indicators = (as_matrix(examples.field(name)) for name in ("inputs", "ones"))
+    def of(cls, numbers: np.ndarray, indicators: np.ndarray) -> "Inputs":
         fixed = np.arange(FIRST_ROW, numbers.shape[1])
         used, counts = np.unique(indicators[indicators >= 0], return_counts=True)
         order = np.argsort(-counts, kind="stable")
-        places = np.append(len(fixed) + np.argsort(order), -1)
+        places = np.append(len(fixed) + np.argsort(order), -1).astype(np.int32)
         return cls(
             np.concatenate([fixed, used[order]]).astype(np.int32),
-            np.column_stack([np.ones(len(numbers)), numbers]),
+            np.column_stack([np.ones(len(numbers), numbers.dtype), numbers]),
             places[np.where(indicators >= 0, np.searchsorted(used, indicators), -1)],
         )
 
@@ -80,14 +100,15 @@ class Inputs:
     def log_probabilities(self, matrix: np.ndarray, multiply: Callable = np.matmul) -> np.ndarray:
         padded = np.pad(matrix.astype(np.float64), [(0, 1), (0, 0)])
         dense, logs = padded[_HIDDEN_BIASES:][: self.numbers.shape[1]], []
-        for first in range(0, len(self.numbers), _SCORED_AT_ONCE):
-            block = slice(first, first + _SCORED_AT_ONCE)
-            hidden = sum(padded[self.ones[block].T], multiply(self.numbers[block], dense))
+        for block in _slices(len(self.numbers), _SCORED_AT_ONCE):
+            hidden = multiply(self.numbers[block], dense)
+            for places in self.ones[block].T:
+                hidden += padded[places]
             logs.append(_log_softmax(padded, np.maximum(hidden, 0), multiply))
         return np.concatenate(logs)
 
 
-def _by_epoch(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _by_epoch(batches: Batches) -> Iterator[Iterator[pa.RecordBatch]]:
     """A shard's examples, which have epoch 0, and then its weights for one epoch at a time."""
     pieces = (
         (epoch, batch.filter(pc.equal(batch["epoch"], epoch)))
@@ -95,14 +116,20 @@ def _by_epoch(batches: Batches) -> Iterator[pa.RecordBatch]:
         for epoch in batch["epoch"].unique()
     )
     for _, own in groupby(pieces, itemgetter(0)):
-        yield pa.concat_batches(list(map(itemgetter(1), own)))
+        yield map(itemgetter(1), own)
 
 
 def on_shard(work: Callable[..., Batches], batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Call ``work`` with a shard's number, its examples and the weights of each epoch."""
-    tables = _by_epoch(batches)
-    if first := next(tables, None):
-        yield from work(first["shard"][0].as_py(), first["example"], tables)
+    """Call ``work`` with a shard's number, its examples and the weights of each epoch.
+
+    The examples are handed over piece by piece as they arrive, and must be read before the weights.
+    """
+    epochs = _by_epoch(batches)
+    if pieces := next(epochs, None):
+        first = next(pieces)
+        examples = (piece["example"] for piece in chain([first], pieces))
+        weights = (pa.concat_batches(list(own)) for own in epochs)
+        yield from work(first["shard"][0].as_py(), examples, weights)
 
 
 def loss_gradient(
@@ -126,30 +153,52 @@ class _Adam:
     def __init__(self, inputs: Inputs, matrix: np.ndarray):
         self._state = np.stack([matrix, *np.zeros((2, *matrix.shape))]).astype(np.float32)
         self._steps = 0
-        n_examples, n_numbers = inputs.numbers.shape
+        n_numbers = inputs.numbers.shape[1]
         n_common = min(_HIDDEN_BIASES + n_numbers + _COMMON_INDICATORS, len(inputs.rows))
-        self._common, self._ones = np.arange(n_common), inputs.ones
-        # Rare and missing indicators land in a spare last column.
-        spelled = np.zeros((n_examples, n_common + 1), np.float32)
-        spelled[np.arange(n_examples)[:, None], np.minimum(inputs.ones, n_common)] = 1
-        self._spelled = spelled[:, _HIDDEN_BIASES:-1]
-        self._spelled[:, :n_numbers] = inputs.numbers
+        self._common, self._inputs = np.arange(n_common), inputs
 
     @property
     def matrix(self) -> np.ndarray:
         return self._state[0]
 
-    def _narrowed(self, batch: np.ndarray) -> tuple[slice | np.ndarray, np.ndarray]:
+    def _spelled_out(self, numbers: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        """Some examples' inputs to the common rows."""
+        n_common = len(self._common)
+        # Rare and missing indicators land in a spare last column.
+        spelled = np.zeros((len(numbers), n_common + 1), np.float32)
+        spelled[np.arange(len(numbers))[:, None], np.minimum(ones, n_common)] = 1
+        spelled = spelled[:, _HIDDEN_BIASES:-1]
+        spelled[:, : numbers.shape[1]] = numbers
+        return spelled
+
+    def _narrowed(
+        self, spelled: np.ndarray, ones: np.ndarray
+    ) -> tuple[slice | np.ndarray, np.ndarray]:
         """The rows that a step on some examples changes, and the examples' inputs to just those."""
         if len(self._common) == len(self.matrix):
-            return slice(None), self._spelled[batch]
-        ones = self._ones[batch]
+            return slice(None), spelled
         rare = np.unique(ones[ones >= len(self._common)])
-        inputs = np.hstack([self._spelled[batch], (ones[:, :, None] == rare).any(axis=1)])
+        inputs = np.hstack([spelled, (ones[:, :, None] == rare).any(axis=1)])
         return np.concatenate([self._common, rare]), inputs
 
-    def step(self, batch: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, rate: float):
-        rows, inputs = self._narrowed(batch)
+    def learn(
+        self, block: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, size: int, rate: float
+    ) -> None:
+        """Take a step for each batch of ``size`` among the examples at the places ``block``."""
+        ones = self._inputs.ones[block]
+        spelled = self._spelled_out(self._inputs.numbers[block], ones)
+        for batch in _slices(len(block), size):
+            rows, inputs = self._narrowed(spelled[batch], ones[batch])
+            self._step(rows, inputs, outcomes[batch], weights[batch], rate)
+
+    def _step(
+        self,
+        rows: slice | np.ndarray,
+        inputs: np.ndarray,
+        outcomes: np.ndarray,
+        weights: np.ndarray,
+        rate: float,
+    ) -> None:
         matrix, momentum, scale = state = self._state[:, rows]
         gradient = loss_gradient(matrix, inputs, outcomes, weights)
         self._steps += 1
@@ -179,22 +228,24 @@ class Pass:
         matrix[[_OUTPUT_BIASES, _HIDDEN_BIASES]] = 0
         return matrix
 
-    def train(self, shard: int, examples: pa.StructArray, earlier: Batches) -> Batches:
+    def train(self, shard: int, examples: Examples, earlier: Batches) -> Batches:
         """The rows that the shard's training examples use, as they are after the kept epochs."""
+        own = (piece.filter(pc.equal(piece.field("split"), "train")) for piece in examples)
+        fields = _gather(own, draw=np.int64, outcome=np.int32, inputs=np.float32, ones=np.int32)
         earlier = list(earlier)
-        examples = examples.filter(pc.equal(examples.field("split"), "train"))
-        if not len(examples):
+        if not fields:
             return
-        examples = examples.sort(by="draw")
-        inputs, outcomes = Inputs.of(examples), examples.field("outcome").to_numpy()
+        draws, outcomes, numbers, indicators = fields
+        inputs, by_draw = Inputs.of(numbers, indicators), np.argsort(draws, kind="stable")
         start = inputs.matrix(*earlier) if earlier else self._starting_matrix(inputs.rows)
         adam, weights = _Adam(inputs, start), self.class_weights[outcomes]
         for epoch, rate in self.rates.items():
-            order = np.random.default_rng([self.seed, shard, epoch]).permutation(len(examples))
-            for batch in np.split(order, range(self.batch_size, len(order), self.batch_size)):
-                adam.step(batch, outcomes[batch], weights[batch], rate)
+            order = np.random.default_rng([self.seed, shard, epoch]).permutation(by_draw)
+            for part in _slices(len(order), self.batch_size * _BATCHES_AT_ONCE):
+                block = order[part]
+                adam.learn(block, outcomes[block], weights[block], self.batch_size, rate)
             if self.keep_every_epoch or epoch == max(self.rates):
-                yield _copies(epoch, inputs.rows, shard, len(examples), adam.matrix)
+                yield _copies(epoch, inputs.rows, shard, len(order), adam.matrix)
 
 
 def _copies(epoch: int, rows: np.ndarray, part: int, n, matrix: np.ndarray) -> pa.RecordBatch:
@@ -221,27 +272,30 @@ def average_copies(key: tuple[pa.Scalar, ...], copies: pa.Table) -> pa.Table:
     return pa.table(_copies(epoch, rows, part, totals, sums / totals[:, None]))
 
 
-def probabilities(_: int, examples: pa.StructArray, networks: Batches) -> Batches:
+def probabilities(_: int, examples: Examples, networks: Batches) -> Batches:
     """Each example's class probabilities. Unlike BLAS, einsum treats all examples alike."""
-    inputs, [weights] = Inputs.of(examples), list(networks) or [None]
-    logs = inputs.log_probabilities(inputs.matrix(weights), partial(np.einsum, "ij,jk->ik"))
-    yield pa.record_batch({"example": examples, "probabilities": _as_lists(np.exp(logs))})
+    pieces, [weights] = list(examples), list(networks) or [None]
+    for piece in pieces:
+        inputs = Inputs.of(*_gather([piece], inputs=np.float64, ones=np.int32))
+        logs = inputs.log_probabilities(inputs.matrix(weights), partial(np.einsum, "ij,jk->ik"))
+        yield pa.record_batch({"example": piece, "probabilities": _as_lists(np.exp(logs))})
 
 
-def losses(
-    class_weights: np.ndarray, _: int, examples: pa.StructArray, networks: Batches
-) -> Batches:
+def losses(class_weights: np.ndarray, _: int, examples: Examples, networks: Batches) -> Batches:
     """Per epoch and split: the examples, their weight and weighted loss, and the right guesses."""
-    inputs, outcomes = Inputs.of(examples), examples.field("outcome").to_numpy()
-    splits = examples.field("split").dictionary_encode()
-    total = partial(np.bincount, splits.indices.to_numpy())
+    splits, outcomes, *inputs = _gather(
+        examples, split=np.str_, outcome=np.int32, inputs=np.float64, ones=np.int32
+    )
+    inputs = Inputs.of(*inputs)
+    splits, places = np.unique(splits, return_inverse=True)
+    total = partial(np.bincount, places)
     weights = class_weights[outcomes]
     for network in networks:
         logs = inputs.log_probabilities(inputs.matrix(network))
         yield pa.record_batch(
             {
-                "epoch": pa.repeat(network["epoch"][0], len(splits.dictionary)),
-                "split": splits.dictionary,
+                "epoch": pa.repeat(network["epoch"][0], len(splits)),
+                "split": splits,
                 "n": total(),
                 "weight": total(weights),
                 "loss": total(-weights * logs[np.arange(len(logs)), outcomes]),
