@@ -23,6 +23,7 @@ COPY_SCHEMA = "epoch int, row int, part int, n bigint, weights array<double>"
 LOSS_SCHEMA = "epoch int, split string, n bigint, weight double, loss double, hits bigint"
 
 _OUTPUT_BIASES, _HIDDEN_BIASES = N_OUTPUTS, N_OUTPUTS + 1
+_ONE_HOT = np.eye(N_OUTPUTS, dtype=np.float32)
 
 # A shard's most used indicators are updated in every step, and the others only when they occur.
 _COMMON_INDICATORS = 64
@@ -62,9 +63,12 @@ def _slices(length: int, size: int) -> Iterator[slice]:
 
 
 def _log_softmax(matrix: np.ndarray, hidden: np.ndarray, multiply: Callable) -> np.ndarray:
-    logits = multiply(hidden, matrix[:N_OUTPUTS].T) + matrix[_OUTPUT_BIASES, :N_OUTPUTS]
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    # NumPy is much faster on a few long rows than on many short ones.
+    logits = multiply(hidden, matrix[:N_OUTPUTS].T).T.copy()
+    logits += matrix[_OUTPUT_BIASES, :N_OUTPUTS, None]
+    logits -= np.maximum.reduce(logits)
+    logits -= np.log(np.add.reduce(np.exp(logits)))
+    return logits.T.copy()
 
 
 @dataclass(frozen=True)
@@ -136,14 +140,19 @@ def loss_gradient(
     matrix: np.ndarray, inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """The gradient of the mean weighted cross-entropy. ``inputs`` begin with a 1 for the biases."""
-    hidden = np.maximum(inputs @ matrix[_HIDDEN_BIASES:], 0)
-    error = np.exp(_log_softmax(matrix, hidden, np.matmul))
-    error[np.arange(len(outcomes)), outcomes] -= 1
+    hidden = inputs @ matrix[_HIDDEN_BIASES:]
+    is_active = (hidden > 0).astype(hidden.dtype)
+    hidden *= is_active
+    error = np.exp(_log_softmax(matrix, hidden, np.dot))
+    error -= _ONE_HOT.take(outcomes, axis=0)
     error *= (weights / len(outcomes))[:, None]
-    gradient = np.zeros_like(matrix)
-    gradient[:N_OUTPUTS] = error.T @ hidden
-    gradient[_OUTPUT_BIASES, :N_OUTPUTS] = error.sum(axis=0)
-    gradient[_HIDDEN_BIASES:] = inputs.T @ ((error @ matrix[:N_OUTPUTS]) * (hidden > 0))
+    gradient = np.empty(matrix.shape, matrix.dtype)
+    np.dot(error.T, hidden, out=gradient[:N_OUTPUTS])
+    gradient[_OUTPUT_BIASES] = 0
+    np.add.reduce(error, out=gradient[_OUTPUT_BIASES, :N_OUTPUTS])
+    hidden_error = np.dot(error, matrix[:N_OUTPUTS], out=hidden)
+    hidden_error *= is_active
+    np.matmul(inputs.T, hidden_error, out=gradient[_HIDDEN_BIASES:])
     return gradient
 
 
@@ -167,7 +176,7 @@ class _Adam:
         # Rare and missing indicators land in a spare last column.
         spelled = np.zeros((len(numbers), n_common + 1), np.float32)
         spelled[np.arange(len(numbers))[:, None], np.minimum(ones, n_common)] = 1
-        spelled = spelled[:, _HIDDEN_BIASES:-1]
+        spelled = spelled[:, _HIDDEN_BIASES:-1].copy()
         spelled[:, : numbers.shape[1]] = numbers
         return spelled
 
@@ -199,13 +208,24 @@ class _Adam:
         weights: np.ndarray,
         rate: float,
     ) -> None:
-        matrix, momentum, scale = state = self._state[:, rows]
+        state = self._state[:, rows]
+        matrix, momentum, scale = state[0], state[1], state[2]
         gradient = loss_gradient(matrix, inputs, outcomes, weights)
         self._steps += 1
-        momentum += 0.1 * (gradient - momentum)
-        scale += 0.001 * (gradient * gradient - scale)
         unbiased_rate = rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        matrix -= unbiased_rate * momentum / (np.sqrt(scale) + 1e-8)
+        # Working in place keeps all of a step's arrays in the processor's cache.
+        change = gradient - momentum
+        change *= 0.1
+        momentum += change
+        spread = np.square(gradient, out=gradient)
+        spread -= scale
+        spread *= 0.001
+        scale += spread
+        np.sqrt(scale, out=spread)
+        spread += 1e-8
+        np.multiply(momentum, unbiased_rate, out=change)
+        change /= spread
+        matrix -= change
         self._state[:, rows] = state
 
 

@@ -46,3 +46,24 @@ def test_training_and_measuring_a_shard_take_a_small_multiple_of_its_numbers():
         tracemalloc.stop()
     assert {row["split"]: row["n"] for row in losses.to_pylist()} == {"train": 32000, "test": 8000}
     assert peak < 4 * np.zeros((40_000, 20)).nbytes
+
+
+def test_a_step_is_exactly_adam_and_copies_the_weights_only_twice():
+    random = np.random.default_rng(2)
+    inputs = tasks.Inputs.of(random.random((4, 200), np.float32), np.zeros((4, 0), np.int32))
+    matrix = random.normal(0, 0.1, (len(inputs.rows), 128)).astype(np.float32)
+    adam, outcomes = tasks._Adam(inputs, matrix), np.arange(4)
+    momentum, scale = np.zeros_like(matrix), np.zeros_like(matrix)
+    for step in range(1, 4):
+        gradient = tasks.loss_gradient(matrix, inputs.numbers, outcomes, EQUAL_WEIGHTS)
+        momentum += 0.1 * (gradient - momentum)
+        scale += 0.001 * (gradient * gradient - scale)
+        rate = 0.003 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        matrix -= rate * momentum / (np.sqrt(scale) + 1e-8)
+        tracemalloc.start()
+        try:
+            adam.learn(np.arange(4), outcomes, EQUAL_WEIGHTS, 4, 0.003)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert np.array_equal(adam.matrix, matrix) and peak < 2.5 * matrix.nbytes
