@@ -59,9 +59,14 @@ def graded(tables: SourceTables) -> DataFrame:
     return enrolments.filter_graded(extended(tables))
 
 
-def tree_rows(tables: SourceTables) -> tuple[DataFrame, Vocabulary]:
-    """One encoded row per enrolment that trees can be fitted to, and the rows' vocabulary."""
-    own = enrolments.filter_graded(own_features(tables))
+def tree_rows(
+    tables: SourceTables, monthly: DataFrame | None = None
+) -> tuple[DataFrame, Vocabulary]:
+    """One encoded row per enrolment that trees can be fitted to, and the rows' vocabulary.
+
+    ``monthly`` may supply the `click_totals` if they are stored already.
+    """
+    own = enrolments.filter_graded(own_features(tables, monthly))
     features, vocabulary = run_together(
         tables.spark,
         lambda: enrolments.extend(own),

@@ -28,6 +28,7 @@ from gradecast.sources.outputs import OutputFolder
 from gradecast.sources.tables import SourceTables
 
 IS_TRAINING_ROW = "split = 'train'"
+_IS_TEST_ROW = "split = 'test'"
 _TEST_METRICS = ["test_accuracy", "precision", "recall"]
 
 _LIVE_COLUMNS = [*ORDINAL_CATEGORIES, "num_of_prev_attempts", "studied_credits", *AS_OF_FEATURES]
@@ -101,9 +102,9 @@ def write_scores(
 
 
 def _fit_on_split(
-    tables: SourceTables, importances: Sequence[float]
+    tables: SourceTables, importances: Sequence[float], monthly: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, Vocabulary]:
-    rows, vocabulary = derived.tree_rows(tables)
+    rows, vocabulary = derived.tree_rows(tables, monthly)
     inputs = tree_inputs(sampling.stratified_split(rows, "label", ENROLMENT))
     return inputs, fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances), vocabulary
 
@@ -158,7 +159,9 @@ def score_new_cohort(
     return output.write("predictions", predictions.drop("importance", "leaf_no"))
 
 
-def _live_inputs(tables: SourceTables, usual_split: DataFrame) -> tuple[DataFrame, Vocabulary]:
+def _live_inputs(
+    tables: SourceTables, monthly: DataFrame, usual_split: DataFrame
+) -> tuple[DataFrame, Vocabulary]:
     """Per horizon, the students still registered then, with what was known of them, and a split.
 
     Whoever is in ``usual_split`` stays on the same side. The rest are split among themselves.
@@ -169,7 +172,7 @@ def _live_inputs(tables: SourceTables, usual_split: DataFrame) -> tuple[DataFram
     students = vocabulary.only(ORDINAL_CATEGORIES).with_codes(labelled)
     # Course means must come from all students, not just those whose result is known by now.
     features = features_as_of_horizons(
-        students, derived.click_totals(tables), derived.submissions(tables), tables["assessments"]
+        students, monthly, derived.submissions(tables), tables["assessments"]
     )
     others = students.select(*ENROLMENT, "label").join(usual_split, ENROLMENT, "left_anti")
     others = sampling.stratified_split(materialize(others), "label", ENROLMENT)
@@ -192,16 +195,19 @@ def point_in_time_tree_scores(
     ``n_compared`` students: the usual test students who were still registered in that month.
     """
     tables = SourceTables(spark, source_dir)
-    usual_inputs, usual_nodes, _ = _fit_on_split(tables, importances)
+    monthly = materialize(derived.click_totals(tables))
+    usual_inputs, usual_nodes, _ = _fit_on_split(tables, importances, monthly)
     usual_split = usual_inputs.where("months = 1").select(*ENROLMENT, "split")
-    inputs, vocabulary = _live_inputs(tables, usual_split)
+    inputs, vocabulary = _live_inputs(tables, monthly, usual_split)
     nodes = fit_tree_grid(inputs.where(IS_TRAINING_ROW), vocabulary, importances, _LIVE_TREES)
 
     def compared(prefix: str, scores: DataFrame) -> DataFrame:
         figures = [f"{name} AS {prefix}_{name.removeprefix('test_')}" for name in _TEST_METRICS]
         return scores.selectExpr(*TREE, "n_test AS n_compared", *figures)
 
-    live = score_grid(inputs.join(usual_split, ENROLMENT, "left_semi"), nodes, _LIVE_TREES)
-    hindsight = score_grid(usual_inputs.where(IS_STILL_REGISTERED), usual_nodes)
+    # The comparison reports test figures only, so training rows need not go down the trees again.
+    shared = inputs.where(_IS_TEST_ROW).join(usual_split.where(_IS_TEST_ROW), ENROLMENT, "semi")
+    live = score_grid(shared, nodes, _LIVE_TREES)
+    hindsight = score_grid(usual_inputs.where(_IS_TEST_ROW).where(IS_STILL_REGISTERED), usual_nodes)
     both = compared("live", live).join(compared("hindsight", hindsight), [*TREE, "n_compared"])
     return score_grid(inputs, nodes, _LIVE_TREES).join(both, TREE)

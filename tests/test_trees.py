@@ -10,10 +10,11 @@ from gradecast.models.tree_fitting import assemble_features, fit_trees
 from gradecast.models.tree_scoring import predict
 from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import tree_columns
-from gradecast.plans import training
+from gradecast.plans import derived, training
 from gradecast.runtime import local_table
 from gradecast.schema import ENROLMENT, HORIZONS, TREE
 from tests.brute_force import balanced, greedy_tree
+from tests.campus import CAMPUS
 from tests.support import defined, rows_of, run_sql, write_sources
 
 TOY = TreeDesign(lambda months: ["x", "y"][:months], category="shade", min_rows_to_split=2)
@@ -227,3 +228,16 @@ def test_too_little_to_learn_from(toy):
     strict = replace(TOY, min_rows_to_split=50)
     too_few = fit_trees(rows.where("id < 49"), vocabulary, [(1, 2)], strict, ["id"])
     assert rows_of(too_few, "left_no", "fail_mass", "pass_mass") == [(-1, 24.5, 24.5)]
+
+
+def test_live_and_hindsight_trees_share_one_sum_of_the_click_log(spark, tmp_path, monkeypatch):
+    click_totals, sums = derived.click_totals, []
+
+    def recording(*arguments):
+        sums.append(click_totals(*arguments))
+        return sums[-1]
+
+    monkeypatch.setattr(derived, "click_totals", recording)
+    scores = training.point_in_time_tree_scores(spark, write_sources(tmp_path, **CAMPUS), [1])
+    assert rows_of(scores, "months") == [(months,) for months in HORIZONS]
+    assert len(sums) == 1
