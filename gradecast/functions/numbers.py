@@ -17,12 +17,18 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def row_count(columns: Sequence[str]) -> Column:
+    """How many of these columns have a value in a row, as a double.
+
+    Spark checks every addition of integers for overflow, which is slow in a wide projection.
+    """
+    return F.expr(" + ".join(f"double({quoted(column)} IS NOT NULL)" for column in columns))
+
+
 def row_mean(columns: Sequence[str]) -> Column:
     """The mean of the values that a row has in these columns, or null if it has none."""
-    names = [quoted(column) for column in columns]
-    total = " + ".join(f"coalesce(double({name}), 0)" for name in names)
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    return F.expr(f"try_divide({total}, {present})")
+    total = " + ".join(f"coalesce(double({quoted(column)}), 0)" for column in columns)
+    return F.try_divide(F.expr(total), row_count(columns))
 
 
 def weighted_mean(weighted_sum: Column, weight: Column, plain_sum: Column, n: Column) -> Column:

@@ -3,11 +3,13 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from functools import partial
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -23,7 +25,6 @@ from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.sampling import balanced_weights, deal
 from gradecast.runtime import checkpoint, local_table, run_together
 from gradecast.schema import ENROLMENT
-from gradecast.sources import folders
 
 IMPORTANCES = (1, 2, 3)
 
@@ -40,6 +41,9 @@ _WEIGHT_STEP = 2.0**-16
 
 _MIN_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
 
+# A running fit keeps its binned rows in memory, so no more run than it takes to keep cores busy.
+_MIN_FITS_AT_ONCE, _PARTITIONS_PER_CORE = 2, 3
+
 _TreeKey = tuple[float, int]
 _Weights = Mapping[int, Fraction]
 
@@ -130,33 +134,41 @@ def _node_table(
 
 
 def assemble_features(
-    rows: DataFrame, vocabulary: Vocabulary, design: TreeDesign, keep: Sequence[str]
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    design: TreeDesign,
+    keep: Sequence[str],
+    months: int | None = None,
 ) -> DataFrame:
-    """Store ``months``, the ``keep`` columns and the sparse vector ``features`` of all horizons.
+    """The ``keep`` columns and the sparse vector ``features`` of a horizon, by default the longest.
 
-    A vector has the horizon's numeric columns and then a slot for each category, of which a row
-    stores only its own. It is written as the struct that Spark ML keeps its vectors in.
+    A vector has the horizon's numeric columns and then a slot for each category. It stores no
+    zeros, since Spark ML checks every stored value on each of its passes. Each batch of rows is
+    packed at once, as the struct that Spark ML keeps its vectors in.
     """
-    counts = ", ".join(str(len(design.columns_at(months))) for months in design.horizons)
-    coded = vocabulary.with_codes(rows, {"own_code": design.category}).select(
-        "months",
-        *keep,
-        fenced(
-            design.values().alias("numbers"),
-            F.expr(f"element_at(array({counts}), months) AS n_numbers"),
-            F.when(design.own_indicator().isNotNull(), F.expr("nullif(own_code, -1)")).alias("own"),
-        ),
-    )
-    vector = f"""struct(
-        0Y AS type,
-        n_numbers + {vocabulary.widths[design.category]} AS size,
-        concat(sequence(0, n_numbers - 1), nvl2(own, array(n_numbers + own), array())) AS indices,
-        concat(slice(numbers, 1, n_numbers), nvl2(own, array(1D), array())) AS values)"""
-    path = folders.new_scratch_folder(rows.sparkSession)
-    stored = coded.selectExpr("months", *keep, f"{vector} AS features")
-    stored.write.mode("append").partitionBy("months").parquet(path)
-    schema = stored.drop("features").schema.add("features", VectorUDT())
-    return rows.sparkSession.read.schema(schema).parquet(path)
+    horizon = replace(design, n_horizons=months or design.n_horizons)
+    n_numbers = len(horizon.columns)
+    size = n_numbers + vocabulary.widths[design.category]
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["numbers"].flatten().fill_null(0).to_numpy()
+            own, n = batch["own"].to_numpy(), batch.num_rows
+            values = np.column_stack([numbers.reshape(n, n_numbers), own >= 0])
+            indices = np.tile(np.arange(n_numbers + 1, dtype=np.int32), (n, 1))
+            indices[:, -1] += own
+            stored = values != 0
+            offsets = pa.array(np.append(0, stored.sum(axis=1).cumsum()), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, part[stored]) for part in (indices, values)]
+            fields = [np.zeros(n, np.int8), np.full(n, size, np.int32), *lists]
+            vectors = pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+            yield batch.select(keep).append_column("features", vectors)
+
+    listed = rows.select("*", fenced(horizon.values().alias("numbers")))
+    code = F.when(design.own_indicator().isNotNull(), F.col("own_code")).otherwise(-1)
+    coded = vocabulary.with_codes(listed, {"own_code": design.category})
+    schema = rows.select(*keep).schema.add("features", VectorUDT())
+    return coded.select(*keep, "numbers", code.alias("own")).mapInArrow(pack, schema)
 
 
 def _name_features(
@@ -186,22 +198,29 @@ def _grow_all(
 ) -> tuple[dict[_TreeKey, _Node], dict[_TreeKey, _Weights]]:
     """The trees that the categories of this vocabulary give, and the class weights of each."""
     spark = train.sparkSession
-    stored = assemble_features(train, vocabulary, design, [*keys, "label"])
     sizes = defaultdict(dict)
-    for months, label, n in stored.groupBy("months", "label").count().collect():
+    for months, label, n in train.groupBy("months", "label").count().collect():
         sizes[months][label] = n
     weights = {key: balanced_weights(sizes[key[1]], key[0]) for key in wanted}
+    partitions = {
+        months: max(_MIN_PARTITIONS, sum(sizes[months].values()) // _ROWS_PER_PARTITION)
+        for _, months in wanted
+    }
 
     def deal_vectors(months: int) -> DataFrame:
-        partitions = max(_MIN_PARTITIONS, sum(sizes[months].values()) // _ROWS_PER_PARTITION)
-        rows = stored.where(f"months = {months}").drop("months")
-        return checkpoint(deal(rows, keys, partitions, design.seed))
+        rows = train.where(f"months = {months}")
+        assembled = assemble_features(rows, vocabulary, design, [*keys, "label"], months)
+        return checkpoint(deal(assembled, keys, partitions[months], design.seed))
 
     def fit(importance: float, months: int) -> _Node:
         return _grow(vectors[months], weights[importance, months], design)
 
-    vectors = dict(zip(sizes, run_together(spark, *[partial(deal_vectors, m) for m in sizes])))
-    trees = dict(zip(weights, run_together(spark, *[partial(fit, *key) for key in weights])))
+    deals = [partial(deal_vectors, months) for months in partitions]
+    vectors = dict(zip(partitions, run_together(spark, *deals)))
+    room = _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = max(_MIN_FITS_AT_ONCE, room // max(partitions.values()))
+    fits = [partial(fit, *key) for key in weights]
+    trees = dict(zip(weights, run_together(spark, *fits, at_most=at_once)))
     _name_features(trees, vocabulary, design)
 
     routed = route(train, _node_table(spark, trees, weights, design), ["label"], design)
@@ -249,7 +268,8 @@ def fit_trees(
     """Fit a tree for each pair of Fail importance and horizon, as one node table.
 
     ``train`` has ``months``, a ``label`` and the design's features, without gaps; ``keys`` are
-    unique within a horizon. A horizon's fits share its stored vectors, and all run side by side.
+    unique within a horizon. It is read once per horizon, so materialize what is costly to compute.
+    A horizon's fits share its stored vectors, and as many run side by side as keep the cores busy.
     One more pass counts the rows in the leaves, from which every node's exact masses follow.
     Without rows, a tree is one empty leaf that predicts Fail. There may be any number of
     categories; see `gradecast.models.tree_categories`.

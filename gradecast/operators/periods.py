@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.numbers import row_mean
+from gradecast.functions.numbers import row_count, row_mean
 from gradecast.functions.sql import fenced
 from gradecast.operators.horizons import ORDINAL_CATEGORIES, ROW_MEANS
 from gradecast.schema import CONTEXT_FEATURES, FeatureLayout
@@ -25,7 +25,7 @@ def period_inputs(encoded: DataFrame, layout: FeatureLayout) -> DataFrame:
     are counted as ``n_scores``, summed as ``score_sum``, and their mean fills the other slots.
     """
     known = {
-        name: F.expr(f"if(get(slot_days, {slot}) < {layout.days}L * months, {name}, NULL)")
+        name: F.expr(f"if(get(slot_days, {slot}) < {layout.days}D * months, {name}, NULL)")
         for slot, name in enumerate(layout.score_slots)
     }
     so_far = {
@@ -34,12 +34,12 @@ def period_inputs(encoded: DataFrame, layout: FeatureLayout) -> DataFrame:
     }
     repeated = encoded.withColumn("months", F.expr(f"explode(sequence(1, {layout.periods}))"))
     others = [name for name in repeated.columns if name not in {*known, *so_far, *ROW_MEANS}]
-    visible = fenced(*[value.alias(name) for name, value in (known | so_far).items()])
+    visible = [value.alias(name) for name, value in (known | so_far).items()]
     summary = fenced(
-        F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in known)).alias("n_scores"),
+        row_count(layout.score_slots).cast("int").alias("n_scores"),
         F.expr(" + ".join(f"coalesce({name}, 0)" for name in known)).alias("score_sum"),
         F.coalesce(row_mean(layout.score_slots), F.lit(NO_SCORE)).alias("average_score"),
         row_mean(layout.click_periods).alias("vle_click_average"),
     )
     filled = {name: F.coalesce(name, "average_score") for name in known}
-    return repeated.select(*others, visible).select("*", summary).withColumns(filled)
+    return repeated.select(*others, *visible).select("*", summary).withColumns(filled)

@@ -92,9 +92,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], at_most: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run independent Spark actions concurrently, so that one's tail does not idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_most, MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -26,6 +26,17 @@ def test_a_score_is_known_only_after_its_day(spark):
     ]
 
 
+def test_periods_are_spelled_out_without_overflow_checks(spark, capsys):
+    layout = FeatureLayout(days=10, periods=3, slots=4)
+    numbers = [f"nullif(id, 1) AS {name}" for name in (*layout.score_slots, *layout.click_periods)]
+    table = spark.range(3).selectExpr("double(id) AS id")
+    table = table.selectExpr("array_repeat(try_cast(id AS INT), 4) AS slot_days", *numbers)
+    period_inputs(table, layout).explain("codegen")
+    code = capsys.readouterr().out
+    assert "generate_doConsume" in code
+    assert "addExact" not in code and "multiplyExact" not in code
+
+
 def test_only_the_first_period_that_reaches_both_targets_is_marked(spark):
     rows = [(1, 1, 0.9, 0.6), (1, 2, 0.7, 0.7), (1, 3, 0.8, 0.8), (2, 1, 0.6, 0.9)]
     scores = local_table(spark, rows, "importance int, period int, precision double, recall double")

@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -5,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from gradecast.models import tree_fitting
 from gradecast.models.tree_design import TreeDesign
 from gradecast.models.tree_fitting import assemble_features, fit_trees
 from gradecast.models.tree_scoring import predict
@@ -178,6 +180,31 @@ def test_a_tree_predicts_like_the_gini_classifier_of_spark(toy):
     assert [prediction for _, prediction in found] == [row.prediction for row in expected]
 
 
+def test_vectors_store_no_zeros(spark):
+    given = [(2, 0, 0, 7, "dark"), (2, 1, -3, 0, None), (2, 2, 0, 0, "nan"), (2, 3, 1, 2, "unseen")]
+    rows = local_table(spark, given, "months int, id int, x int, y int, shade string")
+    vectors = assemble_features(rows, Vocabulary.fit(rows.where("id < 3"), ["shade"]), TOY, ["id"])
+    found = [(one.size, dict(zip(one.indices, one.values))) for _, one in sorted(vectors.collect())]
+    assert found == [(5, {1: 7, 2: 1}), (5, {0: -3, 4: 1}), (5, {}), (5, {0: 1, 1: 2})]
+
+
+def test_few_fits_run_at_once_if_each_can_occupy_all_cores(spark, toy, monkeypatch):
+    rows, vocabulary = toy
+    running, crowds = [], []
+
+    def lingering(*_):
+        running.append(None)
+        crowds.append(len(running))
+        time.sleep(1)
+        running.pop()
+        return tree_fitting._Node()
+
+    monkeypatch.setattr(tree_fitting, "_grow", lingering)
+    monkeypatch.setattr(tree_fitting, "_MIN_PARTITIONS", 2 * spark.sparkContext.defaultParallelism)
+    fit_trees(rows, vocabulary, [(importance, 2) for importance in range(1, 7)], TOY, ["id"])
+    assert (len(crowds), max(crowds)) == (6, 2)
+
+
 def test_partitioning_does_not_change_a_tree_whose_thresholds_are_sampled(spark):
     rows = spark.range(30_000).selectExpr(
         "2 AS months", "id", "sin(id) AS x", "cos(3 * id) AS y", "'dark' AS shade"
