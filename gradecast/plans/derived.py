rescore_after_deliveries: stop computing the same results twice

Symptom: The first nightly run read the whole click log three times and compared the old and new scores twice.
Evidence: On 18.4 million clicks, two stages summed the same log, the 43 MB full join ran once per output, and each stored table's changed keys were scanned and broadcast twice.
Fix: Old scores reuse the click totals stored in the same run, the comparison is stored once, and a lone batch of changes is no longer joined to its own keys. Old scores now follow the feeds instead of running beside them.
Effect: at 1 GB of input CPU 1645 -> 1422 s, shuffle 2.69 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 440 -> 398 MB; at 6 GB of input CPU 7209 -> 5617 s, shuffle 22.07 -> 16.23 GB, spill 0.52 -> 0.31 GB, read 23.46 -> 20.17 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 982 -> 982 MB; with hot keys, at 1 GB of input CPU 1613 -> 1401 s, shuffle 2.68 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.41 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 415 -> 373 MB.

@@ -51,12 +51,12 @@ def own_features(
     return materialize(enrolments.features_from_totals(*parts, layout, with_slot_days))
 
 
-def extended(tables: SourceTables) -> DataFrame:
-    return enrolments.extend(own_features(tables))
+def extended(tables: SourceTables, monthly: DataFrame | None = None) -> DataFrame:
+    return enrolments.extend(own_features(tables, monthly))
 
 
-def graded(tables: SourceTables) -> DataFrame:
-    return enrolments.filter_graded(extended(tables))
+def graded(tables: SourceTables, monthly: DataFrame | None = None) -> DataFrame:
+    return enrolments.filter_graded(extended(tables, monthly))
 
 
 def tree_rows(

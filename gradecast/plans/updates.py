@@ -18,7 +18,7 @@ from gradecast.operators.encoding import Vocabulary
 from gradecast.operators.horizons import tree_inputs
 from gradecast.plans import derived
 from gradecast.plans.stored_trees import StoredTrees, save_trees
-from gradecast.runtime import KeyFilter, lookup_table, run_together
+from gradecast.runtime import KeyFilter, lookup_table, materialize, run_together
 from gradecast.schema import COURSE, CSV_NAMES, ENROLMENT, EXTENDED_SCHEMA, STUDENT_CATEGORIES
 from gradecast.sources import folders
 from gradecast.sources.deliveries import DeliveryStore, common_field
@@ -166,11 +166,15 @@ def merge_click_deliveries(
     return target.read()
 
 
-def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[SourceTables, DataFrame]:
+def _apply_all_feeds(
+    tables: SourceTables, output: OutputFolder
+) -> tuple[SourceTables, DataFrame, DataFrame | None]:
     """Bring stored copies of the four fed tables up to date, taking each file name once.
 
     Returns the sources with those copies in place, and the monthly clicks. These are kept beside
-    the copy of the log, so that only the first run has to read all of it.
+    the copy of the log, so that only the first run has to read all of it. The run that makes the
+    copy also returns them as they were before any delivery. Later runs give None for that, since
+    the source may have changed.
     """
     spark, store = tables.spark, DeliveryStore(output)
     store.load_unseen(tables["csv_lines"], "file_name")
@@ -184,8 +188,8 @@ def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[Source
 
     log = AppendTable(spark, output.path_of("tables/student_vle"), tables["student_vle"].schema)
 
-    def click_totals() -> DataFrame:
-        delivered = store.feeds["studentVle"]
+    def click_totals() -> tuple[DataFrame, DataFrame | None]:
+        delivered, copied_earlier = store.feeds["studentVle"], log.has(0)
         log.append(0, tables["student_vle"])
         for batch in delivered.batches():
             late = delivered.read([batch])
@@ -195,17 +199,18 @@ def _apply_all_feeds(tables: SourceTables, output: OutputFolder) -> tuple[Source
         for batch in totals.pending(log.batches()):
             added = derived.click_totals(tables.replacing(student_vle=log.read([batch])))
             totals.accumulate(batch, added, clicks.add_up_totals)
-        return totals.read()
+        return totals.read(), None if copied_earlier else totals.written_rows(0)
 
     keys = {
         "student_info": ENROLMENT,
         "student_registration": ENROLMENT,
         "student_assessment": _SUBMISSION,
     }
-    monthly, *copies = run_together(
+    (monthly, source_monthly), *copies = run_together(
         spark, click_totals, *[partial(corrected, *table) for table in keys.items()]
     )
-    return tables.replacing(**dict(zip(keys, copies)), student_vle=log.read()), monthly
+    updated = tables.replacing(**dict(zip(keys, copies)), student_vle=log.read())
+    return updated, monthly, source_monthly
 
 
 def rescore_after_deliveries(
@@ -221,6 +226,7 @@ def rescore_after_deliveries(
     tables = SourceTables(spark, source_dir)
     output = OutputFolder.for_job(spark, output_dir, "rescore_after_deliveries")
     trees, key = StoredTrees(spark, source_dir, output.path_of("trees")), ["months", *ENROLMENT]
+    updated, monthly, source_monthly = _apply_all_feeds(tables, output)
 
     def scores(graded: DataFrame) -> DataFrame:
         inputs = tree_inputs(trees.encode(graded, unseen=0))
@@ -230,16 +236,14 @@ def rescore_after_deliveries(
     def old_scores() -> DataFrame:
         name, marker = f"old_scores/{importance}", output.path_of(f"_started/{importance}")
         if not folders.exists(spark, marker):
-            graded = derived.graded(tables)
+            graded = derived.graded(tables, source_monthly)
             save_trees(tables["stored_trees"], Vocabulary.fit(graded, STUDENT_CATEGORIES), output)
             output.write(name, scores(graded))
             folders.write_marker(spark, marker)
         return output.read(name).toDF(*key, "old_prediction", "old_fail_share")
 
-    apply_feeds = partial(_apply_all_feeds, tables, output)
-    old, (updated, monthly) = run_together(spark, old_scores, apply_feeds)
-    features = enrolments.extend(derived.own_features(updated, monthly))
-    new = output.write("predictions", scores(enrolments.filter_graded(features)))
+    old = old_scores()
+    new = output.write("predictions", scores(derived.graded(updated, monthly)))
     change = (
         F.when(F.isnull("old_prediction"), "added")
         .when(F.isnull("prediction"), "removed")
@@ -247,7 +251,7 @@ def rescore_after_deliveries(
         .when(F.col("prediction") == FAIL, "flagged")
         .otherwise("cleared")
     )
-    compared = old.join(new, key, "full").withColumn("change", change)
+    compared = materialize(old.join(new, key, "full").withColumn("change", change))
     output.write("changed_warnings", compared.where("change != 'same'"))
     return compared
 

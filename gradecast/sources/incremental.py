@@ -123,7 +123,9 @@ class KeyedTable:
             return base
         changed = self._changes.read_numbered(changes)
         newest = lookup_table(changed.groupBy(self.keys).agg(F.max("batch").alias("batch")))
-        current = changed.join(newest, [*self.keys, "batch"], "left_semi").where("NOT is_removal")
+        current = changed.where("NOT is_removal").dropna(subset=self.keys)
+        if len(changes) > 1:
+            current = current.join(newest, [*self.keys, "batch"], "left_semi")
         unchanged = base.join(newest, self.keys, "left_anti")
         return current.select(self.schema.names).unionByName(unchanged)
 

@@ -78,6 +78,23 @@ def test_reading_shuffles_nothing_and_opens_few_folders_however_many_batches(spa
             assert len(opened) <= 3 and "hashpartitioning" not in plan_of(current)
 
 
+def test_a_lone_batch_of_changes_is_not_searched_for_its_newest_rows(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in range(2):
+        table.upsert(batch, rows((batch, 0), (9, batch)))
+    current = table.read()
+    assert rows_of(current) == [(0, 0), (1, 0), (9, 1)]
+    assert plan_of(current, "simple").count("Join") == 1
+
+
+def test_repeated_rows_stay_and_a_null_key_is_never_replaced(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(0, rows((None, 1), (1, 1), (1, 1), (2, 1)))
+    for batch, changes in enumerate([rows((None, 2), (2, None), (2, None)), rows()], start=1):
+        table.upsert(batch, changes)
+        assert rows_of(table.read()) == [(None, 1), (1, 1), (1, 1), (2, None), (2, None)]
+
+
 def test_the_files_of_a_clustered_snapshot_hold_separate_ranges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], cluster_by=["key"])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

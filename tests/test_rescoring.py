@@ -1,7 +1,14 @@
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from gradecast.plans.scoring import predict_stored_trees
 from gradecast.plans.updates import rescore_after_deliveries
-from gradecast.schema import CSV_NAMES, csv_schema
+from gradecast.schema import CSV_NAMES, ENROLMENT, csv_schema
+from tests.awkward import EARLY
 from tests.campus import CAMPUS, NEW, OLD
-from tests.support import rows_of, write_sources
+from tests.support import plan_of, rows_of, write_sources
 
 # Made-up deliveries. The new student's gender sorts before all others, and one line is damaged.
 DELIVERED = {
@@ -15,6 +22,7 @@ GENDER_TREE = [
     (1, 3, 1, -1, -1, "", -2.0, 1.0, 0.0),
     (1, 3, 2, -1, -1, "", -2.0, 0.0, 1.0),
 ]
+OWNERLESS_CLICKS = [(*NEW, None, 2, 0, 7, EARLY), (None, None, 4, 2, 0, 7, EARLY)]
 
 
 def sources(folder, offers: int) -> str:
@@ -48,3 +56,38 @@ def test_warnings_change_once_despite_stops_and_repeated_files(spark, tmp_path,
         assert result.count() == 18
     assert rows_of(spark.read.parquet(f"{output}/changed_warnings")) == expected
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line_text") == [("damaged",)]
+
+
+def test_the_log_is_summed_once_and_the_scores_are_compared_once(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    result = rescore_after_deliveries(spark, sources(tmp_path / "source", 1), str(tmp_path / "out"))
+    steps = "".join([*plans, plan_of(result)])
+    log_scans = re.findall(r"Location: .*/(student_vle\.parquet|student_vle/batch=0)", steps)
+    assert log_scans == ["student_vle.parquet", "student_vle/batch=0"]
+    assert steps.count("Join type: FullOuter") == 1
+
+
+def test_old_scores_of_a_further_importance_come_from_the_current_source(spark, tmp_path):
+    output = str(tmp_path / "output")
+    rescore_after_deliveries(spark, write_sources(tmp_path / "first", **CAMPUS), output)
+    one_student_less = {**CAMPUS, "student_vle": CAMPUS["student_vle"][2:]}
+    later = write_sources(tmp_path / "later", **one_student_less)
+    result = rescore_after_deliveries(spark, later, output, importance=2)
+    assert rows_of(result.where("change != 'same'")) == [(1, *OLD, 1, None, None, 0, 0.5, "added")]
+    assert result.count() == 5
+
+
+@pytest.mark.parametrize("log", [[], CAMPUS["student_vle"] * 2 + OWNERLESS_CLICKS])
+def test_scores_hold_for_an_empty_log_and_for_repeats_and_null_keys(spark, tmp_path, log):
+    source = write_sources(tmp_path, **{**CAMPUS, "student_vle": log})
+    result = rescore_after_deliveries(spark, source)
+    stored = predict_stored_trees(spark, source).where("importance = 1")
+    scores = rows_of(stored, "months", *ENROLMENT, "prediction", "fail_share")
+    assert bool(scores) == bool(log)
+    assert rows_of(result) == [(*score, *score[-2:], "same") for score in scores]
