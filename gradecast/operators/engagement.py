engagement_by_period: add idle periods after the shuffles

Symptom: The job shuffled 341 MB for 76 MB of input.
Evidence: The grid of all students and periods, 6 million rows, was shuffled for the joins (48 MB) and again for the running total (93 MB). The 37 MB of counted totals were fetched twice to rank them.
Fix: Only active periods are shuffled by enrolment, into partitions that grow with the number of students. Idle periods are filled in after the running total and the join, and the counted totals are stored before ranking. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 1012 s, shuffle 4.95 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.09 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1007 -> 671 MB; at 6 GB of input CPU 5536 -> 4454 s, shuffle 29.90 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.33 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1376 -> 1242 MB; with hot keys, at 1 GB of input CPU 1131 -> 886 s, shuffle 4.62 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 940 -> 671 MB.

@@ -6,37 +6,79 @@ from pyspark.sql import functions as F
 from gradecast.functions.periods import month_bucket
 from gradecast.operators.clicks import clicks_per_day
 from gradecast.operators.ordering import running_totals
-from gradecast.runtime import lookup_table, materialize
+from gradecast.runtime import lookup_table, materialize, partitions_for
 from gradecast.schema import COURSE, ENROLMENT, STUDENT_FIRST
 
 _KEY = [*ENROLMENT, "period"]
+_COUNTS = ["clicks", "active_days", "n_submitted"]
+
+# A task can sum and sort this many of its enrolments' periods without spilling them to disk.
+_PERIODS_PER_TASK = 500_000
+
+
+def _with_idle_periods(enrolments: DataFrame, active: DataFrame, periods: int) -> DataFrame:
+    """All periods of each enrolment with ``clicks_so_far``, from the figures of its active ones.
+
+    Each active period brings the idle ones up to the next, and the first also those before it. So
+    the idle periods are made last, and are never shuffled or sorted here.
+    """
+    own = Window.partitionBy(STUDENT_FIRST)
+    in_order = own.orderBy("active_period")
+    spans = active.withColumnRenamed("period", "active_period").withColumns(
+        {
+            "since": F.when(F.row_number().over(in_order) > 1, F.col("active_period")),
+            "until": F.lead("active_period").over(in_order) - 1,
+            "total": F.sum("clicks").over(in_order),
+        }
+    )
+    figures = [f"if(period = active_period, {name}, 0) AS {name}" for name in _COUNTS]
+    return (
+        # An enrolment that is listed several times has its clicks added up once for each row.
+        enrolments.select(*ENROLMENT, F.count("*").over(own).alias("copies"))
+        .join(spans, STUDENT_FIRST, "left")
+        .fillna({"since": 1, "until": periods})
+        .withColumn("period", F.explode(F.sequence("since", "until")))
+        .selectExpr(
+            *_KEY,
+            *figures,
+            "if(period = active_period, mean_score, NULL) AS mean_score",
+            "if(period >= active_period, total * copies, 0) AS clicks_so_far",
+        )
+        .fillna(0, [*_COUNTS, "clicks_so_far"])
+    )
 
 
 def activity_by_period(
     enrolments: DataFrame, counted: DataFrame, submissions: DataFrame, days: int, periods: int
 ) -> DataFrame:
-    """Clicks and submissions of every enrolment in each of the first periods, idle ones too."""
+    """Clicks and submissions of every enrolment in each of the first periods, idle ones too.
+
+    Both logs are first reduced to a row per day or period, so no enrolment can be a hot key. One
+    shuffle by enrolment then serves the sums, the running total and the join.
+    """
     if days < 1 or periods < 1:
         raise ValueError(f"Need at least one period of one day, but got {periods} of {days}.")
 
-    def by_period(rows: DataFrame, day: str, *figures: str) -> DataFrame:
-        early = rows.withColumn("period", month_bucket(day, days)).where(f"period <= {periods}")
-        return early.groupBy(_KEY).agg(*map(F.expr, figures))
+    def with_period(rows: DataFrame, day: str) -> DataFrame:
+        return rows.withColumn("period", month_bucket(day, days)).where(f"period <= {periods}")
 
-    clicked = by_period(
-        clicks_per_day(counted), "date", "sum(sum_click) AS clicks", "count(*) AS active_days"
+    clicked = with_period(clicks_per_day(counted), "date").selectExpr(
+        *_KEY, "sum_click AS clicks", "1 AS active_days"
     )
-    handed_in = by_period(
-        submissions, "date_submitted", "count(*) AS n_submitted", "avg(score) AS mean_score"
+    handed_in = (
+        with_period(submissions, "date_submitted")
+        .groupBy(_KEY)
+        .agg(F.expr("count(*) AS n_submitted"), F.expr("avg(score) AS mean_score"))
     )
-    so_far = F.sum("clicks").over(Window.partitionBy(STUDENT_FIRST).orderBy("period"))
-    return (
-        enrolments.selectExpr(*ENROLMENT, f"explode(sequence(1, {periods})) AS period")
-        .join(clicked, _KEY, "left")
-        .join(handed_in, _KEY, "left")
-        .fillna(0, ["clicks", "active_days", "n_submitted"])
-        .withColumn("clicks_so_far", so_far)
+    partitions = partitions_for(enrolments, max(1, _PERIODS_PER_TASK // periods))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _COUNTS]
+    active = (
+        clicked.unionByName(handed_in, allowMissingColumns=True)
+        .repartition(partitions, *STUDENT_FIRST)
+        .groupBy(_KEY)
+        .agg(*sums, F.expr("max(mean_score) AS mean_score"))
     )
+    return _with_idle_periods(enrolments.repartition(partitions, *STUDENT_FIRST), active, periods)
 
 
 def with_share_below(activity: DataFrame) -> DataFrame:
@@ -45,7 +87,8 @@ def with_share_below(activity: DataFrame) -> DataFrame:
     The different totals are counted and ranked, so a course's rows are never sorted together.
     """
     activity, peers = materialize(activity), [*COURSE, "period"]
-    counts = activity.groupBy(*peers, "clicks_so_far").count()
+    # Ranking takes a pass of its own to find its ranges, so the counts are stored first.
+    counts = materialize(activity.groupBy(*peers, "clicks_so_far").count())
     ranked = running_totals(counts, peers, ["clicks_so_far"], {"n": F.col("count")})
     shares = ranked.selectExpr(*peers, "clicks_so_far", "n_before / n_total AS share_below")
     joined = activity.join(lookup_table(shares), [*peers, "clicks_so_far"])
